@@ -5,8 +5,9 @@ text is parsed as the first of two array elements, which only works if it is exa
 """
 
 from millwatch.functions.literals import text
+from millwatch.schemas import Columns, wire_name
 
-STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -15,6 +16,25 @@ _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)([\d.eE+-]++)'
 # Casts accept Java's hexadecimal and suffixed forms, such as 0x1p3 and 1.5f.
 _JAVA_ONLY_NUMBER = r"[xX]|[\d.][dDfF]"
 
+_INTEGER = r"-?+(?:0|[1-9]\d{0,17}+)"
+_PLAIN_VALUES = {
+    "bigint": _INTEGER,
+    "double": rf"{_INTEGER}(?:\.\d{{1,18}}+)?+",
+    "boolean": "(?:true|false)",
+    "string": '"[0123456789TZ:.+-]*+"',
+}
+
+
+def has_layout(document: str, columns: Columns) -> str:
+    """Whether the text is an object of just these members, in order, with plain numbers and times.
+
+    Nearly every message is. Recognising one takes a fraction of the time of parsing it, and
+    proves that it is valid JSON whose members all have their types.
+    """
+    members = (f'"{wire_name(name)}": ?+{_PLAIN_VALUES[kind]}' for name, kind in columns.items())
+    pattern = rf"\A\{{{', ?+'.join(members)}\}}\z"
+    return f"(({document} RLIKE {text(pattern)}) IS TRUE)"
+
 
 def _in_array(document: str) -> str:
     return f"concat('[', {document}, ',null]')"
@@ -25,7 +45,7 @@ def parse_document(document: str, data_type: str) -> str:
 
     Inside an object, a member of another type is null and the last of a repeated member counts.
     """
-    pair = f"from_json({_in_array(document)}, {text(f'array<{data_type}>')}, {STANDARD_JSON})"
+    pair = f"from_json({_in_array(document)}, {text(f'array<{data_type}>')}, {_STANDARD_JSON})"
     return f"transform(array({pair}), pair -> CASE WHEN size(pair) = 2 THEN pair[0] END)[0]"
 
 

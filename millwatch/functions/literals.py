@@ -23,6 +23,12 @@ def text(value: str) -> str:
     return f"'{escaped}'"
 
 
+def is_one_of(value: str, strings: Iterable[str]) -> str:
+    """Whether the expression `value` is among the strings, of which there may be none."""
+    listed = ", ".join(map(text, strings))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
 def instant(value: datetime) -> str:
     """A timestamp."""
     return f"TIMESTAMP '{value.isoformat()}'"

@@ -33,18 +33,25 @@ def _source_census(source: DataFrame, target_bytes: int) -> DataFrame:
 
 
 def _stored_census(table: HourlyTable) -> DataFrame:
-    stored = table.read().selectExpr(
-        f"{_HOUR_KEY} AS hour_key", "xxhash64(_metadata.file_path) AS file", "seq"
-    )
-    files = aggregate(stored, ["hour_key"], files_after="count(DISTINCT file)")
-    rows = aggregate(
+    """Per hour, what the table holds. Distinct `seq` values are counted as bits, 64 to a row."""
+    stored = table.read().selectExpr(f"{_HOUR_KEY} AS hour_key", "_metadata.file_name", "seq")
+    words = aggregate(
         stored,
-        ["hour_key"],
+        ["hour_key", "shiftright(seq, 6) AS word"],
         row_count="count(*)",
-        seq_count="count(DISTINCT seq)",
+        seen="bit_or(shiftleft(1L, int(seq & 63)))",
         min_seq="min(seq)",
         max_seq="max(seq)",
     )
+    rows = aggregate(
+        words,
+        ["hour_key"],
+        row_count="sum(row_count)",
+        seq_count="sum(bit_count(seen))",
+        min_seq="min(min_seq)",
+        max_seq="max(max_seq)",
+    )
+    files = aggregate(stored, ["hour_key"], files_after="count(DISTINCT file_name)")
     return rows.join(files, "hour_key")
 
 

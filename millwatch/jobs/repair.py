@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from millwatch.functions.literals import is_one_of
 from millwatch.operators.classify import reclassify_leniently
-from millwatch.operators.frames import aggregate
+from millwatch.operators.frames import aggregate, balanced
 from millwatch.rules import STANDARD_RULES, QualityRules
+from millwatch.schemas import HOUR_PARTS
 from millwatch.storage.merging import Staging
 from millwatch.storage.tables import STATUS_ROW, Ledger
 from millwatch.storage.warehouse import Warehouse
@@ -24,10 +26,10 @@ def repair_check_rows(warehouse: Warehouse, rules: QualityRules = STANDARD_RULES
     )
     per_load = aggregate(decided, ["load"], moved="count(ts)", staying="count_if(ts IS NULL)")
     if changed := per_load.where("moved > 0").collect():
-        status.append(decided.where("ts IS NOT NULL"), repair)
-        in_changed_loads = decided["load"].isin([row.load for row in changed])
+        status.append(balanced(decided.where("ts IS NOT NULL"), ["status", *HOUR_PARTS]), repair)
+        in_changed_loads = is_one_of("load", (row.load for row in changed))
         status.replace_undated(
-            decided.where("ts IS NULL").where(in_changed_loads),
+            decided.where(f"ts IS NULL AND {in_changed_loads}"),
             emptied_loads=[row.load for row in changed if not row.staying],
         )
     finished.add(repair)

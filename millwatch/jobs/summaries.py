@@ -4,8 +4,8 @@ import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from millwatch.functions.literals import is_one_of
 from millwatch.hours import Hour
 from millwatch.operators.classify import filter_known_devices
 from millwatch.operators.documents import summary_documents
@@ -55,9 +55,9 @@ def refresh_summary(warehouse: Warehouse) -> list[Hour]:
     if not pending:
         return []
     stored = warehouse.status.read()
-    hours = hours_in(stored.where(F.col("load").isin(pending)))
-    label = F.expr("concat(lpad(year, 4, '0'), month, day, hour)")
-    touched = stored.where(label.isin([hour.label for hour in hours]))
+    hours = hours_in(stored.where(is_one_of("load", pending)))
+    label = "concat(lpad(year, 4, '0'), month, day, hour)"
+    touched = stored.where(is_one_of(label, (hour.label for hour in hours)))
     warehouse.summary.replace_hours(error_summary(touched))
     for load in pending:
         summarised.add(load)

@@ -18,7 +18,7 @@ _FIRST_CELLS_PER_AXIS = 48
 _MAX_CELLS = (_FIRST_CELLS_PER_AXIS + 1) ** len(MOTORS)
 
 # The grid is refined while more than this share of the squared error lies inside its cells.
-_MAX_HIDDEN_ERROR = 0.05
+_MAX_HIDDEN_ERROR = 0.08
 
 _STARTS = 16
 _MAX_ITERATIONS = 100
@@ -42,7 +42,7 @@ def _fit_once(
         shares = (nearest == np.arange(len(centres))[:, None]) * weights
         mass = shares.sum(axis=1, keepdims=True)
         moved = np.divide(shares @ points, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(moved, centres):
+        if np.allclose(moved, centres, rtol=0, atol=1e-6):
             break
         centres = moved
     return weights @ _squared_distances(points, centres).min(axis=0), centres

@@ -1,6 +1,6 @@
 """Deciding whether a reading is NORMAL, ALERT or CHECK.
 
-Every step is a projection, so it needs no shuffle and works on tables and streams alike.
+Classifying is a chain of projections, so it needs no shuffle and works on tables and streams alike.
 """
 
 from collections.abc import Iterable, Mapping
@@ -9,8 +9,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from millwatch.functions.literals import instant
-from millwatch.functions.times import calendar_parts, lenient_time, strict_time
-from millwatch.operators.frames import derive, derive_once
+from millwatch.functions.times import (
+    HOUR,
+    calendar_parts,
+    interval_start,
+    lenient_time,
+    strict_time,
+)
+from millwatch.operators.frames import balanced, derive, derive_once
 from millwatch.rules import DEFAULTS, SENSORS, STANDARD_RULES, STATUSES, QualityRules
 from millwatch.schemas import MINUTE_PARTS
 
@@ -99,6 +105,16 @@ def enrich(classified: DataFrame, now: datetime | None = None) -> DataFrame:
     return time_partitions(stamp_time(derive_metrics(classified), "processed_at", now))
 
 
+def status_rows(readings: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
+    """Readings as the status tables store them, gathered by status and hour for writing.
+
+    The flags and derived columns, half of a stored row, are only added after the shuffle.
+    """
+    narrow = derive(classify(readings, rules).drop(*FLAGS), hour_start=interval_start("ts", HOUR))
+    gathered = balanced(narrow, ["status", "hour_start"]).drop("hour_start")
+    return enrich(flag_ranges(flag_keys(gathered, rules), rules))
+
+
 def reclassify_leniently(undated: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
     """Give stored rows without a `ts` another chance, accepting any ISO time with a clock.
 

@@ -6,6 +6,7 @@ or of another shape gives nothing at all.
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -73,38 +74,35 @@ def skipped_files(files: DataFrame) -> DataFrame:
     return skipped.selectExpr(*_FILE, "kind", f"{reason} AS reason")
 
 
-def _gauge_value(variant: str) -> str:
-    return f"CASE WHEN {json_type(variant)} IN ('number', 'boolean') THEN double({variant}) END"
+def _last_writes(writes: DataFrame, members: Mapping[str, str], order: str) -> DataFrame:
+    """Per device and metric, the last of the given variants that is a number or a boolean."""
+    last = {
+        metric: f"""double(max_by({member},
+            CASE WHEN {json_type(member)} IN ('number', 'boolean') THEN struct({order}) END))"""
+        for metric, member in members.items()
+    }
+    devices = aggregate(writes.where("device IS NOT NULL"), ["device"], **last)
+    return unpivot_present(devices, ["device"], {name: name for name in last}, "metric", "value")
 
 
-def _snapshot_writes(files: DataFrame) -> DataFrame:
+def _snapshot_gauges(files: DataFrame) -> DataFrame:
     columns = dict.fromkeys(["device_id", *LIVE_METRICS], "variant")
     whole = _parse_snapshots(files, columns).where("is_whole")
     plain_ids = "forall(elements.DeviceId, id -> id IS NULL OR schema_of_variant(id) = 'BIGINT')"
     spelled_ids = f"{parse_spellings('content', 'array<struct<DeviceId: string>>')}.DeviceId"
-    devices = f"""if({plain_ids}, cast(elements.DeviceId AS array<string>),
-        zip_with(elements.DeviceId, {spelled_ids}, (id, spelled) -> {as_written("id", "spelled")}))"""
-    elements = derive_once(whole, devices=devices).selectExpr(
-        *_FILE, "posexplode(arrays_zip(devices, elements)) AS (place, pair)"
-    )
-    members = from_wire("pair.elements", LIVE_METRICS)
-    return unpivot_present(
-        elements.where("pair.devices IS NOT NULL"),
-        [*_FILE, "place", "pair.devices AS device"],
-        {metric: _gauge_value(member) for metric, member in members.items()},
-        "metric",
-        "value",
+    devices = f"""if({plain_ids}, cast(elements.DeviceId AS array<string>), zip_with(
+        elements.DeviceId, {spelled_ids}, (id, spelled) -> {as_written("id", "spelled")}))"""
+    labelled = derive_once(whole, device=devices).selectExpr(
+        *_FILE, "posexplode(arrays_zip(device, elements)) AS (place, pair)"
     )
+    writes = labelled.selectExpr(*_FILE, "place", "pair.device", "pair.elements AS element")
+    return _last_writes(writes, from_wire("element", LIVE_METRICS), "written_at, file_id, place")
 
 
-def _summary_writes(files: DataFrame) -> DataFrame:
-    return unpivot_present(
-        _summary_entries(files, dict.fromkeys(ERROR_FIGURES, "variant")),
-        [*_FILE, "0 AS place", "device"],
-        {metric: _gauge_value(f"figures.{name}") for metric, name in SUMMARY_METRICS.items()},
-        "metric",
-        "value",
-    )
+def _summary_gauges(files: DataFrame) -> DataFrame:
+    writes = _summary_entries(files, dict.fromkeys(ERROR_FIGURES, "variant"))
+    members = {metric: f"figures.{figure}" for metric, figure in SUMMARY_METRICS.items()}
+    return _last_writes(writes, members, "written_at, file_id")
 
 
 def document_gauges(files: DataFrame) -> DataFrame:
@@ -112,11 +110,7 @@ def document_gauges(files: DataFrame) -> DataFrame:
 
     Only numbers and booleans set a gauge, and the last write wins whatever the reading's time.
     """
-    return aggregate(
-        _snapshot_writes(files).unionByName(_summary_writes(files)),
-        ["metric", "device"],
-        value="max_by(value, struct(written_at, file_id, place))",
-    )
+    return _snapshot_gauges(files).unionByName(_summary_gauges(files))
 
 
 def summary_documents(

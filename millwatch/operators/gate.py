@@ -7,7 +7,7 @@ classifier to say. No message can make these steps fail.
 from pyspark.sql import DataFrame
 
 from millwatch.functions.json_values import (
-    STANDARD_JSON,
+    has_layout,
     json_type,
     member,
     only_if,
@@ -24,9 +24,6 @@ from millwatch.schemas import MESSAGE, MINUTE_PARTS, PAYLOAD, from_wire, wire_na
 
 IS_ACCEPTED = "verdict = 'accepted'"
 
-# A flat object with exactly as many members as a reading has.
-_FLAT_READING = rf"\A\{{[^,\[}}]*+(?:,[^,\[}}]*+){{{len(PAYLOAD) - 1}}}\}}\z"
-
 _JSON_TYPES = {"string": "string", "bigint": "number", "double": "number", "boolean": "boolean"}
 _EXPECTED_TYPES = "map({})".format(
     ", ".join(f"'{wire_name(name)}', '{_JSON_TYPES[kind]}'" for name, kind in PAYLOAD.items())
@@ -37,22 +34,13 @@ _PARTITION_BITS = 16
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Parse `msg_value`, adding `is_object` and the payload in `typed` or in `loose`.
+    """Add `is_object`: `msg_value` is a JSON object without repeated keys.
 
-    Nearly all messages hold the ten members of a reading once each and in their own types. These
-    are `regular` and are read straight into the struct `typed`. Only the rest pay for the
-    variant `loose`, which is null for anything but a strict JSON object.
+    Messages in the producer's own layout are `regular`, and need no parsing to be judged. The
+    others are parsed into the variant `loose`.
     """
-    typed = f"from_json(msg_value, {text(wire_struct(PAYLOAD))}, {STANDARD_JSON})"
-    # A string field also takes in numbers and booleans, but those have no colon.
-    is_regular = [
-        f"contains({value}, ':')" if PAYLOAD[name] == "string" else f"{value} IS NOT NULL"
-        for name, value in from_wire("typed", PAYLOAD).items()
-    ]
-    is_regular.append(f"msg_value RLIKE {text(_FLAT_READING)}")
-    parsed = derive_once(messages, typed=typed)
-    parsed = derive_once(parsed, regular=f"({' AND '.join(is_regular)}) IS TRUE")
-    parsed = derive_once(parsed, loose=f"if(regular, NULL, {parse_strict_object('msg_value')})")
+    marked = derive_once(messages, regular=has_layout("msg_value", PAYLOAD))
+    parsed = derive_once(marked, loose=f"if(regular, NULL, {parse_strict_object('msg_value')})")
     return derive(parsed, is_object="regular OR loose IS NOT NULL")
 
 
@@ -62,21 +50,23 @@ def check_required_fields(decoded: DataFrame) -> DataFrame:
     return derive(decoded, has_required=f"regular OR ({present})")
 
 
-def coerce_members(decoded: DataFrame) -> DataFrame:
-    """Add the ten columns of a reading, each null where its member gives no such value.
+def _coerced(name: str, data_type: str) -> str:
+    value = member("loose", wire_name(name))
+    if data_type == "bigint":
+        return to_integer(value)
+    return to_double(value) if data_type == "double" else only_if(value, data_type)
 
-    Numbers may also come as booleans or strings. The times and the flag are never converted.
-    """
 
-    def coerced(name: str, data_type: str) -> str:
-        value = member("loose", wire_name(name))
-        if data_type == "bigint":
-            return to_integer(value)
-        return to_double(value) if data_type == "double" else only_if(value, data_type)
+def coerce_members(decoded: DataFrame) -> DataFrame:
+    """Add `time_text`, and for messages that are not regular their members in `coerced`.
 
-    members = ", ".join(f"'{wire_name(name)}', {coerced(name, t)}" for name, t in PAYLOAD.items())
-    merged = derive_once(decoded, reading=f"if(regular, typed, named_struct({members}))")
-    return derive(merged, **from_wire("reading", PAYLOAD)).drop("reading")
+    Numbers may also come as booleans or strings. The times and the flag are never converted. A
+    member that gives no value of its type is null.
+    """
+    members = ", ".join(f"'{wire_name(name)}', {_coerced(name, t)}" for name, t in PAYLOAD.items())
+    coerced = derive_once(decoded, coerced=f"if(regular, NULL, named_struct({members}))")
+    first_string = """substring_index(substring_index(msg_value, '"', 4), '"', -1)"""
+    return derive(coerced, time_text=f"if(regular, {first_string}, coerced.time)")
 
 
 def check_iso_time(rows: DataFrame) -> DataFrame:
@@ -85,21 +75,26 @@ def check_iso_time(rows: DataFrame) -> DataFrame:
 
 
 def ingest_gate(messages: DataFrame) -> DataFrame:
-    """Add the columns of a reading and `verdict`: `accepted`, or the first check that failed."""
+    """Add `verdict`: `accepted`, or the first check that the message fails."""
     checked = check_iso_time(coerce_members(check_required_fields(decode_messages(messages))))
     verdict = f"""CASE
         WHEN NOT is_object THEN 'malformed_json'
         WHEN NOT has_required THEN 'missing_field'
         WHEN NOT has_iso_time THEN 'bad_time'
-        WHEN device_id IS NULL THEN 'bad_device'
-        WHEN {" OR ".join(f"{name} IS NULL" for name in SENSORS)} THEN 'bad_sensor'
-        WHEN {" OR ".join(f"{name} IS NULL" for name in MOTORS)} THEN 'bad_motor'
+        WHEN regular THEN 'accepted'
+        WHEN coerced.DeviceId IS NULL THEN 'bad_device'
+        WHEN {" OR ".join(f"coerced.{name} IS NULL" for name in SENSORS)} THEN 'bad_sensor'
+        WHEN {" OR ".join(f"coerced.{name} IS NULL" for name in MOTORS)} THEN 'bad_motor'
         ELSE 'accepted' END"""
     return derive_once(checked, verdict=verdict)
 
 
-def _nan_as_missing(gated: DataFrame) -> DataFrame:
-    return derive(gated, **{name: f"nanvl({name}, NULL)" for name in SENSORS})
+def with_readings(gated: DataFrame) -> DataFrame:
+    """Add the ten columns of a reading. A sensor that says NaN counts as missing."""
+    typed = f"from_json(msg_value, {text(wire_struct(PAYLOAD))})"
+    columns = from_wire("reading", PAYLOAD)
+    columns |= {name: f"nanvl({columns[name]}, NULL)" for name in SENSORS}
+    return derive(derive_once(gated, reading=f"if(regular, {typed}, coerced)"), **columns)
 
 
 def accepted_readings(gated: DataFrame) -> DataFrame:
@@ -111,7 +106,7 @@ def accepted_readings(gated: DataFrame) -> DataFrame:
     unknown = f"""map_filter(cast(loose AS map<string, variant>),
         (name, value) -> NOT map_contains_key({_EXPECTED_TYPES}, name))"""
     written = written_parts("time_text")
-    return _nan_as_missing(gated.where(IS_ACCEPTED)).selectExpr(
+    return with_readings(gated.where(IS_ACCEPTED)).selectExpr(
         "topic_partition",
         "topic_offset",
         f"shiftleft(topic_offset, {_PARTITION_BITS}) | topic_partition AS seq",
@@ -139,7 +134,7 @@ def arrival_funnel(gated: DataFrame, rules: QualityRules = STANDARD_RULES) -> Da
         for status in STATUSES
     }
     return aggregate(
-        classify(_nan_as_missing(gated), rules),
+        classify(with_readings(gated), rules),
         [f"{interval_start('arrived_at', HOUR)} AS hour_start"],
         received_count="count(*)",
         rejected_count=f"count_if(NOT {IS_ACCEPTED})",

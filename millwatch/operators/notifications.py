@@ -5,16 +5,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from millwatch.functions.json_values import as_written, only_if, parse_document, parse_spellings
+from millwatch.functions.json_values import as_written, has_layout, parse_document, parse_spellings
 from millwatch.functions.literals import text
 from millwatch.functions.times import seconds_between
 from millwatch.operators.frames import derive, derive_once
 from millwatch.operators.wire import ALERT
 from millwatch.rules import MOTORS, SENSORS
-from millwatch.schemas import wire_struct
+from millwatch.schemas import from_wire, wire_struct
 
 ALERT_TEXTS = ("device_text", "sensors_text", "motors_text", "fail_text", "time_text")
 
+_QUOTE = text("'")
+
 
 @dataclass(frozen=True)
 class AlertWording:
@@ -24,48 +26,66 @@ class AlertWording:
     labels: Sequence[str] = ("Device", "Sensors", "Motors", "Failure flag", "Reading time")
 
 
-def _written(name: str) -> str:
-    return as_written(f"alert.`{name}`", f"spelled.`{name}`")
+DEFAULT_WORDING = AlertWording()
+
+
+def _with_tokens(messages: DataFrame) -> DataFrame:
+    """Add `tokens`: the members of an alert as the payload spells them, strings in single quotes.
+
+    It is null where the payload is not a JSON object.
+    """
+    layout = has_layout("msg_value", {**ALERT, "event_time": "string"})
+    typed = parse_document("msg_value", wire_struct(dict.fromkeys(ALERT, "variant")))
+    spelled = parse_spellings("msg_value", wire_struct(dict.fromkeys(ALERT, "string")))
+    parsed = derive_once(
+        derive_once(messages, regular=layout),
+        typed=f"if(regular, NULL, {typed})",
+        spelled=f"if(regular, NULL, {spelled})",
+    )
+    values, spellings = (", ".join(from_wire(c, ALERT).values()) for c in ("typed", "spelled"))
+    tokens = f"""CASE
+        WHEN regular THEN regexp_extract_all(replace(msg_value, '"', {_QUOTE}), ': ?+([^,]*+)')
+        WHEN typed IS NOT NULL THEN zip_with(array({values}), array({spellings}),
+            (value, spelling) -> if(schema_of_variant(value) = 'STRING',
+                concat({_QUOTE}, spelling, {_QUOTE}), {as_written("value", "spelling")}))
+        END"""
+    return derive_once(parsed, tokens=tokens).drop("regular", "typed", "spelled")
+
+
+def _token(column: str) -> str:
+    return f"tokens[{list(ALERT).index(column)}]"
+
+
+def _unquoted(token: str) -> str:
+    return f"if(startswith({token}, {_QUOTE}), substr({token}, 2, length({token}) - 2), {token})"
 
 
 def _listed(measures: Sequence[str]) -> str:
     """Measures in the form `[61.5, 'N/A', 'NaN']`."""
-    items = [
-        f"""CASE WHEN spelled.{name} IS NULL THEN {text("'N/A'")}
-            WHEN schema_of_variant(alert.{name}) = 'STRING'
-            THEN concat({text("'")}, spelled.{name}, {text("'")})
-            ELSE {_written(name)} END"""
-        for name in measures
-    ]
+    items = (f"""coalesce({_token(name)}, {text("'N/A'")})""" for name in measures)
     return f"concat('[', concat_ws(', ', {', '.join(items)}), ']')"
 
 
-def format_alerts(messages: DataFrame, wording: AlertWording = AlertWording()) -> DataFrame:
+def format_alerts(messages: DataFrame, wording: AlertWording = DEFAULT_WORDING) -> DataFrame:
     """Add the five texts of each alert and the six-line `message` made of them.
 
     Values appear as the payload spells them, and missing ones get a placeholder. `message` is
     null where the payload is not a JSON object.
     """
-    parsed = derive_once(
-        messages,
-        alert=parse_document("msg_value", wire_struct(dict.fromkeys(ALERT, "variant"))),
-        spelled=parse_spellings("msg_value", wire_struct(dict.fromkeys(ALERT, "string"))),
-    )
     described = derive(
-        parsed,
-        device_text=f"coalesce({_written('DeviceId')}, 'Unknown')",
+        _with_tokens(messages),
+        device_text=f"coalesce({_unquoted(_token('device_id'))}, 'Unknown')",
         sensors_text=_listed(SENSORS),
         motors_text=_listed(MOTORS),
-        fail_text=f"if({only_if('alert.isFail', 'boolean')}, 'True', 'False')",
-        time_text=f"coalesce({_written('time')}, 'unknown')",
+        fail_text=f"if({_token('is_fail')} = 'true', 'True', 'False')",
+        time_text=f"coalesce({_unquoted(_token('time_text'))}, 'unknown')",
     )
     lines = [
-        rf"'\n', {text(label)}, ': ', {column}"
+        rf"'\n', {text(label)}, ': ', replace({column}, '\n', ' ')"
         for label, column in zip(wording.labels, ALERT_TEXTS, strict=True)
     ]
     message = f"concat({text(wording.title)}, {', '.join(lines)})"
-    formatted = derive(described, message=f"CASE WHEN alert IS NOT NULL THEN {message} END")
-    return formatted.drop("alert", "spelled")
+    return derive(described, message=f"if(tokens IS NULL, NULL, {message})").drop("tokens")
 
 
 def format_silence_alarms(alarms: DataFrame) -> DataFrame:

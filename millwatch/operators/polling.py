@@ -5,11 +5,18 @@ A poll is one device in one cycle. It takes one attempt or, if that fails, a few
 
 from pyspark.sql import DataFrame
 
-from millwatch.functions.json_values import json_type, last_entries, parse_document, parse_spellings
+from millwatch.functions.json_values import (
+    has_layout,
+    json_type,
+    last_entries,
+    parse_document,
+    parse_spellings,
+)
 from millwatch.functions.literals import text
 from millwatch.functions.times import plus_seconds, seconds_between
 from millwatch.operators.frames import aggregate, derive, derive_once
 from millwatch.rules import POLL_SECONDS
+from millwatch.schemas import PAYLOAD
 
 POLL_OUTCOME = {
     "cycle_id": "bigint",
@@ -24,41 +31,45 @@ POLL_OUTCOME = {
 _POLL = ["cycle_id", "device_id"]
 _ENDED_AT = "timestamp_micros(unix_micros(requested_at) + elapsed_ms * 1000L)"
 _STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_DEVICE_BODY = {name: kind for name, kind in PAYLOAD.items() if name != "collected_at"}
 
 
-def _with_answer(attempts: DataFrame) -> DataFrame:
-    """Add `answer`, which is null unless the attempt gave status 200 and a JSON object."""
-    body = "CASE WHEN http_status = 200 THEN body END"
-    return derive_once(attempts, answer=parse_document(body, "struct<DeviceId: variant>"))
+def _judge_attempts(attempts: DataFrame) -> DataFrame:
+    """Add `good`: the attempt gave status 200 and a JSON object.
+
+    Only a body that is not in the devices' `regular` layout is parsed, into `parsed`.
+    """
+    marked = derive_once(attempts, regular=has_layout("body", _DEVICE_BODY))
+    parsed = f"if(regular, NULL, {parse_document('body', 'struct<DeviceId: variant>')})"
+    good = "http_status <=> 200 AND (regular OR parsed IS NOT NULL)"
+    return derive(derive_once(marked, parsed=parsed), good=good)
 
 
 def _message_key() -> str:
-    """The `DeviceId` of an answer as text, or null if the answer has no such key."""
-    device = "answer.DeviceId"
+    """The `DeviceId` of a good attempt as text, or null if the body has no such key."""
+    device = "parsed.DeviceId"
     return f"""CASE
-        WHEN {device} IS NULL THEN NULL
-        WHEN schema_of_variant({device}) IN ('BIGINT', 'STRING') THEN string({device})
-        ELSE CASE {json_type(device)}
+        WHEN regular THEN trim(substring_index(substring_index(body, ',', 2), ':', -1))
+        WHEN {device} IS NOT NULL THEN CASE {json_type(device)}
             WHEN 'null' THEN 'None'
+            WHEN 'string' THEN string({device})
             WHEN 'boolean' THEN initcap(string({device}))
             WHEN 'number' THEN {parse_spellings("body", "DeviceId string")}.DeviceId
             ELSE to_json({device}) END
         END"""
 
 
-def _stamped_body() -> str:
-    """The object in `body` with `collected_at` set.
+def _unstamped_body() -> str:
+    """The body of a good attempt, without repeated keys or a `collected_at` of its own.
 
-    The stamp is appended to the text, which leaves all else as the device wrote it. Only a body
-    that repeats a key or has its own stamp is taken apart and written anew.
+    Only a body that has either is taken apart. All others stay as the device wrote them.
     """
-    others = f"filter({last_entries('members')}, entry -> entry.key <> 'collected_at')"
-    rewritten = f"""transform(array(from_json(body, 'map<string, variant>')),
-        members -> to_json(map_from_entries({others})))[0]"""
-    is_clean = "size(array_except(member_names, array('collected_at'))) = size(member_names)"
-    clean = rf"btrim(if({is_clean}, body, coalesce({rewritten}, body)), ' \t\r\n')"
-    return f"""transform(array({clean}), object -> concat(
-        left(object, length(object) - 1), ', "collected_at": "', collected_at, '"}}'))[0]"""
+    names = "json_object_keys(body)"
+    is_clean = f"regular OR size(array_except({names}, array('collected_at'))) = size({names})"
+    members = "from_json(body, 'map<string, variant>')"
+    others = f"filter({last_entries(members)}, entry -> entry.key <> 'collected_at')"
+    rewritten = f"coalesce(to_json(map_from_entries({others})), body)"
+    return rf"btrim(if({is_clean}, body, {rewritten}), ' \t\r\n')"
 
 
 def poll_outcomes(attempts: DataFrame) -> DataFrame:
@@ -66,18 +77,19 @@ def poll_outcomes(attempts: DataFrame) -> DataFrame:
 
     `outcome` is `published`, or says why there is no message: `no_answer` or `no_device_id`.
     """
-    candidate = f"""CASE WHEN answer IS NOT NULL THEN struct(
-        attempt, request_id, {_ENDED_AT} AS ended_at, {_message_key()} AS msg_key, body) END"""
-    candidates = derive_once(_with_answer(attempts), candidate=candidate)
-    answers = aggregate(candidates, _POLL, chosen="min(candidate)").selectExpr(*_POLL, "chosen.*")
-    stamped = derive_once(
-        answers,
-        collected_at=f"replace(date_format(ended_at, {text(_STAMP_FORMAT)}), '.000000')",
-        member_names="json_object_keys(body)",
+    answer = f"""CASE WHEN good THEN struct(attempt, request_id, {_ENDED_AT} AS ended_at,
+        {_message_key()} AS msg_key, {_unstamped_body()} AS body) END"""
+    answers = derive_once(_judge_attempts(attempts), answer=answer)
+    stamped = aggregate(answers, _POLL, first="min(answer)").selectExpr(
+        *_POLL,
+        "first.*",
+        f"replace(date_format(first.ended_at, {text(_STAMP_FORMAT)}), '.000000') AS collected_at",
     )
+    reopened = "string(substr(binary(body), 1, octet_length(body) - 1))"
     outcomes = derive(
         stamped,
-        msg_value=f"CASE WHEN msg_key IS NOT NULL THEN {_stamped_body()} END",
+        msg_value=f"""CASE WHEN msg_key IS NOT NULL
+            THEN concat({reopened}, ', "collected_at": "', collected_at, '"}}') END""",
         outcome="""CASE WHEN attempt IS NULL THEN 'no_answer'
             WHEN msg_key IS NULL THEN 'no_device_id' ELSE 'published' END""",
     )
@@ -87,7 +99,7 @@ def poll_outcomes(attempts: DataFrame) -> DataFrame:
 def poll_health(attempts: DataFrame, devices: DataFrame) -> DataFrame:
     """Per listed device, how many polls succeeded at once, after a retry or not at all."""
     polls = aggregate(
-        derive(_with_answer(attempts), good="answer IS NOT NULL"),
+        _judge_attempts(attempts),
         _POLL,
         first_try="bool_or(good AND attempt = 1)",
         good_count="count_if(good)",

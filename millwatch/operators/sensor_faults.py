@@ -6,13 +6,7 @@ from millwatch.functions.literals import text
 from millwatch.functions.measures import finite
 from millwatch.functions.times import plus_seconds
 from millwatch.operators.classify import without_copies
-from millwatch.operators.frames import (
-    aggregate,
-    broadcast_if_small,
-    derive,
-    spread,
-    unpivot_present,
-)
+from millwatch.operators.frames import aggregate, broadcast_if_small, derive, spread
 from millwatch.operators.ordering import Runs
 from millwatch.rules import SENSORS, SILENCE_SECONDS, STANDARD_RULES, QualityRules
 from millwatch.storage.scratch import checkpointed
@@ -22,6 +16,23 @@ MIN_DEVIATION = 0.1
 MAX_Z_SCORE = 4
 
 _BASELINES_PER_BLOCK = 12
+_NEIGHBOURING_SLOTS = [{"slot": slot} for slot in ("slot - 1", "slot", "slot + 1")]
+_NAMED_SENSOR = f"CASE measure_name {' '.join(f'WHEN {text(s)} THEN {s}' for s in SENSORS)} END"
+
+
+def _near_frozen_slots(values: DataFrame, slot_seconds: int) -> DataFrame:
+    """The readings in and next to slots in which a sensor had one value, with that sensor's name.
+
+    A run that lasts two slots or more covers a whole slot, so all of it is among these.
+    """
+    slotted = derive(values, slot=f"floor(unix_seconds(ts) / {slot_seconds})")
+    slots = aggregate(
+        slotted, ["device_id", "slot"], **{name: f"min({name}) = max({name})" for name in SENSORS}
+    )
+    sensors = [{"measure_name": text(name), "frozen": name} for name in SENSORS]
+    frozen = spread(slots, ["device_id", "slot"], sensors).where("frozen")
+    nearby = spread(frozen, ["device_id", "measure_name"], _NEIGHBOURING_SLOTS).distinct()
+    return slotted.join(broadcast_if_small(checkpointed(nearby)), ["device_id", "slot"])
 
 
 def stuck_runs(
@@ -29,16 +40,23 @@ def stuck_runs(
 ) -> DataFrame:
     """Stretches of at least `min_seconds` in which a sensor kept reporting the very same value.
 
-    The readings are cut into even slices of their order, which also splits a busy device and a
-    second that holds a large share of them.
+    A first scan narrows the search to the places where such a run can be. The readings there are
+    cut into even slices of their order, which also splits a busy device or a busy second.
     """
-    readings = without_copies(timeline, "ts", *SENSORS).repartitionByRange("device_id", "ts", "seq")
-    pieces = unpivot_present(
-        derive(readings, slice="spark_partition_id()"),
-        ["slice", "device_id", "ts AS first_ts", "ts AS last_ts", "seq", "1L AS reading_count"],
-        {name: finite(name) for name in SENSORS},
+    if min_seconds < 2 * gap_seconds:
+        raise ValueError("A run must last at least twice the gap that it may bridge")
+    values = derive(timeline, **{name: finite(name) for name in SENSORS})
+    candidates = without_copies(
+        _near_frozen_slots(values, gap_seconds),
         "measure_name",
-        "stuck_value",
+        "ts AS first_ts",
+        f"{_NAMED_SENSOR} AS stuck_value",
+    ).where("stuck_value IS NOT NULL")
+    pieces = derive(
+        candidates.repartitionByRange("device_id", "measure_name", "first_ts", "seq"),
+        slice="spark_partition_id()",
+        last_ts="first_ts",
+        reading_count="1L",
     )
     runs = Runs(
         keys=["device_id", "measure_name"],
@@ -121,11 +139,7 @@ def rolling_outliers(
         *(f"CASE WHEN {rules.in_range(name)} THEN {name} END AS {name}" for name in SENSORS),
     )
     suspects = broadcast_if_small(checkpointed(_suspect_seconds(values, baseline_seconds)))
-    choices = " ".join(f"WHEN '{name}' THEN {name}" for name in SENSORS)
-    candidates = derive(
-        values.join(suspects, ["device_id", "second"]),
-        sensor_value=f"CASE measure_name {choices} END",
-    )
+    candidates = derive(values.join(suspects, ["device_id", "second"]), sensor_value=_NAMED_SENSOR)
     scored = candidates.selectExpr(
         "seq",
         "measure_name",

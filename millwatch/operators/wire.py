@@ -4,10 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from millwatch.functions.literals import text
 from millwatch.operators.classify import route_by_status, stamp_time
 from millwatch.operators.frames import derive, derive_once
-from millwatch.schemas import MEASURE_COLUMNS, PAYLOAD, Columns, from_wire, to_wire, wire_struct
+from millwatch.schemas import MEASURE_COLUMNS, PAYLOAD, Columns, to_wire, wire_name
 
 ALERT = {"device_id": "bigint", **MEASURE_COLUMNS, "is_fail": "boolean", "time_text": "string"}
 
@@ -33,6 +32,6 @@ def encode_alerts(classified: DataFrame, now: datetime | None = None) -> DataFra
 
 def decode_published(messages: DataFrame, columns: Columns) -> DataFrame:
     """Add the given columns and `member_names` from messages that this module encoded."""
-    parsed = derive_once(messages, body=f"from_json(msg_value, {text(wire_struct(columns))})")
-    members = from_wire("body", columns)
-    return derive(parsed, member_names="json_object_keys(msg_value)", **members).drop("body")
+    parsed = derive_once(messages, body="from_json(msg_value, 'map<string, string>')")
+    members = {name: f"cast(body['{wire_name(name)}'] AS {kind})" for name, kind in columns.items()}
+    return derive(parsed, member_names="map_keys(body)", **members).drop("body")

@@ -1,12 +1,13 @@
 """Queries on the quality and upkeep of the raw readings."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.jobs.compaction import TARGET_FILE_BYTES, compact_raw
 from millwatch.operators.audits import deduplicate_readings, field_profile, time_reversals
 from millwatch.operators.classify import fleet_timeline, parse_event_time, time_partitions
 from millwatch.operators.statistics import collection_delays, distinct_readings
-from millwatch.plans.replays import successive_loads
 from millwatch.plans.shared_sql import CLASSIFIED, EACH_MEASURE, MEASURE_LIST, TIMELINE
 from millwatch.schemas import HOUR_PARTS
 from millwatch.sources.captures import read_table
@@ -41,7 +42,7 @@ FROM fields GROUP BY 1, 2
 def reading_deduplication(spark: SparkSession, capture: str) -> DataFrame:
     """The stored table of one reading per device and second, with those that disagree marked."""
     table = Warehouse.scratch(spark).distinct_readings
-    table.replace_hours(deduplicate_readings(read_table(spark, capture, "readings")))
+    table.commit(deduplicate_readings(read_table(spark, capture, "readings")), "capture")
     return table.read().selectExpr("seq", "device_id", "ts", "copy_count", "conflicting")
 
 
@@ -77,11 +78,12 @@ def approx_distinct_readings(spark: SparkSession, capture: str) -> DataFrame:
 
 
 def raw_file_compaction(
-    spark: SparkSession, capture: str, flushes: int = 3, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession, capture: str, flushes: int = 32, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Each hour of the compacted table, after the readings were landed in several flushes."""
+    """Each hour of the compacted table, after the readings have landed as many flush files."""
     warehouse = Warehouse.scratch(spark, raw_by_minute=False)
-    for flush in successive_loads(read_table(spark, capture, "readings"), flushes):
-        landed = time_partitions(parse_event_time(flush), parts=HOUR_PARTS).drop("ts")
-        landed.write.mode("append").partitionBy(*HOUR_PARTS).parquet(warehouse.raw.path)
+    readings = read_table(spark, capture, "readings")
+    landed = time_partitions(parse_event_time(readings), parts=HOUR_PARTS).drop("ts")
+    writer = landed.write.option("maxRecordsPerFile", math.ceil(readings.count() / flushes))
+    writer.mode("append").partitionBy(*HOUR_PARTS).parquet(warehouse.raw.path)
     return compact_raw(warehouse, target_bytes)

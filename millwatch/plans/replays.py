@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.hours import Hour
-from millwatch.operators.classify import classify, enrich
+from millwatch.operators.classify import status_rows
 from millwatch.sources.captures import read_table
 from millwatch.sources.topics import FileTopic
 from millwatch.storage.warehouse import Warehouse
@@ -26,7 +26,7 @@ def alert_topic(warehouse: Warehouse) -> FileTopic:
 def warehouse_with_status(spark: SparkSession, capture: str) -> Warehouse:
     """A new warehouse whose status tables hold all captured readings."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.status.append(enrich(classify(read_table(spark, capture, "readings"))), "capture")
+    warehouse.status.append(status_rows(read_table(spark, capture, "readings")), "capture")
     return warehouse
 
 

@@ -17,7 +17,7 @@ from millwatch.jobs.summaries import (
     run_scheduled_summary,
     summarise_hour,
 )
-from millwatch.operators.classify import classify, enrich, time_partitions
+from millwatch.operators.classify import classify, status_rows, time_partitions
 from millwatch.operators.documents import summary_rows
 from millwatch.operators.summary import (
     error_rollup,
@@ -67,6 +67,9 @@ def stream_error_summary(spark: SparkSession, capture: str) -> DataFrame:
     return warehouse.summary.read().selectExpr(*warehouse.summary.columns)
 
 
+STREAM_ERROR_SUMMARY_SQL = DEVICE_ERROR_SUMMARY_SQL
+
+
 def stream_sliding_alert_rate(spark: SparkSession, capture: str) -> DataFrame:
     """Each device's error rate over five-minute windows, kept current by a stream."""
     warehouse = Warehouse.scratch(spark)
@@ -173,15 +176,14 @@ def late_hours_resummary(
 
     `earlier_count` is what the summary held before, and `rewritten` marks the refreshed hours.
     """
-    warehouse = Warehouse.scratch(spark)
-    enriched = enrich(classify(read_table(spark, capture, "readings")))
+    warehouse, readings = Warehouse.scratch(spark), read_table(spark, capture, "readings")
     is_new = f"({collection_time('collected_at')} >= {instant(new_from)})"
-    warehouse.status.append(enriched.where(f"{is_new} IS NOT TRUE"), "earlier")
+    warehouse.status.append(status_rows(readings.where(f"{is_new} IS NOT TRUE")), "earlier")
     refresh_summary(warehouse)
     keys = ["device_id", "hour_start"]
     before = checkpointed(warehouse.summary.read().selectExpr(*keys, "total_count AS earlier"))
 
-    warehouse.status.append(enriched.where(is_new), "new")
+    warehouse.status.append(status_rows(readings.where(is_new)), "new")
     rewritten = numbers(int(hour.start.timestamp()) for hour in refresh_summary(warehouse))
     compared = warehouse.summary.read().join(before, keys, "left")
     return compared.selectExpr(

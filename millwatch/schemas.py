@@ -47,6 +47,8 @@ MESSAGE = {
     "msg_value": "string",
 }
 
+DEVICE = {"device_id": "bigint", "poller": "string", "url": "string"}
+
 POLL_ATTEMPT = {
     "request_id": "bigint",
     "cycle_id": "bigint",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.schemas import MESSAGE, POLL_ATTEMPT, READING, ddl
+from millwatch.schemas import DEVICE, MESSAGE, POLL_ATTEMPT, READING, ddl
 from millwatch.session import use_utc
 from millwatch.sources.files import stream_parquet
 from millwatch.sources.topics import FileTopic
@@ -19,7 +19,7 @@ TABLES = {
         "content": "string",
     },
     "text_lines": {"line_id": "bigint", "line_text": "string"},
-    "devices": {"device_id": "bigint", "poller": "string", "url": "string"},
+    "devices": DEVICE,
     "quality_rules": {
         "rule_set": "string",
         "measure_name": "string",

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.functions.literals import text
+from millwatch.functions.literals import is_one_of, text
 from millwatch.hours import Hour
 from millwatch.operators.classify import FLAGS, time_partitions
-from millwatch.operators.frames import derive
+from millwatch.operators.frames import balanced, derive
 from millwatch.rules import STATUSES
 from millwatch.schemas import DERIVED_METRICS, HOUR_PARTS, MINUTE_PARTS, READING, Columns
 from millwatch.session import default_settings
@@ -51,14 +51,11 @@ def _checked(load: str) -> str:
     return load
 
 
-def balanced(rows: DataFrame, partition_columns: Iterable[str]) -> DataFrame:
-    """Bring each partition's rows together for few files, but split partitions that are large."""
-    return rows.hint("rebalance", *partition_columns)
-
-
 def replace_partitions(rows: DataFrame, path: str, partition_columns: Iterable[str]) -> None:
     """Replace the partitions that the rows fall in, and leave all others alone."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Overwriting swaps the partitions in one by one, which a new table can do without.
+    mode = "overwrite" if filesystem.exists(rows.sparkSession, path) else "append"
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     with default_settings(rows.sparkSession, WRITE_SETTINGS):
         writer.partitionBy(*partition_columns).parquet(path)
 
@@ -76,6 +73,9 @@ class Ledger:
     spark: SparkSession
     path: str
 
+    def __contains__(self, load: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.path}/{_checked(load)}")
+
     def names(self) -> list[str]:
         return filesystem.list_names(self.spark, self.path)
 
@@ -104,7 +104,7 @@ class LoadTable:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A small table of which each load writes a new version, leaving the earlier ones intact.
+    """A table of which each load writes a new version, leaving the earlier ones intact.
 
     A version counts only once its load is in the ledger, so a stop never shows half a table.
     """
@@ -207,22 +207,23 @@ class StatusTables:
         return scan_or_empty(self.spark, self.path, STATUS_ROW, folders)
 
     def read_undated(self) -> DataFrame:
-        """The CHECK rows that have no `ts`, and so belong to no hour."""
-        return scan_or_empty(self.spark, self.path, STATUS_ROW, [self._UNDATED])
+        """The CHECK rows of complete loads that have no `ts`, and so belong to no hour."""
+        complete = is_one_of("load", self.loads.names())
+        return scan_or_empty(self.spark, self.path, STATUS_ROW, [self._UNDATED]).where(complete)
 
-    def append(self, enriched: DataFrame, load: str) -> None:
-        """Add each row to the table of its status, in its own event hour."""
-        self._write(derive(enriched, load=text(_checked(load))))
-        self.loads.add(load)
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add the result of `status_rows`: each row to its status and its own event hour."""
+        if load not in self.loads:
+            self._write(derive(rows, load=text(load)))
+            self.loads.add(load)
 
     def replace_undated(self, remaining: DataFrame, emptied_loads: Iterable[str]) -> None:
         """Rewrite the undated rows of the loads in `remaining`, and leave the named ones none."""
-        self._write(remaining)
+        self._write(balanced(remaining, ["load"]))
         nothing = empty_table(self.spark, STATUS_ROW).drop(*self._PARTITIONS)
         for load in emptied_loads:
             folder = f"{self.path}/{self._UNDATED}/load={_checked(load)}"
             nothing.write.mode("overwrite").parquet(folder)
 
     def _write(self, rows: DataFrame) -> None:
-        arranged = balanced(rows.selectExpr(*STATUS_ROW), self._PARTITIONS)
-        replace_partitions(arranged, self.path, self._PARTITIONS)
+        replace_partitions(rows.selectExpr(*STATUS_ROW), self.path, self._PARTITIONS)

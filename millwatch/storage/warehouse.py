@@ -73,7 +73,9 @@ class Warehouse:
         self.quarantine = self.folder("quarantine")
         self.raw = RawTable(spark, self.folder("raw"), raw_by_minute)
         self.compacted_raw = self._hourly("compacted_raw", {**RAW_ROW, "ts": "timestamp"}, "ts")
-        self.distinct_readings = self._hourly("distinct_readings", _DISTINCT_READING, "ts")
+        self.distinct_readings = VersionedTable(
+            spark, self.folder("distinct_readings"), _DISTINCT_READING
+        )
 
         self.status = StatusTables(spark, self.folder("status"))
         self.summary = self._hourly("summary", _SUMMARY, "hour_start")
@@ -88,6 +90,7 @@ class Warehouse:
         self.silence_alarms = self._log("silence_alarms", _ALARM_DELIVERY)
 
         self.snapshot_export = self.folder("exports/snapshot")
+        self.interval_snapshot = self.folder("exports/interval_snapshot")
         self.summary_export = self.folder("exports/summary")
         self.scrape_export = self.folder("exports/scrape")
         self.skipped_files = self.folder("exports/skipped_files")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.times import collection_time, interval_start
-from millwatch.operators.classify import classify, derive_metrics, enrich, fill_defaults
+from millwatch.operators.classify import classify, derive_metrics, fill_defaults, status_rows
 from millwatch.operators.frames import derive_once
 from millwatch.operators.wire import encode_alerts
 from millwatch.rules import STANDARD_RULES, QualityRules
@@ -14,7 +14,7 @@ from millwatch.sources.files import scan_snapshot
 from millwatch.sources.topics import Topic
 from millwatch.storage.merging import Staging
 from millwatch.storage.warehouse import Warehouse
-from millwatch.streaming.runner import for_each_load
+from millwatch.streaming.runner import cached, for_each_load
 
 BATCH_SECONDS = 10
 
@@ -38,10 +38,9 @@ def start_classification(
     def handle(batch: DataFrame, load: str) -> None:
         if batch.isEmpty():
             return
-        classified = classify(batch, rules)
         if alert_topic:
-            alert_topic.publish(encode_alerts(classified), load)
-        warehouse.status.append(enrich(classified), load)
+            alert_topic.publish(encode_alerts(classify(batch, rules)), load)
+        warehouse.status.append(status_rows(batch, rules), load)
         if keep_snapshot:
             write_snapshot(derive_metrics(fill_defaults(batch)), warehouse.snapshot_export)
 
@@ -72,7 +71,7 @@ def start_interval_snapshot(
     Unlike a snapshot of the last micro-batch, this one does not depend on how the readings are
     delivered: an interval may come in parts, and an older one never replaces it.
     """
-    spark, folder = warehouse.spark, warehouse.snapshot_export
+    spark, folder = warehouse.spark, warehouse.interval_snapshot
     staging = Staging(spark, folder, INTERVAL_SNAPSHOT)
 
     def handle(batch: DataFrame, load: str) -> None:
@@ -86,7 +85,8 @@ def start_interval_snapshot(
             return stored.unionByName(batch).where(f"batch_start = {newest}")
 
         rows = staging.merged(load, lambda: scan_snapshot(spark, folder, INTERVAL_SNAPSHOT), merge)
-        write_snapshot(rows, folder, INTERVAL_SNAPSHOT)
+        with cached(rows):
+            write_snapshot(rows, folder, INTERVAL_SNAPSHOT)
 
     timed = derive_once(readings, collected=collection_time("collected_at"))
     batched = derive_metrics(fill_defaults(timed)).selectExpr(

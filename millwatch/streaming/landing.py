@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.operators.frames import derive
+from millwatch.operators.frames import balanced, derive
 from millwatch.operators.gate import accepted_readings, ingest_gate, rejected_messages
 from millwatch.schemas import MESSAGE
 from millwatch.sources.topics import Topic
-from millwatch.storage.tables import balanced
 from millwatch.storage.warehouse import Warehouse
 from millwatch.streaming.runner import start_stream
 

@@ -34,7 +34,9 @@ def _start_upserts(
 ) -> StreamingQuery:
     def handle(changes: DataFrame, load: str) -> None:
         with cached(changes):
-            upsert(table, changes, ["device_id", table.time_column], load)
+            # Counting runs the batch and so commits its state, even if the upsert is a repeat.
+            if changes.count():
+                upsert(table, changes, ["device_id", table.time_column], load)
 
     return for_each_load(figures, handle, checkpoint, every_seconds, "update")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.operators.notifications import AlertWording, format_alerts
+from millwatch.operators.notifications import DEFAULT_WORDING, AlertWording, format_alerts
 from millwatch.operators.throttling import ARRIVAL_ORDER, POST_SECONDS
 from millwatch.sinks.webhook import Sender, deliver
 from millwatch.sources.topics import Topic
@@ -19,7 +19,7 @@ def start_relay(
     sender: Sender | None,
     pause_seconds: float = POST_SECONDS,
     lanes: int = 1,
-    wording: AlertWording = AlertWording(),
+    wording: AlertWording = DEFAULT_WORDING,
     every_seconds: float | None = RELAY_SECONDS,
 ) -> StreamingQuery:
     """Post every alert as a chat message, and log what became of it.

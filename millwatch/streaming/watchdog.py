@@ -53,7 +53,7 @@ def start_watchdog(
             silence = _Silence(now, now)
         elif now - silence.last_alarm > timedelta(seconds=silence_seconds):
             silence = _Silence(silence.since, now, silence.alarms + 1)
-            alarm = batch.selectExpr(
+            alarm = batch.sparkSession.range(1, numPartitions=1).selectExpr(
                 f"{instant(now)} AS alarm_at",
                 f"{instant(silence.since)} AS silent_since",
                 f"{silence.alarms}L AS alarm_number",
