@@ -89,7 +89,9 @@ def member(variant: str, name: str) -> str:
 
 def to_integer(variant: str) -> str:
     """A 64-bit integer from a number (cut toward zero), a boolean or a string of digits."""
-    return f"try_cast({variant} AS bigint)"
+    # The cast would turn the double 2^63 into the largest integer.
+    value = f"try_cast({variant} AS bigint)"
+    return f"if(schema_of_variant({variant}) = 'DOUBLE', nullif({value}, {2**63 - 1}), {value})"
 
 
 def to_double(variant: str) -> str:

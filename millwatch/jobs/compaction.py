@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from millwatch.functions.times import HOUR, hour_label, interval_start
 from millwatch.operators.classify import parse_event_time
 from millwatch.operators.frames import aggregate, broadcast_if_small, derive
+from millwatch.storage import filesystem
 from millwatch.storage.scratch import checkpointed
 from millwatch.storage.tables import HourlyTable
 from millwatch.storage.warehouse import Warehouse
@@ -34,6 +35,7 @@ def _source_census(source: DataFrame, target_bytes: int) -> DataFrame:
 
 def _stored_census(table: HourlyTable) -> DataFrame:
     """Per hour, what the table holds. Distinct `seq` values are counted as bits, 64 to a row."""
+    filesystem.make_folder(table.spark, table.path)
     stored = table.read().selectExpr(f"{_HOUR_KEY} AS hour_key", "_metadata.file_name", "seq")
     words = aggregate(
         stored,
@@ -76,6 +78,7 @@ def compact_raw(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) ->
     is stopped can simply be repeated.
     """
     table = warehouse.compacted_raw
+    filesystem.make_folder(warehouse.spark, warehouse.raw.path)
     located = warehouse.raw.read().selectExpr(
         "*", "xxhash64(_metadata.file_path) AS file", "_metadata.file_size", "_metadata.row_index"
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from millwatch.operators.documents import document_gauges, skipped_files
 from millwatch.operators.gauges import DEFAULT_PREFIX, parse_scrape, render_gauges
+from millwatch.session import run_together
 from millwatch.sinks.files import write_lines
 from millwatch.sources.files import scan_documents, scan_text_lines
 from millwatch.storage import filesystem
@@ -35,5 +36,9 @@ def export_gauges(warehouse: Warehouse, files: DataFrame, prefix: str = DEFAULT_
         earlier = read_scrape(warehouse, prefix).withColumnRenamed("value", "earlier")
         both = gauges.join(earlier, ["metric", "device"], "full")
         gauges = checkpointed(both.selectExpr("metric", "device", "nvl(value, earlier) AS value"))
-    write_scrape(warehouse, gauges, prefix)
-    skipped_files(files).write.mode("overwrite").json(warehouse.skipped_files)
+    report = skipped_files(files).write.mode("overwrite")
+    outputs = [
+        lambda: write_scrape(warehouse, gauges, prefix),
+        lambda: report.json(warehouse.skipped_files),
+    ]
+    run_together(warehouse.spark, outputs)

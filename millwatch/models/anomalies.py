@@ -1,18 +1,15 @@
 """Readings that pass every limit but do not fit their device's usual combination of measures."""
 
-from collections.abc import Iterator
 from datetime import datetime
+from itertools import combinations_with_replacement
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from millwatch.functions.literals import instant
-from millwatch.models.moments import mean_and_scatter, moment_sums
+from millwatch.functions.literals import instant, number
+from millwatch.models.moments import moment_sums
 from millwatch.operators.classify import without_copies
-from millwatch.operators.frames import broadcast_if_small, derive
+from millwatch.operators.frames import broadcast_if_small, derive, derive_once
 from millwatch.rules import MEASURES, STANDARD_RULES, QualityRules
-from millwatch.schemas import ddl
 from millwatch.storage.scratch import checkpointed
 
 MIN_PROFILE_READINGS = 20
@@ -21,30 +18,35 @@ ADDED_VARIANCE = 0.01
 # The 99.9th percentile of the chi-squared distribution with six degrees of freedom.
 ANOMALY_SCORE = 22.46
 
-_MEANS = [f"mean_{name}" for name in MEASURES]
-_WEIGHTS = [[f"weight_{row}_{name}" for name in MEASURES[: row + 1]] for row in range(len(MEASURES))]
-_PROFILE = [*_MEANS, *(weight for row in _WEIGHTS for weight in row)]
+_AXES = range(len(MEASURES))
+_PAIRS = list(combinations_with_replacement(_AXES, 2))
 
 
-def _profile(size: int, sums: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """The means, then the triangular matrix that makes differences from them uncorrelated."""
-    mean, scatter = mean_and_scatter(size, sums, products)
-    covariance = scatter / (size - 1) + ADDED_VARIANCE * np.eye(len(mean))
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    return np.concatenate([mean, whitening[np.tril_indices(len(mean))]])
+def _covariance(i: int, j: int) -> str:
+    product = f"products[{_PAIRS.index((min(i, j), max(i, j)))}]"
+    added = ADDED_VARIANCE if i == j else 0.0
+    return f"({product} - sums[{i}] * sums[{j}] / size) / (size - 1) + {number(added)}"
 
 
-def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for devices in batches:
-        rows = map(_profile, devices["size"], devices["sums"], devices["products"])
-        yield pd.DataFrame(rows, columns=_PROFILE).assign(device_id=devices["device_id"])
+def _inverse(matrix: str) -> str:
+    """Gauss-Jordan elimination in place. A positive definite matrix needs no row swaps."""
+    return f"""aggregate(sequence(0, {_AXES[-1]}), {matrix}, (m, k) ->
+        transform(m, (row, i) -> transform(row, (cell, j) -> CASE
+            WHEN i = k AND j = k THEN 1 / cell
+            WHEN i = k THEN cell / m[k][k]
+            WHEN j = k THEN -cell / m[k][k]
+            ELSE cell - m[i][k] * m[k][j] / m[k][k] END)))"""
 
 
 def fit_profiles(history: DataFrame) -> DataFrame:
-    """One row of means and weights for each device with enough history."""
+    """For each device with enough history, its means and its inverse covariances."""
     totals = moment_sums(history, ["device_id"], MEASURES).where(f"size >= {MIN_PROFILE_READINGS}")
-    schema = ddl({**dict.fromkeys(_PROFILE, "double"), "device_id": "bigint"})
-    return totals.mapInPandas(_profiles, schema)
+    rows = ", ".join(f"array({', '.join(_covariance(i, j) for j in _AXES)})" for i in _AXES)
+    return derive_once(totals, inverse=_inverse(f"array({rows})")).selectExpr(
+        "device_id",
+        *(f"sums[{i}] / size AS mean{i}" for i in _AXES),
+        *(f"inverse[{i}][{j}] AS inverse{i}{j}" for i, j in _PAIRS),
+    )
 
 
 def score_anomalies(
@@ -55,8 +57,7 @@ def score_anomalies(
     history = without_copies(healthy.where(f"ts < {instant(learn_until)}"), *MEASURES)
     profiles = broadcast_if_small(checkpointed(fit_profiles(history)))
     later = healthy.where(f"ts >= {instant(learn_until)}").join(profiles, "device_id")
-    centred = derive(later, **{name: f"{name} - mean_{name}" for name in MEASURES})
-    components = (" + ".join(f"{w} * {name}" for w, name in zip(row, MEASURES)) for row in _WEIGHTS)
-    score = " + ".join(f"pow({component}, 2)" for component in components)
-    scored = without_copies(centred, "ts", f"{score} AS score")
+    centred = derive(later, **{f"offset{i}": f"{MEASURES[i]} - mean{i}" for i in _AXES})
+    terms = (f"{1 if i == j else 2} * inverse{i}{j} * offset{i} * offset{j}" for i, j in _PAIRS)
+    scored = without_copies(centred, "ts", f"{' + '.join(terms)} AS score")
     return derive(scored, is_anomaly=f"score > {ANOMALY_SCORE}")

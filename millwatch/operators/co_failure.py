@@ -1,7 +1,7 @@
 """Groups of devices that keep failing in the same minutes, which points to a shared cause."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millwatch.functions.times import DAY, MINUTE
@@ -16,7 +16,7 @@ SHARED_ONE_IN = 5
 _BOTH_WAYS = [{"device_id": "high", "other": "low"}, {"device_id": "low", "other": "high"}]
 
 
-def _count_shared_minutes(day: pd.DataFrame) -> pd.DataFrame:
+def _count_shared_minutes(day: pa.Table) -> pa.Table:
     """The failure minutes that devices share in one day, as a product of 0/1 matrices."""
     devices, rows = np.unique(day["device_id"], return_inverse=True)
     minutes, columns = np.unique(day["minute"], return_inverse=True)
@@ -24,12 +24,12 @@ def _count_shared_minutes(day: pd.DataFrame) -> pd.DataFrame:
     failed[rows, columns] = 1
     shared = np.tril(failed @ failed.T, -1).astype(np.int64)
     high, low = np.nonzero(shared)
-    return pd.DataFrame({"high": devices[high], "low": devices[low], "shared": shared[high, low]})
+    return pa.table({"high": devices[high], "low": devices[low], "shared": shared[high, low]})
 
 
 def _links(failures: DataFrame, totals: DataFrame) -> DataFrame:
     days = derive(failures, day=f"floor(minute / {DAY // MINUTE})").groupBy("day")
-    daily = days.applyInPandas(_count_shared_minutes, "high bigint, low bigint, shared bigint")
+    daily = days.applyInArrow(_count_shared_minutes, "high bigint, low bigint, shared bigint")
     overlaps = aggregate(daily, ["high", "low"], shared="sum(shared)")
     return (
         overlaps.where(f"shared >= {MIN_SHARED_MINUTES}")

@@ -65,6 +65,12 @@ def balanced(rows: DataFrame, partition_columns: Iterable[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_columns)
 
 
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to work on, if they lie in fewer files than there are cores."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if len(scanned.inputFiles()) < cores else scanned
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark narrow, checkpointed rows for broadcast if they are few. Otherwise joins shuffle."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored

@@ -6,7 +6,7 @@ however long it has been read.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millwatch.functions.measures import finite
@@ -23,7 +23,7 @@ _BAND = """device_id bigint, measure_name string, value_count bigint, kept_count
     mean_value double, deviation double"""
 
 
-def _clip_in_memory(histogram: pd.DataFrame) -> pd.DataFrame:
+def _clip_in_memory(histogram: pa.Table) -> pa.Table:
     """All passes over the histogram of one series."""
     values, weights = histogram["value"].to_numpy(), histogram["weight"].to_numpy()
     value_count = weights.sum()
@@ -34,8 +34,9 @@ def _clip_in_memory(histogram: pd.DataFrame) -> pd.DataFrame:
         if passes_done == MAX_PASSES or not outlying.any():
             break
         values, weights = values[~outlying], weights[~outlying]
-    series = [histogram[name].iat[0] for name in _SERIES]
-    return pd.DataFrame([(*series, value_count, weights.sum(), mean, deviation)])
+    series = histogram.select(_SERIES).slice(0, 1).to_pylist()[0]
+    counts = {"value_count": value_count, "kept_count": weights.sum()}
+    return pa.Table.from_pylist([{**series, **counts, "mean_value": mean, "deviation": deviation}])
 
 
 def _describe(histogram: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def clipped_bands(
     )
     histogram = checkpointed(aggregate(values, [*_SERIES, "value"], weight="count(*)"))
     if histogram.groupBy(_SERIES).count().where(f"count > {values_per_task}").isEmpty():
-        bands = histogram.groupBy(_SERIES).applyInPandas(_clip_in_memory, _BAND)
+        bands = histogram.groupBy(_SERIES).applyInArrow(_clip_in_memory, _BAND)
     else:
         bands = _clip_distributed(histogram)
     limited = derive(

@@ -15,6 +15,7 @@ from millwatch.hours import Hour
 from millwatch.operators.classify import filter_known_devices
 from millwatch.operators.frames import aggregate, derive, spread
 from millwatch.rules import STATUSES
+from millwatch.schemas import ERROR_FIGURES
 
 
 def _error_figures(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,12 +44,21 @@ def round_error_rate(summary: DataFrame) -> DataFrame:
     return derive(summary, error_rate="bround(error_rate, 2)")
 
 
-def sliding_error_rates(classified: DataFrame, minutes: int = 5) -> DataFrame:
-    """Error figures per device for windows of `minutes` that start at every whole minute."""
-    this_minute = interval_start("ts", MINUTE)
-    starts = [{"window_start": plus_seconds(this_minute, -ago * MINUTE)} for ago in range(minutes)]
-    windowed = spread(classified, ["device_id", "ts", "status"], starts)
-    return _error_figures(windowed, ["device_id", "window_start"])
+def combine_figures(figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up error figures per key. The rate is taken anew, never averaged."""
+    sums = aggregate(figures, keys, total_count="sum(total_count)", error_count="sum(error_count)")
+    return derive(sums, error_rate=ERROR_RATE)
+
+
+def window_shares(classified: DataFrame, minutes: int = 5) -> DataFrame:
+    """What each minute of a device adds to the windows of `minutes` that start every minute.
+
+    `combine_figures` turns these into the windows' figures. Counting per minute first spares
+    copying every reading into each of its windows.
+    """
+    counted = _error_figures(classified, ["device_id", f"{interval_start('ts', MINUTE)} AS start"])
+    starts = [{"window_start": plus_seconds("start", -ago * MINUTE)} for ago in range(minutes)]
+    return spread(counted, ["device_id", *ERROR_FIGURES], starts)
 
 
 def error_rollup(classified: DataFrame, devices: DataFrame) -> DataFrame:
@@ -65,13 +75,8 @@ def error_rollup(classified: DataFrame, devices: DataFrame) -> DataFrame:
         for period in ("date_format(day, 'yyyy-MM-dd')", "'all'")
         for scope, member in members.items()
     ]
-    totals = aggregate(
-        spread(assigned, ["total_count", "error_count"], levels),
-        ["period", "scope", "member"],
-        total_count="sum(total_count)",
-        error_count="sum(error_count)",
-    )
-    return derive(totals, error_rate=ERROR_RATE)
+    shares = spread(assigned, ["total_count", "error_count"], levels)
+    return combine_figures(shares, ["period", "scope", "member"])
 
 
 def worst_devices(summary: DataFrame, limit: int = 5) -> DataFrame:

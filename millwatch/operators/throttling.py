@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,33 +80,35 @@ def _notifiers(instants: np.ndarray, previous: int, wait: int) -> np.ndarray:
     return np.array(notifying)[np.searchsorted(notifying, instants, side="right") - 1]
 
 
+def _each(lists: pa.Array) -> Iterator[np.ndarray]:
+    return (values.values.to_numpy() for values in lists)
+
+
 def _previous_notifications(blocks: DataFrame, wait: int) -> DataFrame:
     """For each key and block, when the key last notified before the block began."""
 
-    @F.pandas_udf("firsts array<bigint>, lasts array<bigint>")
-    def endings(instants: pd.Series) -> pd.DataFrame:
-        found = [_possible_endings(block, wait) for block in instants]
-        return pd.DataFrame(found, columns=["firsts", "lasts"])
+    @F.arrow_udf("array<array<bigint>>")
+    def endings(instants: pa.Array) -> pa.Array:
+        return pa.array([_possible_endings(block, wait) for block in _each(instants)])
 
-    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, last = None, _LONG_AGO
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_key, last = None, _LONG_AGO
         for batch in batches:
-            previous = []
-            for block in batch.itertuples():
-                if block.msg_key != key:
-                    key, last = block.msg_key, _LONG_AGO
+            previous, keys = [], batch["msg_key"].to_pylist()
+            for key, firsts, lasts in zip(keys, _each(batch["firsts"]), _each(batch["lasts"])):
+                if key != current_key:
+                    current_key, last = key, _LONG_AGO
                 previous.append(last)
-                first = block.firsts.searchsorted(last + wait, side="right")
-                if first < len(block.firsts):
-                    last = block.lasts[first]
-            yield batch[["msg_key", "block"]].assign(previous=previous)
+                if (first := firsts.searchsorted(last + wait, side="right")) < len(firsts):
+                    last = lasts[first]
+            yield batch.select(["msg_key", "block"]).append_column("previous", pa.array(previous))
 
     outlines = blocks.select("msg_key", "block", endings("arrivals.instant").alias("endings"))
     return (
-        outlines.select("msg_key", "block", "endings.*")
+        outlines.selectExpr("msg_key", "block", "endings[0] AS firsts", "endings[1] AS lasts")
         .repartition("msg_key")
         .sortWithinPartitions("msg_key", "block")
-        .mapInPandas(follow, "msg_key string, block bigint, previous bigint")
+        .mapInArrow(follow, "msg_key string, block bigint, previous bigint")
     )
 
 
@@ -138,9 +140,10 @@ def cooldown(
     )
     starts = _previous_notifications(blocks, wait).toDF("start_key", "start_block", "previous")
 
-    @F.pandas_udf("array<bigint>")
-    def notifiers(instants: pd.Series, previous: pd.Series) -> pd.Series:
-        return pd.Series([_notifiers(*block, wait) for block in zip(instants, previous)])
+    @F.arrow_udf("array<bigint>")
+    def notifiers(instants: pa.Array, previous: pa.Array) -> pa.Array:
+        begun = zip(_each(instants), previous.to_pylist())
+        return pa.array([_notifiers(block, before, wait) for block, before in begun])
 
     settled = (
         blocks.join(starts, F.expr("msg_key <=> start_key AND block = start_block"))

@@ -6,6 +6,7 @@ from millwatch.hours import Hour
 from millwatch.jobs.gauges import export_gauges, read_scrape, write_scrape
 from millwatch.operators.classify import classify, fleet_timeline
 from millwatch.operators.documents import snapshot_rows, summary_rows
+from millwatch.operators.frames import on_all_cores
 from millwatch.operators.gauges import gauge_samples, gauge_table, latest_gauges
 from millwatch.operators.scrapes import scrape_series
 from millwatch.operators.summary import error_summary, filter_hour
@@ -54,7 +55,7 @@ def _members_sql(data_type: str, *members: str) -> str:
 def gauge_export(spark: SparkSession, capture: str) -> DataFrame:
     """The gauges in the scrape text after all recorded documents have been loaded."""
     warehouse = Warehouse.scratch(spark)
-    export_gauges(warehouse, read_table(spark, capture, "exporter_files"))
+    export_gauges(warehouse, on_all_cores(read_table(spark, capture, "exporter_files")))
     return read_scrape(warehouse)
 
 
@@ -78,7 +79,7 @@ GROUP BY 1, 2
 
 def snapshot_file_rows(spark: SparkSession, capture: str) -> DataFrame:
     """Every snapshot document as typed rows."""
-    return snapshot_rows(read_table(spark, capture, "exporter_files"))
+    return snapshot_rows(on_all_cores(read_table(spark, capture, "exporter_files")))
 
 
 SNAPSHOT_FILE_ROWS_SQL = f"""

@@ -223,7 +223,7 @@ SELECT coalesce(day, 'all') AS period,
     CASE WHEN device IS NOT NULL THEN 'device' WHEN owner IS NOT NULL THEN 'poller'
         ELSE 'fleet' END AS scope,
     coalesce(device, owner, 'all') AS member, {ERROR_FIGURES}
-FROM assigned GROUP BY ROLLUP (day), ROLLUP (owner, device)
+FROM assigned GROUP BY ROLLUP (day), ROLLUP (owner, device) HAVING total_count > 0
 """
 
 

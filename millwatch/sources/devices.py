@@ -1,4 +1,4 @@
-"""Device clients. Jobs see only `DeviceClient`, so live and recorded devices are interchangeable."""
+"""Device clients. Jobs see only `DeviceClient`, so devices may be live or recorded."""
 
 import json
 import time
@@ -65,12 +65,12 @@ def _is_json_object(body: str | None) -> bool:
         return False
 
 
-def _ask(fetch: Fetch, device_id: int, url: str, attempts: int, retry_seconds: float) -> list[tuple]:
+def _ask(fetch: Fetch, device_id: int, url: str, attempts: int, pause: float) -> list[tuple]:
     """The attempts at one device, up to the first that brings a JSON object."""
     log = []
     for attempt in range(1, attempts + 1):
         if log:
-            time.sleep(retry_seconds)
+            time.sleep(pause)
         requested_micros, started = time.time_ns() // 1000, time.monotonic()
         status, body = fetch(url)
         elapsed_ms = int((time.monotonic() - started) * 1000)

@@ -9,6 +9,7 @@ from millwatch.operators.frames import derive_once
 from millwatch.operators.wire import encode_alerts
 from millwatch.rules import STANDARD_RULES, QualityRules
 from millwatch.schemas import SNAPSHOT
+from millwatch.session import run_together
 from millwatch.sinks.files import write_snapshot
 from millwatch.sources.files import scan_snapshot
 from millwatch.sources.topics import Topic
@@ -31,18 +32,20 @@ def start_classification(
 ) -> StreamingQuery:
     """Classify a stream of readings into the status tables, and feed the live outputs.
 
-    One checkpoint covers all outputs, so none runs ahead of the others. Alerts go out first,
-    because they are the most urgent. There is no watermark: a late row joins its own hour.
+    The outputs of a batch are written at the same time, and one checkpoint covers them all.
+    There is no watermark: a late row joins its own hour.
     """
 
     def handle(batch: DataFrame, load: str) -> None:
         if batch.isEmpty():
             return
+        outputs = [lambda: warehouse.status.append(status_rows(batch, rules), load)]
         if alert_topic:
-            alert_topic.publish(encode_alerts(classify(batch, rules)), load)
-        warehouse.status.append(status_rows(batch, rules), load)
+            outputs.append(lambda: alert_topic.publish(encode_alerts(classify(batch, rules)), load))
         if keep_snapshot:
-            write_snapshot(derive_metrics(fill_defaults(batch)), warehouse.snapshot_export)
+            snapshot = derive_metrics(fill_defaults(batch))
+            outputs.append(lambda: write_snapshot(snapshot, warehouse.snapshot_export))
+        run_together(batch.sparkSession, outputs)
 
     return for_each_load(readings, handle, warehouse.checkpoint("classification"), every_seconds)
 

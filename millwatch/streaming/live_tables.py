@@ -1,9 +1,9 @@
 """Tables that a stream of readings keeps current.
 
 None of them has a watermark, because device clocks slip by hours or years and such readings must
-still count. Counts and gauges keep their few rows per device in Spark's state store. Sessions and
-recoveries need more history, so their state is the stored table itself, of which each micro-batch
-reads and rewrites only the hours that it touches.
+still count. The summary and the gauges keep their few rows per device in Spark's state store. The
+other tables would fill it without end, so their state is the stored table itself, of which each
+micro-batch reads and rewrites only the hours that it touches.
 """
 
 import math
@@ -18,10 +18,9 @@ from millwatch.operators.frames import aggregate
 from millwatch.operators.gauges import latest_gauges
 from millwatch.operators.incidents import RECOVERY_SECONDS, alert_recoveries, second_marks
 from millwatch.operators.liveness import SESSIONS, session_pieces
-from millwatch.operators.summary import error_summary, sliding_error_rates
+from millwatch.operators.summary import combine_figures, error_summary, window_shares
 from millwatch.rules import STANDARD_RULES, QualityRules
 from millwatch.storage.merging import rewrite_hours, upsert
-from millwatch.storage.tables import HourlyTable
 from millwatch.storage.warehouse import Warehouse
 from millwatch.streaming.classification import BATCH_SECONDS
 from millwatch.streaming.runner import cached, for_each_load
@@ -29,18 +28,6 @@ from millwatch.streaming.runner import cached, for_each_load
 _SESSION_HOUR = interval_start("first_ts", HOUR)
 
 
-def _start_upserts(
-    figures: DataFrame, table: HourlyTable, checkpoint: str, every_seconds: float | None
-) -> StreamingQuery:
-    def handle(changes: DataFrame, load: str) -> None:
-        with cached(changes):
-            # Counting runs the batch and so commits its state, even if the upsert is a repeat.
-            if changes.count():
-                upsert(table, changes, ["device_id", table.time_column], load)
-
-    return for_each_load(figures, handle, checkpoint, every_seconds, "update")
-
-
 def start_live_summary(
     readings: DataFrame,
     warehouse: Warehouse,
@@ -48,9 +35,15 @@ def start_live_summary(
     every_seconds: float | None = BATCH_SECONDS,
 ) -> StreamingQuery:
     """Keep the hourly summary current, so that late readings count without a rerun."""
+
+    def handle(changes: DataFrame, load: str) -> None:
+        with cached(changes):
+            # Counting runs the batch and so commits its state, even if the upsert is a repeat.
+            if changes.count():
+                upsert(warehouse.summary, changes, ["device_id", "hour_start"], load)
+
     summary = error_summary(classify(readings, rules))
-    checkpoint = warehouse.checkpoint("summary")
-    return _start_upserts(summary, warehouse.summary, checkpoint, every_seconds)
+    return for_each_load(summary, handle, warehouse.checkpoint("summary"), every_seconds, "update")
 
 
 def start_window_rates(
@@ -60,9 +53,18 @@ def start_window_rates(
     every_seconds: float | None = BATCH_SECONDS,
 ) -> StreamingQuery:
     """Keep each fleet device's error rate over five-minute windows that start every minute."""
-    rates = sliding_error_rates(classified_timeline(readings, rules))
-    checkpoint = warehouse.checkpoint("window_rates")
-    return _start_upserts(rates, warehouse.window_rates, checkpoint, every_seconds)
+    table = warehouse.window_rates
+
+    def handle(timeline: DataFrame, load: str) -> None:
+        shares = window_shares(timeline)
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return combine_figures(stored.unionByName(shares), ["device_id", "window_start"])
+
+        rewrite_hours(table, load, lambda: table.hours_of(shares), merge)
+
+    timeline = classified_timeline(readings, rules).select("device_id", "ts", "status")
+    return for_each_load(timeline, handle, warehouse.checkpoint("window_rates"), every_seconds)
 
 
 def start_live_gauges(

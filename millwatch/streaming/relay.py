@@ -33,7 +33,10 @@ def start_relay(
     def handle(alerts: DataFrame, load: str) -> None:
         if pause_seconds:
             alerts = alerts.repartition(lanes, "topic_offset").sortWithinPartitions(*ARRIVAL_ORDER)
-        deliver(alerts, sender, warehouse.alert_deliveries, load, pause_seconds)
+        else:
+            alerts = alerts.repartition("topic_offset")
+        formatted = format_alerts(alerts, wording)
+        deliver(formatted, sender, warehouse.alert_deliveries, load, pause_seconds)
 
-    formatted = format_alerts(alert_topic.subscribe(), wording).drop("msg_key", "msg_value")
-    return for_each_load(formatted, handle, warehouse.checkpoint("relay"), every_seconds)
+    checkpoint = warehouse.checkpoint("relay")
+    return for_each_load(alert_topic.subscribe(), handle, checkpoint, every_seconds)

@@ -81,6 +81,7 @@ GATE_CASES = [
     (payload(sensor3="[1.5]"), "bad_sensor"),
     (payload(motor1='"12.7"'), "bad_motor"),
     (payload(motor2="1e30"), "bad_motor"),
+    (payload(motor2=str(2.0**63)), "bad_motor"),
     (payload(motor3='{"rpm": 5}'), "bad_motor"),
 ]
 
