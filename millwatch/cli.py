@@ -6,6 +6,7 @@ import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,19 +22,22 @@ from millwatch.jobs.words import write_word_counts
 from millwatch.operators.gauges import DEFAULT_PREFIX
 from millwatch.operators.summary import preview_hour
 from millwatch.operators.throttling import POST_SECONDS
+from millwatch.operators.wire import encode_readings
 from millwatch.operators.words import count_ascii_fields, count_words
 from millwatch.plans.catalogue import find_queries
-from millwatch.rules import POLL_SECONDS, SILENCE_SECONDS
+from millwatch.rules import POLL_SECONDS, SILENCE_SECONDS, STANDARD_RULES, read_rules
 from millwatch.schemas import DEVICE, READING, ddl
 from millwatch.session import build_session
 from millwatch.sinks.webhook import Sender, WebhookSender
 from millwatch.sources.devices import HttpDevices
 from millwatch.sources.files import FILES_PER_BATCH
 from millwatch.sources.topics import open_topic
+from millwatch.storage.tables import load_name
 from millwatch.storage.warehouse import Warehouse
 from millwatch.streaming import live_tables
 from millwatch.streaming.classification import (
     BATCH_SECONDS,
+    start_alert_publishing,
     start_classification,
     start_interval_snapshot,
 )
@@ -46,13 +50,18 @@ WEBHOOK_VARIABLE = "MILLWATCH_WEBHOOK_URL"
 
 _TOPIC = {"required": True, "metavar": "TOPIC", "help": "kafka://SERVERS/NAME, or a folder"}
 _HOUR = {"type": Hour.parse, "help": "yyyyMMddHH or yyyy-MM-dd-HH, in UTC"}
+_RULES = {"type": read_rules, "default": STANDARD_RULES, "help": "a TOML file of other limits"}
+_MAX_FILES = {"type": int, "default": FILES_PER_BATCH, "help": "raw files per batch"}
 
-_LIVE_TABLES = {
+_RULED_TABLES = {
     "summary": live_tables.start_live_summary,
     "window-rates": live_tables.start_window_rates,
-    "gauges": live_tables.start_live_gauges,
     "sessions": live_tables.start_sessions,
     "recoveries": live_tables.start_recoveries,
+}
+_LIVE_TABLES = {
+    **_RULED_TABLES,
+    "gauges": live_tables.start_live_gauges,
     "snapshot": start_interval_snapshot,
 }
 _WORD_COUNTS = {"unicode": count_words, "ascii": count_ascii_fields}
@@ -100,12 +109,21 @@ def _classify(spark: SparkSession, args: Namespace) -> None:
     """Classify the raw table into the status tables, the alert topic and the snapshot."""
     warehouse, alerts = _warehouse(spark, args), open_topic(spark, args.alerts)
     readings = warehouse.raw.stream(args.max_files)
-    await_streams(start_classification(readings, warehouse, alerts, every_seconds=args.every))
+    await_streams(start_classification(readings, warehouse, alerts, args.rules, args.every))
+
+
+def _publish_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Feed the alert topic from the raw table, and nothing else."""
+    warehouse, alerts = _warehouse(spark, args), open_topic(spark, args.alerts)
+    readings = warehouse.raw.stream(args.max_files)
+    await_streams(start_alert_publishing(readings, warehouse, alerts, args.rules, args.every))
 
 
 def _keep_current(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the live tables current from the raw table."""
     warehouse, start = _warehouse(spark, args), _LIVE_TABLES[args.table]
+    if args.table in _RULED_TABLES:
+        start = partial(start, rules=args.rules)
     await_streams(start(warehouse.raw.stream(args.max_files), warehouse, every_seconds=args.every))
 
 
@@ -123,7 +141,14 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Bring the raw, status and summary tables up to date with the reading topic."""
-    backfill(open_topic(spark, args.readings, start="earliest"), _warehouse(spark, args))
+    topic = open_topic(spark, args.readings, start="earliest")
+    backfill(topic, _warehouse(spark, args), args.rules)
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish the raw table to a reading topic again."""
+    messages = encode_readings(_warehouse(spark, args).raw.read())
+    open_topic(spark, args.readings).publish(messages, args.load)
 
 
 def _summarise(spark: SparkSession, args: Namespace) -> None:
@@ -161,7 +186,7 @@ def _export_gauges(spark: SparkSession, args: Namespace) -> None:
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Move readings that are CHECK only for their time format to their real status and hour."""
-    _show(repair_check_rows(_warehouse(spark, args)).groupBy("status").count())
+    _show(repair_check_rows(_warehouse(spark, args), args.rules).groupBy("status").count())
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -172,7 +197,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _merge_state(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of readings into the device state table, once per load name."""
     readings = spark.read.schema(ddl(READING)).parquet(args.path)
-    apply_load(_warehouse(spark, args), readings, args.load)
+    apply_load(_warehouse(spark, args), readings, args.load, args.rules)
 
 
 def _count_words(spark: SparkSession, args: Namespace) -> None:
@@ -220,13 +245,16 @@ def _build_parser() -> argparse.ArgumentParser:
     add = stream("land", _land, FLUSH_SECONDS)
     add("--readings", **_TOPIC)
 
-    add = stream("classify", _classify, BATCH_SECONDS)
-    add("--alerts", **_TOPIC)
-    add("--max-files", type=int, default=FILES_PER_BATCH, help="raw files per batch")
+    for name, run in (("classify", _classify), ("publish-alerts", _publish_alerts)):
+        add = stream(name, run, BATCH_SECONDS)
+        add("--alerts", **_TOPIC)
+        add("--rules", **_RULES)
+        add("--max-files", **_MAX_FILES)
 
     add = stream("keep-current", _keep_current, BATCH_SECONDS)
     add("table", choices=_LIVE_TABLES)
-    add("--max-files", type=int, default=FILES_PER_BATCH, help="raw files per batch")
+    add("--rules", **_RULES)
+    add("--max-files", **_MAX_FILES)
 
     add = stream("relay", _relay, RELAY_SECONDS)
     add("--alerts", **_TOPIC)
@@ -238,6 +266,11 @@ def _build_parser() -> argparse.ArgumentParser:
 
     add = job("backfill", _backfill)
     add("--readings", **_TOPIC)
+    add("--rules", **_RULES)
+
+    add = job("replay", _replay)
+    add("load", type=load_name, help="a name for this replay")
+    add("--readings", **_TOPIC)
 
     add = job("summarise", _summarise)
     add("hour", **_HOUR)
@@ -257,14 +290,16 @@ def _build_parser() -> argparse.ArgumentParser:
     add = job("export-gauges", _export_gauges)
     add("--prefix", default=DEFAULT_PREFIX, help="the start of every metric name")
 
-    job("repair", _repair)
+    add = job("repair", _repair)
+    add("--rules", **_RULES)
 
     add = job("compact", _compact)
     add("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the wanted size of a file")
 
     add = job("merge-state", _merge_state)
-    add("load", help="a name for this load")
+    add("load", type=load_name, help="a name for this load")
     add("path", help="a Parquet table of readings")
+    add("--rules", **_RULES)
 
     add = command("count-words", _count_words)
     add("input")
@@ -286,7 +321,3 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millwatch").setLevel(logging.INFO)
     args.run(build_session("millwatch"), args)
-
-
-if __name__ == "__main__":
-    main()

@@ -1 +1 @@
-"""The jobs that a scheduler or a person starts. Each is safe to run again after a stop."""
+"""The jobs that a scheduler or a person starts."""

@@ -1,28 +1,14 @@
 """Building the warehouse from a topic's backlog in one go."""
 
-from pyspark.sql import DataFrame
-
 from millwatch.jobs.summaries import refresh_summary
-from millwatch.operators.frames import derive
-from millwatch.operators.gate import IS_ACCEPTED, ingest_gate, rejected_messages
 from millwatch.rules import STANDARD_RULES, QualityRules
-from millwatch.schemas import MESSAGE
 from millwatch.sources.topics import Topic
-from millwatch.storage.scratch import checkpointed
 from millwatch.storage.warehouse import Warehouse
 from millwatch.streaming.classification import start_classification
 from millwatch.streaming.landing import start_landing
 from millwatch.streaming.runner import CATCH_UP, await_streams
 
 
-def screen_messages(messages: DataFrame, quarantine: str) -> DataFrame:
-    """Judge a backlog without landing it: every message's verdict, and a new table of rejects."""
-    gated = ingest_gate(messages).selectExpr(*MESSAGE, "verdict")
-    judged = checkpointed(derive(gated, msg_value=f"if({IS_ACCEPTED}, NULL, msg_value)"))
-    rejected_messages(judged).write.parquet(quarantine)
-    return judged.selectExpr("topic_partition", "topic_offset", "verdict")
-
-
 def backfill(topic: Topic, warehouse: Warehouse, rules: QualityRules = STANDARD_RULES) -> None:
     """Bring the raw, status and summary tables up to date, each stage reading the one before.
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from millwatch.functions.literals import is_one_of
 from millwatch.hours import Hour
-from millwatch.operators.classify import filter_known_devices
 from millwatch.operators.documents import summary_documents
-from millwatch.operators.summary import error_summary, status_counts
+from millwatch.operators.summary import error_summary, filter_hour, status_counts
 from millwatch.schemas import ERROR_FIGURES
 from millwatch.sinks.files import write_documents
+from millwatch.storage.scratch import checkpointed
 from millwatch.storage.tables import Ledger, hours_in
 from millwatch.storage.warehouse import Warehouse
 
@@ -21,27 +21,33 @@ logger = logging.getLogger(__name__)
 DEVICE_CLOCK_SHIFT_HOURS = 9
 
 
-def summarise_hour(warehouse: Warehouse, hour: Hour) -> DataFrame:
+def summarise_hour(
+    warehouse: Warehouse, hour: Hour, classified: DataFrame | None = None
+) -> DataFrame:
     """Replace one hour of the summary table and the exported document, and return that hour.
 
-    Only the hour's own folders are read. An hour without data writes nothing.
+    The rows come from `classified` if that is given, and otherwise from the hour's own folders of
+    the status tables. An hour without data writes nothing.
     """
-    rows = filter_known_devices(warehouse.status.read_hour(hour))
-    if rows.isEmpty():
+    rows = warehouse.status.read_hour(hour) if classified is None else filter_hour(classified, hour)
+    summary = checkpointed(error_summary(rows))
+    if summary.isEmpty():
         logger.info("Hour %s has no readings to summarise", hour.label)
-        return warehouse.summary.read_hours([hour])
-    warehouse.summary.replace_hours(error_summary(rows), keep_tasks=True)
-    stored = warehouse.summary.read_hours([hour])
-    write_documents(summary_documents(stored), warehouse.summary_export)
-    return stored
+    else:
+        warehouse.summary.replace_hours(summary, keep_tasks=True)
+        write_documents(summary_documents(summary), warehouse.summary_export)
+    return warehouse.summary.read_hours([hour])
 
 
 def run_scheduled_summary(
-    warehouse: Warehouse, scheduled_at: datetime, shift_hours: float = DEVICE_CLOCK_SHIFT_HOURS
+    warehouse: Warehouse,
+    scheduled_at: datetime,
+    shift_hours: float = DEVICE_CLOCK_SHIFT_HOURS,
+    classified: DataFrame | None = None,
 ) -> Hour:
     """Summarise the last hour that is complete on the devices' clocks, and tell which it is."""
     hour = Hour.before(scheduled_at, shift_hours)
-    summarise_hour(warehouse, hour)
+    summarise_hour(warehouse, hour, classified)
     return hour
 
 

@@ -130,7 +130,7 @@ def compare_rule_sets(
     """How many readings would move from each status to each other under each set of limits.
 
     The candidate limits are settings, and become literals in the plan. One scan of the readings
-    then judges up to `RULE_SETS_PER_SCAN` sets, and no reading is multiplied by their number.
+    then tries up to `RULE_SETS_PER_SCAN` sets, and no reading is multiplied by their number.
     """
     classified = classify(readings, rules)
     groups = batched(_rule_sets(candidates), RULE_SETS_PER_SCAN)

@@ -36,7 +36,7 @@ _PARTITION_BITS = 16
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add `is_object`: `msg_value` is a JSON object without repeated keys.
 
-    Messages in the producer's own layout are `regular`, and need no parsing to be judged. The
+    Messages in the producer's own layout are `regular`, and need no parsing to be checked. The
     others are parsed into the variant `loose`.
     """
     marked = derive_once(messages, regular=has_layout("msg_value", PAYLOAD))

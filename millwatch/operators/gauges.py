@@ -102,10 +102,11 @@ def render_gauges(gauges: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 
 def parse_scrape(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The gauges in the `line`s of a scrape, with their metric names cleared of the prefix."""
-    sample = text(rf'(?s)\A{re.escape(prefix)}(\w+)\{{device="(.*)"\}} (\S+)\z')
+    names = f"{re.escape(prefix)}({'|'.join(HELP_TEXTS)})"
+    sample = text(rf'(?s)\A{names}\{{device="(.*)"\}} (\S+)\z')
     metric, label, value = (f"regexp_extract(line, {sample}, {group})" for group in (1, 2, 3))
     device = rf"""array_join(transform(split({label}, r'\\\\'),
         part -> replace(replace(part, '\\n', '\n'), '\\"', '"')), '\\')"""
-    return lines.where("NOT startswith(line, '#')").selectExpr(
+    return lines.where(f"line RLIKE {sample}").selectExpr(
         f"{metric} AS metric", f"{device} AS device", f"double({value}) AS value"
     )

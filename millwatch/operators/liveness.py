@@ -108,24 +108,36 @@ def poll_coverage(readings: DataFrame, devices: DataFrame) -> DataFrame:
         covered_slots=covered,
     )
     listed = checkpointed(hourly.join(devices, "device_id", "left_semi"))
-    grid = report_grid(listed.select("hour_start").distinct(), devices.select("device_id", "poller"))
+    hours = listed.select("hour_start").distinct()
+    grid = report_grid(hours, devices.select("device_id", "poller"))
     report = grid.join(listed, ["device_id", "hour_start"], "left").fillna(0)
     return derive(report, coverage=f"covered_slots / {slots}")
 
 
-def resume_backlog(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+def resume_backlog(messages: DataFrame, offsets: DataFrame, block_bits: int = 16) -> DataFrame:
     """Where each consumer group resumes in each topic partition, and what it has left to read.
 
-    A group without a usable offset starts at the end of the partition.
+    A group without a usable offset starts at the end of the partition. Messages are totalled in
+    blocks of offsets, and a group looks at single messages only in the block where it stopped.
     """
     position = ["consumer_group", "topic_partition"]
-    ends = aggregate(messages, ["topic_partition"], end_offset="max(topic_offset) + 1")
-    pending = aggregate(
-        messages.join(offsets, "topic_partition").where("topic_offset >= next_offset"),
-        position,
-        pending_count="count(*)",
-        oldest_pending_at="min(arrived_at)",
+    totals = {"pending_count": "sum(pending_count)", "oldest_pending_at": "min(oldest_pending_at)"}
+    singles = derive(
+        messages,
+        block=f"shiftright(topic_offset, {block_bits})",
+        pending_count="1L",
+        oldest_pending_at="arrived_at",
+    )
+    blocks = checkpointed(
+        aggregate(singles, ["topic_partition", "block"], last_offset="max(topic_offset)", **totals)
+    )
+    stops = derive(offsets, stop_block=f"shiftright(next_offset, {block_bits})")
+    begun = singles.join(stops, "topic_partition").where(
+        "block = stop_block AND topic_offset >= next_offset"
     )
+    unread = blocks.join(stops, "topic_partition").where("block > stop_block")
+    pending = aggregate(begun.unionByName(unread, allowMissingColumns=True), position, **totals)
+    ends = aggregate(blocks, ["topic_partition"], end_offset="max(last_offset) + 1")
     grid = report_grid(ends, offsets.select("consumer_group").distinct())
     resumed = grid.join(offsets, position, "left").join(pending, position, "left")
     return resumed.selectExpr(

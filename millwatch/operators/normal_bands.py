@@ -61,8 +61,8 @@ def _clip_distributed(histogram: DataFrame) -> DataFrame:
     for _ in range(MAX_PASSES):
         if bands.where(f"furthest > {SIGMAS} * deviation").isEmpty():
             break
-        judged = kept.join(broadcast_if_small(bands), _SERIES)
-        inside = judged.where(f"abs(value - mean_value) <= {SIGMAS} * deviation")
+        compared = kept.join(broadcast_if_small(bands), _SERIES)
+        inside = compared.where(f"abs(value - mean_value) <= {SIGMAS} * deviation")
         kept = inside.select(histogram.columns)
         bands = _describe(kept)
     return totals.join(bands, _SERIES)

@@ -34,7 +34,7 @@ _STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _DEVICE_BODY = {name: kind for name, kind in PAYLOAD.items() if name != "collected_at"}
 
 
-def _judge_attempts(attempts: DataFrame) -> DataFrame:
+def _mark_good(attempts: DataFrame) -> DataFrame:
     """Add `good`: the attempt gave status 200 and a JSON object.
 
     Only a body that is not in the devices' `regular` layout is parsed, into `parsed`.
@@ -79,7 +79,7 @@ def poll_outcomes(attempts: DataFrame) -> DataFrame:
     """
     answer = f"""CASE WHEN good THEN struct(attempt, request_id, {_ENDED_AT} AS ended_at,
         {_message_key()} AS msg_key, {_unstamped_body()} AS body) END"""
-    answers = derive_once(_judge_attempts(attempts), answer=answer)
+    answers = derive_once(_mark_good(attempts), answer=answer)
     stamped = aggregate(answers, _POLL, first="min(answer)").selectExpr(
         *_POLL,
         "first.*",
@@ -99,7 +99,7 @@ def poll_outcomes(attempts: DataFrame) -> DataFrame:
 def poll_health(attempts: DataFrame, devices: DataFrame) -> DataFrame:
     """Per listed device, how many polls succeeded at once, after a retry or not at all."""
     polls = aggregate(
-        _judge_attempts(attempts),
+        _mark_good(attempts),
         _POLL,
         first_try="bool_or(good AND attempt = 1)",
         good_count="count_if(good)",

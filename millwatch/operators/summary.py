@@ -88,8 +88,13 @@ def worst_devices(summary: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def filter_hour(timed: DataFrame, hour: Hour) -> DataFrame:
-    """The rows whose `ts` falls in the hour."""
-    return timed.where(hour.contains("ts"))
+    """The readings whose `ts` falls in the hour.
+
+    No zone moves the written date by more than a day, which gives a filter that reaches the scan.
+    """
+    earliest, beyond = (hour.shifted(hours).start.date() for hours in (-24, 48))
+    nearby = f"time_text >= '{earliest}' AND time_text < '{beyond}'"
+    return timed.where(f"{nearby} AND {hour.contains('ts')}")
 
 
 def status_counts(classified: DataFrame) -> DataFrame:

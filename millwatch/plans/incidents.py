@@ -43,7 +43,7 @@ WITH {TIMELINE},
 seconds AS (
     SELECT device_id, ts, count(*) FILTER (status = 'ALERT') AS alerts,
         count(*) FILTER (is_fail) AS fails
-    FROM judged GROUP BY 1, 2
+    FROM fleet_rows GROUP BY 1, 2
 ),
 linked AS (
     SELECT *, lag(alerts) OVER device > 0 AND epoch(ts - lag(ts) OVER device) <= 30 AS continues,
@@ -99,7 +99,7 @@ STREAM_ALERT_RECOVERY_SQL = f"""
 WITH {TIMELINE}
 SELECT alert.seq, alert.device_id, alert.ts AS alert_ts, min(normal.ts) AS recovered_at,
     recovered_at IS NULL AS escalated
-FROM judged AS alert LEFT JOIN judged AS normal
+FROM fleet_rows AS alert LEFT JOIN fleet_rows AS normal
     ON normal.status = 'NORMAL' AND normal.device_id = alert.device_id
     AND normal.ts > alert.ts AND normal.ts <= alert.ts + INTERVAL 120 SECOND
 WHERE alert.status = 'ALERT' GROUP BY 1, 2, 3
@@ -116,7 +116,7 @@ WITH {TIMELINE},
 observations AS (
     SELECT *, least(coalesce(epoch(lead(ts) OVER device - ts), 0), 30) AS seconds,
         lag(failed, 1, false) OVER device AS was_failed
-    FROM (SELECT device_id, ts, bool_or(is_fail) AS failed FROM judged GROUP BY 1, 2)
+    FROM (SELECT device_id, ts, bool_or(is_fail) AS failed FROM fleet_rows GROUP BY 1, 2)
     WINDOW device AS (PARTITION BY device_id ORDER BY ts)
 )
 SELECT device_id, sum(if(failed, 0, seconds))::BIGINT AS up_seconds,
@@ -167,7 +167,8 @@ def device_state_upsert(spark: SparkSession, capture: str, loads: int = 2) -> Da
 DEVICE_STATE_UPSERT_SQL = f"""
 WITH {TIMELINE}
 SELECT device_id, min(ts) AS first_ts, max(ts) AS last_ts, last(seq ORDER BY ts, seq) AS last_seq,
-    last(status ORDER BY ts, seq) AS last_status, max(ts) FILTER (status = 'ALERT') AS last_alert_ts,
+    last(status ORDER BY ts, seq) AS last_status,
+    max(ts) FILTER (status = 'ALERT') AS last_alert_ts,
     count(*) AS reading_count, count(*) FILTER (status = 'ALERT') AS alert_count
-FROM judged GROUP BY 1
+FROM fleet_rows GROUP BY 1
 """

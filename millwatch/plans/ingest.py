@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.jobs.backfill import backfill, screen_messages
+from millwatch.jobs.backfill import backfill
+from millwatch.jobs.screening import screen_messages
 from millwatch.operators.gate import arrival_funnel, bucket_by_second, ingest_gate, schema_drift
 from millwatch.plans.shared_sql import GATED, HOURLY, MEASURE_LIST, classified_sql
 from millwatch.schemas import MINUTE_PARTS, PAYLOAD

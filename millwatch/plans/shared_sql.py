@@ -37,7 +37,7 @@ def _double_sql(name: str) -> str:
 
 
 def classified_sql(source: str) -> str:
-    """`timed` adds the two clocks to the readings, and `classified` fills and judges them."""
+    """`timed` adds the two clocks to the readings, and `classified` fills and rates them."""
     return rf"""
 timed AS (
     SELECT *, {strict_time_sql("time_text")} AS ts,
@@ -78,7 +78,7 @@ CLASSIFIED = classified_sql("readings")
 
 TIMELINE = f"""{CLASSIFIED},
 timeline AS (FROM timed WHERE ts IS NOT NULL AND device_id BETWEEN 1 AND 100),
-judged AS (FROM classified WHERE ts IS NOT NULL AND device_id BETWEEN 1 AND 100)"""
+fleet_rows AS (FROM classified WHERE ts IS NOT NULL AND device_id BETWEEN 1 AND 100)"""
 
 HOURLY = f"""
 hourly AS (

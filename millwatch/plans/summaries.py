@@ -81,7 +81,7 @@ def stream_sliding_alert_rate(spark: SparkSession, capture: str) -> DataFrame:
 STREAM_SLIDING_ALERT_RATE_SQL = f"""
 WITH {TIMELINE}
 SELECT device_id, date_trunc('minute', ts) - to_minutes(ago) AS window_start, {ERROR_FIGURES}
-FROM (SELECT *, unnest(range(5)) AS ago FROM judged) GROUP BY 1, 2
+FROM (SELECT *, unnest(range(5)) AS ago FROM fleet_rows) GROUP BY 1, 2
 """
 
 
@@ -104,8 +104,8 @@ def scheduled_summary_export(
     shift_hours: float = DEVICE_CLOCK_SHIFT_HOURS,
 ) -> DataFrame:
     """The entries of the JSON document that one scheduled run exports."""
-    warehouse = warehouse_with_status(spark, capture)
-    hour = run_scheduled_summary(warehouse, scheduled_at, shift_hours)
+    warehouse, readings = Warehouse.scratch(spark), read_table(spark, capture, "readings")
+    hour = run_scheduled_summary(warehouse, scheduled_at, shift_hours, classify(readings))
     entries = summary_rows(scan_documents(spark, warehouse.summary_export, "summary"))
     return entries.drop("file_id", "written_at").selectExpr(f"'{hour.label}' AS hour_label", "*")
 

@@ -45,7 +45,9 @@ def word_count_regex(spark: SparkSession, capture: str) -> DataFrame:
 
 
 WORD_COUNT_REGEX_SQL = r"""
-WITH lines AS (SELECT unnest(regexp_split_to_array(line_text, '\r\n|\r|\n')) AS line FROM text_lines),
+WITH lines AS (
+    SELECT unnest(regexp_split_to_array(line_text, '\r\n|\r|\n')) AS line FROM text_lines
+),
 words AS (
     SELECT unnest(regexp_extract_all(line, '[^\t-\r ]+')) AS word FROM lines
     UNION ALL SELECT '' FROM lines WHERE line = '' OR regexp_matches(line, '^[\t-\r ]+[^\t-\r ]')

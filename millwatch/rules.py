@@ -1,8 +1,10 @@
 """What makes a reading healthy: the measured fields, their limits and their defaults."""
 
 import math
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass
+from pathlib import Path
 
 from millwatch.functions.literals import number
 
@@ -64,3 +66,15 @@ STANDARD_RULES = QualityRules(
         "motor3": Limits(0, 1800),
     },
 )
+
+
+def read_rules(path: str) -> QualityRules:
+    """The standard rules, with the ranges that a TOML file gives for the fleet or for measures.
+
+    Its lines look like `fleet = { low = 1, high = 500 }`.
+    """
+    ranges = {name: Limits(**ends) for name, ends in tomllib.loads(Path(path).read_text()).items()}
+    fleet = ranges.pop("fleet", STANDARD_RULES.fleet)
+    if unknown := sorted(ranges.keys() - MEASURES):
+        raise ValueError(f"{path} has limits for unknown measures: {', '.join(unknown)}")
+    return QualityRules(fleet, {**STANDARD_RULES.limits, **ranges})

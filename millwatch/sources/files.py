@@ -80,7 +80,7 @@ def scan_documents(spark: SparkSession, path: str, kind: str) -> DataFrame:
     if not filesystem.exists(spark, path):
         return empty_table(spark, _DOCUMENT)
     as_array = r"concat('[', replace(btrim(value, '\n'), '\n', ','), ']')"
-    files = use_utc(spark).read.text(path, wholetext=True)
+    files = use_utc(spark).read.option("ignoreMissingFiles", True).text(path, wholetext=True)
     return files.selectExpr(
         "_metadata.file_path AS file_id",
         f"{text(kind)} AS kind",

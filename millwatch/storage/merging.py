@@ -9,7 +9,7 @@ from millwatch.hours import Hour
 from millwatch.schemas import Columns
 from millwatch.sources.files import empty_table, scan_or_empty
 from millwatch.storage import filesystem
-from millwatch.storage.tables import HourlyTable
+from millwatch.storage.tables import HourlyTable, Ledger
 
 
 @dataclass(frozen=True)
@@ -24,14 +24,19 @@ class Staging:
     target: str
     columns: Columns
 
+    @property
+    def _rows(self) -> str:
+        return f"{self.target}_staging/rows"
+
+    def _holds(self, load: str) -> bool:
+        return filesystem.exists(self.spark, f"{self._rows}/_held-{load}")
+
     def hold(self, load: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The load's rows, computed and stored only the first time they are asked for."""
-        folder = f"{self.target}_staging/rows"
-        marker = f"{folder}/_held-{load}"
-        if not filesystem.exists(self.spark, marker):
-            compute().selectExpr(*self.columns).write.mode("overwrite").parquet(folder)
-            filesystem.touch(self.spark, marker)
-        return scan_or_empty(self.spark, folder, self.columns)
+        if not self._holds(load):
+            compute().selectExpr(*self.columns).write.mode("overwrite").parquet(self._rows)
+            filesystem.touch(self.spark, f"{self._rows}/_held-{load}")
+        return scan_or_empty(self.spark, self._rows, self.columns)
 
     def merged(
         self, load: str, read: Callable[[], DataFrame], merge: Callable[[DataFrame], DataFrame]
@@ -40,10 +45,10 @@ class Staging:
 
         The load that creates the target has nothing to protect, and skips the extra copy.
         """
-        marker = f"{self.target}_staging/first-{load}"
-        if not filesystem.exists(self.spark, self.target):
-            filesystem.touch(self.spark, marker)
-        if filesystem.exists(self.spark, marker):
+        creators = Ledger(self.spark, f"{self.target}_staging/created_by")
+        if not filesystem.exists(self.spark, self.target) and not self._holds(load):
+            creators.add(load)
+        if load in creators:
             return merge(empty_table(self.spark, self.columns))
         return self.hold(load, lambda: merge(read().selectExpr(*self.columns)))
 

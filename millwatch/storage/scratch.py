@@ -12,14 +12,13 @@ _ONE_MACHINE = re.compile(r"local(\[.*\])?")
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`. Only a local session may leave that unset."""
-    folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
+    context = spark.sparkContext
+    if folder := spark.conf.get(_SETTING, None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not _ONE_MACHINE.fullmatch(spark.sparkContext.master):
+    if not _ONE_MACHINE.fullmatch(context.master):
         raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="millwatch-")
-    spark.conf.set(_SETTING, folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="millwatch-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession) -> str:

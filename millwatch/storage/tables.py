@@ -39,13 +39,18 @@ STATUS_ROW = {
     "load": "string",
 }
 
-# Creating a file costs more than a few rows do, so even a small write should use every core.
-WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+WRITE_SETTINGS = {
+    # Creating a file costs more than a few rows do, so even a small write should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    # Unlike the default type, this one gets the statistics by which readers skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 _LOAD_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
 
 
-def _checked(load: str) -> str:
+def load_name(load: str) -> str:
+    """The name, after checking that it is safe as the name of a folder."""
     if not _LOAD_NAME.fullmatch(load):
         raise ValueError(f"{load!r} is no load name; use letters, digits, '.', '-' and '_'")
     return load
@@ -74,13 +79,13 @@ class Ledger:
     path: str
 
     def __contains__(self, load: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.path}/{_checked(load)}")
+        return filesystem.exists(self.spark, f"{self.path}/{load_name(load)}")
 
     def names(self) -> list[str]:
         return filesystem.list_names(self.spark, self.path)
 
     def add(self, load: str) -> None:
-        filesystem.touch(self.spark, f"{self.path}/{_checked(load)}")
+        filesystem.touch(self.spark, f"{self.path}/{load_name(load)}")
 
 
 @dataclass(frozen=True)
@@ -93,7 +98,7 @@ class LoadTable:
 
     def add(self, rows: DataFrame, load: str) -> DataFrame:
         """Store a load, unless it is stored already, and return its stored rows."""
-        folder = f"{self.path}/load={_checked(load)}"
+        folder = f"{self.path}/load={load_name(load)}"
         if not filesystem.is_complete(self.spark, folder):
             rows.selectExpr(*self.columns).write.mode("overwrite").parquet(folder)
         return scan_or_empty(self.spark, folder, self.columns)
@@ -127,7 +132,7 @@ class VersionedTable:
         return scan_or_empty(self.spark, f"{self.path}/{versions[-1]}", self.columns)
 
     def commit(self, rows: DataFrame, load: str) -> None:
-        version = f"{len(self._versions.names()):010d}-{_checked(load)}"
+        version = f"{len(self._versions.names()):010d}-{load_name(load)}"
         rows.selectExpr(*self.columns).write.mode("overwrite").parquet(f"{self.path}/{version}")
         self._versions.add(version)
 
@@ -222,7 +227,7 @@ class StatusTables:
         self._write(balanced(remaining, ["load"]))
         nothing = empty_table(self.spark, STATUS_ROW).drop(*self._PARTITIONS)
         for load in emptied_loads:
-            folder = f"{self.path}/{self._UNDATED}/load={_checked(load)}"
+            folder = f"{self.path}/{self._UNDATED}/load={load_name(load)}"
             nothing.write.mode("overwrite").parquet(folder)
 
     def _write(self, rows: DataFrame) -> None:

@@ -6,7 +6,7 @@ import pytest
 from millwatch.hours import Hour
 from millwatch.operators.classify import classify, classify_status, enrich, parse_event_time
 from millwatch.operators.summary import error_summary, round_error_rate
-from millwatch.rules import STANDARD_RULES, Limits, QualityRules
+from millwatch.rules import read_rules
 from tests.helpers import at, frame, reading, rows
 from tests.odd_capture import LARGEST
 
@@ -68,8 +68,15 @@ def test_derived_columns(spark):
     ]
 
 
-def test_other_rules_change_the_status(spark):
-    rules = QualityRules(Limits(1, 500), {**STANDARD_RULES.limits, "sensor1": Limits(low=55.5)})
+def test_rules_on_unknown_measures_are_refused(tmp_path):
+    (tmp_path / "rules.toml").write_text("sensor4 = { high = 1 }")
+    with pytest.raises(ValueError, match="sensor4"):
+        read_rules(tmp_path / "rules.toml")
+
+
+def test_other_rules_change_the_status(spark, tmp_path):
+    (tmp_path / "rules.toml").write_text("fleet = { low = 1, high = 500 }\nsensor1.low = 55.5")
+    rules = read_rules(tmp_path / "rules.toml")
     values = [50.0, 1e9, math.nan]
     readings = [reading(seq, device_id=400, sensor1=value) for seq, value in enumerate(values)]
     classified = classify(frame(spark, "readings", readings), rules).orderBy("seq")

@@ -95,6 +95,6 @@ def test_a_side_too_large_to_broadcast_gives_the_same_rows(spark, odd_capture, m
     assert_matches_sql(outliers, odd_capture, ROLLING_SENSOR_OUTLIERS_SQL)
 
 
-def test_more_rule_sets_than_one_scan_takes_are_all_judged(spark, odd_capture, monkeypatch):
+def test_more_rule_sets_than_one_scan_takes_are_all_tried(spark, odd_capture, monkeypatch):
     monkeypatch.setattr(audits, "RULE_SETS_PER_SCAN", 2)
     assert_matches_sql(rule_set_what_if(spark, odd_capture), odd_capture, RULE_SET_WHAT_IF_SQL)

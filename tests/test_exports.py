@@ -52,8 +52,8 @@ def test_skipped_files_are_reported(spark, warehouse, odd_capture):
 def test_gauges_outlive_the_file_that_set_them(spark, warehouse, tmp_path):
     snapshot = tmp_path / "snapshot.json"
     export_gauges(warehouse, scan_documents(spark, str(snapshot), "snapshot"))
-    for content in ('[{"DeviceId": 1, "motor1": 5, "motor2": 6}]', '[{"DeviceId": 1, "motor1": 7}]'):
-        snapshot.write_text(content)
+    for members in ('"motor1": 5, "motor2": 6', '"motor1": 7'):
+        snapshot.write_text(f'[{{"DeviceId": 1, {members}}}]')
         export_gauges(warehouse, scan_documents(spark, str(snapshot), "snapshot"))
     assert sorted(rows(read_scrape(warehouse))) == [("motor1", "1", 7.0), ("motor2", "1", 6.0)]
 

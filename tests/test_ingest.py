@@ -3,7 +3,8 @@ import math
 from collections import Counter
 from pathlib import Path
 
-from millwatch.jobs.backfill import backfill, screen_messages
+from millwatch.jobs.backfill import backfill
+from millwatch.jobs.screening import screen_messages
 from millwatch.operators.gate import accepted_readings, ingest_gate
 from millwatch.plans.ingest import stream_message_dedup
 from millwatch.rules import MEASURES
@@ -52,6 +53,11 @@ def test_landing_resumes_without_losing_or_doubling(spark, warehouse, tmp_path):
         add_file(topic.path, "sensor_messages", [good, bad])
         await_streams(*start_landing(topic, warehouse, CATCH_UP))
 
+    uncommitted = Path(warehouse.raw.path, "year=2025/month=01/day=01/hour=00/minute=00")
+    add_file(uncommitted, "readings", [reading()])
+    backfill(topic, warehouse)
+    assert warehouse.status.read().count() == 3
+
     landed = rows(warehouse.raw.read(), "topic_offset", "minute")
     assert sorted(landed) == [(0, "00"), (2, "01"), (4, "00")]
     rejects = rows(spark.read.parquet(warehouse.quarantine), "topic_offset")

@@ -17,6 +17,7 @@ from millwatch.operators.summary import error_summary
 from millwatch.plans.audits import raw_file_compaction
 from millwatch.plans.shared_sql import CLASSIFIED
 from millwatch.schemas import READING
+from millwatch.storage.merging import Staging
 from millwatch.storage.tables import Ledger, StatusTables
 from millwatch.storage.warehouse import Warehouse
 from tests.helpers import add_file, assert_matches_sql, assert_same_rows, at, frame, reading, rows
@@ -107,8 +108,8 @@ def test_a_refresh_rewrites_only_touched_hours_and_only_once(warehouse):
 @pytest.mark.parametrize("stopped_at", [None, "replace_undated"])
 def test_a_repair_moves_rows_once(warehouse, stopped_at):
     _store(warehouse, "a", [reading(1), reading(2, time_text="2025-01-01 00:30", is_fail=True)])
-    mixed = [reading(3, time_text="2025-01-01T08:59:59.9+09:00"), reading(4, time_text="2025-01-01")]
-    _store(warehouse, "b", mixed)
+    bare_date = reading(4, time_text="2025-01-01")
+    _store(warehouse, "b", [reading(3, time_text="2025-01-01T08:59:59.9+09:00"), bare_date])
     if stopped_at:
         with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
             patch.setattr(StatusTables, stopped_at, _power_cut)
@@ -141,6 +142,12 @@ def test_a_load_changes_the_device_state_once(spark, warehouse):
     ]
 
 
+def test_staged_rows_survive_an_overwrite_that_left_no_target(spark, tmp_path):
+    staging = Staging(spark, str(tmp_path / "missing"), {"id": "bigint"})
+    staging.hold("second", lambda: spark.range(3))
+    assert staging.merged("second", _power_cut, _power_cut).count() == 3
+
+
 def test_a_load_name_cannot_lead_out_of_its_table(spark, warehouse):
     with pytest.raises(ValueError, match="no load name"):
         apply_load(warehouse, frame(spark, "readings", [reading()]), "x/../../raw")

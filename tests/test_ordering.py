@@ -8,11 +8,12 @@ import pytest
 from millwatch.operators.audits import time_reversals
 from millwatch.operators.classify import fleet_timeline
 from millwatch.operators.co_failure import connect
-from millwatch.operators.liveness import detect_silence, silence_reminders
+from millwatch.operators.liveness import detect_silence, resume_backlog, silence_reminders
 from millwatch.operators.ordering import numbered
 from millwatch.operators.sensor_faults import stuck_runs
 from millwatch.operators.throttling import ARRIVAL_ORDER, cooldown, queue_schedule
 from millwatch.plans.audits import TIME_REVERSAL_AUDIT_SQL
+from millwatch.plans.liveness import TOPIC_RESUME_BACKLOG_SQL
 from millwatch.plans.sensors import STUCK_SENSOR_RUNS_SQL, stuck_sensor_runs
 from millwatch.sources.captures import read_table
 from tests.helpers import assert_matches_sql, assert_same_rows, at, frame, message, reading, rows
@@ -83,6 +84,12 @@ def test_time_reversals_do_not_depend_on_the_block_size(spark, odd_capture, bloc
     assert_matches_sql(time_reversals(timeline, block_size), odd_capture, TIME_REVERSAL_AUDIT_SQL)
 
 
+def test_the_backlog_adds_whole_blocks_to_the_one_that_was_begun(spark, odd_capture):
+    messages = read_table(spark, odd_capture, "sensor_messages")
+    backlog = resume_backlog(messages, read_table(spark, odd_capture, "consumer_offsets"), 5)
+    assert_matches_sql(backlog, odd_capture, TOPIC_RESUME_BACKLOG_SQL)
+
+
 def test_a_long_outage_gets_every_alarm_once(spark):
     arrivals = frame(spark, "sensor_messages", [message(0), message(1, second=30 * 25_001)])
     numbers = rows(silence_reminders(detect_silence(arrivals)), "alarm_number")

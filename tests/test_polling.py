@@ -5,13 +5,14 @@ from io import BytesIO
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from millwatch.jobs.polling import poll_once, start_polling
 from millwatch.operators.polling import poll_outcomes
 from millwatch.plans.polling import device_poll_publish, reading_topic_replay
 from millwatch.plans.replays import reading_topic
 from millwatch.plans.stages import encode_readings
-from millwatch.schemas import PAYLOAD
+from millwatch.schemas import MESSAGE, PAYLOAD
 from millwatch.sources import devices
 from millwatch.sources.topics import KafkaTopic, from_kafka, open_topic
 from millwatch.streaming.runner import await_streams
@@ -87,13 +88,18 @@ def test_live_devices_are_asked_up_to_three_times(spark, warehouse, caplog):
     assert "2 polls" in caplog.text
 
 
-def test_periodic_polling_runs_cycle_after_cycle(spark, warehouse):
+def test_periodic_polling_runs_cycle_after_cycle_and_can_be_started_again(spark, warehouse):
     topic = reading_topic(warehouse)
     client = _scripted_client(spark, warehouse, {1: [(200, '{"DeviceId": 1}')]})
-    polling = start_polling(client, topic, warehouse, every_seconds=0.1)
-    await_streams(polling, until=lambda: len(polling.recentProgress) >= 2)
+
+    def poll_twice():
+        polling = start_polling(client, topic, warehouse, every_seconds=0.1)
+        await_streams(polling, until=lambda: len(polling.recentProgress) >= 2)
+
+    poll_twice()
+    poll_twice()
     offsets = rows(topic.read(), "topic_offset")
-    assert len(set(offsets)) == len(offsets) >= 2
+    assert len(set(offsets)) == len(offsets) >= 4
 
 
 @pytest.mark.parametrize(
@@ -139,3 +145,19 @@ def test_kafka_addresses_and_records(spark):
         TIMESTAMP '2025-01-01' AS timestamp"""
     )
     assert rows(from_kafka(record)) == [(2, 9, at(0), "7", "{\N{REPLACEMENT CHARACTER}")]
+
+
+def test_kafka_subscribers_start_at_the_latest_offset(spark, monkeypatch):
+    asked = {}
+
+    def load(reader, **options):
+        asked.update(options)
+        return spark.sql("SELECT '' AS key, '' AS value, 0 partition, 0L offset, now() timestamp")
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    assert KafkaTopic(spark, "one.invalid:9092", "readings").subscribe().columns == list(MESSAGE)
+    assert asked == {
+        "kafka.bootstrap.servers": "one.invalid:9092",
+        "subscribe": "readings",
+        "startingOffsets": "latest",
+    }

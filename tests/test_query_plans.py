@@ -50,6 +50,11 @@ def test_the_fleet_filter_reaches_the_scan(plan_of):
     assert "ReadSchema: struct<time_text:string,device_id:bigint,is_fail:boolean>" in plan
 
 
+def test_one_hour_is_narrowed_down_in_the_scan(plan_of):
+    plan = plan_of(summaries.status_hour_preview)
+    assert "GreaterThanOrEqual(time_text,2024-12-31), LessThan(time_text,2025-01-03)" in plan
+
+
 def test_counting_accepted_messages_does_not_decode_regular_ones(plan_of):
     assert "from_json" not in plan_of(ingest.ingest_second_buckets)
 
