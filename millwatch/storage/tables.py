@@ -39,13 +39,7 @@ STATUS_ROW = {
     "load": "string",
 }
 
-WRITE_SETTINGS = {
-    # Creating a file costs more than a few rows do, so even a small write should use every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-    # Unlike the default type, this one gets the statistics by which readers skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
+_UNIQUE_COLUMNS = ("seq", "topic_offset", "collected_at", "sensor_avg")
 _LOAD_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
 
 
@@ -56,12 +50,26 @@ def load_name(load: str) -> str:
     return load
 
 
+def write_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for partitioned writes."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        # Creating a file costs more than a few rows do, so even a small write uses every core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+        # Few cores get small loads, whose busiest partition would never reach the usual 64 MB.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{min(max(cores, 8), 64)}m",
+        # Unlike the default type, this one gets the statistics by which readers skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        **{f"parquet.enable.dictionary#{column}": "false" for column in _UNIQUE_COLUMNS},
+    }
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_columns: Iterable[str]) -> None:
     """Replace the partitions that the rows fall in, and leave all others alone."""
     # Overwriting swaps the partitions in one by one, which a new table can do without.
     mode = "overwrite" if filesystem.exists(rows.sparkSession, path) else "append"
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    with default_settings(rows.sparkSession, WRITE_SETTINGS):
+    with default_settings(rows.sparkSession, write_settings(rows.sparkSession)):
         writer.partitionBy(*partition_columns).parquet(path)
 
 

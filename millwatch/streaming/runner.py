@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millwatch.session import default_settings
 from millwatch.storage import filesystem
-from millwatch.storage.tables import WRITE_SETTINGS
+from millwatch.storage.tables import write_settings
 
 # In place of a trigger interval: work through what is there, and then stop.
 CATCH_UP = None
@@ -19,7 +19,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Keep state off the heap, in one partition per core, and commit only its changes."""
     settings = {
-        **WRITE_SETTINGS,
+        **write_settings(spark),
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": (
             f"{_STREAMING}.state.RocksDBStateStoreProvider"
