@@ -2,21 +2,30 @@
 
 import re
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from typing import Self
 
-_LABEL = re.compile(r"(\d{4})(-?)(\d\d)\2(\d\d)\2(\d\d)", re.ASCII)
+import numpy as np
+
+from millwatch.functions.times import HOUR
+
+_LABEL = re.compile(r"(?!0000)(\d{4})(-?)(\d\d)\2(\d\d)\2(\d\d)", re.ASCII)
 
 
 @dataclass(frozen=True, order=True)
 class Hour:
-    """One UTC clock hour."""
+    """One UTC clock hour, which starts at `epoch_second`.
+
+    The calendar is NumPy's. Unset device clocks report the years 1 and 9999, and the hours next to
+    those are beyond the range of `datetime`.
+    """
 
-    start: datetime
+    epoch_second: int
 
     @classmethod
     def of(cls, year: int, month: int, day: int, hour: int) -> Self:
-        return cls(datetime(year, month, day, hour, tzinfo=UTC))
+        start = np.datetime64(f"{year:04d}-{month:02d}-{day:02d}T{hour:02d}", "s")
+        return cls(int(start.astype(np.int64)))
 
     @classmethod
     def parse(cls, label: str) -> Self:
@@ -32,24 +41,29 @@ class Hour:
 
         An instant without a zone is taken as UTC.
         """
-        in_utc = instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
-        inside = in_utc + timedelta(hours=shift_hours - 1)
-        return cls(inside.replace(minute=0, second=0, microsecond=0))
+        second = instant.replace(tzinfo=instant.tzinfo or UTC).timestamp() + shift_hours * HOUR
+        return cls(int(second // HOUR) * HOUR).shifted(-1)
 
     def shifted(self, hours: int) -> Self:
-        return type(self)(self.start + timedelta(hours=hours))
+        return type(self)(self.epoch_second + hours * HOUR)
+
+    @property
+    def date(self) -> str:
+        """The hour's day as `yyyy-MM-dd`."""
+        return str(np.datetime_as_string(np.datetime64(self.epoch_second, "s"), "D"))
 
     @property
     def label(self) -> str:
         """The hour as `yyyyMMddHH`."""
-        return f"{self.start.year:04d}{self.start:%m%d%H}"
+        return f"{self.date.replace('-', '')}{self.epoch_second // HOUR % 24:02d}"
 
     @property
     def folder(self) -> str:
         """The hour's partition folder, relative to its table."""
-        return f"year={self.start.year}/{self.start:month=%m/day=%d/hour=%H}"
+        year, month, day = self.date.split("-")
+        return f"year={int(year)}/month={month}/day={day}/hour={self.label[-2:]}"
 
     def contains(self, instant: str) -> str:
         """SQL that tells whether the timestamp `instant` falls in this hour."""
-        first = int(self.start.timestamp())
-        return f"unix_seconds({instant}) >= {first} AND unix_seconds({instant}) < {first + 3600}"
+        second = f"unix_seconds({instant})"
+        return f"{second} >= {self.epoch_second} AND {second} < {self.epoch_second + HOUR}"

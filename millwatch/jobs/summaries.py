@@ -62,7 +62,7 @@ def refresh_summary(warehouse: Warehouse) -> list[Hour]:
         return []
     stored = warehouse.status.read()
     hours = hours_in(stored.where(is_one_of("load", pending)))
-    label = "concat(lpad(year, 4, '0'), month, day, hour)"
+    label = "format_string('%04d%s%s%s', year, month, day, hour)"
     touched = stored.where(is_one_of(label, (hour.label for hour in hours)))
     warehouse.summary.replace_hours(error_summary(touched))
     for load in pending:

@@ -8,10 +8,16 @@ from itertools import batched
 from pyspark.sql import DataFrame
 
 from millwatch.functions.literals import number, text
-from millwatch.functions.times import HOUR, hour_label, interval_start
+from millwatch.functions.times import (
+    HOUR,
+    collection_time,
+    hour_label,
+    interval_start,
+    seconds_between,
+)
 from millwatch.operators.classify import classify, parse_event_time, without_copies
-from millwatch.operators.frames import aggregate, derive, spread
-from millwatch.rules import MEASURES, SENSORS, STANDARD_RULES, Limits, QualityRules
+from millwatch.operators.frames import aggregate, derive, derive_once, spread
+from millwatch.rules import MEASURES, SENSORS, SILENCE_SECONDS, STANDARD_RULES, Limits, QualityRules
 from millwatch.schemas import READING
 
 RULE_SETS_PER_SCAN = 32
@@ -98,6 +104,25 @@ def time_reversals(timeline: DataFrame, block_size: int = 2**18) -> DataFrame:
     return reversals.selectExpr("seq", "device_id", "ts", "high_ts", behind)
 
 
+def clock_offsets(timeline: DataFrame, tolerance_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """Per device and hour of collection, how far the device's clock was behind the poller's.
+
+    Late delivery puts only some readings behind. A clock is `slipped` if a reading is from the
+    future, or if even the promptest one is behind, by more than the tolerance.
+    """
+    timed = derive_once(timeline, collected=collection_time("collected_at"))
+    behind = seconds_between("ts", "collected")
+    hourly = aggregate(
+        timed.where("collected IS NOT NULL"),
+        ["device_id", f"{interval_start('collected', HOUR)} AS hour_start"],
+        reading_count="count(*)",
+        off_count=f"count_if(abs({behind}) > {tolerance_seconds})",
+        least_behind_seconds=f"min({behind})",
+        most_behind_seconds=f"max({behind})",
+    )
+    return derive(hourly, slipped=f"abs(least_behind_seconds) > {tolerance_seconds}")
+
+
 def _rule_sets(candidates: DataFrame) -> Iterator[RuleSet]:
     """Each candidate set's name and limits, leaving out rules on unknown measures."""
     limits = {

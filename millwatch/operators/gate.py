@@ -142,6 +142,19 @@ def arrival_funnel(gated: DataFrame, rules: QualityRules = STANDARD_RULES) -> Da
     )
 
 
+def rejects_by_key(gated: DataFrame) -> DataFrame:
+    """Per message key and failed check, the rejects and their share of that key's messages."""
+    counts = aggregate(
+        gated,
+        ["msg_key", "verdict"],
+        message_count="count(*)",
+        first_seen="min(arrived_at)",
+        last_seen="max(arrived_at)",
+    )
+    shares = derive(counts, share="message_count / sum(message_count) OVER (PARTITION BY msg_key)")
+    return shares.where(f"NOT {IS_ACCEPTED}")
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Which top-level members come with which JSON types, how often and since when.
 

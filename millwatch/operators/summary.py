@@ -92,7 +92,7 @@ def filter_hour(timed: DataFrame, hour: Hour) -> DataFrame:
 
     No zone moves the written date by more than a day, which gives a filter that reaches the scan.
     """
-    earliest, beyond = (hour.shifted(hours).start.date() for hours in (-24, 48))
+    earliest, beyond = (hour.shifted(hours).date for hours in (-24, 48))
     nearby = f"time_text >= '{earliest}' AND time_text < '{beyond}'"
     return timed.where(f"{nearby} AND {hour.contains('ts')}")
 

@@ -5,7 +5,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.jobs.compaction import TARGET_FILE_BYTES, compact_raw
-from millwatch.operators.audits import deduplicate_readings, field_profile, time_reversals
+from millwatch.operators.audits import (
+    clock_offsets,
+    deduplicate_readings,
+    field_profile,
+    time_reversals,
+)
 from millwatch.operators.classify import fleet_timeline, parse_event_time, time_partitions
 from millwatch.operators.statistics import collection_delays, distinct_readings
 from millwatch.plans.shared_sql import CLASSIFIED, EACH_MEASURE, MEASURE_LIST, TIMELINE
@@ -67,6 +72,21 @@ FROM (SELECT DISTINCT seq, device_id, ts FROM timeline) QUALIFY ts < high_ts
 """
 
 
+def device_clock_drift(spark: SparkSession, capture: str) -> DataFrame:
+    """Each device's clock against the poller's, to tell slipped clocks from late delivery."""
+    return clock_offsets(fleet_timeline(read_table(spark, capture, "readings")))
+
+
+DEVICE_CLOCK_DRIFT_SQL = f"""
+WITH {TIMELINE}
+SELECT device_id, date_trunc('hour', collected) AS hour_start, count(*) AS reading_count,
+    count(*) FILTER (abs(behind) > 30) AS off_count, min(behind) AS least_behind_seconds,
+    max(behind) AS most_behind_seconds, bool_or(behind < -30) OR bool_and(behind > 30) AS slipped
+FROM (SELECT *, (epoch_us(collected) - epoch_us(ts)) / 1e6 AS behind FROM timeline)
+WHERE collected IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def approx_collection_delay(spark: SparkSession, capture: str) -> DataFrame:
     """Per hour, how late readings are collected and how many miss the summary at ten past."""
     return collection_delays(read_table(spark, capture, "readings"))

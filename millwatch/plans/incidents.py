@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.jobs.device_state import apply_load
 from millwatch.operators.classify import classified_timeline, classify, fleet_timeline
 from millwatch.operators.co_failure import co_failing_groups
-from millwatch.operators.incidents import alert_causes, fold_episodes, lead_ups, reliability
+from millwatch.operators.incidents import (
+    alert_causes,
+    alert_latencies,
+    fold_episodes,
+    lead_ups,
+    reliability,
+)
 from millwatch.plans.replays import successive_loads
 from millwatch.plans.shared_sql import CLASSIFIED, TIMELINE, json_sql, strict_time_sql
 from millwatch.sources.captures import read_table, stream_table
@@ -87,6 +93,26 @@ GROUP BY ALL
 """
 
 
+def alert_delivery_latency(spark: SparkSession, capture: str) -> DataFrame:
+    """Where the time goes between a faulty reading and its alert's arrival on the topic."""
+    return alert_latencies(read_table(spark, capture, "alert_messages"))
+
+
+ALERT_DELIVERY_LATENCY_SQL = f"""
+WITH legs AS (
+    SELECT epoch_us(arrived_at) AS arrived,
+        epoch_us(try_cast(doc ->> 'event_time' AS TIMESTAMPTZ)) AS made,
+        (made - epoch_us({strict_time_sql("(doc ->> 'time')")})) / 1e6 AS classify,
+        (arrived - made) / 1e6 AS publish
+    FROM (SELECT *, {json_sql("msg_value")} AS doc FROM alert_messages)
+)
+SELECT date_trunc('hour', make_timestamp(arrived)) AS hour_start, count(*) AS alert_count,
+    avg(classify) AS mean_classify_seconds, avg(publish) AS mean_publish_seconds,
+    max(classify) AS max_classify_seconds, max(publish) AS max_publish_seconds
+FROM legs WHERE classify IS NOT NULL GROUP BY 1
+"""
+
+
 def stream_alert_recovery(spark: SparkSession, capture: str) -> DataFrame:
     """Each alert with the NORMAL reading that cleared it within two minutes, from a stream."""
     warehouse = Warehouse.scratch(spark)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.jobs.backfill import backfill
 from millwatch.jobs.screening import screen_messages
-from millwatch.operators.gate import arrival_funnel, bucket_by_second, ingest_gate, schema_drift
+from millwatch.operators.gate import (
+    arrival_funnel,
+    bucket_by_second,
+    ingest_gate,
+    rejects_by_key,
+    schema_drift,
+)
 from millwatch.plans.shared_sql import GATED, HOURLY, MEASURE_LIST, classified_sql
 from millwatch.schemas import MINUTE_PARTS, PAYLOAD
 from millwatch.sources.captures import captured_topic, read_table
@@ -41,6 +47,20 @@ def ingest_gate_verdicts(spark: SparkSession, capture: str) -> DataFrame:
 INGEST_GATE_VERDICTS_SQL = f"WITH {GATED} SELECT topic_partition, topic_offset, verdict FROM gated"
 
 
+def quarantine_by_device(spark: SparkSession, capture: str) -> DataFrame:
+    """Which devices send the messages that the gate rejects, to find faulty firmware."""
+    return rejects_by_key(ingest_gate(read_table(spark, capture, "sensor_messages")))
+
+
+QUARANTINE_BY_DEVICE_SQL = f"""
+WITH {GATED}
+SELECT msg_key, verdict, count(*) AS message_count, min(arrived_at) AS first_seen,
+    max(arrived_at) AS last_seen, count(*) / sent AS share
+FROM (SELECT *, count(*) OVER (PARTITION BY msg_key) AS sent FROM gated)
+WHERE verdict <> 'accepted' GROUP BY msg_key, verdict, sent
+"""
+
+
 def ingest_second_buckets(spark: SparkSession, capture: str) -> DataFrame:
     """The number of accepted readings per event second."""
     return bucket_by_second(ingest_gate(read_table(spark, capture, "sensor_messages")))

@@ -184,7 +184,7 @@ def late_hours_resummary(
     before = checkpointed(warehouse.summary.read().selectExpr(*keys, "total_count AS earlier"))
 
     warehouse.status.append(status_rows(readings.where(is_new)), "new")
-    rewritten = numbers(int(hour.start.timestamp()) for hour in refresh_summary(warehouse))
+    rewritten = numbers(hour.epoch_second for hour in refresh_summary(warehouse))
     compared = warehouse.summary.read().join(before, keys, "left")
     return compared.selectExpr(
         *warehouse.summary.columns,

@@ -125,8 +125,9 @@ def rows(result, *columns):
 def run_sql(capture, statement):
     """The column names and the rows that DuckDB gives over a capture."""
     with duckdb.connect() as connection:
+        # Over a view, DuckDB trusts the files' least and greatest values, which leave out NaN.
         for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{capture}/{table}.parquet'")
+            connection.execute(f"CREATE TABLE {table} AS FROM '{capture}/{table}.parquet'")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 

@@ -35,6 +35,8 @@ ODD_TIMES = [
     "2024-12-31T20:30:05-0330",
     "1969-12-31T23:59:45Z",
     "1970-01-01T00:00:05Z",
+    "0001-01-01T00:10:00Z",
+    "9999-12-31T23:50:00Z",
 ]
 
 # Each value with the verdict that the ingest gate gives it.

@@ -93,6 +93,7 @@ def test_exported_rate_takes_halves_to_even(spark):
 def test_hour_labels_come_in_two_forms():
     assert Hour.parse("2024022923") == Hour.parse("2024-02-29-23") == Hour.of(2024, 2, 29, 23)
     assert Hour.of(2025, 1, 2, 3).folder == "year=2025/month=01/day=02/hour=03"
+    assert Hour.parse("0001010100").shifted(-1).folder == "year=0/month=12/day=31/hour=23"
 
 
 @pytest.mark.parametrize("label", ["", "2025022900", "2025010124", "2025-0101-00", "202501010"])
