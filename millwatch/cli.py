@@ -74,7 +74,7 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _sender() -> Sender | None:
-    url = os.environ.get(WEBHOOK_VARIABLE)
+    url = os.environ.get(WEBHOOK_VARIABLE, "").strip()
     return WebhookSender(url) if url else None
 
 

@@ -48,6 +48,9 @@ class RecordedDevices:
 
 
 def http_get(url: str) -> tuple[int | None, str | None]:
+    """The default `Fetch`. A URL of any other scheme, such as `file:`, gets no answer."""
+    if not url.startswith(("http://", "https://")):
+        return None, None
     try:
         with urlopen(url, timeout=TIMEOUT_SECONDS) as response:
             return response.status, response.read().decode("utf-8", errors="replace")

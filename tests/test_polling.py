@@ -114,6 +114,10 @@ def test_http_errors_are_answers(monkeypatch, error, answer):
     assert devices.http_get("http://device.invalid/") == answer
 
 
+def test_a_device_url_cannot_read_a_local_file():
+    assert devices.http_get(f"file://{__file__}") == (None, None)
+
+
 def test_replayed_readings_come_back_unchanged(spark, any_capture):
     replayed = reading_topic_replay(spark, any_capture)
     expected = [
