@@ -19,13 +19,18 @@ from millwatch.storage.scratch import checkpointed
 PLACE_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort, breaking ties by the task that read a row, so that many copies fill many tasks."""
+    return derive(rows, read_by="spark_partition_id()").orderBy(*order, "read_by").drop("read_by")
+
+
 def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort into at most one slice per shuffle partition, adding `slice` and `place` from 0.
 
     The slices are of even size whatever the skew. Their borders come from a sample, so the result
     is checkpointed to give every later step the same ones.
     """
-    ordered = rows.orderBy(*order)
+    ordered = sort_evenly(rows, order)
     return checkpointed(derive(ordered, slice="spark_partition_id()", place=PLACE_IN_TASK))
 
 

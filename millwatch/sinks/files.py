@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from millwatch.operators.ordering import PLACE_IN_TASK
+from millwatch.operators.ordering import PLACE_IN_TASK, sort_evenly
 from millwatch.schemas import SNAPSHOT, Columns, to_wire
 
 SNAPSHOT_ORDER = ("time_text", "seq")
@@ -26,7 +26,7 @@ def write_counts(counts: DataFrame, folder: str) -> None:
 
 def write_snapshot(readings: DataFrame, folder: str, columns: Columns = SNAPSHOT) -> None:
     """Replace the snapshot with these readings, as JSON Lines ordered by their time text."""
-    ordered = readings.orderBy(*SNAPSHOT_ORDER).selectExpr(*to_wire(columns))
+    ordered = sort_evenly(readings, SNAPSHOT_ORDER).selectExpr(*to_wire(columns))
     writer = ordered.write.mode("overwrite").option("maxRecordsPerFile", _SNAPSHOT_ROWS_PER_FILE)
     writer.json(folder)
 

@@ -9,7 +9,7 @@ from millwatch.operators.audits import time_reversals
 from millwatch.operators.classify import fleet_timeline
 from millwatch.operators.co_failure import connect
 from millwatch.operators.liveness import detect_silence, resume_backlog, silence_reminders
-from millwatch.operators.ordering import numbered
+from millwatch.operators.ordering import numbered, sorted_slices
 from millwatch.operators.sensor_faults import stuck_runs
 from millwatch.operators.throttling import ARRIVAL_ORDER, cooldown, queue_schedule
 from millwatch.plans.audits import TIME_REVERSAL_AUDIT_SQL
@@ -66,6 +66,12 @@ def test_positions_count_through_slices_and_ties(spark):
     assert found == [(position, value or None) for position, value in enumerate(ordered, 1)]
 
 
+def test_copies_of_one_row_are_sorted_into_several_slices(spark):
+    half_copies = spark.range(8000, numPartitions=16).selectExpr("(id & 1) * id AS value")
+    sizes = rows(sorted_slices(half_copies, ["value"]).groupBy("slice").count(), "count")
+    assert max(sizes) < (2000,)
+
+
 def test_stuck_runs_are_joined_across_slices(spark, odd_capture):
     assert_matches_sql(stuck_sensor_runs(spark, odd_capture), odd_capture, STUCK_SENSOR_RUNS_SQL)
 
