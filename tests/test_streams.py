@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever the order of arrival and wherever they are stopped."""
 
 import json
+import time
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from millwatch.plans import classification, gauges, incidents, liveness, stages,
 from millwatch.plans.replays import alert_topic
 from millwatch.sinks.files import SNAPSHOT_ORDER
 from millwatch.sources.files import scan_or_empty, scan_snapshot
+from millwatch.sources.topics import open_topic
 from millwatch.storage.warehouse import GAUGE
 from millwatch.streaming import live_tables
 from millwatch.streaming.classification import (
@@ -21,8 +23,17 @@ from millwatch.streaming.classification import (
     start_classification,
     start_interval_snapshot,
 )
+from millwatch.streaming.landing import start_landing
 from millwatch.streaming.runner import CATCH_UP, await_streams
-from tests.helpers import add_file, assert_matches_sql, reading, rows, write_capture
+from tests.helpers import (
+    add_file,
+    assert_matches_sql,
+    message,
+    payload,
+    reading,
+    rows,
+    write_capture,
+)
 
 # Later deliveries bring late rows that join sessions, clear alerts and complete a snapshot.
 DELIVERIES = [
@@ -159,3 +170,21 @@ def test_the_classifier_takes_50_files_at_a_time_and_stores_the_flags(warehouse)
     await_streams(query)
     loads = warehouse.status.read().groupBy("load", *FLAGS).count().orderBy("load").drop("load")
     assert rows(loads) == [(*[True] * 9, 50), (*[True] * 9, 1)]
+
+
+def test_running_streams_pass_on_a_message_that_comes_after_their_start(spark, warehouse, tmp_path):
+    topic, alerts = open_topic(spark, str(tmp_path / "topic")), alert_topic(warehouse)
+    classifier = start_classification(warehouse.raw.stream(), warehouse, alerts, every_seconds=0.2)
+    classifier.processAllAvailable()
+    landing = start_landing(topic, warehouse, every_seconds=0.2)
+    add_file(topic.path, "sensor_messages", [message(0, payload(isFail="true"))])
+
+    deadline = time.monotonic() + 120
+    await_streams(
+        classifier,
+        *landing,
+        until=lambda: time.monotonic() > deadline
+        or any(progress.numInputRows for progress in classifier.recentProgress),
+    )
+    assert rows(warehouse.status.read(), "status") == [("ALERT",)]
+    assert rows(alerts.read(), "msg_key") == [("7",)]
