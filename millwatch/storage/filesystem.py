@@ -3,24 +3,25 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's objects for the file system and the path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.isFile(location)
 
 
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether the path is on a local or mounted disk, rather than HDFS or an object store."""
-    files, _ = _locate(spark, path)
+    files, _ = locate(spark, path)
     return files.getUri().getScheme() == "file"
 
 
@@ -31,18 +32,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder. A missing folder has none."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     if not files.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     files.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder, unless it is there already."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     files.createNewFile(location)

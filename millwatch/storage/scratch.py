@@ -3,10 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwatch.session import default_settings
+from millwatch.storage.filesystem import locate
+
+Stage = Callable[[DataFrame], DataFrame]
+
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ONE_MACHINE = re.compile(r"local(\[.*\])?")
 
 
@@ -32,3 +40,29 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    with default_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a new table, and free the shuffle files that led to it.
+
+    Unlike a checkpoint, the table is compressed and later steps read only the columns they use.
+    """
+    return _write_and_reread(rows, work_folder(rows.sparkSession))
+
+
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function like `staged` whose tables are removed at the end of the block."""
+    area = work_folder(spark)
+    try:
+        yield lambda rows: _write_and_reread(rows, f"{area}/{uuid.uuid4().hex}")
+    finally:
+        files, location = locate(spark, area)
+        files.delete(location, True)
