@@ -1,7 +1,8 @@
 """Reading JSON that may be cut short, followed by junk or of the wrong type.
 
 Spark's parsers stop after the first value and ignore what follows it. To notice such leftovers,
-text is parsed as the first of two array elements, which only works if it is exactly one value.
+text is parsed as the first of two array elements and as the only one. A text that closes the array
+by itself gives the same length both times, so only exactly one value passes.
 """
 
 from millwatch.functions.literals import text
@@ -12,9 +13,11 @@ _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'f
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)([\d.eE+-]++)'
+_TOKEN = rf'{_STRING}|[\[\]{{}}]|[^"\[\]{{}}]++'
 
-# Casts accept Java's hexadecimal and suffixed forms, such as 0x1p3 and 1.5f.
-_JAVA_ONLY_NUMBER = r"[xX]|[\d.][dDfF]"
+# The strings that spell numbers. Casts alone also take control characters, `inf`, `1.5f` and more.
+_SPELLS_INTEGER = r"\A *+[+-]?\d++ *+\z"
+_SPELLS_DOUBLE = r"\A *+(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN) *+\z"
 
 _INTEGER = r"-?+(?:0|[1-9]\d{0,17}+)"
 _PLAIN_VALUES = {
@@ -40,20 +43,25 @@ def _in_array(document: str) -> str:
     return f"concat('[', {document}, ',null]')"
 
 
+def _leaves_array_open(document: str) -> str:
+    alone = f"json_array_length(concat('[', {document}, ']'))"
+    return f"(NOT contains({document}, ']') OR {alone} = 1)"
+
+
 def parse_document(document: str, data_type: str) -> str:
     """The whole text as one value of `data_type`, else null.
 
     Inside an object, a member of another type is null and the last of a repeated member counts.
     """
     pair = f"from_json({_in_array(document)}, {text(f'array<{data_type}>')}, {_STANDARD_JSON})"
-    return f"transform(array({pair}), pair -> CASE WHEN size(pair) = 2 THEN pair[0] END)[0]"
+    is_one_value = f"size(pair) = 2 AND {_leaves_array_open(document)}"
+    return f"transform(array({pair}), pair -> CASE WHEN {is_one_value} THEN pair[0] END)[0]"
 
 
 def parse_strict_object(document: str) -> str:
     """The whole text as a variant if it is a JSON object without repeated keys, else null."""
-    one_object = (
-        f"{document} RLIKE {text(_OPENS_OBJECT)} AND json_array_length({_in_array(document)}) = 2"
-    )
+    one_object = f"""{document} RLIKE {text(_OPENS_OBJECT)}
+        AND json_array_length({_in_array(document)}) = 2 AND {_leaves_array_open(document)}"""
     return f"CASE WHEN {one_object} THEN try_parse_json({document}) END"
 
 
@@ -63,6 +71,18 @@ def parse_spellings(document: str, data_type: str) -> str:
     return f"from_json({quoted}, {text(data_type)})"
 
 
+def quote_nested(document: str) -> str:
+    """A valid JSON object with its array and object members turned into strings of their text."""
+    escaped = "substr(to_json(array(token)), 3, length(to_json(array(token))) - 4)"
+    depth = "so_far.depth + int(token IN ('[', '{')) - int(token IN (']', '}'))"
+    piece = f"""if(greatest(so_far.depth, {depth}) < 2, token,
+        concat(if(so_far.depth = 1, '"', ''), {escaped}, if({depth} = 1, '"', '')))"""
+    return f"""aggregate(
+        regexp_extract_all({document}, {text(_TOKEN)}, 0), named_struct('depth', 0, 'text', ''),
+        (so_far, token) -> named_struct('depth', {depth}, 'text', concat(so_far.text, {piece}))
+    ).text"""
+
+
 def json_type(variant: str) -> str:
     """`string`, `number`, `boolean`, `array`, `object` or `null`, which includes absent."""
     return f"""map(
@@ -87,17 +107,22 @@ def member(variant: str, name: str) -> str:
     return f"try_variant_get({variant}, '$.{name}')"
 
 
+def _if_spelled(variant: str, spelling: str, value: str) -> str:
+    is_numeric = f"({only_if(variant, 'string')} RLIKE {text(spelling)}) IS NOT FALSE"
+    return f"CASE WHEN {is_numeric} THEN {value} END"
+
+
 def to_integer(variant: str) -> str:
     """A 64-bit integer from a number (cut toward zero), a boolean or a string of digits."""
     # The cast would turn the double 2^63 into the largest integer.
     value = f"try_cast({variant} AS bigint)"
-    return f"if(schema_of_variant({variant}) = 'DOUBLE', nullif({value}, {2**63 - 1}), {value})"
+    fitting = f"if(schema_of_variant({variant}) = 'DOUBLE', nullif({value}, {2**63 - 1}), {value})"
+    return _if_spelled(variant, _SPELLS_INTEGER, fitting)
 
 
 def to_double(variant: str) -> str:
     """A double from a number, a boolean or a string with a decimal number, NaN or Infinity."""
-    is_decimal = f"try_cast({variant} AS string) NOT RLIKE {text(_JAVA_ONLY_NUMBER)}"
-    return f"CASE WHEN {is_decimal} THEN try_cast({variant} AS double) END"
+    return _if_spelled(variant, _SPELLS_DOUBLE, f"try_cast({variant} AS double)")
 
 
 def last_entries(members: str) -> str:

@@ -5,7 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from millwatch.functions.json_values import as_written, has_layout, parse_document, parse_spellings
+from millwatch.functions.json_values import (
+    has_layout,
+    json_type,
+    parse_document,
+    parse_spellings,
+    quote_nested,
+)
 from millwatch.functions.literals import text
 from millwatch.functions.times import seconds_between
 from millwatch.operators.frames import derive, derive_once
@@ -36,18 +42,17 @@ def _with_tokens(messages: DataFrame) -> DataFrame:
     """
     layout = has_layout("msg_value", {**ALERT, "event_time": "string"})
     typed = parse_document("msg_value", wire_struct(dict.fromkeys(ALERT, "variant")))
-    spelled = parse_spellings("msg_value", wire_struct(dict.fromkeys(ALERT, "string")))
-    parsed = derive_once(
-        derive_once(messages, regular=layout),
-        typed=f"if(regular, NULL, {typed})",
-        spelled=f"if(regular, NULL, {spelled})",
-    )
     values, spellings = (", ".join(from_wire(c, ALERT).values()) for c in ("typed", "spelled"))
+    has_nested = f"exists(array({values}), value -> {json_type('value')} IN ('array', 'object'))"
+    flat = f"if({has_nested}, {quote_nested('msg_value')}, msg_value)"
+    spelled = parse_spellings(flat, wire_struct(dict.fromkeys(ALERT, "string")))
+    checked = derive_once(derive_once(messages, regular=layout), typed=f"if(regular, NULL, {typed})")
+    parsed = derive_once(checked, spelled=f"if(typed IS NULL, NULL, {spelled})")
     tokens = f"""CASE
         WHEN regular THEN regexp_extract_all(replace(msg_value, '"', {_QUOTE}), ': ?+([^,]*+)')
         WHEN typed IS NOT NULL THEN zip_with(array({values}), array({spellings}),
             (value, spelling) -> if(schema_of_variant(value) = 'STRING',
-                concat({_QUOTE}, spelling, {_QUOTE}), {as_written("value", "spelling")}))
+                concat({_QUOTE}, spelling, {_QUOTE}), spelling))
         END"""
     return derive_once(parsed, tokens=tokens).drop("regular", "typed", "spelled")
 
