@@ -1,7 +1,8 @@
 """The fleet's typical load modes: k-means over motor speeds, each scaled by its upper limit.
 
-Spark condenses all readings to the centres of mass of a bounded number of grid cells. Trying many
-starts on those cells is cheap, where each start on the readings would take a scan per iteration.
+Lloyd's steps run as Spark aggregates over all distinct points, until the centres stand still. To
+start them near the best solution, a few hundred landmarks are drawn where the points are worst
+served (Bahmani et al., "Scalable K-Means++", 2012), and many starts are tried on those.
 """
 
 import math
@@ -11,17 +12,18 @@ from pyspark.sql import DataFrame
 
 from millwatch.functions.literals import number, numbers
 from millwatch.operators.classify import without_copies
-from millwatch.operators.frames import aggregate, derive
+from millwatch.operators.frames import aggregate, derive, derive_once
 from millwatch.rules import MOTORS, STANDARD_RULES, QualityRules
+from millwatch.storage.scratch import checkpointed
 
-_FIRST_CELLS_PER_AXIS = 48
-_MAX_CELLS = (_FIRST_CELLS_PER_AXIS + 1) ** len(MOTORS)
+_AXES = [f"{name}_share" for name in MOTORS]
+_LANDMARK_DRAWS = 3
+_LANDMARKS_PER_DRAW = 48
+_STARTS = 32
+_STEPS_PER_START = 100
 
-# The grid is refined while more than this share of the squared error lies inside its cells.
-_MAX_HIDDEN_ERROR = 0.08
-
-_STARTS = 16
-_MAX_ITERATIONS = 100
+# The centres stand still when a step removes less than this share of the squared error.
+_TOLERANCE = 1e-5
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -37,67 +39,84 @@ def _fit_once(
     while len(centres) < modes and chances.any():
         centres = np.vstack([centres, generator.choice(points, p=chances / chances.sum())])
         chances = weights * _squared_distances(points, centres).min(axis=0)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(_STEPS_PER_START):
         nearest = _squared_distances(points, centres).argmin(axis=0)
         shares = (nearest == np.arange(len(centres))[:, None]) * weights
         mass = shares.sum(axis=1, keepdims=True)
         moved = np.divide(shares @ points, mass, out=centres.copy(), where=mass > 0)
-        if np.allclose(moved, centres, rtol=0, atol=1e-6):
+        if np.array_equal(moved, centres):
             break
         centres = moved
     return weights @ _squared_distances(points, centres).min(axis=0), centres
 
 
-def _grid_cells(speeds: DataFrame, widths: list[int], limits: np.ndarray) -> np.ndarray | None:
-    """Per occupied cell its size, inner squared error and mean speeds; None if too many."""
-    variance = " + ".join(f"var_pop({m}) / {number(top**2)}" for m, top in zip(MOTORS, limits))
+def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add `mode_id`, the nearest centre, and the squared `distance` to it."""
+    squared = " + ".join(f"({axis} - at[{i}]) * ({axis} - at[{i}])" for i, axis in enumerate(_AXES))
+    distances = f"transform(array({', '.join(map(numbers, centres))}), at -> {squared})"
+    return derive(
+        derive_once(points, distances=distances),
+        distance="array_min(distances)",
+        mode_id="int(array_position(distances, array_min(distances))) - 1",
+    )
+
+
+def _lloyd_step(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The means and weights of the points nearest to each centre, and the centres' error."""
     cells = aggregate(
-        speeds,
-        [f"{name} div {width} AS {name}_cell" for name, width in zip(MOTORS, widths)],
-        size="count(*)",
-        error=f"({variance}) * count(*)",
-        **{f"mean_{name}": f"avg({name})" for name in MOTORS},
+        _with_nearest(points, centres),
+        ["mode_id"],
+        size="sum(weight)",
+        error="sum(weight * distance)",
+        **{f"mean_{axis}": f"sum(weight * {axis}) / sum(weight)" for axis in _AXES},
     )
-    found = cells.drop(*(f"{name}_cell" for name in MOTORS)).take(_MAX_CELLS + 1)
-    return np.array(found, dtype=float) if len(found) <= _MAX_CELLS else None
-
-
-def fit_load_modes(speeds: DataFrame, rules: QualityRules, modes: int) -> np.ndarray:
-    """Up to `modes` centres in rpm, from the lightest load to the heaviest."""
-    ranges = [rules.limits[name] for name in MOTORS]
-    limits = np.array([motor.high for motor in ranges], dtype=float)
-    widths = [math.ceil((motor.high - motor.low) / _FIRST_CELLS_PER_AXIS) for motor in ranges]
-    centres = np.zeros((1, len(MOTORS)))
-    while (cells := _grid_cells(speeds, widths, limits)) is not None and len(cells):
-        cells = cells[np.lexsort(cells.T)]
-        weights, hidden_error, points = cells[:, 0], cells[:, 1].sum(), cells[:, 2:] / limits
-        fits = (_fit_once(points, weights, modes, seed) for seed in range(_STARTS))
-        error, centres = min(fits, key=lambda fit: fit[0])
-        if hidden_error <= _MAX_HIDDEN_ERROR * error or max(widths) == 1:
+    found = np.array(sorted(cells.collect()), dtype=float)
+    return found[:, 3:], found[:, 1], found[:, 2].sum()
+
+
+def _landmarks(points: DataFrame) -> np.ndarray:
+    """Each draw favours the points that are far from the landmarks so far."""
+    landmarks, measured = [], derive(points, distance="1")
+    for draw in range(_LANDMARK_DRAWS):
+        chance = f"xxhash64({', '.join(_AXES)}, {draw}) / pow(2, 64) + 0.5"
+        raced = derive(measured.where("distance > 0"), turn=f"-ln({chance}) / (weight * distance)")
+        if not (drawn := raced.orderBy("turn").limit(_LANDMARKS_PER_DRAW).select(_AXES).collect()):
             break
-        widths = [math.ceil(width / 2) for width in widths]
-    return centres[centres.sum(axis=1).argsort()] * limits
+        landmarks += drawn
+        measured = _with_nearest(points, np.array(landmarks))
+    return np.array(landmarks)
+
+
+def fit_centres(scaled: DataFrame, modes: int) -> np.ndarray:
+    """Up to `modes` centres of the scaled speeds, from the lightest load to the heaviest."""
+    points = checkpointed(aggregate(scaled, _AXES, weight="count(*)"))
+    if not len(landmarks := _landmarks(points)):
+        return np.zeros((1, len(_AXES)))
+    means, weights, _ = _lloyd_step(points, landmarks)
+    starts = (_fit_once(means, weights, modes, seed) for seed in range(_STARTS))
+    centres, last_error = min(starts, key=lambda start: start[0])[1], math.inf
+    while True:
+        centres, _, error = _lloyd_step(points, centres)
+        if error >= last_error * (1 - _TOLERANCE):
+            return centres[centres.sum(axis=1).argsort()]
+        last_error = error
 
 
 def assign_load_modes(
     readings: DataFrame, rules: QualityRules = STANDARD_RULES, modes: int = 4
 ) -> DataFrame:
-    """Give every reading with usable motor speeds its nearest mode and that mode's centre."""
+    """Give every reading with usable motor speeds its nearest mode and that mode's centre in rpm."""
+    limits = [float(rules.limits[name].high) for name in MOTORS]
+    if not all(0 < limit < math.inf for limit in limits):
+        raise ValueError("Load modes scale speeds by their limits, so each motor needs an upper one")
     usable = readings.where(f"{rules.in_fleet} AND {rules.in_range(*MOTORS)}")
-    speeds = without_copies(usable, *MOTORS)
-    centres = fit_load_modes(speeds, rules, modes)
-    distances = ", ".join(
-        " + ".join(
-            f"pow(({name} - {number(speed)}) / {number(rules.limits[name].high)}, 2)"
-            for name, speed in zip(MOTORS, centre)
-        )
-        for centre in centres
-    )
-    measured = derive(speeds, distances=f"array({distances})")
-    assigned = derive(measured, mode_id="int(array_position(distances, array_min(distances))) - 1")
-    return assigned.selectExpr(
+    shares = {axis: f"{name} / {number(top)}" for axis, name, top in zip(_AXES, MOTORS, limits)}
+    scaled = derive(without_copies(usable, *MOTORS), **shares)
+    centres = fit_centres(scaled, modes)
+    speeds = zip(MOTORS, (centres * limits).T)
+    return _with_nearest(scaled, centres).selectExpr(
         "seq",
         "device_id",
         "mode_id",
-        *(f"{numbers(axis)}[mode_id] AS centre_{name}" for name, axis in zip(MOTORS, centres.T)),
+        *(f"{numbers(axis)}[mode_id] AS centre_{name}" for name, axis in speeds),
     )

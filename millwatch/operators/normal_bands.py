@@ -5,8 +5,6 @@ passes work on a histogram of distinct values, which stays small for a sensor of
 however long it has been read.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millwatch.functions.measures import finite
@@ -19,63 +17,46 @@ SIGMAS = 3
 MAX_PASSES = 10
 
 _SERIES = ["device_id", "measure_name"]
-_BAND = """device_id bigint, measure_name string, value_count bigint, kept_count bigint,
-    mean_value double, deviation double"""
-
-
-def _clip_in_memory(histogram: pa.Table) -> pa.Table:
-    """All passes over the histogram of one series."""
-    values, weights = histogram["value"].to_numpy(), histogram["weight"].to_numpy()
-    value_count = weights.sum()
-    for passes_done in range(MAX_PASSES + 1):
-        mean = np.average(values, weights=weights) if len(values) > 1 else values[0]
-        deviation = np.sqrt(np.average((values - mean) ** 2, weights=weights))
-        outlying = np.abs(values - mean) > SIGMAS * deviation
-        if passes_done == MAX_PASSES or not outlying.any():
-            break
-        values, weights = values[~outlying], weights[~outlying]
-    series = histogram.select(_SERIES).slice(0, 1).to_pylist()[0]
-    counts = {"value_count": value_count, "kept_count": weights.sum()}
-    return pa.Table.from_pylist([{**series, **counts, "mean_value": mean, "deviation": deviation}])
 
 
 def _describe(histogram: DataFrame) -> DataFrame:
-    """Count, mean and deviation per series. Two aggregations keep huge values from cancelling."""
-    mean = "if(count(*) = 1, min(value), sum(value * weight) / sum(weight))"
-    means = broadcast_if_small(checkpointed(aggregate(histogram, _SERIES, mean_value=mean)))
+    """The range, mean and deviation of each series. Two steps keep huge values from cancelling."""
+    means = aggregate(
+        histogram,
+        _SERIES,
+        mean_value="if(count(*) = 1, min(value), sum(value * weight) / sum(weight))",
+    )
     return checkpointed(
         aggregate(
-            histogram.join(means, _SERIES),
+            histogram.join(broadcast_if_small(checkpointed(means)), _SERIES),
             [*_SERIES, "mean_value"],
             kept_count="sum(weight)",
             deviation="sqrt(sum(pow(value - mean_value, 2) * weight) / sum(weight))",
-            furthest="max(abs(value - mean_value))",
+            lowest="min(value)",
+            highest="max(value)",
         )
     )
 
 
-def _clip_distributed(histogram: DataFrame) -> DataFrame:
-    """The same passes as Spark aggregations, for series of any size."""
-    kept, bands = histogram, _describe(histogram)
+def _is_near(value: str) -> str:
+    return f"abs({value} - mean_value) <= {SIGMAS} * deviation"
+
+
+def _clip(histogram: DataFrame) -> DataFrame:
+    """What is kept of a series is always a range, so each pass starts from the whole histogram."""
+    bands = _describe(histogram)
     totals = bands.selectExpr(*_SERIES, "kept_count AS value_count")
     for _ in range(MAX_PASSES):
-        if bands.where(f"furthest > {SIGMAS} * deviation").isEmpty():
+        if bands.where(f"NOT ({_is_near('lowest')} AND {_is_near('highest')})").isEmpty():
             break
-        compared = kept.join(broadcast_if_small(bands), _SERIES)
-        inside = compared.where(f"abs(value - mean_value) <= {SIGMAS} * deviation")
-        kept = inside.select(histogram.columns)
-        bands = _describe(kept)
+        compared = histogram.join(broadcast_if_small(bands), _SERIES)
+        kept = compared.where(f"value BETWEEN lowest AND highest AND {_is_near('value')}")
+        bands = _describe(kept.select(histogram.columns))
     return totals.join(bands, _SERIES)
 
 
-def clipped_bands(
-    readings: DataFrame, rules: QualityRules = STANDARD_RULES, values_per_task: int = 1_000_000
-) -> DataFrame:
-    """Per fleet device and sensor, the mean and the band of what survives sigma clipping.
-
-    If no series has more than `values_per_task` distinct values, each is clipped inside a task.
-    Otherwise every pass is a distributed aggregation.
-    """
+def clipped_bands(readings: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
+    """Per fleet device and sensor, the mean and the band of what survives sigma clipping."""
     values = unpivot_present(
         without_copies(readings.where(rules.in_fleet), *SENSORS),
         ["device_id"],
@@ -84,12 +65,8 @@ def clipped_bands(
         "value",
     )
     histogram = checkpointed(aggregate(values, [*_SERIES, "value"], weight="count(*)"))
-    if histogram.groupBy(_SERIES).count().where(f"count > {values_per_task}").isEmpty():
-        bands = histogram.groupBy(_SERIES).applyInArrow(_clip_in_memory, _BAND)
-    else:
-        bands = _clip_distributed(histogram)
     limited = derive(
-        bands,
+        _clip(histogram),
         low_limit=f"mean_value - {SIGMAS} * deviation",
         high_limit=f"mean_value + {SIGMAS} * deviation",
     )

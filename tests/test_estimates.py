@@ -84,8 +84,11 @@ def test_repeats_and_order_do_not_change_a_distinct_estimate(spark):
     assert once == twice
 
 
-def test_sigma_clipping_gives_the_same_bands_for_series_too_large_for_a_task(spark, odd_capture):
-    bands = clipped_bands(read_table(spark, odd_capture, "readings"), values_per_task=10)
+def test_sigma_clipping_needs_no_broadcast_and_no_python(spark, odd_capture, monkeypatch, capsys):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    bands = clipped_bands(read_table(spark, odd_capture, "readings"))
+    bands.explain()
+    assert "Arrow" not in capsys.readouterr().out
     assert_matches_sql(bands, odd_capture, SIGMA_CLIPPED_LIMITS_SQL)
 
 

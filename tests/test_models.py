@@ -4,12 +4,13 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from millwatch.models.load_modes import assign_load_modes
 from millwatch.plans import learning
 from millwatch.plans.shared_sql import ALL_IN_RANGE, MEASURE_LIST, TIMELINE
-from millwatch.rules import MEASURES, MOTORS
+from millwatch.rules import MEASURES, MOTORS, STANDARD_RULES, Limits, QualityRules
 from tests.helpers import (
     NEW_YEAR,
     assert_matches_sql,
@@ -145,3 +146,21 @@ def test_load_modes_tell_apart_points_that_lie_close_together(spark, motor1):
     least = min(_error_of_groups(points, np.array(labels)) for labels in groupings)
     modes = assign_load_modes(frame(spark, "readings", readings))
     assert _error_of_nearest_centres(modes, speeds) == pytest.approx(least, abs=1e-18)
+
+
+def test_load_modes_find_tight_clusters_among_scattered_noise(spark):
+    generator = np.random.default_rng(1)
+    labels = generator.integers(4, size=120_000)
+    centres = np.array([[1000, 700, 900], [1012, 700, 900], [1000, 711, 900], [1013, 712, 910]])
+    motors = centres[labels] + generator.integers(-1, 2, size=(len(labels), 3))
+    motors[:8] += generator.integers(-150, 150, size=(8, 3))
+    speeds = pd.DataFrame(motors, columns=MOTORS).reset_index(names="seq")
+    modes = assign_load_modes(spark.createDataFrame(pa.table(speeds.assign(device_id=1))))
+    planted = _error_of_groups(motors / MOTOR_LIMITS, labels)
+    assert _error_of_nearest_centres(modes, speeds) <= planted
+
+
+def test_load_modes_refuse_a_motor_without_an_upper_limit(spark):
+    rules = QualityRules(STANDARD_RULES.fleet, {**STANDARD_RULES.limits, "motor2": Limits(low=0)})
+    with pytest.raises(ValueError, match="upper"):
+        assign_load_modes(frame(spark, "readings", [reading()]), rules)
