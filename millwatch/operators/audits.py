@@ -17,6 +17,7 @@ from millwatch.functions.times import (
 )
 from millwatch.operators.classify import classify, parse_event_time, without_copies
 from millwatch.operators.frames import aggregate, derive, derive_once, spread
+from millwatch.operators.ordering import with_earlier
 from millwatch.rules import MEASURES, SENSORS, SILENCE_SECONDS, STANDARD_RULES, Limits, QualityRules
 from millwatch.schemas import READING
 
@@ -82,26 +83,16 @@ def deduplicate_readings(readings: DataFrame) -> DataFrame:
     return groups.selectExpr("kept.*", "ts", "copy_count", "conflicting")
 
 
-def time_reversals(timeline: DataFrame, block_size: int = 2**18) -> DataFrame:
-    """The readings whose time is before one that their device had already delivered.
-
-    The running maximum is taken within blocks of `block_size` successive `seq` values, and over
-    one row per block for what came before.
-    """
-    blocked = derive(
-        without_copies(timeline, "ts"), block=f"(seq - pmod(seq, {block_size})) div {block_size}"
-    )
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = aggregate(blocked, ["device_id", "block"], ts="max(ts)").selectExpr(
+def time_reversals(timeline: DataFrame) -> DataFrame:
+    """The readings whose time is before one that their device had already delivered."""
+    highs = with_earlier(without_copies(timeline, "ts"), ["device_id"], ["seq"], "max", "ts")
+    return highs.where("ts < earlier").selectExpr(
+        "seq",
         "device_id",
-        "block",
-        f"max(ts) OVER (PARTITION BY device_id ORDER BY block {earlier}) AS carried_ts",
+        "ts",
+        "earlier AS high_ts",
+        "unix_seconds(earlier) - unix_seconds(ts) AS seconds_behind",
     )
-    in_block = f"max(ts) OVER (PARTITION BY device_id, block ORDER BY seq {earlier})"
-    highs = derive(blocked, block_ts=in_block).join(carried, ["device_id", "block"])
-    reversals = derive(highs, high_ts="greatest(carried_ts, block_ts)").where("ts < high_ts")
-    behind = "unix_seconds(high_ts) - unix_seconds(ts) AS seconds_behind"
-    return reversals.selectExpr("seq", "device_id", "ts", "high_ts", behind)
 
 
 def clock_offsets(timeline: DataFrame, tolerance_seconds: int = SILENCE_SECONDS) -> DataFrame:

@@ -17,6 +17,7 @@ from millwatch.functions.times import (
     strict_time,
 )
 from millwatch.operators.frames import balanced, derive, derive_once
+from millwatch.operators.ordering import PLACE_IN_TASK
 from millwatch.rules import DEFAULTS, SENSORS, STANDARD_RULES, STATUSES, QualityRules
 from millwatch.schemas import MINUTE_PARTS
 
@@ -31,6 +32,12 @@ RANGE_FLAGS = {
 }
 FLAGS = (*KEY_FLAGS, *RANGE_FLAGS.values())
 
+# Spark splits a busy partition by compressed bytes, of which copies of one row have almost none.
+# This salt counts rows instead: it changes after every 2^17 rows of a task, and 8 tasks share their
+# first value, so a small batch stays together and no writer's share exceeds about a million rows.
+_SALT = f"""if({PLACE_IN_TASK} < {2**17},
+    -(spark_partition_id() div 8), monotonically_increasing_id() div {2**17})"""
+
 
 def fill_defaults(readings: DataFrame, defaults: Mapping[str, int | bool] = DEFAULTS) -> DataFrame:
     """Read a missing motor speed as standing still and a missing failure flag as no failure."""
@@ -105,16 +112,21 @@ def enrich(classified: DataFrame, now: datetime | None = None) -> DataFrame:
     return time_partitions(stamp_time(derive_metrics(classified), "processed_at", now))
 
 
-def status_rows(readings: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
-    """Readings as the status tables store them, gathered by status and hour for writing.
+def gather_by_status(classified: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
+    """Classified readings, in the order of a scan, gathered by status and hour for writing.
 
     The flags and derived columns, half of a stored row, are only added after the shuffle.
     """
-    narrow = derive(classify(readings, rules).drop(*FLAGS), hour_start=interval_start("ts", HOUR))
-    gathered = balanced(narrow, ["status", "hour_start"]).drop("hour_start")
+    narrow = derive(classified.drop(*FLAGS), hour_start=interval_start("ts", HOUR), salt=_SALT)
+    gathered = balanced(narrow, ["status", "hour_start", "salt"]).drop("hour_start", "salt")
     return enrich(flag_ranges(flag_keys(gathered, rules), rules))
 
 
+def status_rows(readings: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
+    """Raw readings as the status tables store them."""
+    return gather_by_status(classify(readings, rules), rules)
+
+
 def reclassify_leniently(undated: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
     """Give stored rows without a `ts` another chance, accepting any ISO time with a clock.
 

@@ -1,11 +1,10 @@
 """Groups of devices that keep failing in the same minutes, which points to a shared cause."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millwatch.functions.times import DAY, MINUTE
-from millwatch.operators.frames import aggregate, derive, spread
+from millwatch.functions.times import MINUTE
+from millwatch.operators.components import component_roots
+from millwatch.operators.frames import aggregate, derive
 from millwatch.storage.scratch import checkpointed
 
 MIN_SHARED_MINUTES = 2
@@ -13,68 +12,57 @@ MIN_SHARED_MINUTES = 2
 # Linked devices share at least one in this many of the minutes in which either failed.
 SHARED_ONE_IN = 5
 
-_BOTH_WAYS = [{"device_id": "high", "other": "low"}, {"device_id": "low", "other": "high"}]
 
+def candidate_pairs(failures: DataFrame, totals: DataFrame) -> DataFrame:
+    """The pairs of devices that could be linked, with the number of failure minutes of each.
 
-def _count_shared_minutes(day: pa.Table) -> pa.Table:
-    """The failure minutes that devices share in one day, as a product of 0/1 matrices."""
-    devices, rows = np.unique(day["device_id"], return_inverse=True)
-    minutes, columns = np.unique(day["minute"], return_inverse=True)
-    failed = np.zeros((len(devices), len(minutes)), dtype=np.float32)
-    failed[rows, columns] = 1
-    shared = np.tril(failed @ failed.T, -1).astype(np.int64)
-    high, low = np.nonzero(shared)
-    return pa.table({"high": devices[high], "low": devices[low], "shared": shared[high, low]})
+    Order each device's minutes from the quietest in the fleet to the busiest. If two devices must
+    share n minutes, they share one before their last n - 1, so the busiest minutes are never
+    joined on. Devices of too different totals cannot be linked either.
+    """
+    crowded = failures.join(aggregate(failures, ["minute"], crowd="count(*)"), "minute")
+    ranked = derive(
+        crowded.join(totals, "device_id"),
+        later="row_number() OVER (PARTITION BY device_id ORDER BY crowd DESC, minute)",
+    )
+    quiet = ranked.where(
+        f"later >= {MIN_SHARED_MINUTES} AND later * {SHARED_ONE_IN} >= failure_minutes"
+    )
+    high, low = (
+        quiet.selectExpr("minute", f"device_id AS {end}", f"failure_minutes AS {end}_minutes")
+        for end in ("high", "low")
+    )
+    both = "high_minutes, low_minutes"
+    alike = f"high > low AND least({both}) * {SHARED_ONE_IN} >= greatest({both})"
+    return high.join(low, "minute").where(alike).drop("minute").distinct()
 
 
 def _links(failures: DataFrame, totals: DataFrame) -> DataFrame:
-    days = derive(failures, day=f"floor(minute / {DAY // MINUTE})").groupBy("day")
-    daily = days.applyInArrow(_count_shared_minutes, "high bigint, low bigint, shared bigint")
-    overlaps = aggregate(daily, ["high", "low"], shared="sum(shared)")
+    """Candidates are verified 64 minutes at a time, as the bits of an integer."""
+    spans = aggregate(
+        failures,
+        ["device_id", "shiftright(minute, 6) AS span"],
+        bits="bit_or(shiftleft(1L, int(minute & 63)))",
+    )
+    pairs = candidate_pairs(failures, totals)
+    met = pairs.join(spans.toDF("high", "span", "high_bits"), "high").join(
+        spans.toDF("low", "span", "low_bits"), ["low", "span"]
+    )
     return (
-        overlaps.where(f"shared >= {MIN_SHARED_MINUTES}")
-        .join(totals.toDF("high", "high_minutes"), "high")
-        .join(totals.toDF("low", "low_minutes"), "low")
+        aggregate(met, pairs.columns, shared="sum(bit_count(high_bits & low_bits))")
+        .where(f"shared >= {MIN_SHARED_MINUTES}")
         .where(f"shared * {SHARED_ONE_IN} >= high_minutes + low_minutes - shared")
         .select("high", "low")
     )
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every device that has a lower neighbour has no other neighbour."""
-    neighbours = aggregate(
-        spread(links, [], _BOTH_WAYS), ["device_id"], lowest="min(other)", degree="count(*)"
-    )
-    return neighbours.where("lowest < device_id AND degree > 1").isEmpty()
-
-
-def connect(links: DataFrame) -> DataFrame:
-    """Rewire links from `high` to `low` until each leads to the lowest id of its component.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014), so a long chain takes few iterations.
-    """
-    while True:
-        lowest = "least(device_id, min(other) OVER (PARTITION BY device_id))"
-        large = derive(spread(links, [], _BOTH_WAYS), low=lowest).where("other > device_id")
-        small = large.selectExpr("other", "low", "min(low) OVER (PARTITION BY other) AS root")
-        rewired = small.selectExpr("if(low = root, other, low) AS high", "root AS low")
-        links = checkpointed(rewired.distinct())
-        if _is_settled(links):
-            return links
-
-
 def co_failing_groups(timeline: DataFrame) -> DataFrame:
-    """For each device that failed, the group that chains of shared failure minutes put it in.
-
-    Minutes are never expanded into device pairs. A task sees one day, at most 1,440 minutes for
-    each device of the fleet, and a window at most the fleet.
-    """
+    """For each device that failed, the group that chains of shared failure minutes put it in."""
     failing = timeline.where("is_fail")
     minutes = failing.selectExpr("device_id", f"floor(unix_seconds(ts) / {MINUTE}) AS minute")
     failures = checkpointed(minutes.distinct())
     totals = aggregate(failures, ["device_id"], failure_minutes="count(*)")
-    roots = connect(_links(failures, totals)).toDF("device_id", "root")
+    roots = component_roots(_links(failures, totals)).toDF("device_id", "root")
     grouped = totals.join(roots, "device_id", "left").selectExpr(
         "device_id", "failure_minutes", "coalesce(root, device_id) AS group_id"
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from millwatch.functions.literals import text
 
 BROADCAST_ROWS = 200_000
-_GRID_SHARDS = 16
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -52,11 +51,14 @@ def unpivot_present(
 def report_grid(periods: DataFrame, roster: DataFrame) -> DataFrame:
     """The rows of a report that lists every member of `roster` in every period, present or not.
 
-    The roster is hashed into shards and each period joins each shard, so neither side has to fit
-    in one task and nothing is produced beyond the report's own rows.
+    That is the product of the two. The roster is hashed into twice as many shards as there are
+    tasks and each period joins each shard, so neither side has to fit in one task.
     """
-    sharded = roster.selectExpr("*", f"pmod(hash(*), {_GRID_SHARDS}) AS shard")
-    visits = periods.selectExpr("*", f"explode(sequence(0, {_GRID_SHARDS - 1})) AS shard")
+    spark = roster.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    shards = 2 * max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sharded = roster.selectExpr("*", f"pmod(hash(*), {shards}) AS shard")
+    visits = periods.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
     return visits.join(sharded, "shard").drop("shard")
 
 

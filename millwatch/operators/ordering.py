@@ -47,6 +47,29 @@ def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return derive(sliced, position=f"{numbers(before)}[slice] + place + 1").drop("slice", "place")
 
 
+def with_earlier(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: str, value: str
+) -> DataFrame:
+    """Add `earlier`: the `sum`, `max` or `last` of `value` over the preceding rows of a key.
+
+    It is null for a key's first row. Neither keys nor values may be null.
+    """
+    sliced = sorted_slices(rows, [*keys, *order])
+    share = f"max_by({value}, place)" if function == "last" else f"{function}({value})"
+
+    def over_preceding(column: str, partition: Sequence[str], by: str) -> str:
+        return f"""{function}({column}) OVER (PARTITION BY {", ".join(partition)} ORDER BY {by}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+    shares = aggregate(sliced, [*keys, "slice"], carried=share)
+    carried = derive(shares, carried=over_preceding("carried", keys, "slice"))
+    inside = derive(sliced, earlier=over_preceding(value, [*keys, "slice"], "place"))
+    both = {"sum": "earlier + carried", "max": "greatest(earlier, carried)", "last": "earlier"}
+    combined = f"coalesce({both[function]}, earlier, carried)"
+    joined = inside.join(carried, [*keys, "slice"])
+    return derive(joined, earlier=combined).drop("slice", "place", "carried")
+
+
 @dataclass(frozen=True)
 class Runs:
     """Joins pieces of time, rows with `first_ts` and `last_ts`, into longest unbroken runs.

@@ -4,19 +4,17 @@ In both, the fate of a message depends on all messages before it. Neither walks
 """
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millwatch.functions.literals import numbers
-from millwatch.functions.times import MICROS, interval_start, seconds_between
+from millwatch.functions.times import MICROS, seconds_between
 from millwatch.operators.frames import aggregate, derive
 from millwatch.operators.ordering import rows_before, sorted_slices
 from millwatch.rules import SILENCE_SECONDS
-from millwatch.storage.scratch import checkpointed
 
 POST_SECONDS = 0.5
 ARRIVAL_ORDER = ("arrived_at", "topic_partition", "topic_offset")
@@ -59,7 +57,7 @@ def queue_schedule(messages: DataFrame, spacing_seconds: float = POST_SECONDS) -
 
 
 def _possible_endings(instants: np.ndarray, wait: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each instant that could be a block's first to notify, the block's last to notify.
+    """For each instant that could be a slice's first to notify, the slice's last to notify.
 
     Of first instants that lead to the same ending, only the latest is listed.
     """
@@ -73,89 +71,90 @@ def _possible_endings(instants: np.ndarray, wait: int) -> tuple[np.ndarray, np.n
 
 
 def _notifiers(instants: np.ndarray, previous: int, wait: int) -> np.ndarray:
-    """For each instant of a block, the instant of the notification that covers it."""
+    """For each of a key's instants in a slice, the instant of the notification that covers it."""
     notifying = [previous]
     while (index := instants.searchsorted(notifying[-1] + wait, side="right")) < len(instants):
         notifying.append(instants[index])
     return np.array(notifying)[np.searchsorted(notifying, instants, side="right") - 1]
 
 
-def _each(lists: pa.Array) -> Iterator[np.ndarray]:
-    return (values.values.to_numpy() for values in lists)
+def _runs(rows: pa.Table, *columns: str) -> Iterator[pa.Table]:
+    """Cut sorted rows wherever one of the columns changes. Nulls equal each other."""
+    border = np.zeros(len(rows) + 1, bool)
+    border[[0, -1]] = True
+    for name in columns:
+        codes = rows[name].combine_chunks().dictionary_encode(null_encoding="encode").indices
+        border[1:-1] |= np.diff(codes) != 0
+    return (rows[start:stop] for start, stop in pairwise(np.flatnonzero(border)))
 
 
-def _previous_notifications(blocks: DataFrame, wait: int) -> DataFrame:
-    """For each key and block, when the key last notified before the block began."""
+def _previous_notifications(sliced: DataFrame, wait: int) -> DataFrame:
+    """For the keys at the borders of each slice, when they last notified before that slice."""
 
-    @F.arrow_udf("array<array<bigint>>")
-    def endings(instants: pa.Array) -> pa.Array:
-        return pa.array([_possible_endings(block, wait) for block in _each(instants)])
+    def outline(rows: pa.Table) -> pa.Table:
+        keys, outlines = list(_runs(rows.sort_by("place"), "msg_key")), []
+        for run in keys[:1] + keys[1:][-1:]:
+            firsts, lasts = _possible_endings(run["instant"].to_numpy(), wait)
+            named = run.select(["msg_key", "slice"])[: len(firsts)]
+            outlines.append(named.append_column("first", [firsts]).append_column("last", [lasts]))
+        return pa.concat_tables(outlines)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, last = None, _LONG_AGO
+        key, part, last = None, None, _LONG_AGO
         for batch in batches:
-            previous, keys = [], batch["msg_key"].to_pylist()
-            for key, firsts, lasts in zip(keys, _each(batch["firsts"]), _each(batch["lasts"])):
-                if key != current_key:
-                    current_key, last = key, _LONG_AGO
-                previous.append(last)
-                if (first := firsts.searchsorted(last + wait, side="right")) < len(firsts):
-                    last = lasts[first]
-            yield batch.select(["msg_key", "block"]).append_column("previous", pa.array(previous))
-
-    outlines = blocks.select("msg_key", "block", endings("arrivals.instant").alias("endings"))
+            for run in _runs(pa.table(batch), "msg_key", "slice"):
+                head = run.select(["msg_key", "slice"])[:1]
+                if head["msg_key"][0].as_py() != key:
+                    key, part, last = head["msg_key"][0].as_py(), None, _LONG_AGO
+                if head["slice"][0].as_py() != part:
+                    part, previous = head["slice"][0].as_py(), last
+                    yield from head.append_column("previous", [[previous]]).to_batches()
+                first = run["first"].to_numpy().searchsorted(previous + wait, side="right")
+                if last == previous and first < len(run):
+                    last = run["last"][first].as_py()
+
     return (
-        outlines.selectExpr("msg_key", "block", "endings[0] AS firsts", "endings[1] AS lasts")
+        sliced.select("msg_key", "slice", "place", "instant")
+        .groupBy("slice")
+        .applyInArrow(outline, "msg_key string, slice int, first bigint, last bigint")
         .repartition("msg_key")
-        .sortWithinPartitions("msg_key", "block")
-        .mapInArrow(follow, "msg_key string, block bigint, previous bigint")
+        .sortWithinPartitions("msg_key", "first")
+        .mapInArrow(follow, "msg_key string, slice int, previous bigint")
     )
 
 
-def cooldown(
-    messages: DataFrame, wait_seconds: int = SILENCE_SECONDS, block_seconds: int = 900
-) -> DataFrame:
+def cooldown(messages: DataFrame, wait_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """The messages that notify if each key must rest more than `wait_seconds` after notifying.
 
-    A key's distinct arrival instants are cut into blocks of time; on a broker's millisecond clock
-    a block holds at most a thousand per second. Each block works out how it would end for every
-    way in which it could begin. Those outlines are followed in order to learn how each block does
-    begin, and then the blocks are settled in parallel.
+    The keys' distinct arrival instants are sorted into even slices. Each slice works out how it
+    would end for every way in which it could begin. Those outlines are followed in order to learn
+    how each slice does begin, and then the slices are settled in parallel.
     """
     wait = wait_seconds * MICROS
     instants = aggregate(
         messages,
-        ["msg_key", "arrived_at"],
+        ["msg_key", "unix_micros(arrived_at) AS instant"],
         message_count="count(*)",
         head="min(struct(topic_partition, topic_offset))",
     )
-    arrival = """struct(unix_micros(arrived_at) AS instant, message_count,
-        head.topic_partition, head.topic_offset)"""
-    blocks = checkpointed(
-        aggregate(
-            instants,
-            ["msg_key", f"unix_seconds({interval_start('arrived_at', block_seconds)}) AS block"],
-            arrivals=f"sort_array(collect_list({arrival}))",
-        )
-    )
-    starts = _previous_notifications(blocks, wait).toDF("start_key", "start_block", "previous")
-
-    @F.arrow_udf("array<bigint>")
-    def notifiers(instants: pa.Array, previous: pa.Array) -> pa.Array:
-        begun = zip(_each(instants), previous.to_pylist())
-        return pa.array([_notifiers(block, before, wait) for block, before in begun])
-
-    settled = (
-        blocks.join(starts, F.expr("msg_key <=> start_key AND block = start_block"))
-        .withColumn("notifiers", notifiers("arrivals.instant", "previous"))
-        .selectExpr("msg_key", "inline(arrays_zip(arrivals, notifiers)) AS (arrival, notifier)")
-    )
+    sliced = sorted_slices(instants.selectExpr("*", "head.*").drop("head"), ["msg_key", "instant"])
+
+    def settle(rows: pa.Table, borders: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        previous = {border["msg_key"]: border["previous"] for border in borders.to_pylist()}
+        notifiers = [
+            _notifiers(run["instant"].to_numpy(), previous.get(run[0][0].as_py(), _LONG_AGO), wait)
+            for run in _runs(rows.select(["msg_key", "instant"]), "msg_key")
+        ]
+        return rows.append_column("notifier", [np.concatenate(notifiers)])
+
+    begun = sliced.groupBy("slice").cogroup(_previous_notifications(sliced, wait).groupBy("slice"))
     notifications = aggregate(
-        settled,
+        begun.applyInArrow(settle, f"{sliced.schema.toDDL()}, notifier bigint"),
         ["msg_key", "timestamp_micros(notifier) AS arrived_at"],
-        topic_partition="min_by(arrival.topic_partition, arrival.instant)",
-        topic_offset="min_by(arrival.topic_offset, arrival.instant)",
-        suppressed_count="sum(arrival.message_count) - 1",
+        topic_partition="min_by(topic_partition, instant)",
+        topic_offset="min_by(topic_offset, instant)",
+        suppressed_count="sum(message_count) - 1",
     )
     return notifications.selectExpr(
         "topic_partition", "topic_offset", "msg_key", "arrived_at", "suppressed_count"

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_UNIQUE_COLUMNS = ("seq", "topic_offset", "collected_at", "sensor_avg")
+
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Make hours, partitions and times without a zone mean UTC. Every source calls this."""
@@ -21,21 +23,47 @@ def build_session(app_name: str) -> SparkSession:
     return use_utc(builder.getOrCreate())
 
 
+def write_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for partitioned writes."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        # Creating a file costs more than a few rows do, so even a small write uses every core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+        # Few cores get small loads, whose busiest partition would never reach the usual 64 MB.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{min(max(cores, 8), 64)}m",
+        # Unlike the default type, this one gets the statistics by which readers skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        **{f"parquet.enable.dictionary#{column}": "false" for column in _UNIQUE_COLUMNS},
+    }
+
+
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def forced_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply the settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Apply, for the length of the block, those settings that the session has not chosen."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return forced_settings(spark, unset)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
-    """Run independent steps at the same time. An error is raised once all of them have ended."""
-    with ThreadPoolExecutor() as pool:
+    """Run independent writes at the same time. An error is raised once all of them have ended.
+
+    The defaults for writes are applied first, so that no step changes the session under another.
+    """
+    with default_settings(spark, write_settings(spark)), ThreadPoolExecutor() as pool:
         for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
             running.result()

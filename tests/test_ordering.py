@@ -5,9 +5,11 @@ from datetime import timedelta
 
 import pytest
 
+from millwatch.operators import ordering
 from millwatch.operators.audits import time_reversals
 from millwatch.operators.classify import fleet_timeline
-from millwatch.operators.co_failure import connect
+from millwatch.operators.co_failure import candidate_pairs
+from millwatch.operators.components import component_roots
 from millwatch.operators.liveness import detect_silence, resume_backlog, silence_reminders
 from millwatch.operators.ordering import numbered, sorted_slices
 from millwatch.operators.sensor_faults import stuck_runs
@@ -15,12 +17,24 @@ from millwatch.operators.throttling import ARRIVAL_ORDER, cooldown, queue_schedu
 from millwatch.plans.audits import TIME_REVERSAL_AUDIT_SQL
 from millwatch.plans.liveness import TOPIC_RESUME_BACKLOG_SQL
 from millwatch.plans.sensors import STUCK_SENSOR_RUNS_SQL, stuck_sensor_runs
+from millwatch.session import forced_settings
 from millwatch.sources.captures import read_table
 from tests.helpers import assert_matches_sql, assert_same_rows, at, frame, message, reading, rows
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 
+@pytest.fixture(params=[1, 8, 90])
+def any_slicing(spark, request):
+    """Several numbers of slices, whose rows reach Python a few at a time."""
+    settings = {
+        "spark.sql.shuffle.partitions": request.param,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
+    with forced_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def storm():
     """Alerts in queue order, of which a third share one instant and most share one key."""
@@ -46,8 +60,7 @@ def test_queue_matches_a_walk_through_all_messages(spark, storm):
     assert_same_rows(rows(queue_schedule(frame(spark, "alert_messages", storm))), expected)
 
 
-@pytest.mark.parametrize("block_seconds", [7, 45, 900])
-def test_cooldown_matches_a_walk_through_all_messages(spark, storm, block_seconds):
+def test_cooldown_matches_a_walk_through_all_messages(spark, storm, any_slicing):
     last, suppressed = {}, {}
     for row in storm:
         notifier = last.get(row["msg_key"])
@@ -55,7 +68,7 @@ def test_cooldown_matches_a_walk_through_all_messages(spark, storm, block_second
             suppressed[notifier["topic_offset"]] += 1
         else:
             last[row["msg_key"]], suppressed[row["topic_offset"]] = row, 0
-    notified = cooldown(frame(spark, "alert_messages", storm), block_seconds=block_seconds)
+    notified = cooldown(frame(spark, "alert_messages", storm))
     assert_same_rows(rows(notified, "topic_offset", "suppressed_count"), suppressed.items())
 
 
@@ -84,10 +97,9 @@ def test_a_stuck_run_may_begin_inside_a_crowded_second(spark):
     assert rows(runs) == [(151, "sensor1", 7, at(29), at(89), 5.0, 251)]
 
 
-@pytest.mark.parametrize("block_size", [1, 12_345])
-def test_time_reversals_do_not_depend_on_the_block_size(spark, odd_capture, block_size):
+def test_time_reversals_do_not_depend_on_the_slices(spark, odd_capture, any_slicing):
     timeline = fleet_timeline(read_table(spark, odd_capture, "readings"))
-    assert_matches_sql(time_reversals(timeline, block_size), odd_capture, TIME_REVERSAL_AUDIT_SQL)
+    assert_matches_sql(time_reversals(timeline), odd_capture, TIME_REVERSAL_AUDIT_SQL)
 
 
 def test_the_backlog_adds_whole_blocks_to_the_one_that_was_begun(spark, odd_capture):
@@ -106,6 +118,27 @@ def test_long_chains_of_links_end_at_their_lowest_id(spark):
     shuffled = random.Random(5).sample(range(100, 140), 40)
     chains = [list(range(1, 41)), shuffled]
     links = [(max(pair), min(pair)) for chain in chains for pair in zip(chain, chain[1:])]
-    roots = connect(spark.createDataFrame(links, "high bigint, low bigint"))
+    roots = component_roots(spark.createDataFrame(links, "high bigint, low bigint"))
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
     assert_same_rows(rows(roots), expected)
+
+
+def test_a_busy_device_with_the_wide_gaps_of_landed_seq_values_is_split(spark, monkeypatch):
+    slices = []
+    monkeypatch.setattr(
+        ordering, "sorted_slices", lambda *args: slices.append(sorted_slices(*args)) or slices[0]
+    )
+    seconds = [2000 if offset == 1 else offset for offset in range(1500)]
+    readings = [reading(offset << 16, second) for offset, second in enumerate(seconds)]
+    found = time_reversals(fleet_timeline(frame(spark, "readings", readings)))
+    assert sorted(rows(found, "seq", "seconds_behind")) == [(n << 16, 2000 - n) for n in range(2, 1500)]
+    assert slices[0].select("slice").distinct().count() == 8
+
+
+def test_an_outage_of_the_whole_fleet_pairs_no_devices(spark):
+    own = [(device, 1000 * device + minute) for device in range(1, 301) for minute in range(9)]
+    outage = [(device, 0) for device in range(1, 301)]
+    together = [(2, 1000 + minute) for minute in range(4)]
+    failures = spark.createDataFrame(own + outage + together, "device_id bigint, minute bigint")
+    totals = failures.groupBy("device_id").count().toDF("device_id", "failure_minutes")
+    assert rows(candidate_pairs(failures, totals), "high", "low") == [(2, 1)]

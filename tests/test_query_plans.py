@@ -5,6 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from millwatch.operators.classify import status_rows
+from millwatch.operators.frames import report_grid
 from millwatch.plans import (
     audits,
     classification,
@@ -15,7 +17,9 @@ from millwatch.plans import (
     stages,
     summaries,
 )
+from millwatch.session import forced_settings
 from millwatch.storage.scratch import shared_folder, work_folder
+from tests.helpers import frame, reading
 
 
 @pytest.fixture
@@ -66,8 +70,6 @@ def test_counting_accepted_messages_does_not_decode_regular_ones(plan_of):
         classification.rule_set_what_if,
         incidents.alert_episodes,
         liveness.feed_outages,
-        liveness.hourly_poll_coverage,
-        liveness.topic_resume_backlog,
         sensors.measure_correlations,
     ],
 )
@@ -75,6 +77,29 @@ def test_no_cross_join_and_no_single_task(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan_of(query))
 
 
+@pytest.mark.parametrize("query", [liveness.hourly_poll_coverage, liveness.topic_resume_backlog])
+def test_reports_on_a_grid_have_no_single_task(plan_of, query):
+    assert "SinglePartition" not in plan_of(query)
+
+
+def test_a_report_grid_has_just_its_own_rows_and_uses_all_partitions(spark, many_tasks):
+    settings = {"spark.sql.shuffle.partitions": 40, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with forced_settings(spark, settings):
+        grid = report_grid(spark.range(3).toDF("period"), spark.range(1000).toDF("device"))
+        placed = grid.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(placed) == len({row[:2] for row in placed}) == 3000
+    assert len({row.task for row in placed}) > 30
+
+
+def test_copies_of_one_reading_reach_several_writers(spark, warehouse):
+    one = frame(spark, "readings", [reading()])
+    copies = one.selectExpr("*", "explode(sequence(1, 600000))").select(one.columns)
+    with forced_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.status.append(status_rows(copies), "copies")
+    stored = warehouse.status.read()
+    assert stored.count() == 600_000 and len(stored.inputFiles()) > 2
+
+
 def _session(master, folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)
