@@ -5,7 +5,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.hours import Hour
 from millwatch.jobs import summaries
 from millwatch.jobs.backfill import backfill
-from millwatch.jobs.compaction import TARGET_FILE_BYTES, compact_raw
+from millwatch.jobs.compaction import TARGET_FILE_BYTES, compact_raw, read_raw
 from millwatch.jobs.device_state import apply_load
-from millwatch.jobs.gauges import export_gauges, exported_documents
+from millwatch.jobs.gauges import export_gauges, exported_documents, start_gauge_refresh
 from millwatch.jobs.polling import poll_once, start_polling
+from millwatch.jobs.readmission import readmit
+from millwatch.jobs.reconciliation import reconcile_alerts
 from millwatch.jobs.repair import repair_check_rows
+from millwatch.jobs.takeover import import_tables
+from millwatch.jobs.upkeep import RETENTION, compact_status, expire_status
 from millwatch.jobs.words import write_word_counts
 from millwatch.operators.gauges import DEFAULT_PREFIX
+from millwatch.operators.scrapes import SCRAPE_SECONDS
 from millwatch.operators.summary import preview_hour
 from millwatch.operators.throttling import POST_SECONDS
 from millwatch.operators.wire import encode_readings
@@ -31,7 +36,7 @@ from millwatch.session import build_session
 from millwatch.sinks.webhook import Sender, WebhookSender
 from millwatch.sources.devices import HttpDevices
 from millwatch.sources.files import FILES_PER_BATCH
-from millwatch.sources.topics import open_topic
+from millwatch.sources.topics import MESSAGES_PER_BATCH, open_topic
 from millwatch.storage.tables import load_name
 from millwatch.storage.warehouse import Warehouse
 from millwatch.streaming import live_tables
@@ -41,6 +46,7 @@ from millwatch.streaming.classification import (
     start_classification,
     start_interval_snapshot,
 )
+from millwatch.streaming.consumers import ConsumerGroup
 from millwatch.streaming.landing import FLUSH_SECONDS, start_landing, start_message_dedup
 from millwatch.streaming.relay import RELAY_SECONDS, start_relay
 from millwatch.streaming.runner import CATCH_UP, await_streams
@@ -52,6 +58,9 @@ _TOPIC = {"required": True, "metavar": "TOPIC", "help": "kafka://SERVERS/NAME, o
 _HOUR = {"type": Hour.parse, "help": "yyyyMMddHH or yyyy-MM-dd-HH, in UTC"}
 _RULES = {"type": read_rules, "default": STANDARD_RULES, "help": "a TOML file of other limits"}
 _MAX_FILES = {"type": int, "default": FILES_PER_BATCH, "help": "raw files per batch"}
+_STATE = {"type": int, "help": "partitions of the stream's state, fixed by its first run"}
+_DOCUMENTS = {"type": int, "default": 1, "help": "the number of files to divide the export into"}
+_NOW = {"type": datetime.fromisoformat, "help": "an instant in ISO 8601 to take for the present"}
 
 _RULED_TABLES = {
     "summary": live_tables.start_live_summary,
@@ -95,14 +104,21 @@ def _poll(spark: SparkSession, args: Namespace) -> None:
 
 def _drop_resent(spark: SparkSession, args: Namespace) -> None:
     """Copy the reading topic, without resent messages, to WAREHOUSE/unique_messages."""
+    warehouse, topic = _warehouse(spark, args), open_topic(spark, args.readings)
+    await_streams(start_message_dedup(topic, warehouse, args.every, args.state_partitions))
+
+
+def _consume(spark: SparkSession, args: Namespace) -> None:
+    """Deliver the reading topic to a consumer group's log, in batches of a limited size."""
+    group = ConsumerGroup(_warehouse(spark, args), args.group)
     topic = open_topic(spark, args.readings)
-    await_streams(start_message_dedup(topic, _warehouse(spark, args), args.every))
+    await_streams(group.start(topic, limit=args.limit, every_seconds=args.every))
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Validate the reading topic into the raw table and the quarantine."""
     topic = open_topic(spark, args.readings)
-    await_streams(*start_landing(topic, _warehouse(spark, args), args.every))
+    await_streams(start_landing(topic, _warehouse(spark, args), args.every))
 
 
 def _classify(spark: SparkSession, args: Namespace) -> None:
@@ -124,13 +140,16 @@ def _keep_current(spark: SparkSession, args: Namespace) -> None:
     warehouse, start = _warehouse(spark, args), _LIVE_TABLES[args.table]
     if args.table in _RULED_TABLES:
         start = partial(start, rules=args.rules)
+    if args.table in ("summary", "gauges"):
+        start = partial(start, state_partitions=args.state_partitions)
     await_streams(start(warehouse.raw.stream(args.max_files), warehouse, every_seconds=args.every))
 
 
 def _relay(spark: SparkSession, args: Namespace) -> None:
     """Post the alert topic to the chat webhook."""
     warehouse, alerts = _warehouse(spark, args), open_topic(spark, args.alerts)
-    await_streams(start_relay(alerts, warehouse, _sender(), args.pause, every_seconds=args.every))
+    pace = {"pause_seconds": args.pause, "lanes": args.lanes, "every_seconds": args.every}
+    await_streams(start_relay(alerts, warehouse, _sender(), **pace))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -147,18 +166,20 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Publish the raw table to a reading topic again."""
-    messages = encode_readings(_warehouse(spark, args).raw.read())
+    messages = encode_readings(read_raw(_warehouse(spark, args)))
     open_topic(spark, args.readings).publish(messages, args.load)
 
 
 def _summarise(spark: SparkSession, args: Namespace) -> None:
     """Summarise and export one given hour."""
-    _show(summaries.summarise_hour(_warehouse(spark, args), args.hour))
+    _show(summaries.summarise_hour(_warehouse(spark, args), args.hour, documents=args.documents))
 
 
 def _summarise_scheduled(spark: SparkSession, args: Namespace) -> None:
     """Summarise and export the last complete hour at a schedule instant."""
-    summaries.run_scheduled_summary(_warehouse(spark, args), args.instant, args.shift_hours)
+    summaries.run_scheduled_summary(
+        _warehouse(spark, args), args.instant, args.shift_hours, documents=args.documents
+    )
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -180,13 +201,52 @@ def _inspect_summary(spark: SparkSession, args: Namespace) -> None:
 
 def _export_gauges(spark: SparkSession, args: Namespace) -> None:
     """Turn the exported snapshot and summary into Prometheus text."""
-    warehouse = _warehouse(spark, args)
-    export_gauges(warehouse, exported_documents(warehouse), args.prefix)
+    warehouse, files = _warehouse(spark, args), (args.snapshot, args.summary)
+    if args.every is None:
+        export_gauges(warehouse, exported_documents(warehouse, *files), args.prefix)
+    else:
+        await_streams(start_gauge_refresh(warehouse, *files, args.prefix, args.every))
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Move readings that are CHECK only for their time format to their real status and hour."""
-    _show(repair_check_rows(_warehouse(spark, args), args.rules).groupBy("status").count())
+    repaired = repair_check_rows(_warehouse(spark, args), args.rules, args.all_loads)
+    _show(repaired.groupBy("status").count())
+
+
+def _readmit(spark: SparkSession, args: Namespace) -> None:
+    """Move messages that lack only motor speeds from the quarantine to the raw table."""
+    print(readmit(_warehouse(spark, args)).count(), "messages readmitted")
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Compare the ALERT table with the alert topic."""
+    findings = reconcile_alerts(_warehouse(spark, args), open_topic(spark, args.alerts))
+    if args.output:
+        findings.write.parquet(args.output)
+    _show(findings.groupBy("finding").count())
+
+
+def _import_tables(spark: SparkSession, args: Namespace) -> None:
+    """Take over raw files and status trees whose columns have the names of the JSON members."""
+    _show(import_tables(_warehouse(spark, args), args.raw, args.statuses, args.name, args.rules))
+
+
+def _compact_status(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the status tables' closed hours."""
+    print(*(hour.label for hour in compact_status(_warehouse(spark, args), args.now)))
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Remove old hours from the status tables, after storing their summary."""
+    hours = expire_status(_warehouse(spark, args), args.now, timedelta(days=args.days))
+    print(*(hour.label for hour in hours))
+
+
+def _list_obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that compaction and expiry have taken out of the status tables."""
+    for folder in _warehouse(spark, args).status.obsolete_folders():
+        print(folder)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -240,8 +300,14 @@ def _build_parser() -> argparse.ArgumentParser:
     add("--readings", **_TOPIC)
 
     add = stream("drop-resent", _drop_resent, FLUSH_SECONDS)
+    add("--state-partitions", **_STATE)
     add("--readings", **_TOPIC)
 
+    add = stream("consume", _consume, FLUSH_SECONDS)
+    add("group", help="the name of the consumer group")
+    add("--readings", **_TOPIC)
+    add("--limit", type=int, default=MESSAGES_PER_BATCH, help="messages per batch")
+
     add = stream("land", _land, FLUSH_SECONDS)
     add("--readings", **_TOPIC)
 
@@ -253,12 +319,14 @@ def _build_parser() -> argparse.ArgumentParser:
 
     add = stream("keep-current", _keep_current, BATCH_SECONDS)
     add("table", choices=_LIVE_TABLES)
+    add("--state-partitions", **_STATE)
     add("--rules", **_RULES)
     add("--max-files", **_MAX_FILES)
 
     add = stream("relay", _relay, RELAY_SECONDS)
     add("--alerts", **_TOPIC)
     add("--pause", type=float, default=POST_SECONDS, help="seconds between posts")
+    add("--lanes", type=int, default=1, help="tasks that post side by side, each with that pause")
 
     add = job("watch", _watch)
     add("--readings", **_TOPIC)
@@ -274,10 +342,12 @@ def _build_parser() -> argparse.ArgumentParser:
 
     add = job("summarise", _summarise)
     add("hour", **_HOUR)
+    add("--documents", **_DOCUMENTS)
 
     add = job("summarise-scheduled", _summarise_scheduled)
     add("instant", type=datetime.fromisoformat, help="the schedule instant in ISO 8601")
     add("--shift-hours", type=float, default=summaries.DEVICE_CLOCK_SHIFT_HOURS)
+    add("--documents", **_DOCUMENTS)
 
     job("refresh", _refresh)
 
@@ -289,9 +359,34 @@ def _build_parser() -> argparse.ArgumentParser:
 
     add = job("export-gauges", _export_gauges)
     add("--prefix", default=DEFAULT_PREFIX, help="the start of every metric name")
+    add("--every", type=float, nargs="?", const=SCRAPE_SECONDS, help="keep refreshing, in seconds")
+    add("--snapshot", help="a snapshot file or folder to load in place of the warehouse's own")
+    add("--summary", help="a summary file or folder to load in place of the warehouse's own")
 
     add = job("repair", _repair)
     add("--rules", **_RULES)
+    add("--all-loads", action="store_true", help="also look at rows that earlier repairs left")
+
+    job("readmit", _readmit)
+
+    add = job("reconcile", _reconcile)
+    add("--alerts", **_TOPIC)
+    add("--output", help="a new folder for all findings")
+
+    add = job("import-tables", _import_tables)
+    add("raw", help="the folder of the raw files")
+    add("statuses", nargs=3, metavar="STATUS_TREE", help="the normal, alert and check folders")
+    add("--name", type=load_name, default="existing", help="each name is imported once")
+    add("--rules", **_RULES)
+
+    add = job("compact-status", _compact_status)
+    add("--now", default=datetime.now(UTC), **_NOW)
+
+    add = job("expire", _expire)
+    add("--now", default=datetime.now(UTC), **_NOW)
+    add("--days", type=float, default=RETENTION.days, help="how long an hour is kept")
+
+    job("list-obsolete", _list_obsolete)
 
     add = job("compact", _compact)
     add("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the wanted size of a file")

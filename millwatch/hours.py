@@ -27,6 +27,11 @@ class Hour:
         start = np.datetime64(f"{year:04d}-{month:02d}-{day:02d}T{hour:02d}", "s")
         return cls(int(start.astype(np.int64)))
 
+    @classmethod
+    def of_folder(cls, folder: str) -> Self:
+        """The hour whose partition folder the path ends with."""
+        return cls.of(*(int(part.partition("=")[2]) for part in folder.split("/")[-4:]))
+
     @classmethod
     def parse(cls, label: str) -> Self:
         """Read `yyyyMMddHH` or `yyyy-MM-dd-HH`. Raises ValueError unless it is a real hour."""

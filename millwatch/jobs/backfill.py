@@ -15,7 +15,7 @@ def backfill(topic: Topic, warehouse: Warehouse, rules: QualityRules = STANDARD_
     Every stage remembers how far it came, so a second run does only what is left. Nobody is
     alerted about the past, and the live snapshot is left alone.
     """
-    await_streams(*start_landing(topic, warehouse, CATCH_UP))
+    await_streams(start_landing(topic, warehouse, CATCH_UP))
     readings = warehouse.raw.stream(max_files=None)
     await_streams(
         start_classification(readings, warehouse, None, rules, CATCH_UP, keep_snapshot=False)

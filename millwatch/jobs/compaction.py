@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from millwatch.functions.literals import is_one_of
 from millwatch.functions.times import HOUR, hour_label, interval_start
 from millwatch.operators.classify import parse_event_time
 from millwatch.operators.frames import aggregate, broadcast_if_small, derive
 from millwatch.storage import filesystem
+from millwatch.storage.journal import Journal
+from millwatch.storage.loads import RAW_ROW
 from millwatch.storage.scratch import checkpointed
 from millwatch.storage.tables import HourlyTable
 from millwatch.storage.warehouse import Warehouse
@@ -71,13 +74,28 @@ def _rewrite(source: DataFrame, hours: DataFrame, table: HourlyTable) -> None:
     table.replace_hours(dealt.repartitionById(tasks, "task"), keep_tasks=True)
 
 
+def _runs(warehouse: Warehouse) -> Journal:
+    return Journal(warehouse.spark, f"{warehouse.compacted_raw.path}/_runs")
+
+
+def read_raw(warehouse: Warehouse) -> DataFrame:
+    """All raw readings: the compacted hours, and the small files of later loads only."""
+    if not (compacted_loads := _runs(warehouse).last().get("loads")):
+        return warehouse.raw.read().selectExpr(*RAW_ROW)
+    later = warehouse.raw.journal.read(compacted_loads)
+    is_later = is_one_of("load", (entry["load"] for entry in later))
+    recent = warehouse.raw.read({folder for entry in later for folder in entry["folders"]})
+    settled = warehouse.compacted_raw.read().where(f"NOT {is_later}").selectExpr(*RAW_ROW)
+    return settled.union(recent.where(is_later).selectExpr(*RAW_ROW))
+
+
 def compact_raw(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Bring the compacted table up to date, check it, and describe each of its hours.
 
     Only hours that have gained rows are rewritten. The raw table is never changed, so a run that
     is stopped can simply be repeated.
     """
-    table = warehouse.compacted_raw
+    table, loads = warehouse.compacted_raw, len(warehouse.raw.journal)
     filesystem.make_folder(warehouse.spark, warehouse.raw.path)
     located = warehouse.raw.read().selectExpr(
         "*", "xxhash64(_metadata.file_path) AS file", "_metadata.file_size", "_metadata.row_index"
@@ -95,6 +113,7 @@ def compact_raw(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) ->
         raise CompactionError(
             f"Hour {wrong.hour_label} has {wrong.row_count} rows, its source {wrong.source_rows}"
         )
+    _runs(warehouse).append({"loads": loads})
     return report.selectExpr(
         "hour_label", "row_count", "seq_count", "min_seq", "max_seq", "files_before", "files_after"
     )

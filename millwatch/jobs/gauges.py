@@ -1,44 +1,82 @@
 """Exporting gauges as text that a Prometheus text-file collector or any web server can serve."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.operators.documents import document_gauges, skipped_files
-from millwatch.operators.gauges import DEFAULT_PREFIX, parse_scrape, render_gauges
+from millwatch.operators.documents import load_documents
+from millwatch.operators.frames import aggregate, derive
+from millwatch.operators.gauges import DEFAULT_PREFIX, check_prefix, parse_scrape, render_gauges
+from millwatch.operators.scrapes import SCRAPE_SECONDS
 from millwatch.session import run_together
 from millwatch.sinks.files import write_lines
-from millwatch.sources.files import scan_documents, scan_text_lines
-from millwatch.storage import filesystem
-from millwatch.storage.scratch import checkpointed
+from millwatch.sources.files import scan_documents, scan_or_empty, scan_text_lines
 from millwatch.storage.warehouse import Warehouse
+from millwatch.streaming.runner import for_each_load, ticks
+
+logger = logging.getLogger(__name__)
 
+_VALUE = {"metric": "string", "device": "string", "value": "double"}
 
-def exported_documents(warehouse: Warehouse) -> DataFrame:
-    """The current snapshot and summary exports, as far as they exist."""
-    snapshots = scan_documents(warehouse.spark, warehouse.snapshot_export, "snapshot")
-    return snapshots.union(scan_documents(warehouse.spark, warehouse.summary_export, "summary"))
+
+def exported_documents(
+    warehouse: Warehouse, snapshot: str | None = None, summary: str | None = None
+) -> DataFrame:
+    """The files at the given paths, by default the current exports, as far as they exist."""
+    spark = warehouse.spark
+    snapshots = scan_documents(spark, snapshot or warehouse.snapshot_export.current, "snapshot")
+    summaries = scan_documents(spark, summary or warehouse.summary_export.current, "summary")
+    return snapshots.union(summaries)
 
 
 def write_scrape(warehouse: Warehouse, gauges: DataFrame, prefix: str = DEFAULT_PREFIX) -> None:
-    write_lines(render_gauges(gauges, prefix), warehouse.scrape_export, replace=True)
+    warehouse.scrape_export.replace(partial(write_lines, render_gauges(gauges, prefix)))
 
 
 def read_scrape(warehouse: Warehouse, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    return parse_scrape(scan_text_lines(warehouse.spark, warehouse.scrape_export, "\n"), prefix)
+    lines = scan_text_lines(warehouse.spark, warehouse.scrape_export.current, "\n")
+    return parse_scrape(lines, prefix)
 
 
 def export_gauges(warehouse: Warehouse, files: DataFrame, prefix: str = DEFAULT_PREFIX) -> None:
     """Load snapshot and summary files into the scrape text, and report those that were skipped.
 
-    Gauges do not expire: one that the files do not set keeps its value from the last export.
+    Gauges do not expire: one that the files do not set keeps its value. The values are stored
+    before the text is made from them, so no failure loses any.
     """
-    gauges = document_gauges(files)
-    if filesystem.is_complete(warehouse.spark, warehouse.scrape_export):
-        earlier = read_scrape(warehouse, prefix).withColumnRenamed("value", "earlier")
-        both = gauges.join(earlier, ["metric", "device"], "full")
-        gauges = checkpointed(both.selectExpr("metric", "device", "nvl(value, earlier) AS value"))
-    report = skipped_files(files).write.mode("overwrite")
+    spark, values, loaded = warehouse.spark, warehouse.gauge_values, load_documents(files)
+    if values.version:
+        earlier = scan_or_empty(spark, values.current, _VALUE).where("value IS NOT NULL")
+        both = derive(loaded, age="0").unionByName(derive(earlier, age="1"), True)
+        loaded = aggregate(both, ["skipped", "metric", "device"], value="min_by(value, age)")
+    values.replace(loaded.write.parquet)
+
+    stored = spark.read.schema(loaded.schema).parquet(values.current)
+    report = stored.where("skipped IS NOT NULL").select("skipped.*")
     outputs = [
-        lambda: write_scrape(warehouse, gauges, prefix),
-        lambda: report.json(warehouse.skipped_files),
+        lambda: write_scrape(warehouse, stored.where("value IS NOT NULL"), prefix),
+        lambda: warehouse.skipped_files.replace(report.write.json),
     ]
-    run_together(warehouse.spark, outputs)
+    run_together(spark, outputs)
+
+
+def start_gauge_refresh(
+    warehouse: Warehouse,
+    snapshot: str | None = None,
+    summary: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    every_seconds: float = SCRAPE_SECONDS,
+) -> StreamingQuery:
+    """Export the gauges at every interval until stopped. A refresh that fails is only logged."""
+    check_prefix(prefix)
+
+    def refresh(tick: DataFrame, load: str) -> None:
+        try:
+            export_gauges(warehouse, exported_documents(warehouse, snapshot, summary), prefix)
+        except Exception:
+            logger.exception("The gauges could not be refreshed; the last text stays")
+
+    checkpoint = warehouse.checkpoint("gauge_refresh")
+    return for_each_load(ticks(warehouse.spark), refresh, checkpoint, every_seconds)

@@ -6,7 +6,7 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.operators.polling import poll_outcomes
+from millwatch.operators.polling import OVERRUN_WARNING, poll_outcomes
 from millwatch.rules import POLL_ATTEMPTS, POLL_SECONDS
 from millwatch.sources.devices import DeviceClient
 from millwatch.sources.topics import Topic
@@ -36,10 +36,18 @@ def poll_once(
 def start_polling(
     client: DeviceClient, topic: Topic, warehouse: Warehouse, every_seconds: float = POLL_SECONDS
 ) -> StreamingQuery:
-    """Run a cycle at every interval until stopped. After an overrun, the next starts at once."""
-    return for_each_load(
-        ticks(warehouse.spark),
-        lambda tick, load: poll_once(client, topic, warehouse),
-        warehouse.checkpoint("polling"),
-        every_seconds,
-    )
+    """Run cycles until stopped, waiting after each for the rest of the interval.
+
+    A cycle that uses the interval up is warned about, and the next starts at once. Lost time is
+    never made up, which a trigger on multiples of the interval would do.
+    """
+
+    def cycle(tick: DataFrame, load: str) -> None:
+        started = time.monotonic()
+        poll_once(client, topic, warehouse)
+        if (duration := time.monotonic() - started) >= every_seconds:
+            logger.warning(OVERRUN_WARNING, duration, every_seconds)
+        else:
+            time.sleep(every_seconds - duration)
+
+    return for_each_load(ticks(warehouse.spark), cycle, warehouse.checkpoint("polling"), 0)

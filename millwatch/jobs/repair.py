@@ -7,22 +7,31 @@ from millwatch.operators.classify import reclassify_leniently
 from millwatch.operators.frames import aggregate, balanced
 from millwatch.rules import STANDARD_RULES, QualityRules
 from millwatch.schemas import HOUR_PARTS
+from millwatch.storage.journal import Journal
 from millwatch.storage.merging import Staging
-from millwatch.storage.tables import STATUS_ROW, Ledger
+from millwatch.storage.status import STATUS_ROW
 from millwatch.storage.warehouse import Warehouse
 
 
-def repair_check_rows(warehouse: Warehouse, rules: QualityRules = STANDARD_RULES) -> DataFrame:
+def repair_check_rows(
+    warehouse: Warehouse, rules: QualityRules = STANDARD_RULES, all_loads: bool = False
+) -> DataFrame:
     """Move such readings to their real status and hour, and return them as they are now stored.
 
-    Only the undated part of the CHECK table is read. The decisions are staged before any table
-    changes, so a repair that was stopped is finished by the next one.
+    Only the undated CHECK rows of the loads since the last repair are read, or after a change of
+    the fleet those of `all_loads`. The decisions are staged before any table changes, so a repair
+    that was stopped is finished by the next one.
     """
     status = warehouse.status
-    finished = Ledger(warehouse.spark, f"{status.path}/_repairs")
-    repair = f"repair-{len(finished.names())}"
+    repairs = Journal(warehouse.spark, f"{status.path}/_repair_runs")
+    plan = {"stop": 0, "finished": True} | repairs.last()
+    if plan["finished"]:
+        loads = {"start": 0 if all_loads else plan["stop"], "stop": len(status.journal)}
+        plan = {"load": f"repair-{len(repairs)}", **loads, "finished": False}
+        repairs.append(plan)
+    repair, entries = plan["load"], status.journal.read(plan["start"])[: plan["stop"] - plan["start"]]
     decided = Staging(warehouse.spark, status.path, STATUS_ROW).hold(
-        repair, lambda: reclassify_leniently(status.read_undated(), rules)
+        repair, lambda: reclassify_leniently(status.read_loads(entries, undated_only=True), rules)
     )
     per_load = aggregate(decided, ["load"], moved="count(ts)", staying="count_if(ts IS NULL)")
     if changed := per_load.where("moved > 0").collect():
@@ -32,5 +41,6 @@ def repair_check_rows(warehouse: Warehouse, rules: QualityRules = STANDARD_RULES
             decided.where(f"ts IS NULL AND {in_changed_loads}"),
             emptied_loads=[row.load for row in changed if not row.staying],
         )
-    finished.add(repair)
-    return status.read().where(f"load = '{repair}'")
+    repairs.append(plan | {"finished": True})
+    later = status.journal.read(plan["stop"])
+    return status.read_loads(entry for entry in later if entry["load"] == repair)

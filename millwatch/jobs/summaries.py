@@ -5,14 +5,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from millwatch.functions.literals import is_one_of
 from millwatch.hours import Hour
-from millwatch.operators.documents import summary_documents
-from millwatch.operators.summary import error_summary, filter_hour, status_counts
+from millwatch.operators.classify import filter_known_devices
+from millwatch.operators.documents import summary_lines
+from millwatch.operators.summary import combine_figures, error_summary, filter_hour, status_counts
 from millwatch.schemas import ERROR_FIGURES
-from millwatch.sinks.files import write_documents
+from millwatch.session import run_together
+from millwatch.storage.journal import Journal
 from millwatch.storage.scratch import checkpointed
-from millwatch.storage.tables import Ledger, hours_in
+from millwatch.storage.tables import hours_in
 from millwatch.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -21,21 +22,34 @@ logger = logging.getLogger(__name__)
 DEVICE_CLOCK_SHIFT_HOURS = 9
 
 
+def _stored_figures(warehouse: Warehouse, hours: list[Hour]) -> DataFrame:
+    """The summary of some hours of the status tables, in which expired rows still count."""
+    figures = error_summary(warehouse.status.read_hours(hours))
+    expired = filter_known_devices(warehouse.status.read_expired(hours))
+    return combine_figures(figures.unionByName(expired), ["device_id", "hour_start"])
+
+
 def summarise_hour(
-    warehouse: Warehouse, hour: Hour, classified: DataFrame | None = None
+    warehouse: Warehouse, hour: Hour, classified: DataFrame | None = None, documents: int = 1
 ) -> DataFrame:
     """Replace one hour of the summary table and the exported document, and return that hour.
 
     The rows come from `classified` if that is given, and otherwise from the hour's own folders of
-    the status tables. An hour without data writes nothing.
+    the status tables. An hour without data writes nothing. The export of a very large fleet can be
+    divided into several `documents`, each with a share of the devices.
     """
-    rows = warehouse.status.read_hour(hour) if classified is None else filter_hour(classified, hour)
-    summary = checkpointed(error_summary(rows))
+    if classified is None:
+        summary = checkpointed(_stored_figures(warehouse, [hour]))
+    else:
+        summary = checkpointed(error_summary(filter_hour(classified, hour)))
     if summary.isEmpty():
         logger.info("Hour %s has no readings to summarise", hour.label)
     else:
-        warehouse.summary.replace_hours(summary, keep_tasks=True)
-        write_documents(summary_documents(summary), warehouse.summary_export)
+        outputs = [
+            lambda: warehouse.summary.replace_hours(summary, keep_tasks=True),
+            lambda: warehouse.summary_export.replace(summary_lines(summary, documents).write.text),
+        ]
+        run_together(warehouse.spark, outputs)
     return warehouse.summary.read_hours([hour])
 
 
@@ -44,29 +58,27 @@ def run_scheduled_summary(
     scheduled_at: datetime,
     shift_hours: float = DEVICE_CLOCK_SHIFT_HOURS,
     classified: DataFrame | None = None,
+    documents: int = 1,
 ) -> Hour:
     """Summarise the last hour that is complete on the devices' clocks, and tell which it is."""
     hour = Hour.before(scheduled_at, shift_hours)
-    summarise_hour(warehouse, hour, classified)
+    summarise_hour(warehouse, hour, classified, documents)
     return hour
 
 
 def refresh_summary(warehouse: Warehouse) -> list[Hour]:
     """Summarise again the hours that loads since the last refresh have touched, and list them.
 
-    This is how late readings and repairs reach the summary. Other hours keep their files.
+    This is how late readings and repairs reach the summary. A reading without a device touches
+    nothing. Other hours keep their files and are not even listed.
     """
-    summarised = Ledger(warehouse.spark, f"{warehouse.summary.path}/_loads")
-    pending = sorted(set(warehouse.status.loads.names()) - set(summarised.names()))
-    if not pending:
+    refreshes = Journal(warehouse.spark, f"{warehouse.status.path}/_refreshes")
+    done = refreshes.last().get("loads", 0)
+    if not (pending := warehouse.status.journal.read(done)):
         return []
-    stored = warehouse.status.read()
-    hours = hours_in(stored.where(is_one_of("load", pending)))
-    label = "format_string('%04d%s%s%s', year, month, day, hour)"
-    touched = stored.where(is_one_of(label, (hour.label for hour in hours)))
-    warehouse.summary.replace_hours(error_summary(touched))
-    for load in pending:
-        summarised.add(load)
+    if hours := hours_in(filter_known_devices(warehouse.status.read_loads(pending))):
+        warehouse.summary.replace_hours(_stored_figures(warehouse, hours))
+    refreshes.append({"loads": done + len(pending)})
     return hours
 
 

@@ -5,8 +5,7 @@ arrive as rows of `file_id`, `kind`, `written_at` and `content`. A file that is
 or of another shape gives nothing at all.
 """
 
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,14 +17,19 @@ from millwatch.functions.json_values import (
     parse_document,
     parse_spellings,
 )
-from millwatch.operators.frames import aggregate, derive, derive_once, unpivot_present
+from millwatch.functions.literals import text
+from millwatch.functions.times import MICROS
+from millwatch.operators.frames import aggregate, derive, derive_once, spread
 from millwatch.operators.gauges import LIVE_METRICS, SUMMARY_METRICS
+from millwatch.operators.ordering import PLACE_IN_TASK, with_earlier
 from millwatch.operators.summary import round_error_rate
 from millwatch.schemas import ERROR_FIGURES, SNAPSHOT, Columns, from_wire, wire_struct
 
-DEVICES_PER_DOCUMENT = 100_000
-
 _FILE = ("file_id", "written_at")
+_SKIPPED = """struct(file_id, written_at, kind, CASE
+    WHEN kind NOT IN ('snapshot', 'summary') THEN 'unknown_kind'
+    WHEN content = '' THEN 'empty' ELSE 'malformed' END AS reason)"""
+_UNLESS_WHOLE = f"if(is_whole, NULL, {_SKIPPED}) AS skipped"
 
 
 def _parse_snapshots(files: DataFrame, columns: Columns) -> DataFrame:
@@ -60,70 +64,89 @@ def summary_rows(files: DataFrame) -> DataFrame:
     return entries.selectExpr("file_id", "device", "written_at", "figures.*")
 
 
-def skipped_files(files: DataFrame) -> DataFrame:
-    """The files that set no gauge because they cannot be loaded, each with a `reason`."""
-    any_object = {"unread": "string"}
-    broken = [
-        parse(files, any_object).where("NOT is_whole").select(files.columns)
-        for parse in (_parse_snapshots, _parse_summaries)
-    ]
-    unknown_kind = "kind NOT IN ('snapshot', 'summary')"
-    reason = f"""CASE WHEN {unknown_kind} THEN 'unknown_kind'
-        WHEN content = '' THEN 'empty' ELSE 'malformed' END"""
-    skipped = files.where(unknown_kind).union(broken[0]).union(broken[1])
-    return skipped.selectExpr(*_FILE, "kind", f"{reason} AS reason")
-
-
-def _last_writes(writes: DataFrame, members: Mapping[str, str], order: str) -> DataFrame:
+def _last_writes(
+    writes: DataFrame, members: Mapping[str, str], order: str, per: Sequence[str]
+) -> DataFrame:
     """Per device and metric, the last of the given variants that is a number or a boolean."""
     last = {
         metric: f"""double(max_by({member},
             CASE WHEN {json_type(member)} IN ('number', 'boolean') THEN struct({order}) END))"""
         for metric, member in members.items()
     }
-    devices = aggregate(writes.where("device IS NOT NULL"), ["device"], **last)
-    return unpivot_present(devices, ["device"], {name: name for name in last}, "metric", "value")
+    keys = [*per, "skipped", "device"]
+    devices = aggregate(writes.where("device IS NOT NULL OR skipped IS NOT NULL"), keys, **last)
+    metrics = spread(devices, keys, [{"metric": text(name), "value": name} for name in last])
+    return metrics.where(f"value IS NOT NULL OR skipped IS NOT NULL AND metric = {text(min(last))}")
 
 
-def _snapshot_gauges(files: DataFrame) -> DataFrame:
+def _snapshot_gauges(files: DataFrame, per: Sequence[str]) -> DataFrame:
     columns = dict.fromkeys(["device_id", *LIVE_METRICS], "variant")
-    whole = _parse_snapshots(files, columns).where("is_whole")
+    parsed = _parse_snapshots(files, columns).selectExpr(
+        *_FILE, *per, _UNLESS_WHOLE, "if(is_whole, elements, NULL) AS elements", "content"
+    )
     plain_ids = "forall(elements.DeviceId, id -> id IS NULL OR schema_of_variant(id) = 'BIGINT')"
     spelled_ids = f"{parse_spellings('content', 'array<struct<DeviceId: string>>')}.DeviceId"
     devices = f"""if({plain_ids}, cast(elements.DeviceId AS array<string>), zip_with(
         elements.DeviceId, {spelled_ids}, (id, spelled) -> {as_written("id", "spelled")}))"""
-    labelled = derive_once(whole, device=devices).selectExpr(
-        *_FILE, "posexplode(arrays_zip(device, elements)) AS (place, pair)"
+    labelled = derive_once(parsed, device=devices).selectExpr(
+        *_FILE, *per, "skipped", "posexplode_outer(arrays_zip(device, elements)) AS (place, pair)"
     )
-    writes = labelled.selectExpr(*_FILE, "place", "pair.device", "pair.elements AS element")
-    return _last_writes(writes, from_wire("element", LIVE_METRICS), "written_at, file_id, place")
+    writes = derive(labelled, device="pair.device", element="pair.elements")
+    members = from_wire("element", LIVE_METRICS)
+    return _last_writes(writes, members, "written_at, file_id, place", per)
 
 
-def _summary_gauges(files: DataFrame) -> DataFrame:
-    writes = _summary_entries(files, dict.fromkeys(ERROR_FIGURES, "variant"))
+def _summary_gauges(files: DataFrame, per: Sequence[str]) -> DataFrame:
+    entries = f"inline_outer(if(is_whole, {last_entries('entries')}, NULL)) AS (device, figures)"
+    parsed = _parse_summaries(files, dict.fromkeys(ERROR_FIGURES, "variant"))
+    writes = parsed.selectExpr(*_FILE, *per, _UNLESS_WHOLE, entries)
     members = {metric: f"figures.{figure}" for metric, figure in SUMMARY_METRICS.items()}
-    return _last_writes(writes, members, "written_at, file_id")
+    return _last_writes(writes, members, "written_at, file_id", per)
 
 
-def document_gauges(files: DataFrame) -> DataFrame:
-    """The gauges after loading the files in the order in which they were written.
+def load_documents(files: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Load the files in the order in which they were written, apart for each value of `per`.
 
-    Only numbers and booleans set a gauge, and the last write wins whatever the reading's time.
+    A row is either a gauge's `metric`, `device` and `value`, or a file that was `skipped`, with
+    the reason. Only numbers and booleans set a gauge, and the last write wins whatever the
+    reading's time.
     """
-    return _snapshot_gauges(files).unionByName(_summary_gauges(files))
+    unknown = files.where("kind NOT IN ('snapshot', 'summary')")
+    loaded = _snapshot_gauges(files, per).unionByName(_summary_gauges(files, per))
+    return loaded.unionByName(unknown.selectExpr(*per, f"{_SKIPPED} AS skipped"), True)
 
 
-def summary_documents(
-    hour_summary: DataFrame, devices_per_document: int = DEVICES_PER_DOCUMENT
-) -> DataFrame:
-    """One hour's summary as JSON objects keyed by device, in the column `content`.
+def gauge_changes(versions: DataFrame, every_seconds: int) -> DataFrame:
+    """How gauges change if each refresh loads the snapshot and the summary as they then stand.
 
-    That is a single document unless the devices are too many for one row.
+    Refreshes fall on the multiples of `every_seconds`. A version that is replaced before the next
+    one is never seen, and loading a version again changes nothing.
     """
-    documents = max(1, math.ceil(hour_summary.count() / devices_per_document))
-    entry = f"struct(device_id, struct({', '.join(ERROR_FIGURES)}))"
-    return aggregate(
-        round_error_rate(hour_summary),
-        [f"pmod(xxhash64(device_id), {documents}) AS document"],
-        content=f"to_json(map_from_entries(sort_array(collect_list({entry}))))",
-    ).drop("document")
+    micros = "unix_micros(written_at)"
+    due = f"timestamp_micros({micros} + pmod(-{micros}, {every_seconds * MICROS}L)) AS refreshed_at"
+    latest = "max_by(struct(file_id, written_at, content), struct(written_at, file_id))"
+    seen = aggregate(versions, ["kind", due], file=latest).select("kind", "refreshed_at", "file.*")
+    values = load_documents(seen, ["refreshed_at"]).where("skipped IS NULL").drop("skipped")
+    compared = with_earlier(values, ["metric", "device"], ["refreshed_at"], "last", "value")
+    return compared.where("NOT value <=> earlier").selectExpr(
+        "refreshed_at", "metric", "device", "value", "earlier AS previous_value"
+    )
+
+
+def summary_lines(hour_summary: DataFrame, documents: int = 1) -> DataFrame:
+    """One hour's summary as JSON objects keyed by device, with a `line` for each entry.
+
+    Each of the `documents` is one partition, and so becomes one file.
+    """
+    member = f"to_json(map(string(device_id), struct({', '.join(ERROR_FIGURES)})))"
+    entries = derive(round_error_rate(hour_summary), member=member).selectExpr(
+        f"int(pmod(xxhash64(device_id), {documents})) AS document",
+        "device_id",
+        "substr(member, 2, length(member) - 2) AS entry",
+    )
+    closed = entries.unionByName(entries.select("document").distinct(), allowMissingColumns=True)
+    ordered = closed.repartitionById(documents, "document").sortWithinPartitions(
+        closed["device_id"].asc_nulls_last()
+    )
+    line = f"nvl(concat(if({PLACE_IN_TASK} = 0, '{{', ','), entry), '}}')"
+    return ordered.selectExpr(f"{line} AS line")

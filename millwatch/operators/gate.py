@@ -50,20 +50,22 @@ def check_required_fields(decoded: DataFrame) -> DataFrame:
     return derive(decoded, has_required=f"regular OR ({present})")
 
 
-def _coerced(name: str, data_type: str) -> str:
-    value = member("loose", wire_name(name))
+def _coerced(name: str, fill_motors: bool) -> str:
+    value, data_type = member("loose", wire_name(name)), PAYLOAD[name]
+    if fill_motors and name in MOTORS:
+        return f"if({json_type(value)} = 'null', 0L, {to_integer(value)})"
     if data_type == "bigint":
         return to_integer(value)
     return to_double(value) if data_type == "double" else only_if(value, data_type)
 
 
-def coerce_members(decoded: DataFrame) -> DataFrame:
+def coerce_members(decoded: DataFrame, fill_motors: bool = False) -> DataFrame:
     """Add `time_text`, and for messages that are not regular their members in `coerced`.
 
     Numbers may also come as booleans or strings. The times and the flag are never converted. A
-    member that gives no value of its type is null.
+    member that gives no value of its type is null, but `fill_motors` reads a missing motor as 0.
     """
-    members = ", ".join(f"'{wire_name(name)}', {_coerced(name, t)}" for name, t in PAYLOAD.items())
+    members = ", ".join(f"'{wire_name(name)}', {_coerced(name, fill_motors)}" for name in PAYLOAD)
     coerced = derive_once(decoded, coerced=f"if(regular, NULL, named_struct({members}))")
     first_string = """substring_index(substring_index(msg_value, '"', 4), '"', -1)"""
     return derive(coerced, time_text=f"if(regular, {first_string}, coerced.time)")
@@ -74,9 +76,10 @@ def check_iso_time(rows: DataFrame) -> DataFrame:
     return derive(rows, has_iso_time=is_iso_time("time_text"))
 
 
-def ingest_gate(messages: DataFrame) -> DataFrame:
+def ingest_gate(messages: DataFrame, fill_motors: bool = False) -> DataFrame:
     """Add `verdict`: `accepted`, or the first check that the message fails."""
-    checked = check_iso_time(coerce_members(check_required_fields(decode_messages(messages))))
+    decoded = check_required_fields(decode_messages(messages))
+    checked = check_iso_time(coerce_members(decoded, fill_motors))
     verdict = f"""CASE
         WHEN NOT is_object THEN 'malformed_json'
         WHEN NOT has_required THEN 'missing_field'

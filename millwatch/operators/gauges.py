@@ -76,10 +76,14 @@ def gauge_table(live: DataFrame, hour_summary: DataFrame) -> DataFrame:
     return live.select("metric", "device", "value").unionByName(hourly)
 
 
-def render_gauges(gauges: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """The sorted `line`s of a scrape: per metric a HELP line, a TYPE line and its samples."""
+def check_prefix(prefix: str) -> None:
     if not _PREFIX.fullmatch(prefix):
         raise ValueError(f"{prefix!r} cannot start a metric name")
+
+
+def render_gauges(gauges: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The sorted `line`s of a scrape: per metric a HELP line, a TYPE line and its samples."""
+    check_prefix(prefix)
     headers = [
         {"metric": text(metric), "line_kind": text(kind), "line": text(line)}
         for metric, help_text in HELP_TEXTS.items()

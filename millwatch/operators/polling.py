@@ -13,8 +13,9 @@ from millwatch.functions.json_values import (
     parse_spellings,
 )
 from millwatch.functions.literals import text
-from millwatch.functions.times import plus_seconds, seconds_between
+from millwatch.functions.times import MICROS, plus_seconds, seconds_between
 from millwatch.operators.frames import aggregate, derive, derive_once
+from millwatch.operators.ordering import with_earlier
 from millwatch.rules import POLL_SECONDS
 from millwatch.schemas import PAYLOAD
 
@@ -28,6 +29,8 @@ POLL_OUTCOME = {
     "outcome": "string",
 }
 
+OVERRUN_WARNING = "A polling cycle took %.3f seconds, which uses up its interval of %s"
+
 _POLL = ["cycle_id", "device_id"]
 _ENDED_AT = "timestamp_micros(unix_micros(requested_at) + elapsed_ms * 1000L)"
 _STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -146,3 +149,35 @@ def cycle_overruns(attempts: DataFrame, interval_seconds: int = POLL_SECONDS) ->
         "attempt_count",
         "slowest_device_id",
     )
+
+
+def paced_cycles(
+    attempts: DataFrame, devices: DataFrame, interval_seconds: float = POLL_SECONDS
+) -> DataFrame:
+    """When each cycle starts if its poller waits out the interval after the one before.
+
+    A cycle belongs to the poller of its lowest device. It gets a `warning` if no wait is left.
+    """
+    interval = round(interval_seconds * MICROS)
+    cycles = aggregate(
+        attempts,
+        ["cycle_id"],
+        device_id="min(device_id)",
+        started_at="min(requested_at)",
+        duration=f"unix_micros(max({_ENDED_AT})) - unix_micros(min(requested_at))",
+    )
+    owned = derive(
+        cycles.join(devices.select("device_id", "poller"), "device_id", "left"),
+        poller="coalesce(poller, 'unlisted')",
+        period=f"greatest(duration, {interval})",
+    )
+    warning = f"format_string({text(OVERRUN_WARNING)}, duration / {MICROS}, {interval_seconds})"
+    return with_earlier(owned, ["poller"], ["started_at", "cycle_id"], "sum", "period").selectExpr(
+        "cycle_id",
+        "poller",
+        f"coalesce(earlier, 0) / {MICROS} AS start_seconds",
+        f"duration / {MICROS} AS duration_seconds",
+        f"(period - duration) / {MICROS} AS wait_seconds",
+        "period = duration AS warned",
+        f"if(period = duration, {warning}, NULL) AS warning",
+    )

@@ -1,7 +1,5 @@
 """Queries on the quality and upkeep of the raw readings."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.jobs.compaction import TARGET_FILE_BYTES, compact_raw
@@ -13,8 +11,8 @@ from millwatch.operators.audits import (
 )
 from millwatch.operators.classify import fleet_timeline, parse_event_time, time_partitions
 from millwatch.operators.statistics import collection_delays, distinct_readings
+from millwatch.plans.replays import successive_loads
 from millwatch.plans.shared_sql import CLASSIFIED, EACH_MEASURE, MEASURE_LIST, TIMELINE
-from millwatch.schemas import HOUR_PARTS
 from millwatch.sources.captures import read_table
 from millwatch.storage.warehouse import Warehouse
 
@@ -98,12 +96,10 @@ def approx_distinct_readings(spark: SparkSession, capture: str) -> DataFrame:
 
 
 def raw_file_compaction(
-    spark: SparkSession, capture: str, flushes: int = 32, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession, capture: str, flushes: int = 4, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Each hour of the compacted table, after the readings have landed as many flush files."""
-    warehouse = Warehouse.scratch(spark, raw_by_minute=False)
-    readings = read_table(spark, capture, "readings")
-    landed = time_partitions(parse_event_time(readings), parts=HOUR_PARTS).drop("ts")
-    writer = landed.write.option("maxRecordsPerFile", math.ceil(readings.count() / flushes))
-    writer.mode("append").partitionBy(*HOUR_PARTS).parquet(warehouse.raw.path)
+    """Each hour of the compacted table, after the readings have landed in several flushes."""
+    warehouse, readings = Warehouse.scratch(spark), read_table(spark, capture, "readings")
+    for number, flush in enumerate(successive_loads(readings, flushes)):
+        warehouse.raw.append(time_partitions(parse_event_time(flush)).drop("ts"), f"flush-{number}")
     return compact_raw(warehouse, target_bytes)

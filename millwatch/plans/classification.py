@@ -119,7 +119,7 @@ def stream_batch_snapshot(spark: SparkSession, capture: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     readings = stream_table(spark, capture, "readings")
     await_streams(start_interval_snapshot(readings, warehouse, CATCH_UP))
-    stored = scan_snapshot(spark, warehouse.interval_snapshot, INTERVAL_SNAPSHOT)
+    stored = scan_snapshot(spark, warehouse.interval_snapshot.current, INTERVAL_SNAPSHOT)
     return numbered(stored, SNAPSHOT_ORDER).selectExpr("position", *SNAPSHOT)
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.hours import Hour
 from millwatch.jobs.gauges import export_gauges, read_scrape, write_scrape
 from millwatch.operators.classify import classify, fleet_timeline
-from millwatch.operators.documents import snapshot_rows, summary_rows
+from millwatch.operators.documents import gauge_changes, snapshot_rows, summary_rows
 from millwatch.operators.frames import on_all_cores
 from millwatch.operators.gauges import gauge_samples, gauge_table, latest_gauges
-from millwatch.operators.scrapes import scrape_series
+from millwatch.operators.scrapes import SCRAPE_SECONDS, scrape_series
 from millwatch.operators.summary import error_summary, filter_hour
 from millwatch.plans.replays import REPORT_HOUR
 from millwatch.plans.shared_sql import CLASSIFIED, HOURLY, MEASURE_LIST, TIMELINE, json_sql
@@ -118,7 +118,7 @@ def stream_gauge_state(spark: SparkSession, capture: str) -> DataFrame:
     """The stored table of live gauges after streaming all readings."""
     warehouse = Warehouse.scratch(spark)
     await_streams(start_live_gauges(stream_table(spark, capture, "readings"), warehouse, CATCH_UP))
-    return scan_or_empty(spark, warehouse.gauges, GAUGE)
+    return scan_or_empty(spark, warehouse.gauges.current, GAUGE)
 
 
 STREAM_GAUGE_STATE_SQL = f"""
@@ -167,3 +167,8 @@ SELECT scrape_at, scrapes.device_id, sensor1, sensor2, sensor3,
     epoch(scrape_at - ts)::BIGINT AS age_seconds
 FROM scrapes ASOF JOIN states ON scrapes.device_id = states.device_id AND scrape_at > ts
 """
+
+
+def periodic_gauge_refresh(spark: SparkSession, capture: str) -> DataFrame:
+    """Every change of a gauge when the recorded documents are reloaded each ten seconds."""
+    return gauge_changes(read_table(spark, capture, "exporter_files"), SCRAPE_SECONDS)

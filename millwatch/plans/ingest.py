@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.jobs.backfill import backfill
+from millwatch.jobs.readmission import MESSAGE_KEY, quarantined, readmit
 from millwatch.jobs.screening import screen_messages
 from millwatch.operators.gate import (
     arrival_funnel,
@@ -24,7 +25,7 @@ def raw_landing_stream(spark: SparkSession, capture: str) -> DataFrame:
     """The raw table after the landing stream has consumed the reading topic."""
     warehouse = Warehouse.scratch(spark)
     topic = captured_topic(spark, capture, "sensor_messages")
-    await_streams(*start_landing(topic, warehouse, CATCH_UP))
+    await_streams(start_landing(topic, warehouse, CATCH_UP))
     landed = warehouse.raw.read()
     return landed.selectExpr("topic_partition", "topic_offset", *PAYLOAD, *MINUTE_PARTS)
 
@@ -90,7 +91,7 @@ FROM gated LEFT JOIN classified USING (topic_partition, topic_offset) GROUP BY 1
 
 def messages_to_error_summary(spark: SparkSession, capture: str) -> DataFrame:
     """The summary table after a backfill from the topic through the raw and status tables."""
-    warehouse = Warehouse.scratch(spark, raw_by_minute=False)
+    warehouse = Warehouse.scratch(spark)
     backfill(captured_topic(spark, capture, "sensor_messages"), warehouse)
     return warehouse.summary.read().selectExpr(*warehouse.summary.columns)
 
@@ -128,3 +129,16 @@ def stream_message_dedup(spark: SparkSession, capture: str) -> DataFrame:
     await_streams(start_message_dedup(topic, warehouse, CATCH_UP))
     unique = FileTopic(spark, warehouse.unique_messages).read()
     return unique.selectExpr("msg_key", "msg_value", "topic_partition", "topic_offset")
+
+
+def quarantine_readmission(spark: SparkSession, capture: str) -> DataFrame:
+    """Each rejected message after a readmission: in the raw table now, or still in the quarantine."""
+    warehouse = Warehouse.scratch(spark)
+    topic = captured_topic(spark, capture, "sensor_messages")
+    await_streams(start_landing(topic, warehouse, CATCH_UP))
+    readmit(warehouse)
+    brought = warehouse.raw.journal.last()
+    moved = warehouse.raw.read(brought["folders"]).where(f"load = '{brought['load']}'")
+    readings = moved.selectExpr(*MESSAGE_KEY, "true AS readmitted", *PAYLOAD).drop("collected_at")
+    staying = quarantined(warehouse).selectExpr(*MESSAGE_KEY, "false AS readmitted")
+    return readings.unionByName(staying, allowMissingColumns=True)

@@ -1,9 +1,13 @@
 """Queries on whether data keeps coming."""
 
+import math
+from collections import defaultdict
+from dataclasses import replace
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwatch.functions.literals import text
 from millwatch.jobs.silence import raise_silence_alarms
 from millwatch.operators.liveness import (
     detect_silence,
@@ -15,7 +19,9 @@ from millwatch.plans.shared_sql import CLASSIFIED, TIMELINE
 from millwatch.rules import SILENCE_SECONDS
 from millwatch.sinks.webhook import Sender, dry_run
 from millwatch.sources.captures import captured_topic, read_table, stream_table
+from millwatch.sources.files import empty_table
 from millwatch.storage.warehouse import Warehouse
+from millwatch.streaming.consumers import DELIVERED, ConsumerGroup
 from millwatch.streaming.live_tables import read_sessions, start_sessions
 from millwatch.streaming.runner import CATCH_UP, await_streams
 from millwatch.streaming.watchdog import start_watchdog
@@ -156,3 +162,24 @@ SELECT consumer_group, topic_partition, start_offset, end_offset, was_reset,
         AS oldest_pending_at
 FROM starts JOIN sensor_messages USING (topic_partition) GROUP BY 1, 2, 3, 4, 5
 """
+
+
+def backlog_catch_up(spark: SparkSession, capture: str, limit: int | None = None) -> DataFrame:
+    """What each consumer group is handed while it catches up, and in which of its batches.
+
+    Unless it is given, the `limit` of a batch is a quarter of the topic, but at least 100.
+    """
+    warehouse = Warehouse.scratch(spark)
+    # The files of a capture need not be in the order of their offsets, so they are taken together.
+    topic = replace(captured_topic(spark, capture, "sensor_messages"), max_files=None)
+    limit = limit or max(100, math.ceil(topic.read().count() / 4))
+    starts = defaultdict(dict)
+    for row in topic_resume_backlog(spark, capture).collect():
+        starts[row.consumer_group][row.topic_partition] = row.start_offset
+    groups = {name: ConsumerGroup(warehouse, name) for name in starts}
+    await_streams(*(groups[name].start(topic, starts[name], limit, CATCH_UP) for name in groups))
+
+    log = empty_table(spark, {"consumer_group": "string", **DELIVERED})
+    for name, group in groups.items():
+        log = log.union(group.deliveries.read().selectExpr(text(name), *DELIVERED))
+    return log.drop("arrived_at")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.jobs.polling import poll_once
-from millwatch.operators.polling import cycle_overruns, poll_health
+from millwatch.operators.polling import cycle_overruns, paced_cycles, poll_health
 from millwatch.operators.wire import decode_published, encode_readings
 from millwatch.plans.replays import reading_topic
 from millwatch.plans.shared_sql import json_sql
@@ -66,3 +66,9 @@ SELECT cycle_id, make_timestamp(min(started)) AS started_at,
     first(device_id ORDER BY ended DESC, device_id) AS slowest_device_id
 FROM attempts GROUP BY 1 HAVING duration_seconds > 10
 """
+
+
+def paced_poll_loop(spark: SparkSession, capture: str) -> DataFrame:
+    """The recorded cycles as each poller's loop would pace them, with its overrun warnings."""
+    attempts = read_table(spark, capture, "poll_attempts")
+    return paced_cycles(attempts, read_table(spark, capture, "devices"))

@@ -19,7 +19,7 @@ from millwatch.schemas import DERIVED_METRICS, HOUR_PARTS, MINUTE_PARTS, READING
 from millwatch.sinks.files import SNAPSHOT_ORDER, write_snapshot
 from millwatch.sources import files
 from millwatch.sources.captures import read_table
-from millwatch.storage.warehouse import Warehouse
+from millwatch.storage.scratch import checkpointed, work_folder
 
 _POSITION = ("topic_partition", "topic_offset")
 
@@ -134,12 +134,13 @@ WITH {CLASSIFIED} SELECT * EXCLUDE (collected, sensor_avg, motor_total) FROM cla
 
 def route_by_status(spark: SparkSession, capture: str) -> DataFrame:
     """How many readings of each device take each of the three routes."""
-    routes = classify.route_by_status(classify.classify(_readings(spark, capture)))
-    counts = (
-        aggregate(rows, [f"'{status}' AS route", "device_id"], row_count="count(*)")
-        for status, rows in routes.items()
+    classified = classify.classify(_readings(spark, capture))
+    counts = checkpointed(aggregate(classified, ["status", "device_id"], row_count="count(*)"))
+    routes = (
+        rows.selectExpr(f"'{status}' AS route", "device_id", "row_count")
+        for status, rows in classify.route_by_status(counts).items()
     )
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, routes)
 
 
 ROUTE_BY_STATUS_SQL = f"""
@@ -210,7 +211,7 @@ FROM classified
 
 def scan_snapshot_json(spark: SparkSession, capture: str) -> DataFrame:
     """What the gauge export loads from a snapshot of all readings. JSON has no NaN or infinity."""
-    folder = Warehouse.scratch(spark).snapshot_export
+    folder = work_folder(spark)
     write_snapshot(_with_metrics(spark, capture), folder)
     return snapshot_rows(files.scan_documents(spark, folder, "snapshot")).selectExpr(*SNAPSHOT)
 

@@ -1,7 +1,7 @@
 """Queries on the hourly error summary and on inspecting one hour."""
 
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from millwatch.jobs.summaries import (
     run_scheduled_summary,
     summarise_hour,
 )
+from millwatch.jobs.upkeep import RETENTION, expire_status, retention_report
 from millwatch.operators.classify import classify, status_rows, time_partitions
 from millwatch.operators.documents import summary_rows
 from millwatch.operators.summary import (
@@ -106,7 +107,7 @@ def scheduled_summary_export(
     """The entries of the JSON document that one scheduled run exports."""
     warehouse, readings = Warehouse.scratch(spark), read_table(spark, capture, "readings")
     hour = run_scheduled_summary(warehouse, scheduled_at, shift_hours, classify(readings))
-    entries = summary_rows(scan_documents(spark, warehouse.summary_export, "summary"))
+    entries = summary_rows(scan_documents(spark, warehouse.summary_export.current, "summary"))
     return entries.drop("file_id", "written_at").selectExpr(f"'{hour.label}' AS hour_label", "*")
 
 
@@ -239,3 +240,25 @@ SELECT hour_start, row_number() OVER (
     )::INT AS position, * EXCLUDE (hour_start)
 FROM hourly WHERE error_count > 0 QUALIFY position <= 5
 """
+
+
+def status_table_retention(
+    spark: SparkSession,
+    capture: str,
+    now: datetime = datetime(2025, 1, 8, 0, 30, tzinfo=UTC),
+    retention: timedelta = RETENTION,
+) -> DataFrame:
+    """What each hour of the status tables has lost and kept after the old ones have expired."""
+    warehouse = warehouse_with_status(spark, capture)
+    expire_status(warehouse, now, retention)
+    return retention_report(warehouse)
+
+
+STATUS_TABLE_RETENTION_SQL = f"""
+WITH {CLASSIFIED}, aged AS (SELECT *, (ts < '2025-01-01') IS true AS expired FROM classified)
+SELECT coalesce(strftime(ts, '%Y%m%d%H'), 'unknown') AS hour_label,
+    count(*) FILTER (expired) AS removed_count, count(*) FILTER (NOT expired) AS kept_count,
+    if(bool_or(expired), count(device_id), NULL) AS summary_total,
+    if(bool_or(expired), count(device_id) FILTER (status = 'ALERT'), NULL) AS summary_errors
+FROM aged GROUP BY 1
+"""

@@ -11,12 +11,12 @@ SNAPSHOT_ORDER = ("time_text", "seq")
 _SNAPSHOT_ROWS_PER_FILE = 100_000
 
 
-def write_lines(lines: DataFrame, folder: str, replace: bool = False) -> None:
-    """Write the `line` column as UTF-8. An existing folder is an error unless `replace` is set."""
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write the `line` column as UTF-8. An existing folder is an error."""
     # Readers drop a byte order mark at the start of a file, so one that is text comes twice.
     starts_file_with_mark = rf"{PLACE_IN_TASK} = 0 AND startswith(line, '\uFEFF')"
     guarded = lines.selectExpr(rf"if({starts_file_with_mark}, concat('\uFEFF', line), line)")
-    guarded.write.mode("overwrite" if replace else "errorifexists").text(folder)
+    guarded.write.text(folder)
 
 
 def write_counts(counts: DataFrame, folder: str) -> None:
@@ -25,12 +25,7 @@ def write_counts(counts: DataFrame, folder: str) -> None:
 
 
 def write_snapshot(readings: DataFrame, folder: str, columns: Columns = SNAPSHOT) -> None:
-    """Replace the snapshot with these readings, as JSON Lines ordered by their time text."""
+    """Write readings as a snapshot: JSON Lines ordered by their time text."""
     ordered = sort_evenly(readings, SNAPSHOT_ORDER).selectExpr(*to_wire(columns))
     writer = ordered.write.mode("overwrite").option("maxRecordsPerFile", _SNAPSHOT_ROWS_PER_FILE)
     writer.json(folder)
-
-
-def write_documents(documents: DataFrame, folder: str) -> None:
-    """Replace an export with one file for each `content`."""
-    documents.select("content").write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)

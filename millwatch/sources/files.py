@@ -21,7 +21,11 @@ def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
 
 
 def scan_or_empty(
-    spark: SparkSession, path: str, columns: Columns, partitions: Iterable[str] = ("",)
+    spark: SparkSession,
+    path: str,
+    columns: Columns,
+    partitions: Iterable[str] = ("",),
+    file_names: str = "*",
 ) -> DataFrame:
     """Read a Parquet table, or only the named partition folders without listing the others.
 
@@ -31,11 +35,16 @@ def scan_or_empty(
     present = [folder for folder in folders if filesystem.exists(spark, folder)]
     if not present:
         return empty_table(spark, columns)
-    return use_utc(spark).read.schema(ddl(columns)).option("basePath", path).parquet(*present)
+    reader = use_utc(spark).read.schema(ddl(columns)).option("basePath", path)
+    return reader.parquet(*present, pathGlobFilter=file_names)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, columns: Columns, max_files: int | None = FILES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    columns: Columns,
+    max_files: int | None = FILES_PER_BATCH,
+    file_names: str = "*",
 ) -> DataFrame:
     """Stream the Parquet files that are or come under a folder tree, or a single file.
 
@@ -47,7 +56,7 @@ def stream_parquet(
     if filesystem.is_file(spark, path):
         # A file source takes a folder or a pattern, so this is a pattern for the one file.
         path = re.sub(r"[^/]+\Z", r"{\g<0>}", path)
-    return reader.parquet(path)
+    return reader.parquet(path, pathGlobFilter=file_names)
 
 
 def scan_text_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
@@ -74,16 +83,20 @@ def scan_snapshot(spark: SparkSession, path: str, columns: Columns = SNAPSHOT) -
 def scan_documents(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """A `snapshot` or `summary` file, or a folder of them, as one row per file.
 
-    An absent file is no error. The parts of a snapshot that Spark wrote as JSON Lines are given
-    as arrays.
+    An absent file is no error. A file counts as written when it was last modified. The parts of a
+    snapshot that Spark wrote as JSON Lines are given as arrays, all with the time of the last.
     """
     if not filesystem.exists(spark, path):
         return empty_table(spark, _DOCUMENT)
     as_array = r"concat('[', replace(btrim(value, '\n'), '\n', ','), ']')"
-    files = use_utc(spark).read.option("ignoreMissingFiles", True).text(path, wholetext=True)
+    written_at = "_metadata.file_modification_time"
+    if not filesystem.is_file(spark, path) and filesystem.is_complete(spark, path):
+        finished = f"timestamp_millis({filesystem.modified_millis(spark, f'{path}/_SUCCESS')})"
+        written_at = f"if(_metadata.file_name LIKE 'part-%', {finished}, {written_at})"
+    files = use_utc(spark).read.text(path, wholetext=True)
     return files.selectExpr(
         "_metadata.file_path AS file_id",
         f"{text(kind)} AS kind",
-        "current_timestamp() AS written_at",
+        f"{written_at} AS written_at",
         f"if(_metadata.file_name LIKE 'part-%.json', {as_array}, value) AS content",
     )

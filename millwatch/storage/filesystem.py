@@ -1,4 +1,9 @@
-"""Folder look-ups on whatever file system a path names, through the session's Hadoop settings."""
+"""Folders and small files on whatever file system a path names, by the session's settings."""
+
+import os
+import uuid
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +52,89 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder, unless it is there already."""
     files, location = locate(spark, path)
     files.createNewFile(location)
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    files, location = locate(spark, path)
+    return files.getFileStatus(location).getModificationTime()
+
+
+def partition_folders(spark: SparkSession, table: str, depth: int) -> list[str]:
+    """The folders `depth` levels down a partitioned table, relative to it."""
+    names = [name for name in list_names(spark, table) if "=" in name]
+    if depth == 1:
+        return names
+    below = {name: partition_folders(spark, f"{table}/{name}", depth - 1) for name in names}
+    return [f"{name}/{folder}" for name in names for folder in below[name]]
+
+
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data of one tree into another, whole folders at a time where they are new there."""
+    files, origin = locate(spark, source)
+
+    def merge(folder, into) -> None:
+        for entry in files.listStatus(folder):
+            location = entry.getPath()
+            if (name := location.getName()).startswith("_"):
+                continue
+            moved = into.suffix(f"/{name}")
+            if entry.isDirectory() and files.exists(moved):
+                merge(location, moved)
+            elif not files.rename(location, moved) and not files.exists(moved):
+                raise OSError(f"Cannot move {location.toString()} to {moved.toString()}")
+
+    make_folder(spark, target)
+    merge(origin, locate(spark, target)[1])
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    files, location = locate(spark, path)
+    if not files.exists(location):
+        return None
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def _publish(spark: SparkSession, path: str, fill: Callable, replace: bool) -> bool:
+    """Fill a draft and give it its name in one step, so that nobody sees a part of the file."""
+    files, location = locate(spark, path)
+    draft = location.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
+    on_disk = is_local(spark, path)
+    # On a disk, Hadoop would add a checksum file, which cannot change together with its data.
+    with closing((files.getRawFileSystem() if on_disk else files).create(draft)) as stream:
+        fill(stream)
+    try:
+        if on_disk:
+            (os.replace if replace else os.link)(draft.toUri().getPath(), location.toUri().getPath())
+        elif replace:
+            hadoop = spark._jvm.org.apache.hadoop.fs
+            options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+            context.rename(draft, location, options)
+        else:
+            return files.rename(draft, location)
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        files.delete(draft, False)
+
+
+def write_text(spark: SparkSession, path: str, content: str, replace: bool = False) -> bool:
+    """Write a small file all at once. Gives False if it exists and is not to be replaced."""
+    return _publish(spark, path, lambda stream: stream.write(content.encode()), replace)
+
+
+def join_parts(spark: SparkSession, folder: str, path: str) -> None:
+    """Replace a file, all at once, by the parts of a folder one after another."""
+    files, location = locate(spark, folder)
+
+    def fill(stream) -> None:
+        for name in list_names(spark, folder):
+            if name.startswith("part-"):
+                with closing(files.open(location.suffix(f"/{name}"))) as part:
+                    part.transferTo(stream)
+
+    _publish(spark, path, fill, replace=True)

@@ -10,36 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.functions.literals import is_one_of, text
 from millwatch.hours import Hour
-from millwatch.operators.classify import FLAGS, time_partitions
-from millwatch.operators.frames import balanced, derive
-from millwatch.rules import STATUSES
-from millwatch.schemas import DERIVED_METRICS, HOUR_PARTS, MINUTE_PARTS, READING, Columns
-from millwatch.session import default_settings
-from millwatch.sources.files import FILES_PER_BATCH, empty_table, scan_or_empty, stream_parquet
+from millwatch.operators.classify import time_partitions
+from millwatch.operators.frames import balanced
+from millwatch.schemas import HOUR_PARTS, Columns
+from millwatch.session import default_settings, write_settings
+from millwatch.sources.files import empty_table, scan_or_empty
 from millwatch.storage import filesystem
 
-RAW_ROW = {
-    "topic_partition": "bigint",
-    "topic_offset": "bigint",
-    **READING,
-    "extra_members": "string",
-}
-
-STATUS_ROW = {
-    **READING,
-    "ts": "timestamp",
-    **DERIVED_METRICS,
-    "processed_at": "timestamp",
-    **dict.fromkeys(FLAGS, "boolean"),
-    "minute": "string",
-    "status": "string",
-    **HOUR_PARTS,
-    "load": "string",
-}
-
-_UNIQUE_COLUMNS = ("seq", "topic_offset", "collected_at", "sensor_avg")
 _LOAD_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
 
 
@@ -50,20 +28,6 @@ def load_name(load: str) -> str:
     return load
 
 
-def write_settings(spark: SparkSession) -> dict[str, str]:
-    """Defaults for partitioned writes."""
-    cores = spark.sparkContext.defaultParallelism
-    return {
-        # Creating a file costs more than a few rows do, so even a small write uses every core.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-        # Few cores get small loads, whose busiest partition would never reach the usual 64 MB.
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{min(max(cores, 8), 64)}m",
-        # Unlike the default type, this one gets the statistics by which readers skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        **{f"parquet.enable.dictionary#{column}": "false" for column in _UNIQUE_COLUMNS},
-    }
-
-
 def replace_partitions(rows: DataFrame, path: str, partition_columns: Iterable[str]) -> None:
     """Replace the partitions that the rows fall in, and leave all others alone."""
     # Overwriting swaps the partitions in one by one, which a new table can do without.
@@ -170,73 +134,3 @@ class HourlyTable:
         parted = time_partitions(rows.selectExpr(*self.columns), self.time_column, HOUR_PARTS)
         arranged = parted if keep_tasks else balanced(parted, HOUR_PARTS)
         replace_partitions(arranged, self.path, HOUR_PARTS)
-
-
-@dataclass(frozen=True)
-class RawTable:
-    """Accepted readings as they landed, by minute or, for large backfills, by hour."""
-
-    spark: SparkSession
-    path: str
-    by_minute: bool = True
-
-    @property
-    def partition_columns(self) -> Columns:
-        return MINUTE_PARTS if self.by_minute else HOUR_PARTS
-
-    def read(self) -> DataFrame:
-        return scan_or_empty(self.spark, self.path, {**RAW_ROW, **self.partition_columns})
-
-    def stream(self, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
-        """The readings as a stream, which may start before the first one has landed."""
-        filesystem.make_folder(self.spark, self.path)
-        return stream_parquet(self.spark, self.path, READING, max_files)
-
-
-@dataclass(frozen=True)
-class StatusTables:
-    """The NORMAL, ALERT and CHECK tables, as `status=/year=/month=/day=/hour=/load=` folders.
-
-    The last level lets a load be written again without doubling, and lets streams, repairs and
-    late loads share the tables.
-    """
-
-    spark: SparkSession
-    path: str
-
-    _PARTITIONS = ("status", *HOUR_PARTS, "load")
-    _UNDATED = "status=CHECK/" + "/".join(f"{p}=__HIVE_DEFAULT_PARTITION__" for p in HOUR_PARTS)
-
-    @property
-    def loads(self) -> Ledger:
-        """The loads that are written completely."""
-        return Ledger(self.spark, f"{self.path}/_loads")
-
-    def read(self) -> DataFrame:
-        return scan_or_empty(self.spark, self.path, STATUS_ROW)
-
-    def read_hour(self, hour: Hour, statuses: Iterable[str] = STATUSES) -> DataFrame:
-        folders = [f"status={status}/{hour.folder}" for status in statuses]
-        return scan_or_empty(self.spark, self.path, STATUS_ROW, folders)
-
-    def read_undated(self) -> DataFrame:
-        """The CHECK rows of complete loads that have no `ts`, and so belong to no hour."""
-        complete = is_one_of("load", self.loads.names())
-        return scan_or_empty(self.spark, self.path, STATUS_ROW, [self._UNDATED]).where(complete)
-
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add the result of `status_rows`: each row to its status and its own event hour."""
-        if load not in self.loads:
-            self._write(derive(rows, load=text(load)))
-            self.loads.add(load)
-
-    def replace_undated(self, remaining: DataFrame, emptied_loads: Iterable[str]) -> None:
-        """Rewrite the undated rows of the loads in `remaining`, and leave the named ones none."""
-        self._write(balanced(remaining, ["load"]))
-        nothing = empty_table(self.spark, STATUS_ROW).drop(*self._PARTITIONS)
-        for load in emptied_loads:
-            folder = f"{self.path}/{self._UNDATED}/load={load_name(load)}"
-            nothing.write.mode("overwrite").parquet(folder)
-
-    def _write(self, rows: DataFrame) -> None:
-        replace_partitions(rows.selectExpr(*STATUS_ROW), self.path, self._PARTITIONS)

@@ -7,17 +7,13 @@ from pyspark.sql import SparkSession
 from millwatch.operators.device_state import DEVICE_STATE
 from millwatch.operators.notifications import ALERT_TEXTS
 from millwatch.operators.polling import POLL_OUTCOME
-from millwatch.schemas import ERROR_FIGURES, POLL_ATTEMPT, READING, Columns
+from millwatch.schemas import ERROR_FIGURES, MESSAGE, MINUTE_PARTS, POLL_ATTEMPT, READING, Columns
 from millwatch.session import use_utc
+from millwatch.storage.exports import Export
+from millwatch.storage.loads import RAW_ROW, RawTable, RecoveryTable
 from millwatch.storage.scratch import work_folder
-from millwatch.storage.tables import (
-    RAW_ROW,
-    HourlyTable,
-    LoadTable,
-    RawTable,
-    StatusTables,
-    VersionedTable,
-)
+from millwatch.storage.status import SUMMARY_ROW, StatusTables
+from millwatch.storage.tables import HourlyTable, LoadTable, VersionedTable
 
 GAUGE = {
     "metric": "string",
@@ -28,7 +24,6 @@ GAUGE = {
 }
 
 _DISTINCT_READING = {**READING, "ts": "timestamp", "copy_count": "bigint", "conflicting": "boolean"}
-_SUMMARY = {"device_id": "bigint", "hour_start": "timestamp", **ERROR_FIGURES}
 _WINDOW_RATE = {"device_id": "bigint", "window_start": "timestamp", **ERROR_FIGURES}
 _SECOND_MARKS = {"device_id": "bigint", "minute_start": "timestamp", "marks": "bigint"}
 _SESSION = {
@@ -38,13 +33,7 @@ _SESSION = {
     "reading_count": "bigint",
     "fail_count": "bigint",
 }
-_RECOVERY = {
-    "seq": "bigint",
-    "device_id": "bigint",
-    "alert_ts": "timestamp",
-    "recovered_at": "timestamp",
-    "escalated": "boolean",
-}
+_READMITTED = {name: kind for name, kind in (RAW_ROW | MINUTE_PARTS).items() if name != "load"}
 _DELIVERY = {"message": "string", "outcome": "string", "error": "string"}
 _ALERT_DELIVERY = {
     "topic_partition": "bigint",
@@ -71,6 +60,9 @@ class Warehouse:
         self.poll_outcomes = self._log("poll_outcomes", POLL_OUTCOME)
         self.unique_messages = self.folder("unique_messages")
         self.quarantine = self.folder("quarantine")
+        self.rejects = LoadTable(spark, self.quarantine, {**MESSAGE, "verdict": "string"})
+        self.readmissions = self._log("readmissions", _READMITTED)
+        self.unusable_files = self._log("unusable_files", {"file": "string", "row_count": "bigint"})
         self.raw = RawTable(spark, self.folder("raw"), raw_by_minute)
         self.compacted_raw = self._hourly("compacted_raw", {**RAW_ROW, "ts": "timestamp"}, "ts")
         self.distinct_readings = VersionedTable(
@@ -78,22 +70,23 @@ class Warehouse:
         )
 
         self.status = StatusTables(spark, self.folder("status"))
-        self.summary = self._hourly("summary", _SUMMARY, "hour_start")
+        self.summary = self._hourly("summary", SUMMARY_ROW, "hour_start")
         self.device_state = VersionedTable(spark, self.folder("device_state"), DEVICE_STATE)
         self.window_rates = self._hourly("window_rates", _WINDOW_RATE, "window_start")
         self.session_pieces = self._hourly("session_pieces", _SESSION, "first_ts")
         self.normal_seconds = self._hourly("normal_seconds", _SECOND_MARKS, "minute_start")
-        self.recoveries = self._hourly("recoveries", _RECOVERY, "alert_ts")
-        self.gauges = self.folder("gauges")
+        self.recoveries = RecoveryTable(spark, self.folder("recoveries"))
+        self.gauges = Export(spark, self.folder("gauges"))
 
         self.alert_deliveries = self._log("alert_deliveries", _ALERT_DELIVERY)
         self.silence_alarms = self._log("silence_alarms", _ALARM_DELIVERY)
 
-        self.snapshot_export = self.folder("exports/snapshot")
-        self.interval_snapshot = self.folder("exports/interval_snapshot")
-        self.summary_export = self.folder("exports/summary")
-        self.scrape_export = self.folder("exports/scrape")
-        self.skipped_files = self.folder("exports/skipped_files")
+        self.snapshot_export = self._export("snapshot")
+        self.interval_snapshot = self._export("interval_snapshot")
+        self.summary_export = self._export("summary")
+        self.gauge_values = self._export("gauge_values")
+        self.scrape_export = self._export("scrape", file=self.folder("exports/scrape.prom"))
+        self.skipped_files = self._export("skipped_files")
 
     @classmethod
     def scratch(cls, spark: SparkSession, raw_by_minute: bool = True) -> Self:
@@ -109,5 +102,8 @@ class Warehouse:
     def _log(self, name: str, columns: Columns) -> LoadTable:
         return LoadTable(self.spark, self.folder(name), columns)
 
+    def _export(self, name: str, file: str | None = None) -> Export:
+        return Export(self.spark, self.folder(f"exports/{name}"), file)
+
     def _hourly(self, name: str, columns: Columns, time_column: str) -> HourlyTable:
         return HourlyTable(self.spark, self.folder(name), columns, time_column)

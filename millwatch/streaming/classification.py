@@ -1,10 +1,18 @@
 """From raw readings to the status tables, the alert topic and the snapshot."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.times import collection_time, interval_start
-from millwatch.operators.classify import classify, derive_metrics, fill_defaults, status_rows
+from millwatch.operators.classify import (
+    FLAGS,
+    classify,
+    derive_metrics,
+    fill_defaults,
+    gather_by_status,
+)
 from millwatch.operators.frames import derive_once
 from millwatch.operators.wire import encode_alerts
 from millwatch.rules import STANDARD_RULES, QualityRules
@@ -13,7 +21,6 @@ from millwatch.session import run_together
 from millwatch.sinks.files import write_snapshot
 from millwatch.sources.files import scan_snapshot
 from millwatch.sources.topics import Topic
-from millwatch.storage.merging import Staging
 from millwatch.storage.warehouse import Warehouse
 from millwatch.streaming.runner import cached, for_each_load
 
@@ -32,20 +39,21 @@ def start_classification(
 ) -> StreamingQuery:
     """Classify a stream of readings into the status tables, and feed the live outputs.
 
-    The outputs of a batch are written at the same time, and one checkpoint covers them all.
-    There is no watermark: a late row joins its own hour.
+    A batch is read and classified once. Its outputs are written at the same time, and one
+    checkpoint covers them all. There is no watermark: a late row joins its own hour.
     """
 
     def handle(batch: DataFrame, load: str) -> None:
-        if batch.isEmpty():
-            return
-        outputs = [lambda: warehouse.status.append(status_rows(batch, rules), load)]
-        if alert_topic:
-            outputs.append(lambda: alert_topic.publish(encode_alerts(classify(batch, rules)), load))
-        if keep_snapshot:
-            snapshot = derive_metrics(fill_defaults(batch))
-            outputs.append(lambda: write_snapshot(snapshot, warehouse.snapshot_export))
-        run_together(batch.sparkSession, outputs)
+        with cached(classify(batch, rules).drop(*FLAGS)) as rows:
+            if not rows.count():
+                return
+            outputs = [lambda: warehouse.status.append(gather_by_status(rows, rules), load)]
+            if alert_topic:
+                outputs.append(lambda: alert_topic.publish(encode_alerts(rows), load))
+            if keep_snapshot:
+                snapshot = partial(write_snapshot, derive_metrics(rows))
+                outputs.append(lambda: warehouse.snapshot_export.replace(snapshot))
+            run_together(batch.sparkSession, outputs)
 
     return for_each_load(readings, handle, warehouse.checkpoint("classification"), every_seconds)
 
@@ -74,22 +82,17 @@ def start_interval_snapshot(
     Unlike a snapshot of the last micro-batch, this one does not depend on how the readings are
     delivered: an interval may come in parts, and an older one never replaces it.
     """
-    spark, folder = warehouse.spark, warehouse.interval_snapshot
-    staging = Staging(spark, folder, INTERVAL_SNAPSHOT)
+    export = warehouse.interval_snapshot
 
     def handle(batch: DataFrame, load: str) -> None:
-        arriving = _newest_batch(batch)
-        if arriving is None:
+        if export.version == load:
             return
-
-        def merge(stored: DataFrame) -> DataFrame:
-            later = _newest_batch(stored.where(f"batch_start > {arriving}"))
-            newest = arriving if later is None else later
-            return stored.unionByName(batch).where(f"batch_start = {newest}")
-
-        rows = staging.merged(load, lambda: scan_snapshot(spark, folder, INTERVAL_SNAPSHOT), merge)
-        with cached(rows):
-            write_snapshot(rows, folder, INTERVAL_SNAPSHOT)
+        with cached(batch):
+            stored = scan_snapshot(warehouse.spark, export.current, INTERVAL_SNAPSHOT)
+            both = batch.unionByName(stored)
+            if (newest := _newest_batch(batch)) is not None and newest == _newest_batch(both):
+                rows = both.where(f"batch_start = {newest}")
+                export.replace(partial(write_snapshot, rows, columns=INTERVAL_SNAPSHOT), load)
 
     timed = derive_once(readings, collected=collection_time("collected_at"))
     batched = derive_metrics(fill_defaults(timed)).selectExpr(

@@ -1,18 +1,20 @@
 """From the reading topic through the ingest gate into the raw table."""
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.operators.frames import balanced, derive
-from millwatch.operators.gate import accepted_readings, ingest_gate, rejected_messages
+from millwatch.operators.frames import derive
+from millwatch.operators.gate import IS_ACCEPTED, accepted_readings, ingest_gate, rejected_messages
 from millwatch.schemas import MESSAGE
+from millwatch.session import run_together
 from millwatch.sources.topics import Topic
 from millwatch.storage.warehouse import Warehouse
-from millwatch.streaming.runner import start_stream
+from millwatch.streaming.runner import cached, for_each_load, start_stream
 
 FLUSH_SECONDS = 5
 RETENTION_DAYS = 7
@@ -20,27 +22,23 @@ RETENTION_DAYS = 7
 
 def start_landing(
     topic: Topic, warehouse: Warehouse, every_seconds: float | None = FLUSH_SECONDS
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Land accepted readings in the raw table and rejected messages in the quarantine.
 
-    Each has a file sink of its own, whose commit log shows every row to readers exactly once.
+    Each batch is read and checked once, and one checkpoint covers both tables.
     """
-    gated = ingest_gate(topic.subscribe())
-    partitions = warehouse.raw.partition_columns
-    raw = balanced(accepted_readings(gated), partitions).writeStream.partitionBy(*partitions)
-    sinks = {
-        "raw": raw.option("path", warehouse.raw.path),
-        "quarantine": rejected_messages(gated).writeStream.option("path", warehouse.quarantine),
-    }
-    return [
-        start_stream(
-            warehouse.spark,
-            sink.format("parquet").option("compression", "snappy"),
-            warehouse.checkpoint(name),
-            every_seconds,
-        )
-        for name, sink in sinks.items()
-    ]
+
+    def handle(messages: DataFrame, load: str) -> None:
+        gated = ingest_gate(messages).selectExpr(*MESSAGE, "verdict", "regular", "loose", "coerced")
+        with cached(gated):
+            outputs = [
+                lambda: warehouse.raw.append(accepted_readings(gated), load),
+                lambda: warehouse.rejects.add(rejected_messages(gated), load),
+            ]
+            counts = gated.selectExpr(f"count_if({IS_ACCEPTED})", f"count_if(NOT {IS_ACCEPTED})")
+            run_together(messages.sparkSession, compress(outputs, counts.first()))
+
+    return for_each_load(topic.subscribe(), handle, warehouse.checkpoint("landing"), every_seconds)
 
 
 def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,9 +71,13 @@ def drop_resent(messages: DataFrame, retention_days: int = RETENTION_DAYS) -> Da
 
 
 def start_message_dedup(
-    topic: Topic, warehouse: Warehouse, every_seconds: float | None = FLUSH_SECONDS
+    topic: Topic,
+    warehouse: Warehouse,
+    every_seconds: float | None = FLUSH_SECONDS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Copy a topic without its resent messages to a folder that landing can read as a topic."""
     sink = drop_resent(topic.subscribe()).writeStream.format("parquet")
     sink = sink.option("path", warehouse.unique_messages)
-    return start_stream(warehouse.spark, sink, warehouse.checkpoint("dedup"), every_seconds)
+    checkpoint = warehouse.checkpoint("dedup")
+    return start_stream(warehouse.spark, sink, checkpoint, every_seconds, state_partitions)

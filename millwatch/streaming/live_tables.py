@@ -3,7 +3,7 @@
 None of them has a watermark, because device clocks slip by hours or years and such readings must
 still count. The summary and the gauges keep their few rows per device in Spark's state store. The
 other tables would fill it without end, so their state is the stored table itself, of which each
-micro-batch reads and rewrites only the hours that it touches.
+micro-batch reads and writes only the hours that it touches.
 """
 
 import math
@@ -11,10 +11,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.functions.times import HOUR, interval_start
+from millwatch.functions.times import HOUR, MINUTE, interval_start, plus_seconds
 from millwatch.hours import Hour
 from millwatch.operators.classify import classified_timeline, classify, fleet_timeline
-from millwatch.operators.frames import aggregate
+from millwatch.operators.frames import aggregate, derive, spread
 from millwatch.operators.gauges import latest_gauges
 from millwatch.operators.incidents import RECOVERY_SECONDS, alert_recoveries, second_marks
 from millwatch.operators.liveness import SESSIONS, session_pieces
@@ -33,6 +33,7 @@ def start_live_summary(
     warehouse: Warehouse,
     rules: QualityRules = STANDARD_RULES,
     every_seconds: float | None = BATCH_SECONDS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the hourly summary current, so that late readings count without a rerun."""
 
@@ -42,8 +43,8 @@ def start_live_summary(
             if changes.count():
                 upsert(warehouse.summary, changes, ["device_id", "hour_start"], load)
 
-    summary = error_summary(classify(readings, rules))
-    return for_each_load(summary, handle, warehouse.checkpoint("summary"), every_seconds, "update")
+    summary, checkpoint = error_summary(classify(readings, rules)), warehouse.checkpoint("summary")
+    return for_each_load(summary, handle, checkpoint, every_seconds, "update", state_partitions)
 
 
 def start_window_rates(
@@ -68,15 +69,18 @@ def start_window_rates(
 
 
 def start_live_gauges(
-    readings: DataFrame, warehouse: Warehouse, every_seconds: float | None = BATCH_SECONDS
+    readings: DataFrame,
+    warehouse: Warehouse,
+    every_seconds: float | None = BATCH_SECONDS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of the nine live gauges. A device that falls silent keeps its values."""
 
     def store(gauges: DataFrame, load: str) -> None:
-        gauges.write.mode("overwrite").parquet(warehouse.gauges)
+        warehouse.gauges.replace(gauges.write.parquet)
 
-    checkpoint = warehouse.checkpoint("gauges")
-    return for_each_load(latest_gauges(readings), store, checkpoint, every_seconds, "complete")
+    gauges, checkpoint = latest_gauges(readings), warehouse.checkpoint("gauges")
+    return for_each_load(gauges, store, checkpoint, every_seconds, "complete", state_partitions)
 
 
 def start_sessions(
@@ -119,7 +123,8 @@ def start_recoveries(
 ) -> StreamingQuery:
     """Match each alert with its device's next NORMAL reading, whichever of them comes first.
 
-    An alert stands as escalated until a NORMAL reading within `within_seconds` clears it.
+    An alert stands as escalated until a NORMAL reading within `within_seconds` clears it. A batch
+    matches its own alerts and those shortly before its NORMAL readings, and appends what changed.
     """
     normal_seconds, recoveries = warehouse.normal_seconds, warehouse.recoveries
     reach = range(math.ceil(within_seconds / HOUR) + 1)
@@ -127,22 +132,30 @@ def start_recoveries(
     def widened(hours: set[Hour], direction: int) -> set[Hour]:
         return {hour.shifted(direction * step) for hour in hours for step in reach}
 
+    def near(alerts: DataFrame, marks: DataFrame) -> DataFrame:
+        """The alerts of the devices and minutes that the marked seconds could clear."""
+        minutes = range(math.ceil(within_seconds / MINUTE) + 1)
+        starts = [{"start": plus_seconds("minute_start", -ago * MINUTE)} for ago in minutes]
+        placed = derive(alerts, start=interval_start("alert_ts", MINUTE))
+        return placed.join(spread(marks, ["device_id"], starts), ["device_id", "start"], "semi")
+
     def handle(batch: DataFrame, load: str) -> None:
-        def add_normal_seconds(stored: DataFrame) -> DataFrame:
-            marks = stored.unionByName(second_marks(batch.where("NOT is_alert")))
-            return aggregate(marks, ["device_id", "minute_start"], marks="bit_or(marks)")
+        new_marks = second_marks(batch.where("NOT is_alert"))
+        alerts = batch.where("is_alert").selectExpr("seq", "device_id", "ts AS alert_ts")
 
-        def match_alerts(stored: DataFrame) -> DataFrame:
-            alerts = batch.where("is_alert").selectExpr("seq", "device_id", "ts AS alert_ts")
-            marks = normal_seconds.read_hours(widened(affected, 1))
-            known = stored.select(alerts.columns)
-            return alert_recoveries(alerts.union(known), marks, within_seconds)
+        def add_marks(stored: DataFrame) -> DataFrame:
+            marks = stored.unionByName(new_marks)
+            return aggregate(marks, ["device_id", "minute_start"], marks="bit_or(marks)")
 
         with cached(batch):
-            touched = set(recoveries.hours_of(batch.selectExpr("ts AS alert_ts")))
+            touched = set(normal_seconds.hours_of(batch.selectExpr("ts AS minute_start")))
+            rewrite_hours(normal_seconds, load, lambda: touched, add_marks)
             affected = widened(touched, -1)
-            rewrite_hours(normal_seconds, load, lambda: touched, add_normal_seconds)
-            rewrite_hours(recoveries, load, lambda: affected, match_alerts)
+            known = near(recoveries.changes(affected), new_marks).selectExpr(*recoveries.columns)
+            marks = normal_seconds.read_hours(widened(affected, 1))
+            open_alerts = alerts.union(known.select(alerts.columns))
+            matched = alert_recoveries(open_alerts, marks, within_seconds)
+            recoveries.append(matched.subtract(known), load)
 
     timeline = classified_timeline(readings, rules).selectExpr(
         "seq", "device_id", "ts", "status = 'ALERT' AS is_alert"

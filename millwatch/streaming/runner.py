@@ -6,21 +6,25 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millwatch.session import default_settings
+from millwatch.session import default_settings, forced_settings, write_settings
 from millwatch.storage import filesystem
-from millwatch.storage.tables import write_settings
 
 # In place of a trigger interval: work through what is there, and then stop.
 CATCH_UP = None
 
+# A checkpoint keeps the number of partitions of its first run, so that must not depend on how many
+# executors happened to be there. This one applies unless the caller or the session chooses.
+STATE_PARTITIONS = 32
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    """Keep state off the heap, in one partition per core, and commit only its changes."""
+    """Keep state off the heap, and commit only its changes."""
     settings = {
         **write_settings(spark),
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: str(STATE_PARTITIONS),
         "spark.sql.streaming.stateStore.providerClass": (
             f"{_STREAMING}.state.RocksDBStateStoreProvider"
         ),
@@ -36,14 +40,19 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
 
 
 def start_stream(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every_seconds: float | None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    every_seconds: float | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that runs a batch at the given interval, or once for `CATCH_UP`."""
     if every_seconds is CATCH_UP:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-    with default_settings(spark, _stream_settings(spark, checkpoint)):
+    chosen = forced_settings(spark, {_PARTITIONS: state_partitions} if state_partitions else {})
+    with chosen, default_settings(spark, _stream_settings(spark, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -53,6 +62,7 @@ def for_each_load(
     checkpoint: str,
     every_seconds: float | None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to `handle`, with a load name that is the same if it is repeated."""
 
@@ -62,7 +72,7 @@ def for_each_load(
         handle(batch, f"{query_id[:8]}-{batch_id:010d}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(named)
-    return start_stream(stream.sparkSession, writer, checkpoint, every_seconds)
+    return start_stream(stream.sparkSession, writer, checkpoint, every_seconds, state_partitions)
 
 
 def ticks(spark: SparkSession) -> DataFrame:

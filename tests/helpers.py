@@ -2,12 +2,14 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from millwatch.schemas import PAYLOAD, wire_name
 from millwatch.sources.captures import TABLES
@@ -155,3 +157,18 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(result, capture, statement):
     columns, expected = run_sql(capture, statement)
     assert_same_rows(rows(result, *columns), expected)
+
+
+@contextmanager
+def stopped_at(owner, step, calls_before=0):
+    """Cut the power when the step is reached, after it has run so many times."""
+    original, allowed = getattr(owner, step), iter(range(calls_before))
+
+    def cut(*args, **options):
+        if next(allowed, None) is None:
+            raise RuntimeError("power cut")
+        return original(*args, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(owner, step, cut)
+        yield

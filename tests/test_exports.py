@@ -1,11 +1,13 @@
 import math
+import os
+import time
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from millwatch.jobs.gauges import export_gauges, read_scrape, write_scrape
+from millwatch.jobs.gauges import export_gauges, read_scrape, start_gauge_refresh, write_scrape
 from millwatch.jobs.words import write_word_counts
 from millwatch.operators.documents import snapshot_rows, summary_rows
 from millwatch.operators.gauges import HELP_TEXTS, parse_scrape
@@ -13,7 +15,10 @@ from millwatch.operators.words import count_ascii_fields, count_words
 from millwatch.plans.stages import latest_gauges, render_gauges
 from millwatch.sources.captures import read_table
 from millwatch.sources.files import scan_documents
-from tests.helpers import assert_same_rows, rows
+from millwatch.storage import filesystem
+from millwatch.storage.exports import KEPT_VERSIONS, Export
+from millwatch.streaming.runner import await_streams
+from tests.helpers import assert_same_rows, rows, stopped_at
 
 
 def _text(folder):
@@ -25,7 +30,7 @@ def test_scrape_text_has_headers_before_each_metric(spark, warehouse, many_tasks
     frame = spark.createDataFrame(gauges, "metric string, device string, value double")
     write_scrape(warehouse, frame, "mill_")
 
-    lines = _text(warehouse.scrape_export).splitlines()
+    lines = Path(warehouse.scrape_export.file).read_text().splitlines()
     start = lines.index("# HELP mill_sensor1 Latest temperature")
     assert lines[start + 1 : start + 4] == [
         "# TYPE mill_sensor1 gauge",
@@ -45,7 +50,7 @@ def test_rendered_gauges_read_back_exactly(spark, any_capture):
 
 def test_skipped_files_are_reported(spark, warehouse, odd_capture):
     export_gauges(warehouse, read_table(spark, odd_capture, "exporter_files"))
-    reasons = Counter(rows(spark.read.json(warehouse.skipped_files), "reason"))
+    reasons = Counter(rows(spark.read.json(warehouse.skipped_files.current), "reason"))
     assert reasons == {("malformed",): 9, ("empty",): 1, ("unknown_kind",): 1}
 
 
@@ -58,6 +63,59 @@ def test_gauges_outlive_the_file_that_set_them(spark, warehouse, tmp_path):
     assert sorted(rows(read_scrape(warehouse))) == [("motor1", "1", 7.0), ("motor2", "1", 6.0)]
 
 
+def test_gauges_and_their_text_survive_a_failed_write(spark, warehouse, tmp_path):
+    snapshot, text = tmp_path / "snapshot.json", Path(warehouse.scrape_export.file)
+
+    def export(device):
+        snapshot.write_text(f'[{{"DeviceId": {device}, "motor1": 5}}]')
+        export_gauges(warehouse, scan_documents(spark, str(snapshot), "snapshot"))
+
+    export(1)
+    before = text.read_text()
+    with stopped_at(filesystem, "join_parts"):
+        export(2)
+    assert text.read_text() == before and rows(read_scrape(warehouse), "device") == [("1",)]
+    export(3)
+    assert sorted(rows(read_scrape(warehouse), "device")) == [("1",), ("2",), ("3",)]
+
+
+def test_the_newer_file_wins_whatever_its_name(spark, warehouse, tmp_path):
+    (folder := tmp_path / "versions").mkdir()
+    for version in (9, 10):
+        (folder / f"v{version}.json").write_text(f'[{{"DeviceId": 1, "motor1": {version}}}]')
+        os.utime(folder / f"v{version}.json", (version, version))
+    export_gauges(warehouse, scan_documents(spark, str(folder), "snapshot"))
+    assert rows(read_scrape(warehouse), "value") == [(10.0,)]
+
+
+def test_an_export_is_whole_while_it_is_replaced_and_drops_only_its_own_versions(spark, tmp_path):
+    def write(folder):
+        seen.append(export.version)
+        Path(folder).mkdir()
+
+    seen, export = [], Export(spark, str(tmp_path))
+    Export(spark, str(tmp_path)).replace(write, "earlier-run")
+    for version in range(10):
+        export.replace(write, str(version))
+    assert seen == [None, "earlier-run", *map(str, range(9))]
+    kept = {"current", "earlier-run", *map(str, range(9 - KEPT_VERSIONS, 10))}
+    assert {path.name for path in tmp_path.iterdir()} == kept
+
+
+def test_the_refresh_loop_follows_a_file_that_comes_later(warehouse, tmp_path):
+    snapshot, text = tmp_path / "snapshot.json", Path(warehouse.scrape_export.file)
+    deadline = time.monotonic() + 120
+
+    def has_followed():
+        if text.exists() and not snapshot.exists():
+            snapshot.write_text('[{"DeviceId": 1, "motor1": 5}]')
+        return snapshot.exists() and 'plant_motor1{device="1"} 5.0' in text.read_text()
+
+    refresh = start_gauge_refresh(warehouse, str(snapshot), every_seconds=0.1)
+    await_streams(refresh, until=lambda: has_followed() or time.monotonic() > deadline)
+    assert has_followed()
+
+
 def test_documents_are_read_from_files_of_many_lines(spark, tmp_path):
     (tmp_path / "latest.json").write_text('[\n{"DeviceId": 2},\n{"DeviceId": 1}\n]')
     (tmp_path / "hour.json").write_text('{\n  "3": {\n    "total_count": 360\n  }\n}')

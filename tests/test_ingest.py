@@ -51,7 +51,7 @@ def test_landing_resumes_without_losing_or_doubling(spark, warehouse, tmp_path):
     for offset, second in [(0, 0), (2, 60), (4, 0)]:
         good, bad = message(offset, payload(reading(second=second))), message(offset + 1, "{")
         add_file(topic.path, "sensor_messages", [good, bad])
-        await_streams(*start_landing(topic, warehouse, CATCH_UP))
+        await_streams(start_landing(topic, warehouse, CATCH_UP))
 
     uncommitted = Path(warehouse.raw.path, "year=2025/month=01/day=01/hour=00/minute=00")
     add_file(uncommitted, "readings", [reading()])
@@ -69,7 +69,7 @@ def test_landing_resumes_without_losing_or_doubling(spark, warehouse, tmp_path):
 def test_backfill_goes_on_from_where_it_was_stopped(spark, warehouse, tmp_path):
     topic = FileTopic(spark, str(tmp_path / "topic"))
     add_file(topic.path, "sensor_messages", [message(0, payload()), message(1, None)])
-    await_streams(*start_landing(topic, warehouse, CATCH_UP))
+    await_streams(start_landing(topic, warehouse, CATCH_UP))
     backfill(topic, warehouse)
     add_file(topic.path, "sensor_messages", [message(2, payload(isFail="true"))])
     backfill(topic, warehouse)

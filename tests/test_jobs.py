@@ -11,14 +11,14 @@ from millwatch.jobs import summaries
 from millwatch.jobs.compaction import CompactionError, compact_raw
 from millwatch.jobs.device_state import apply_load
 from millwatch.jobs.repair import repair_check_rows
-from millwatch.operators.classify import classify, status_rows
-from millwatch.operators.documents import summary_documents
-from millwatch.operators.summary import error_summary
+from millwatch.operators.classify import status_rows
+from millwatch.operators.documents import summary_lines
 from millwatch.plans.audits import raw_file_compaction
 from millwatch.plans.shared_sql import CLASSIFIED
 from millwatch.schemas import READING
 from millwatch.storage.merging import Staging
-from millwatch.storage.tables import Ledger, StatusTables
+from millwatch.storage.status import StatusTables
+from millwatch.storage.tables import Ledger
 from millwatch.storage.warehouse import Warehouse
 from tests.helpers import add_file, assert_matches_sql, assert_same_rows, at, frame, reading, rows
 
@@ -52,7 +52,7 @@ def test_the_hourly_job_replaces_only_its_hour(warehouse):
 
     assert warehouse.summary.read().count() == 3
     assert _data_files(warehouse.summary.path, MIDNIGHT.shifted(-1).folder) == other_hour
-    (document,) = _data_files(warehouse.summary_export)
+    (document,) = _data_files(warehouse.summary_export.current)
     assert json.loads(document.read_text()) == {
         "0": {"total_count": 1, "error_count": 0, "error_rate": 0.0},
         "7": {"total_count": 3, "error_count": 1, "error_rate": 33.33},
@@ -84,11 +84,14 @@ def test_inspection_looks_at_the_previous_hour_by_default(warehouse, monkeypatch
     ]
 
 
-def test_a_large_fleet_is_exported_in_several_documents(spark):
-    readings = frame(spark, "readings", [reading(device_id=device) for device in range(50)])
-    documents = rows(summary_documents(error_summary(classify(readings)), devices_per_document=10))
-    assert len(documents) > 1
-    assert sorted(int(key) for (text,) in documents for key in json.loads(text)) == list(range(50))
+@pytest.mark.parametrize("documents", [1, 3])
+def test_the_number_of_documents_does_not_depend_on_the_fleet(spark, tmp_path, documents):
+    figures = "3 AS total_count", "1 AS error_count", "100 / 3 AS error_rate"
+    summary = spark.range(100_001).selectExpr("id AS device_id", *figures)
+    summary_lines(summary, documents).write.text(str(tmp_path / "export"))
+    exported = [json.loads(path.read_text()) for path in _data_files(tmp_path)]
+    assert len(exported) == documents
+    assert sorted(int(key) for document in exported for key in document) == list(range(100_001))
 
 
 def test_a_refresh_rewrites_only_touched_hours_and_only_once(warehouse):

@@ -2,11 +2,15 @@ import json
 from collections import Counter
 from datetime import timedelta
 from io import BytesIO
+from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from millwatch.jobs import polling
 from millwatch.jobs.polling import poll_once, start_polling
 from millwatch.operators.polling import poll_outcomes
 from millwatch.plans.polling import device_poll_publish, reading_topic_replay
@@ -14,7 +18,7 @@ from millwatch.plans.replays import reading_topic
 from millwatch.plans.stages import encode_readings
 from millwatch.schemas import MESSAGE, PAYLOAD
 from millwatch.sources import devices
-from millwatch.sources.topics import KafkaTopic, from_kafka, open_topic
+from millwatch.sources.topics import FileTopic, KafkaTopic, from_kafka, open_topic
 from millwatch.streaming.runner import await_streams
 from tests.helpers import assert_same_rows, at, captured, frame, json_object, records, rows
 
@@ -93,8 +97,8 @@ def test_periodic_polling_runs_cycle_after_cycle_and_can_be_started_again(spark,
     client = _scripted_client(spark, warehouse, {1: [(200, '{"DeviceId": 1}')]})
 
     def poll_twice():
-        polling = start_polling(client, topic, warehouse, every_seconds=0.1)
-        await_streams(polling, until=lambda: len(polling.recentProgress) >= 2)
+        loop = start_polling(client, topic, warehouse, every_seconds=0.1)
+        await_streams(loop, until=lambda: len(loop.recentProgress) >= 2)
 
     poll_twice()
     poll_twice()
@@ -164,4 +168,45 @@ def test_kafka_subscribers_start_at_the_latest_offset(spark, monkeypatch):
         "kafka.bootstrap.servers": "one.invalid:9092",
         "subscribe": "readings",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "1000000",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
+
+
+def test_what_is_published_to_kafka_is_read_back(spark, monkeypatch):
+    broker = {}
+
+    def save(writer, topic, **options):
+        assert (options["kafka.compression.type"], options["kafka.linger.ms"]) == ("gzip", "50")
+        sent = writer._df.selectExpr("binary(key) AS key", "binary(value) AS value")
+        broker[topic] = sent.selectExpr("*", "0 AS partition", "0L AS offset", "now() AS timestamp")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader, subscribe, **_: broker[subscribe])
+    topic = open_topic(spark, "kafka://one.invalid:9092/alerts?kafka.linger.ms=50")
+    topic.publish(spark.sql("SELECT '7' AS msg_key, '{}' AS msg_value, 1 AS other"), "load")
+    assert rows(topic.read(), "msg_key", "msg_value") == [("7", "{}")]
+
+
+def test_a_publication_reads_only_the_one_before_it(spark, tmp_path):
+    topic, offsets = FileTopic(spark, str(tmp_path)), []
+    for load, count in enumerate([2, 2, 0, 2]):
+        topic.publish(spark.range(count).selectExpr("'7' AS msg_key", "'' AS msg_value"), str(load))
+        offsets += sorted(rows(FileTopic(spark, f"{tmp_path}/{load}").read(), "topic_offset"))
+        # Older files are deliberately corrupted, so that reading one would fail.
+        for older in Path(tmp_path, str(load - 1)).glob("part-*"):
+            older.write_text("unreadable")
+    assert offsets == sorted(set(offsets)) and len(offsets) == 6
+
+
+def test_the_loop_waits_out_its_interval_or_warns(warehouse, monkeypatch, caplog):
+    durations, now, waits = [4, 10, 12.5], [0], []
+
+    def poll(*args):
+        now[0] += durations.pop(0) if durations else 1
+
+    monkeypatch.setattr(polling, "poll_once", poll)
+    monkeypatch.setattr(polling, "time", SimpleNamespace(monotonic=lambda: now[0], sleep=waits.append))
+    await_streams(start_polling(None, None, warehouse), until=lambda: len(waits) >= 2)
+    assert waits[:2] == [6, 9]
+    assert [record.args[0] for record in caplog.records if "cycle took" in record.msg] == [10, 12.5]

@@ -12,6 +12,7 @@ from millwatch.operators.classify import FLAGS
 from millwatch.operators.ordering import numbered
 from millwatch.plans import classification, gauges, incidents, liveness, stages, summaries
 from millwatch.plans.replays import alert_topic
+from millwatch.session import default_settings, run_together, write_settings
 from millwatch.sinks.files import SNAPSHOT_ORDER
 from millwatch.sources.files import scan_or_empty, scan_snapshot
 from millwatch.sources.topics import open_topic
@@ -28,6 +29,7 @@ from millwatch.streaming.runner import CATCH_UP, await_streams
 from tests.helpers import (
     add_file,
     assert_matches_sql,
+    at,
     message,
     payload,
     reading,
@@ -45,7 +47,7 @@ DELIVERIES = [
 
 
 def _interval_snapshot(warehouse):
-    stored = scan_snapshot(warehouse.spark, warehouse.interval_snapshot, INTERVAL_SNAPSHOT)
+    stored = scan_snapshot(warehouse.spark, warehouse.interval_snapshot.current, INTERVAL_SNAPSHOT)
     return numbered(stored, SNAPSHOT_ORDER)
 
 
@@ -62,7 +64,7 @@ LIVE_TABLES = {
     ),
     "gauges": (
         live_tables.start_live_gauges,
-        lambda warehouse: scan_or_empty(warehouse.spark, warehouse.gauges, GAUGE),
+        lambda warehouse: scan_or_empty(warehouse.spark, warehouse.gauges.current, GAUGE),
         gauges.STREAM_GAUGE_STATE_SQL,
     ),
     "sessions": (
@@ -136,7 +138,7 @@ def test_the_classifier_feeds_each_output_once(warehouse, delivered):
 
     assert_matches_sql(warehouse.status.read(), delivered, stages.CLASSIFY_STATUS_SQL)
     assert sorted(rows(alerts.read(), "msg_key")) == [("7",), ("7",), ("7",), ("8",)]
-    parts = sorted(Path(warehouse.snapshot_export).glob("*.json"))
+    parts = sorted(Path(warehouse.snapshot_export.current).glob("*.json"))
     snapshot = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert [row["time"] for row in snapshot] == sorted(row["time_text"] for row in DELIVERIES[-1])
 
@@ -182,9 +184,52 @@ def test_running_streams_pass_on_a_message_that_comes_after_their_start(spark, w
     deadline = time.monotonic() + 120
     await_streams(
         classifier,
-        *landing,
+        landing,
         until=lambda: time.monotonic() > deadline
         or any(progress.numInputRows for progress in classifier.recentProgress),
     )
     assert rows(warehouse.status.read(), "status") == [("ALERT",)]
     assert rows(alerts.read(), "msg_key") == [("7",)]
+
+
+def test_landing_and_classification_read_each_row_once(spark, warehouse, tmp_path):
+    topic = open_topic(spark, str(tmp_path / "topic"))
+    values = [payload(), payload(isFail="true"), "{"] * 10
+    add_file(topic.path, "sensor_messages", [message(*pair) for pair in enumerate(values)])
+    await_streams(landing := start_landing(topic, warehouse, CATCH_UP))
+    readings, alerts = warehouse.raw.stream(), alert_topic(warehouse)
+    await_streams(rating := start_classification(readings, warehouse, alerts, every_seconds=CATCH_UP))
+    read = [sum(step.numInputRows for step in query.recentProgress) for query in (landing, rating)]
+    assert read == [30, 20]
+
+
+def test_a_reading_adds_only_the_recoveries_that_it_changes(warehouse):
+    def deliver(readings):
+        add_file(warehouse.raw.path, "readings", readings)
+        stream = warehouse.raw.stream()
+        await_streams(live_tables.start_recoveries(stream, warehouse, every_seconds=CATCH_UP))
+        return warehouse.recoveries.changes()
+
+    files = set(deliver([reading(n, 60 * n, is_fail=True) for n in range(50)]).inputFiles())
+    assert set(deliver([reading(50, 600, device_id=8)]).inputFiles()) == files
+    changes = deliver([reading(51, 601)])
+    assert changes.count() == 52 and set(changes.inputFiles()) > files
+    deliver([reading(52, 550)])
+    cleared = rows(warehouse.recoveries.read().where("NOT escalated"), "seq", "recovered_at")
+    assert sorted(cleared) == [(8, at(550)), (9, at(550)), (10, at(601))]
+
+
+def test_the_caller_chooses_the_partitions_of_the_state(spark, warehouse):
+    add_file(warehouse.raw.path, "readings", [reading()])
+    await_streams(live_tables.start_live_gauges(warehouse.raw.stream(), warehouse, CATCH_UP, 3))
+    assert len(list(Path(warehouse.checkpoint("gauges")).glob("state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_steps_that_run_together_leave_the_settings_alone(spark):
+    def step():
+        before = spark.conf.getAll
+        with default_settings(spark, write_settings(spark)):
+            assert spark.conf.getAll == before
+
+    run_together(spark, [step])
