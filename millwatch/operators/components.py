@@ -17,7 +17,8 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:
-    return aggregate(links, ["high"], root="min(low)").toDF(key, "root")
+    """Stored, because Spark cannot split a hot key of a join that comes straight from an aggregate."""
+    return checkpointed(aggregate(links, ["high"], root="min(low)").toDF(key, "root"))
 
 
 def component_roots(links: DataFrame) -> DataFrame:
