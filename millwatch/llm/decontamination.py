@@ -107,7 +107,7 @@ class Decontamination:
             items = stage(_texts(benchmark, "item_id").mapInArrow(self._item_windows, _WINDOW))
             hits = self._hits(on_all_cores(_texts(documents, "doc_id")), items, stage)
             best = "min(struct(-coverage AS missed, changed_slots, item_id, matched_words))"
-            of_pattern = aggregate(self._quotations(hits, items), ["pattern"], best=best)
+            of_pattern = stage(aggregate(self._quotations(hits, items), ["pattern"], best=best))
             quoting = hits.select("id", "pattern").distinct().join(of_pattern, "pattern")
             return staged(
                 aggregate(quoting, ["id AS doc_id"], best="min(best)").selectExpr(

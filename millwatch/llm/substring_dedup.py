@@ -112,7 +112,8 @@ class SubstringDedup:
         anchors = 2 * text_bytes(texts) // (_TEXT_BYTES_PER_WORD * (self._margin + 2))
         repeats = Repeats.sized_for(texts.sparkSession, anchors)
         found = stage(repeats.find(texts, partial(self._emit_anchors, repeats), _ANCHOR))
-        firsts = aggregate(found, ["key"], ref="min(struct(doc_id, place))")
+        # Spark splits a hot key of a join only if neither side comes straight from an aggregate.
+        firsts = stage(aggregate(found, ["key"], ref="min(struct(doc_id, place))"))
         pointing = derive(
             found.join(firsts, "key").where("ref.doc_id <> doc_id OR ref.place <> place"),
             ref_id="ref.doc_id",
