@@ -33,7 +33,8 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     if named.groupBy("doc_id").count().where("count > 1").count() == 0:
         return named
     best = F.expr("max_by(row, struct(row.text, to_json(row))) AS row")
-    return named.selectExpr("doc_id", "struct(*) AS row").groupBy("doc_id").agg(best).select("row.*")
+    rivals = named.selectExpr("doc_id", "struct(*) AS row")
+    return rivals.groupBy("doc_id").agg(best).select("row.*")
 
 
 def total(rows: DataFrame, expression: str) -> int:

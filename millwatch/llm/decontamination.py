@@ -82,7 +82,7 @@ def _texts(rows: DataFrame, id_column: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Decontamination:
-    """A document quotes an item if matching windows cover `min_words` of it, or all of a shorter one.
+    """A document quotes an item if matches cover `min_words` of it, or all of a shorter one.
 
     Windows have `width` words. A shorter item is one window, unless it has fewer than
     `shortest_item` words: then it is no evidence and matches nothing, like a null or empty one.
@@ -176,7 +176,9 @@ class Decontamination:
             places="sequence(place, place + size(words) - 1)",
             bound=f"filter({slots}, slot -> slot.kind <> {FIXED})",
         )
-        united = {name: f"array_distinct(flatten(collect_set({name})))" for name in ("places", "bound")}
+        united = {
+            name: f"array_distinct(flatten(collect_set({name})))" for name in ("places", "bound")
+        }
         pair = ["pattern", "item", "item_id", "n_words"]
         alignments = derive(
             aggregate(windows, [*pair, "verbatim", "at - place"], **united),

@@ -121,7 +121,7 @@ class Repeats:
         return cls(parts_for(spark, entries, BUCKET_RECORDS))
 
     def short_keys(self, hashes: np.ndarray) -> np.ndarray:
-        """Keys of 32 bits besides the bucket, for searches in which a false match costs only time."""
+        """Keys of 32 bits besides the bucket, for searches where a false match costs only time."""
         return (hashes % np.uint64(self.buckets << 32)).view(np.int64)
 
     def find(

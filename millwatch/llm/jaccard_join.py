@@ -63,7 +63,8 @@ class JaccardJoin:
     """Links documents whose sets of `width`-word shingles share `percent` of their union.
 
     A task verifies two blocks at a time, each of at most `block_sets` sets and about
-    `block_shingles` shingles. Shingles are compared by 64-bit hashes.
+    `block_shingles` shingles. Shingles are compared by 64-bit hashes. The result is exact at any
+    threshold, but at 50 percent or less the signatures tell sets apart too poorly for large tables.
     """
 
     width: int = 5
@@ -127,9 +128,8 @@ class JaccardJoin:
             ids, filled = chunk["doc_id"].to_numpy()[visits.owner], visits.segments.lengths > 0
             visit = np.concatenate([np.arange(len(ids)), visits.visit_of_segment[filled]])
             keys = repeats.short_keys(np.concatenate([mix(ids), visits.subsets()[filled]]))
-            entries = records(
-                _SCREENED, len(keys), key=keys, count=1, doc_id=ids[visit], depth=visits.depth[visit]
-            )
+            owners = {"doc_id": ids[visit], "depth": visits.depth[visit]}
+            entries = records(_SCREENED, len(keys), key=keys, count=1, **owners)
             own = entries[: len(ids)]
             own["count"], own["size"] = 2, sets.lengths[visits.owner]
             own["spare"] = visits.per_visit(filled) - visits.units
@@ -281,7 +281,8 @@ class JaccardJoin:
             held[sets.row(row)] = True
             common = Ragged(held[partners.values], partners.offsets).sums()
             held[sets.row(row)] = False
-            met[met] = 100 * common >= self.percent * (len(sets.row(row)) + partners.lengths - common)
+            union = len(sets.row(row)) + partners.lengths - common
+            met[met] = 100 * common >= self.percent * union
             reached, first = np.unique(joined[met], return_index=True)
             links += [(ids[row], other) for other in ids[met][first]]
             joined[np.isin(joined, reached)] = joined[row]

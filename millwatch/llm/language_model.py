@@ -35,7 +35,7 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 
 
 def word_facts(samples: int) -> np.dtype:
-    """A word's count and, per sample, the tables in its restaurant and its seating in the parent."""
+    """A word's count and, per sample, its restaurant's tables and its seating in the parent."""
     seating = [(name, "i8", (samples,)) for name in ("own_tables", "customers", "tables")]
     return np.dtype([("count", "i8"), *seating])
 

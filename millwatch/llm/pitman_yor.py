@@ -79,7 +79,7 @@ def _bucket(rows: pa.Table) -> int:
 
 @dataclass(frozen=True)
 class _Sampler:
-    """The steps that run in tasks. Draws are seeded by sweep and bucket, so they can be repeated."""
+    """The steps that run in tasks. Draws are seeded by sweep and bucket, and so repeatable."""
 
     prior: Prior
     buckets: int
@@ -115,7 +115,8 @@ class _Sampler:
         rows = unpack(sent["pack"], _PAIR).values
         pairs = _sum_counts(rows, self.keys(rows))
         once = pairs["count"] == 1
-        return _row(bucket=_bucket(sent), pack=pack(pairs[~once]), once=pack(self.keys(pairs[once])))
+        packs = {"pack": pack(pairs[~once]), "once": pack(self.keys(pairs[once]))}
+        return _row(bucket=_bucket(sent), **packs)
 
     def seat(self, sweep: int, mass: float, bucket: int, pairs: np.ndarray, replies: pa.Table):
         """Draw the tables of repeated pairs. Sweep 0 seats each pair at one table."""
@@ -126,11 +127,14 @@ class _Sampler:
         known = known[np.argsort(known["word"])]
         words = np.ascontiguousarray(known["word"])
         readiness = look_up(words, known["readiness"], pairs["context"]).astype(np.float64)
-        rates = self.prior.discount * readiness * look_up(words, known["mass"], pairs["word"]) / mass
+        in_parent = look_up(words, known["mass"], pairs["word"]) / mass
+        rates = self.prior.discount * readiness * in_parent
         random = self.random(sweep, bucket, PAIRS)
         return draw_tables(pairs["count"], rates, self.prior.discount, random)
 
-    def reseat_pairs(self, sweep: int, mass: float, stored: pa.Table, replies: pa.Table) -> pa.Table:
+    def reseat_pairs(
+        self, sweep: int, mass: float, stored: pa.Table, replies: pa.Table
+    ) -> pa.Table:
         pairs = unpack(stored["pack"], _PAIR).values
         joined = pairs["count"] - self.seat(sweep, mass, _bucket(stored), pairs, replies)
         words, at = np.unique(np.stack([pairs["context"], pairs["word"]]), return_inverse=True)
@@ -174,7 +178,9 @@ class _Sampler:
         )
         return pa.Table.from_pylist([seating, *answers])
 
-    def store_pairs(self, masses: dict[int, float], stored: pa.Table, replies: pa.Table) -> pa.Table:
+    def store_pairs(
+        self, masses: dict[int, float], stored: pa.Table, replies: pa.Table
+    ) -> pa.Table:
         """Repeating the draws of the sampled sweeps is cheaper than having stored them."""
         pairs, once = unpack(stored["pack"], _PAIR).values, unpack(stored["once"], np.uint64).values
         draws = (self.seat(*sample, _bucket(stored), pairs, replies) for sample in masses.items())

@@ -71,7 +71,7 @@ class SubstringDedup:
         return self.window // 2
 
     def duplicate_spans(self, documents: DataFrame) -> DataFrame:
-        """Rows of `doc_id`, `start` and `stop` in words, which may overlap, that cover what repeats."""
+        """What repeats, as rows of `doc_id`, `start` and `stop` in words. Spans may overlap."""
         return self._spans(self._texts(documents))
 
     def remove(self, documents: DataFrame) -> DataFrame:
@@ -185,7 +185,8 @@ class SubstringDedup:
                 spans += factors + [(row["doc_id"], at, at + self.window) for at in starts]
                 counts += [2] * len(factors) + [1] * len(starts)
                 digests += [xxh3_128_digest(b"\n%d %d %d" % span) for span in factors]
-                digests += [xxh3_128_digest(b" ".join(words[at : at + self.window])) for at in starts]
+                windows = (b" ".join(words[at : at + self.window]) for at in starts)
+                digests += map(xxh3_128_digest, windows)
             key, check = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
             doc_id, start, stop = np.array(spans, np.int64).reshape(-1, 3).T
             fields = {"doc_id": doc_id, "start": start, "stop": stop}

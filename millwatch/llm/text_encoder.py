@@ -1,6 +1,7 @@
 """Token ids of many texts, exactly as the `tokenizers` library gives them."""
 
 import json
+import re
 from itertools import batched, chain
 
 import numpy as np
@@ -42,7 +43,7 @@ def encodes_words_alone(definition: dict) -> bool:
         all(step in _WITHIN_WORDS for step in normalizers)
         and first in _DROPS_WHITE_SPACE
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and not any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
     )
 
 

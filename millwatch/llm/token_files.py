@@ -180,7 +180,7 @@ def read_token_files(
     convert: Callable[[Ragged], dict[str, pa.Array]] = _as_lists,
     columns: str = "token_ids array<bigint>",
 ) -> DataFrame:
-    """Per document: `doc_id`, `start` (the ids of all documents before it), `n_tokens`, `token_ids`.
+    """Per document: `doc_id`, `start` (the number of ids before it), `n_tokens`, `token_ids`.
 
     To get other `columns` in place of the last, pass a function that makes them from the ids of a
     frame's documents. The ids then never leave the task that decodes them.

@@ -50,7 +50,8 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, capture):
         mirrored="reverse(text)",
         fingerprint="0",
     )
-    rows = fingerprints.compare_versions(versions, "same", "touched", "halved", "mirrored").collect()
+    names = "same", "touched", "halved", "mirrored"
+    rows = fingerprints.compare_versions(versions, *names).collect()
     assert all(row.near_same == 1 > row.near_touched and row.near_mirrored >= 0 for row in rows)
     ordered = sum(row.near_touched > row.near_halved > row.near_mirrored for row in rows)
     assert ordered > 0.98 * len(rows)

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations, count
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -73,15 +73,12 @@ def test_the_threshold_itself_links(spark):
 
 
 def test_a_set_crowded_into_one_segment_still_finds_its_partner(spark):
-    def sets_of(texts):
-        return Visits(shingle_sets(pa.array(texts), 1), 50)
-
-    texts = [f"a{index} b{index}" for index in range(200)]
-    crowded = np.array(texts)[sets_of(texts).needs_empty_subsets()].tolist()
-    extra = (f"c{index} d{index}" for index in count())
-    assert crowded
-    partners = [f"{text} {next(extra)}" for text in crowded for _ in range(100)]
-    assert_exact(spark, crowded + partners, JaccardJoin(width=1, percent=50))
+    words = pa.array(sorted(set(prose(0, 3000))))
+    by_hash = words.take(np.argsort(shingle_sets(words, 1).values)).to_pylist()
+    texts = [" ".join(by_hash[:6]), " ".join(by_hash[:8]), " ".join(by_hash[-6:])]
+    assert Visits(shingle_sets(pa.array(texts), 1), 75).needs_empty_subsets().all()
+    found = assert_exact(spark, texts, JaccardJoin(width=1))
+    assert len({group for _, group in found.values()}) == 2
 
 
 def test_a_third_of_the_rows_may_be_near_copies_without_being_paired(spark, monkeypatch):

@@ -38,7 +38,8 @@ def test_draws_follow_the_conditional_distribution(customers, rate):
     tables = np.arange(customers + 1)
     logs = log_stirling_numbers(0.8, customers)[customers] + tables * np.log(rate)
     expected = np.average(tables, weights=np.exp(logs - logs.max()))
-    drawn = draw_tables(np.full(20000, customers), np.full(20000, rate), 0.8, np.random.default_rng(0))
+    dishes = np.full(20000, customers), np.full(20000, rate)
+    drawn = draw_tables(*dishes, 0.8, np.random.default_rng(0))
     assert 1 <= drawn.min() and drawn.max() <= customers
     assert drawn.mean() == pytest.approx(expected, rel=0.02)
 

@@ -27,7 +27,8 @@ def test_the_alignment_is_the_best_within_its_band(pattern, text, diagonal, reac
     for i, item in enumerate(pattern):
         for j in range(max(i + diagonal - reach, 0), min(i + diagonal + reach + 1, len(text))):
             paired = best.get((i - 1, j - 1), 0) + (MATCH if item == text[j] else MISMATCH)
-            best[i, j] = max(0, paired, best.get((i - 1, j), 0) + GAP, best.get((i, j - 1), 0) + GAP)
+            skipped = max(best.get((i - 1, j), 0), best.get((i, j - 1), 0)) + GAP
+            best[i, j] = max(0, paired, skipped)
     found = align(np.array(pattern), np.array(text), diagonal, reach)
     assert found.score == max(best.values(), default=0)
     assert found.score <= MATCH * found.matched <= MATCH * (found.stop - found.start)

@@ -31,7 +31,8 @@ def assert_standard_mix(plan, documents):
     )
     for source, target in expected_targets(sizes).items():
         rows, rate = by_source[source], target / max(sizes[source], 1)
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in rows)
+        assert all(row.source_size == sizes[source] for row in rows)
+        assert all(row.target == pytest.approx(target) for row in rows)
         assert all(math.floor(rate) <= row.copies <= math.ceil(rate) for row in rows)
         assert abs(sum(row.copies for row in rows) - rate * len(rows)) < 1
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows)
@@ -46,7 +47,8 @@ def test_the_query_meets_its_targets_alike_on_every_run(spark, capture):
 def test_hot_null_and_wordless_sources(spark, many_tasks):
     sources = ["hot"] * 5 + ["Z", "a", "", None, "￿", "🙂"]
     rows = [(at, "w " * (at % 7), None, sources[at % 11]) for at in range(900)]
-    rows += [(-1, None, None, "wordless"), *((1000 + at, text, "en", "odd") for at, text in enumerate(AWKWARD_TEXTS))]
+    rows += [(at, text, "en", "odd") for at, text in enumerate(AWKWARD_TEXTS, 1000)]
+    rows.append((-1, None, None, "wordless"))
     plan = queries.standard_mix(frame(spark, [*rows, rows[5], (None, "no id", "en", "a")]))
     assert_standard_mix(plan.collect(), rows)
 

@@ -53,5 +53,6 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
 
 def test_the_query_counts_whole_texts(spark, capture):
     expected = {doc_id: sizes(text) for doc_id, text in stored_texts(capture).items()}
-    found = by_id(queries.document_token_counts(spark, capture), "n_bytes", "n_tokens", "over_limit")
+    counts = queries.document_token_counts(spark, capture)
+    found = by_id(counts, "n_bytes", "n_tokens", "over_limit")
     assert found == {doc_id: (*size, size[1] > 1024) for doc_id, size in expected.items()}
