@@ -29,7 +29,8 @@ def repair_check_rows(
         loads = {"start": 0 if all_loads else plan["stop"], "stop": len(status.journal)}
         plan = {"load": f"repair-{len(repairs)}", **loads, "finished": False}
         repairs.append(plan)
-    repair, entries = plan["load"], status.journal.read(plan["start"])[: plan["stop"] - plan["start"]]
+    repair = plan["load"]
+    entries = status.journal.read(plan["start"])[: plan["stop"] - plan["start"]]
     decided = Staging(warehouse.spark, status.path, STATUS_ROW).hold(
         repair, lambda: reclassify_leniently(status.read_loads(entries, undated_only=True), rules)
     )

@@ -73,10 +73,11 @@ def import_tables(
         {"timestamp": "ts", "processed_at": "stored_at"}
     )
     rated = derive(gather_by_status(stored, rules), processed_at="nvl(stored_at, processed_at)")
-    run_together(
-        spark,
-        [lambda: warehouse.raw.append(readings, load), lambda: warehouse.status.append(rated, load)],
-    )
+    outputs = [
+        lambda: warehouse.raw.append(readings, load),
+        lambda: warehouse.status.append(rated, load),
+    ]
+    run_together(spark, outputs)
 
     unusable = raw.union(processed.select(raw.columns)).where(lacks_column)
     report = warehouse.unusable_files.add(aggregate(unusable, ["file"], row_count="count(*)"), load)

@@ -57,7 +57,8 @@ def expire_status(
         )
         both = single.union(status.read_expired(hours).select(single.columns))
         load = f"expiry-{uuid.uuid4().hex}"
-        counted = status.expired_figures.add(combine_figures(both, ["device_id", "hour_start"]), load)
+        figures = combine_figures(both, ["device_id", "hour_start"])
+        counted = status.expired_figures.add(figures, load)
         warehouse.summary.replace_hours(filter_known_devices(counted))
         status.expire(due, load)
     return hours

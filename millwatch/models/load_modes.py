@@ -105,10 +105,10 @@ def fit_centres(scaled: DataFrame, modes: int) -> np.ndarray:
 def assign_load_modes(
     readings: DataFrame, rules: QualityRules = STANDARD_RULES, modes: int = 4
 ) -> DataFrame:
-    """Give every reading with usable motor speeds its nearest mode and that mode's centre in rpm."""
+    """Give every reading with usable motor speeds its nearest mode and that mode's centre."""
     limits = [float(rules.limits[name].high) for name in MOTORS]
     if not all(0 < limit < math.inf for limit in limits):
-        raise ValueError("Load modes scale speeds by their limits, so each motor needs an upper one")
+        raise ValueError("Load modes need a positive upper limit for each motor, to scale it by")
     usable = readings.where(f"{rules.in_fleet} AND {rules.in_range(*MOTORS)}")
     shares = {axis: f"{name} / {number(top)}" for axis, name, top in zip(_AXES, MOTORS, limits)}
     scaled = derive(without_copies(usable, *MOTORS), **shares)

@@ -17,7 +17,7 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:
-    """Stored, because Spark cannot split a hot key of a join that comes straight from an aggregate."""
+    """Stored, since Spark splits no hot key of a join that comes straight from an aggregate."""
     return checkpointed(aggregate(links, ["high"], root="min(low)").toDF(key, "root"))
 
 

@@ -46,7 +46,8 @@ def _with_tokens(messages: DataFrame) -> DataFrame:
     has_nested = f"exists(array({values}), value -> {json_type('value')} IN ('array', 'object'))"
     flat = f"if({has_nested}, {quote_nested('msg_value')}, msg_value)"
     spelled = parse_spellings(flat, wire_struct(dict.fromkeys(ALERT, "string")))
-    checked = derive_once(derive_once(messages, regular=layout), typed=f"if(regular, NULL, {typed})")
+    marked = derive_once(messages, regular=layout)
+    checked = derive_once(marked, typed=f"if(regular, NULL, {typed})")
     parsed = derive_once(checked, spelled=f"if(typed IS NULL, NULL, {spelled})")
     tokens = f"""CASE
         WHEN regular THEN regexp_extract_all(replace(msg_value, '"', {_QUOTE}), ': ?+([^,]*+)')

@@ -132,7 +132,7 @@ def stream_message_dedup(spark: SparkSession, capture: str) -> DataFrame:
 
 
 def quarantine_readmission(spark: SparkSession, capture: str) -> DataFrame:
-    """Each rejected message after a readmission: in the raw table now, or still in the quarantine."""
+    """Each rejected message after a readmission: now in the raw table, or still quarantined."""
     warehouse = Warehouse.scratch(spark)
     topic = captured_topic(spark, capture, "sensor_messages")
     await_streams(start_landing(topic, warehouse, CATCH_UP))

@@ -106,7 +106,8 @@ def _publish(spark: SparkSession, path: str, fill: Callable, replace: bool) -> b
         fill(stream)
     try:
         if on_disk:
-            (os.replace if replace else os.link)(draft.toUri().getPath(), location.toUri().getPath())
+            name_it = os.replace if replace else os.link
+            name_it(draft.toUri().getPath(), location.toUri().getPath())
         elif replace:
             hadoop = spark._jvm.org.apache.hadoop.fs
             options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)

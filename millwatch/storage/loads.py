@@ -106,7 +106,7 @@ class RawTable(GrowingTable):
 
 
 class RecoveryTable(GrowingTable):
-    """Alerts and when they cleared, by hour. A change is a new row, and the earliest time counts."""
+    """Alerts and when they cleared, by hour. A change is a new row; the earliest time counts."""
 
     columns: Columns = {
         "seq": "bigint",

@@ -102,7 +102,8 @@ class StatusTables(GrowingTable):
 
     def read_expired(self, hours: Iterable[Hour]) -> DataFrame:
         """The error figures of the hours' expired rows, those without a device included."""
-        loads = {hour: load for hour in hours if (load := self._history(hour).last().get("counted"))}
+        states = {hour: self._history(hour).last() for hour in hours}
+        loads = {hour: state["counted"] for hour, state in states.items() if state.get("counted")}
         folders = {f"load={load}" for load in loads.values()}
         columns = {**SUMMARY_ROW, "load": "string"}
         stored = scan_or_empty(self.spark, self.expired_figures.path, columns, folders)
@@ -171,10 +172,12 @@ class StatusTables(GrowingTable):
         return Journal(self.spark, f"{self.path}/_hours/{hour.epoch_second}")
 
     def _changed_hours(self) -> list[Hour]:
-        return [Hour(int(name)) for name in filesystem.list_names(self.spark, f"{self.path}/_hours")]
+        names = filesystem.list_names(self.spark, f"{self.path}/_hours")
+        return [Hour(int(name)) for name in names]
 
     def _take_out(self, stored: StoredHour, **state: str | None) -> None:
-        self._history(stored.hour).append({"replaced": [*stored.replaced, *stored.folders], **state})
+        replaced = [*stored.replaced, *stored.folders]
+        self._history(stored.hour).append({"replaced": replaced, **state})
 
 
 def _roots(hour: Hour) -> list[str]:

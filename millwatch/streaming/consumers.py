@@ -36,7 +36,7 @@ class ConsumerGroup:
         limit: int = MESSAGES_PER_BATCH,
         every_seconds: float | None = FLUSH_SECONDS,
     ) -> StreamingQuery:
-        """Deliver every message once, at most `limit` in a batch, whatever the transport hands over.
+        """Deliver every message once, at most `limit` in a batch, over any transport.
 
         A group that has no position yet starts each topic partition at its `first_offsets`, and
         the others at their beginning.
@@ -54,14 +54,14 @@ class ConsumerGroup:
     def _deliver(self, messages: DataFrame, limit: int) -> None:
         position = self._positions.last()
         offsets = position["offsets"]
-        read = (f"topic_partition = {part} AND topic_offset < {end}" for part, end in offsets.items())
+        read = (f"topic_partition = {n} AND topic_offset < {end}" for n, end in offsets.items())
         pending = messages.where(f"NOT ({' OR '.join(['false', *read])})")
         queue = numbered(pending, ["topic_offset", "topic_partition"])
         with staging_area(messages.sparkSession) as stage:
             number = f"{position['batch']} + 1 + (position - 1) div {limit}"
             batches = stage(derive(queue, batch_number=number))
-            ends = aggregate(batches, ["batch_number", "topic_partition"], end="max(topic_offset) + 1")
+            ends = aggregate(batches, ["batch_number", "topic_partition"], last="max(topic_offset)")
             for batch, rows in groupby(sorted(ends.collect()), lambda row: row.batch_number):
                 self.deliveries.add(batches.where(f"batch_number = {batch}"), f"batch-{batch}")
-                offsets |= {str(row.topic_partition): row.end for row in rows}
+                offsets |= {str(row.topic_partition): row.last + 1 for row in rows}
                 self._positions.append({"batch": batch, "offsets": offsets})

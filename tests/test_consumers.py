@@ -36,7 +36,7 @@ def test_every_group_gets_its_backlog_in_limited_ordered_batches(spark, any_capt
         WHERE topic_offset >= next_offset"""
     assert_matches_sql(log, any_capture, statement)
 
-    delivered = sorted(rows(log, "consumer_group", "topic_partition", "topic_offset", "batch_number"))
+    delivered = sorted(rows(log.drop("msg_key", "msg_value")))
     assert delivered == sorted(delivered, key=lambda row: (*row[:2], row[3]))
     sizes = Counter((group, batch) for group, _, _, batch in delivered)
     limit = max(100, math.ceil(len(captured(any_capture, "sensor_messages")) / 4))

@@ -13,7 +13,8 @@ CLOSING_TAILS = [",1]", ",null]", ",null] x", ",[]]", ",{}]", "]", "],[1", ",1,2
 
 def _verdicts(spark, values):
     messages = frame(spark, "sensor_messages", [message(*pair) for pair in enumerate(values)])
-    return [verdict for _, verdict in sorted(rows(ingest_gate(messages), "topic_offset", "verdict"))]
+    found = rows(ingest_gate(messages), "topic_offset", "verdict")
+    return [verdict for _, verdict in sorted(found)]
 
 
 def test_the_gate_rejects_a_payload_with_a_closing_tail(spark):

@@ -131,7 +131,8 @@ def test_a_busy_device_with_the_wide_gaps_of_landed_seq_values_is_split(spark, m
     seconds = [2000 if offset == 1 else offset for offset in range(1500)]
     readings = [reading(offset << 16, second) for offset, second in enumerate(seconds)]
     found = time_reversals(fleet_timeline(frame(spark, "readings", readings)))
-    assert sorted(rows(found, "seq", "seconds_behind")) == [(n << 16, 2000 - n) for n in range(2, 1500)]
+    expected = [(offset << 16, 2000 - offset) for offset in range(2, 1500)]
+    assert sorted(rows(found, "seq", "seconds_behind")) == expected
     assert slices[0].select("slice").distinct().count() == 8
 
 

@@ -206,7 +206,8 @@ def test_the_loop_waits_out_its_interval_or_warns(warehouse, monkeypatch, caplog
         now[0] += durations.pop(0) if durations else 1
 
     monkeypatch.setattr(polling, "poll_once", poll)
-    monkeypatch.setattr(polling, "time", SimpleNamespace(monotonic=lambda: now[0], sleep=waits.append))
+    clock = SimpleNamespace(monotonic=lambda: now[0], sleep=waits.append)
+    monkeypatch.setattr(polling, "time", clock)
     await_streams(start_polling(None, None, warehouse), until=lambda: len(waits) >= 2)
     assert waits[:2] == [6, 9]
     assert [record.args[0] for record in caplog.records if "cycle took" in record.msg] == [10, 12.5]

@@ -198,7 +198,8 @@ def test_landing_and_classification_read_each_row_once(spark, warehouse, tmp_pat
     add_file(topic.path, "sensor_messages", [message(*pair) for pair in enumerate(values)])
     await_streams(landing := start_landing(topic, warehouse, CATCH_UP))
     readings, alerts = warehouse.raw.stream(), alert_topic(warehouse)
-    await_streams(rating := start_classification(readings, warehouse, alerts, every_seconds=CATCH_UP))
+    rating = start_classification(readings, warehouse, alerts, every_seconds=CATCH_UP)
+    await_streams(rating)
     read = [sum(step.numInputRows for step in query.recentProgress) for query in (landing, rating)]
     assert read == [30, 20]
 

@@ -122,7 +122,9 @@ def test_closed_status_hours_are_merged_without_doubling(warehouse):
     assert not any(folder in path for folder in obsolete for path in stored.inputFiles())
 
 
-@pytest.mark.parametrize("stop", [(HourlyTable, "replace_hours"), (status.StatusTables, "_take_out", 1)])
+@pytest.mark.parametrize(
+    "stop", [(HourlyTable, "replace_hours"), (status.StatusTables, "_take_out", 1)]
+)
 def test_expiry_never_shrinks_a_summary(warehouse, stop):
     old = [reading(1, -7200), reading(2, -1, is_fail=True), reading(3, -1, device_id=None)]
     _store(warehouse, "all", [*old, reading(4, 0), reading(5, time_text=None)])
@@ -193,7 +195,8 @@ def test_an_import_keeps_stored_statuses_and_reports_unusable_files(spark, wareh
     raw.mkdir(parents=True)
     readings = [reading(), reading(), reading(time_text=None, device_id=None)]
     table = arrow_table("readings", readings)
-    pq.write_table(table.rename_columns(list(map(wire_name, table.column_names))), raw / "good.parquet")
+    renamed = table.rename_columns([wire_name(name) for name in table.column_names])
+    pq.write_table(renamed, raw / "good.parquet")
     pq.write_table(table, raw / "foreign.parquet")
     processed = classify(frame(spark, "readings", readings[:2]))
     stored = processed.selectExpr(*to_wire(PAYLOAD), "ts AS timestamp", "'ALERT' AS status")
@@ -204,7 +207,8 @@ def test_an_import_keeps_stored_statuses_and_reports_unusable_files(spark, wareh
     for _ in range(2):
         [(file, count)] = rows(import_tables(warehouse, str(tmp_path / "raw"), trees))
         assert (Path(file).name, count) == ("foreign.parquet", 3)
-    await_streams(start_classification(warehouse.raw.stream(), warehouse, None, every_seconds=CATCH_UP))
+    stream = warehouse.raw.stream()
+    await_streams(start_classification(stream, warehouse, None, every_seconds=CATCH_UP))
 
     landed = rows(warehouse.raw.read().orderBy("device_id"), "device_id", "year", "minute")
     assert landed == [(None, None, None), (7, 2025, "00"), (7, 2025, "00")]
