@@ -134,7 +134,8 @@ class Repeats:
         """A row for each entry whose key's counts add up to `least`, with that sum in `count`.
 
         A hot key sends a single entry from each chunk to its bucket. Its entries in such a chunk
-        are always returned, and their `count` is that of the chunk.
+        are always returned, and their `count` is that of the chunk. Where an entry goes depends on
+        the chunks, so rows are sorted by their `doc_id` for a repeated task to send the same.
         """
         names = [name for name in dtype.names if name != "role"]
         schema = pa.schema([(name, pa.from_numpy_dtype(dtype[name])) for name in names])
@@ -147,7 +148,7 @@ class Repeats:
             found = self._select(unpack(bucket["pack"], dtype).values, least)
             return pa.table([np.ascontiguousarray(found[name]) for name in names], schema=schema)
 
-        sent = source.mapInArrow(send, PACKS)
+        sent = source.sortWithinPartitions("doc_id").mapInArrow(send, PACKS)
         return per_group(["bucket"], receive, from_arrow_schema(schema), sent)
 
     def _route(self, entries: np.ndarray, hot_from: int) -> pa.Table:
