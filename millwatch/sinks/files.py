@@ -27,5 +27,4 @@ def write_counts(counts: DataFrame, folder: str) -> None:
 def write_snapshot(readings: DataFrame, folder: str, columns: Columns = SNAPSHOT) -> None:
     """Write readings as a snapshot: JSON Lines ordered by their time text."""
     ordered = sort_evenly(readings, SNAPSHOT_ORDER).selectExpr(*to_wire(columns))
-    writer = ordered.write.mode("overwrite").option("maxRecordsPerFile", _SNAPSHOT_ROWS_PER_FILE)
-    writer.json(folder)
+    ordered.write.option("maxRecordsPerFile", _SNAPSHOT_ROWS_PER_FILE).json(folder)

@@ -34,9 +34,9 @@ class Export:
         """The folder to read. It does not exist before the first version."""
         return f"{self.path}/{self.version or 'none'}"
 
-    def replace(self, write: Callable[[str], object], version: str | None = None) -> None:
-        """Have `write` fill a folder, and make that the current one."""
-        version = load_name(version or str(time.time_ns()))
+    def replace(self, write: Callable[[str], object], label: str = "version") -> None:
+        """Have `write` fill a new folder, whose name starts with `label`, and make it current."""
+        version = load_name(f"{label}-{time.time_ns()}")
         write(folder := f"{self.path}/{version}")
         if self.file:
             filesystem.join_parts(self.spark, folder, self.file)

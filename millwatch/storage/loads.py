@@ -1,5 +1,7 @@
 """Tables that only grow, one load at a time."""
 
+import json
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -28,6 +30,7 @@ RAW_ROW = {
 IMPORT_PREFIX = "import-"
 
 _FILE_PREFIX = "part-load"
+_WRITE_OPTIONS = {"compression": "snappy", "mapreduce.output.basename": _FILE_PREFIX}
 
 
 @dataclass(frozen=True)
@@ -55,18 +58,19 @@ class GrowingTable:
             return
         spark, partitions = self.spark, list(partitions)
         incoming = f"{self.path}_incoming/{load_name(load)}"
-        listed = Journal(spark, f"{incoming}/_listed")
-        if is_new := not listed.last():
-            writer = derive(rows, load=text(load)).write.mode("overwrite").partitionBy(partitions)
-            writer = writer.option("mapreduce.output.basename", _FILE_PREFIX)
+        is_first_attempt, written = not filesystem.exists(spark, incoming), f"{incoming}/written"
+        if is_first_attempt or not (note := filesystem.read_text(spark, written)):
+            attempt = f"{incoming}/{uuid.uuid4().hex}"
+            writer = derive(rows, load=text(load)).write.partitionBy(partitions)
             with default_settings(rows.sparkSession, write_settings(spark)):
-                writer.parquet(incoming, compression="snappy")
-            folders = filesystem.partition_folders(spark, incoming, partitions.index("hour") + 1)
-            listed.append({"load": load, "folders": folders})
-        filesystem.move_into(spark, incoming, self.path)
-        self.journal.append(listed.last())
+                writer.options(**_WRITE_OPTIONS).parquet(attempt)
+            folders = filesystem.partition_folders(spark, attempt, partitions.index("hour") + 1)
+            filesystem.write_text(spark, written, note := json.dumps([attempt, folders]))
+        attempt, folders = json.loads(note)
+        filesystem.move_into(spark, attempt, self.path)
+        self.journal.append({"load": load, "folders": folders})
         self.loads.add(load)
-        if is_new:
+        if is_first_attempt:
             files, emptied = filesystem.locate(spark, incoming)
             files.delete(emptied, True)
 

@@ -85,7 +85,7 @@ def start_interval_snapshot(
     export = warehouse.interval_snapshot
 
     def handle(batch: DataFrame, load: str) -> None:
-        if export.version == load:
+        if (export.version or "").startswith(load):
             return
         with cached(batch):
             stored = scan_snapshot(warehouse.spark, export.current, INTERVAL_SNAPSHOT)

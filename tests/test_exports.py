@@ -91,14 +91,15 @@ def test_the_newer_file_wins_whatever_its_name(spark, warehouse, tmp_path):
 def test_an_export_is_whole_while_it_is_replaced_and_drops_only_its_own_versions(spark, tmp_path):
     def write(folder):
         seen.append(export.version)
+        written.append(Path(folder).name)
         Path(folder).mkdir()
 
-    seen, export = [], Export(spark, str(tmp_path))
+    seen, written, export = [], [], Export(spark, str(tmp_path))
     Export(spark, str(tmp_path)).replace(write, "earlier-run")
-    for version in range(10):
-        export.replace(write, str(version))
-    assert seen == [None, "earlier-run", *map(str, range(9))]
-    kept = {"current", "earlier-run", *map(str, range(9 - KEPT_VERSIONS, 10))}
+    for _ in range(10):
+        export.replace(write)
+    assert seen == [None, *written[:-1]]
+    kept = {"current", written[0], *written[-1 - KEPT_VERSIONS :]}
     assert {path.name for path in tmp_path.iterdir()} == kept
 
 
