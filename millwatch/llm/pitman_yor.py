@@ -47,6 +47,11 @@ _PAIR = np.dtype([("context", "u8"), ("word", "u8"), ("count", "i8")])
 _JOINED = np.dtype([("word", "u8"), ("as_context", "i8"), ("as_dish", "i8")])
 _AUXILIARY = np.dtype([("word", "u8"), ("readiness", "f4"), ("mass", "f4")])
 
+# A sweep sends a pack between any two buckets. However many partitions there are, a small corpus
+# therefore gets more than a few buckets only if each has this much text.
+_LEAST_BUCKET_BYTES = 1 << 20
+_FEW_BUCKETS = 8
+
 _REPLY, _SEATING = range(2)
 _SWEPT = f"{PACKS}, kind bigint, sweep bigint, customers bigint, tables bigint, mass double"
 _MODEL = "bucket bigint, kind bigint, keys binary, facts binary"
@@ -212,7 +217,9 @@ def fit_language_model(
     if burn_in < 0 or samples < 1:
         raise ValueError("At least one sample is needed, and the burn-in cannot be negative")
     spark, texts = documents.sparkSession, on_all_cores(documents.select("text"))
-    sampler = _Sampler(prior, parts_for(spark, text_bytes(documents), BLOCK_BYTES), seed)
+    size = text_bytes(documents)
+    most_buckets = max(size // _LEAST_BUCKET_BYTES, _FEW_BUCKETS)
+    sampler = _Sampler(prior, min(parts_for(spark, size, BLOCK_BYTES), most_buckets), seed)
     by_bucket = partial(per_group, ["bucket"])
     with staging_area(spark) as stage:
         sent = texts.mapInArrow(sampler.send_pairs, PACKS)
