@@ -10,6 +10,8 @@
    near copies, however large, with one comparison per member.
 4. Tiles. Lists that still hold sets of different stars are verified block against block, skipping
    sets that are known to be connected.
+
+Aggregates are stored before they are joined back, since only then can Spark split a hot key.
 """
 
 from dataclasses import dataclass
@@ -89,7 +91,7 @@ class JaccardJoin:
             screened = stage(self._screen(texts))
             suspects = broadcast_if_small(screened.where("suspect").select("doc_id"))
             sets = stage(self._sets(texts.join(suspects, "doc_id")))
-            firsts = aggregate(sets, ["digest", "check"], class_id="min(doc_id)")
+            firsts = stage(aggregate(sets, ["digest", "check"], class_id="min(doc_id)"))
             classes = stage(sets.join(firsts, ["digest", "check"]).select("doc_id", "class_id"))
             chosen = broadcast_if_small(classes.where("doc_id = class_id").select("doc_id"))
             roots = component_roots(self._links(sets.join(chosen, "doc_id"), stage))
@@ -161,10 +163,10 @@ class JaccardJoin:
     def _links(self, sets: DataFrame, stage: Stage) -> DataFrame:
         """Links between different sets, enough of them to connect every component."""
         postings = stage(self._postings(sets))
-        stars = stage(self._stars(postings, sets))
+        stars = stage(self._stars(postings, sets, stage))
         labelled = postings.drop("centrality").join(stars, "doc_id")
         lists = aggregate(labelled, ["key"], is_open="any(probes) AND min(star) < max(star)")
-        unsettled = stage(labelled.join(lists.where("is_open").select("key"), "key"))
+        unsettled = stage(labelled.join(stage(lists.where("is_open").select("key")), "key"))
         tiles = self._tiles(unsettled, stage).join(sets.select("doc_id", "shingles"), "doc_id")
         found = per_group(["one", "other"], self._link_tile, "doc_id bigint, star bigint", tiles)
         return stars.select("doc_id", "star").union(found)
@@ -210,11 +212,11 @@ class JaccardJoin:
             )
             yield entries[(left > 0) | np.isin(visits.band, bands_with_empty)[visit]]
 
-    def _stars(self, postings: DataFrame, sets: DataFrame) -> DataFrame:
+    def _stars(self, postings: DataFrame, sets: DataFrame, stage: Stage) -> DataFrame:
         """Each listed set's `hub`, and its `star`: the hub if the two are similar, else itself."""
         ranked = derive(postings, rank="centrality + hash(doc_id) * 1e-14")
         best = {"hub": "max_by(doc_id, rank)", "rank": "max(rank)", "probed": "any(probes)"}
-        lists = aggregate(ranked, ["key"], **best).where("probed")
+        lists = stage(aggregate(ranked, ["key"], **best).where("probed"))
         offered = postings.select("key", "doc_id").join(lists, "key")
         pairs = (
             aggregate(offered, ["doc_id"], hub="max_by(hub, rank)")
