@@ -169,7 +169,7 @@ class Repeats:
         entries["count"][groups.values] = np.repeat(witnesses["count"], groups.lengths)
 
         targets = bucket_of(entries["key"], self.buckets)
-        targets[groups.values] = (targets[groups.values] + groups.values) % self.buckets
+        targets[groups.values] = (targets[groups.values] + groups.places) % self.buckets
         return deal(entries, targets)
 
     @staticmethod

@@ -29,7 +29,7 @@ def test_the_counter_agrees_with_the_library_on_any_text():
     counter = TokenCounter(Path(BYTE_BPE).read_text(), prove_whole_tokens(LIBRARY))
     pieces = st.sampled_from([*"".join(AWKWARD_TEXTS[1:12]), "<|endoftext|>"]) | st.text(max_size=3)
 
-    @settings(deadline=None, max_examples=500)
+    @settings(max_examples=500)
     @given(st.lists(st.lists(pieces).map("".join)))
     def check(texts):
         found = counter.count(pa.array(["skipped", *texts], pa.string())[1:])

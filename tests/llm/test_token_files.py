@@ -43,7 +43,7 @@ def test_the_encoder_agrees_with_the_library(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     pieces = st.sampled_from([*"".join(AWKWARD_TEXTS[1:12]), "<|endoftext|>"]) | st.text(max_size=3)
 
-    @settings(deadline=None, max_examples=200)
+    @settings(max_examples=200)
     @given(st.lists(st.lists(pieces).map("".join)))
     def check(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
