@@ -9,19 +9,21 @@ Words are known by 64-bit hashes, and pairs by their bucket and 40 more bits. Ab
 in a million is thus taken for a seen one.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.llm.arrays import GOLDEN, Ragged, look_up, mix, offsets_of
 from millwatch.llm.corpus import one_row_per_id, parts_for, text_bytes
 from millwatch.llm.exchange import PACKS, bucket_of, bucket_order, deal, pack, per_group, unpack
 from millwatch.llm.words import word_hashes
 from millwatch.operators.frames import derive
+from millwatch.storage.filesystem import read_text, write_text
 
 WORDS, PAIRS = range(2)
 BLOCK_BYTES = 6 << 20
@@ -31,6 +33,7 @@ PAIR_FACTS = np.dtype([("count", "i8"), ("tables", "i8")])
 
 _END = np.uint64(0)
 _PAIR_BITS = 40
+_TOTALS = "_totals.json"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -154,6 +157,18 @@ class LanguageModel:
     table: DataFrame
     totals: Totals
 
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder."""
+        self.table.write.parquet(folder, compression="none")
+        write_text(self.table.sparkSession, f"{folder}/{_TOTALS}", json.dumps(asdict(self.totals)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        if (stored := read_text(spark, f"{folder}/{_TOTALS}")) is None:
+            raise FileNotFoundError(f"{folder} holds no complete language model")
+        fields = json.loads(stored)
+        return cls(spark.read.parquet(folder), Totals(Prior(**fields.pop("prior")), **fields))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Per document: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from millwatch.llm import queries
-from millwatch.llm.language_model import Prior
+from millwatch.llm.language_model import LanguageModel, Prior
 from millwatch.llm.pitman_yor import fit_language_model
 from millwatch.llm.seating import TABULATED_CUSTOMERS, draw_tables, log_stirling_numbers
 from tests.llm.corpora import AWKWARD_TEXTS, ascii_lower, by_id, frame, stored_texts, words_of
@@ -44,9 +44,11 @@ def test_draws_follow_the_conditional_distribution(customers, rate):
     assert drawn.mean() == pytest.approx(expected, rel=0.02)
 
 
-def test_a_text_without_repeats_has_one_seating_and_so_a_known_score(spark):
+def test_a_text_without_repeats_has_one_seating_and_so_a_known_score(spark, tmp_path):
     prior = Prior(discount=0.5, strength=1, parent_discount=0.5, parent_strength=1)
-    model = fit_language_model(frame(spark, [(1, "a b")]), prior, burn_in=0, samples=2)
+    fitted = fit_language_model(frame(spark, [(1, "a b")]), prior, burn_in=0, samples=2)
+    fitted.save(str(tmp_path / "model"))
+    model = LanguageModel.load(spark, str(tmp_path / "model"))
     found = by_id(model.score(frame(spark, [(1, "A b"), (2, "z")])), "score")
     unknown = (1 + 0.5 * 3) / 4 / (1 + 3)
     known = 0.5 / (1 + 3) + unknown
