@@ -5,6 +5,8 @@ tables. All but the last return rows with the columns they were given, extra one
 turn an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.llm.corpus import read_benchmark, read_documents
@@ -13,6 +15,7 @@ from millwatch.llm.jaccard_join import JaccardJoin
 from millwatch.llm.language_id import fit_tagger, keep_identified
 from millwatch.llm.mixing import take_copies
 from millwatch.llm.queries import export_tokens, standard_mix
+from millwatch.session import build_session
 from millwatch.storage.scratch import staged, staging_area, work_folder
 
 
@@ -68,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return staged(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    tables = parser.parse_args().tables
+    written = run(build_session("corpus pipeline"), tables)
+    written.groupBy("folder").agg({"*": "count", "n_tokens": "sum"}).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
