@@ -6,9 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwatch.llm.words import CHUNK_BYTES
+from millwatch.operators.frames import on_all_cores
+
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BENCHMARK_ITEM = "item_id bigint, text string"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DOCUMENT).parquet(f"{folder}/documents.parquet")
@@ -37,6 +42,22 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return rivals.groupBy("doc_id").agg(best).select("row.*")
 
 
+def use_small_batches(spark: SparkSession) -> SparkSession:
+    """Hand rows to Python a chunk at a time from now on, unless the session has chosen a size.
+
+    By default a batch has up to 64 MB, of which an executor holds several copies outside its heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, CHUNK_BYTES)
+    return spark
+
+
+def for_python(texts: DataFrame) -> DataFrame:
+    """Texts that are about to go through Python: on all cores, and in small batches."""
+    use_small_batches(texts.sparkSession)
+    return on_all_cores(texts)
+
+
 def total(rows: DataFrame, expression: str) -> int:
     return rows.selectExpr(f"sum({expression})").first()[0] or 0
 

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millwatch.llm.arrays import Ragged, mix, offsets_of, ranges, run_offsets
+from millwatch.llm.corpus import for_python
 from millwatch.llm.templates import FIXED, NAME, Canonical
 from millwatch.llm.words import chunks
-from millwatch.operators.frames import aggregate, broadcast_if_small, derive, on_all_cores
+from millwatch.operators.frames import aggregate, broadcast_if_small, derive
 from millwatch.storage.scratch import Stage, staged, staging_area
 
 # A Bloom filter of this many 64-bit words keeps most windows of the corpus out of the join. Its
@@ -105,7 +106,7 @@ class Decontamination:
         """
         with staging_area(documents.sparkSession) as stage:
             items = stage(_texts(benchmark, "item_id").mapInArrow(self._item_windows, _WINDOW))
-            hits = self._hits(on_all_cores(_texts(documents, "doc_id")), items, stage)
+            hits = self._hits(for_python(_texts(documents, "doc_id")), items, stage)
             best = "min(struct(-coverage AS missed, changed_slots, item_id, matched_words))"
             of_pattern = stage(aggregate(self._quotations(hits, items), ["pattern"], best=best))
             quoting = hits.select("id", "pattern").distinct().join(of_pattern, "pattern")

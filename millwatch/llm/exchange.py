@@ -20,7 +20,7 @@ from millwatch.llm.arrays import Ragged, find, run_offsets
 from millwatch.llm.corpus import parts_for
 
 PACKS = "bucket bigint, pack binary"
-BUCKET_RECORDS = 1_000_000
+BUCKET_RECORDS = 500_000
 
 # A key that occurs this often in one chunk is settled there and does not gather in one bucket.
 _HOT_IN_CHUNK = 8

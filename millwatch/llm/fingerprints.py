@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.arrays import mix
+from millwatch.llm.corpus import for_python, use_small_batches
 from millwatch.llm.words import eight_byte_loads, map_chunks, utf8_bytes
-from millwatch.operators.frames import on_all_cores
 
 BUCKETS = 256
 
@@ -102,7 +102,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """For every row, whatever its id: `doc_id` and `fingerprint`. Other columns are ignored."""
-    texts = on_all_cores(documents.select("doc_id", "text"))
+    texts = for_python(documents.select("doc_id", "text"))
     return texts.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
@@ -112,6 +112,7 @@ def compare_versions(documents: DataFrame, *versions: str) -> DataFrame:
     Adds `fingerprint`, and `<version>_fingerprint` and `near_<version>` for each named column, in
     place of any columns that have those names. Null texts count as empty. Rows are independent.
     """
+    use_small_batches(documents.sparkSession)
     prints = {f"{version}_fingerprint": fingerprint(version) for version in versions}
     printed = documents.withColumns({"fingerprint": fingerprint("text")} | prints)
     return printed.withColumns(

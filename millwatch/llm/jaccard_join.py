@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millwatch.llm.arrays import Ragged, find, look_up, mix, run_offsets
-from millwatch.llm.corpus import one_row_per_id, text_bytes
+from millwatch.llm.corpus import for_python, one_row_per_id, text_bytes
 from millwatch.llm.exchange import Repeats, entry_type, per_group, records
 from millwatch.llm.segments import Visits, shingle_sets
 from millwatch.llm.words import chunk_bounds, chunks
 from millwatch.operators.components import component_roots
-from millwatch.operators.frames import aggregate, broadcast_if_small, derive, on_all_cores
+from millwatch.operators.frames import aggregate, broadcast_if_small, derive
 from millwatch.operators.ordering import numbered
 from millwatch.storage.scratch import Stage, staged, staging_area
 
@@ -86,7 +86,7 @@ class JaccardJoin:
         words has none and links with nothing. Ids are made a key by `one_row_per_id`. Other
         columns are ignored.
         """
-        texts = on_all_cores(one_row_per_id(documents.selectExpr("bigint(doc_id) doc_id", "text")))
+        texts = for_python(one_row_per_id(documents.selectExpr("bigint(doc_id) doc_id", "text")))
         with staging_area(documents.sparkSession) as stage:
             screened = stage(self._screen(texts))
             suspects = broadcast_if_small(screened.where("suspect").select("doc_id"))

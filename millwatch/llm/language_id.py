@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.llm.arrays import GOLDEN, Ragged, look_up, mix, ranges, run_offsets
-from millwatch.llm.corpus import per_worker
+from millwatch.llm.corpus import for_python, per_worker
 from millwatch.llm.crf import forward_backward
 from millwatch.llm.words import (
     FIRST_BYTES,
@@ -25,7 +25,7 @@ from millwatch.llm.words import (
     utf8_bytes,
     word_codes,
 )
-from millwatch.operators.frames import broadcast_if_small, derive, on_all_cores
+from millwatch.operators.frames import broadcast_if_small, derive
 from millwatch.storage.scratch import checkpointed
 
 UNDETERMINED = "und"
@@ -227,7 +227,7 @@ def identify_languages(documents: DataFrame, tagger: LanguageTagger) -> DataFram
     text that is null or has no letter is `und` with score 0. Rows are independent of each other,
     whatever their ids, and only `text` is an input. Other columns are ignored.
     """
-    texts = on_all_cores(documents.select("doc_id", "text"))
+    texts = for_python(documents.select("doc_id", "text"))
     found = tagger.prediction(documents.sparkSession, "text").alias("found")
     return texts.select("doc_id", found).select("doc_id", "found.*")
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from millwatch.llm.alignment import Alignment, align
 from millwatch.llm.arrays import Ragged, find, run_offsets
-from millwatch.llm.corpus import per_worker
+from millwatch.llm.corpus import for_python, per_worker
 from millwatch.llm.license_texts import STANDARD_TEMPLATES
 from millwatch.llm.words import (
     fold,
@@ -27,7 +27,6 @@ from millwatch.llm.words import (
     winnow,
     word_codes,
 )
-from millwatch.operators.frames import on_all_cores
 
 MAX_TEMPLATE_CHARS = 16 << 20
 
@@ -148,7 +147,7 @@ def scan_licenses(
     def licenses_in(texts: pa.Array) -> pa.Array:
         return map_chunks(index().scan, texts)
 
-    texts = on_all_cores(documents.select("doc_id", "text"))
+    texts = for_python(documents.select("doc_id", "text"))
     scanned = texts.select("doc_id", licenses_in(F.make_valid_utf8("text")).alias("matches"))
     best = "array_max(matches.coverage)"
     return scanned.selectExpr(

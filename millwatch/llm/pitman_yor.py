@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from millwatch.llm.arrays import Ragged, look_up, run_offsets
-from millwatch.llm.corpus import parts_for, text_bytes
+from millwatch.llm.corpus import for_python, parts_for, text_bytes
 from millwatch.llm.exchange import PACKS, bucket_of, deal, pack, per_group, records, unpack
 from millwatch.llm.language_model import (
     BLOCK_BYTES,
@@ -37,7 +37,6 @@ from millwatch.llm.language_model import (
 )
 from millwatch.llm.seating import draw_tables
 from millwatch.llm.words import chunks
-from millwatch.operators.frames import on_all_cores
 from millwatch.storage.scratch import staged, staging_area
 
 _WORD = np.dtype([("word", "u8"), ("count", "i8")])
@@ -216,7 +215,7 @@ def fit_language_model(
     """
     if burn_in < 0 or samples < 1:
         raise ValueError("At least one sample is needed, and the burn-in cannot be negative")
-    spark, texts = documents.sparkSession, on_all_cores(documents.select("text"))
+    spark, texts = documents.sparkSession, for_python(documents.select("text"))
     size = text_bytes(documents)
     most_buckets = max(size // _LEAST_BUCKET_BYTES, _FEW_BUCKETS)
     sampler = _Sampler(prior, min(parts_for(spark, size, BLOCK_BYTES), most_buckets), seed)

@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
-from millwatch.llm.corpus import one_row_per_id, text_bytes, total
+from millwatch.llm.corpus import for_python, one_row_per_id, text_bytes, total
 from millwatch.llm.exchange import Repeats, entry_type, records
 from millwatch.llm.words import chunks, window_hashes, winnow, word_hashes
-from millwatch.operators.frames import aggregate, derive, on_all_cores
+from millwatch.operators.frames import aggregate, derive
 from millwatch.storage.scratch import Stage, staged, staging_area
 
 _TEXT_BYTES_PER_WORD = 6
@@ -89,7 +89,7 @@ class SubstringDedup:
 
     @staticmethod
     def _texts(documents: DataFrame) -> DataFrame:
-        return on_all_cores(one_row_per_id(documents.selectExpr("bigint(doc_id) doc_id", "text")))
+        return for_python(one_row_per_id(documents.selectExpr("bigint(doc_id) doc_id", "text")))
 
     def _spans(self, texts: DataFrame) -> DataFrame:
         with staging_area(texts.sparkSession) as stage:

@@ -57,6 +57,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._separator = self._each([_SEPARATOR]).values
         by_word = encodes_words_alone(json.loads(definition)) and len(self._separator) == 1
         self._memo = WordMemo(self._words) if by_word else None
@@ -67,7 +68,7 @@ class TextEncoder:
             return self._each(texts.fill_null("").to_pylist())
         words, codes = word_codes(texts)
         ids = Ragged.from_arrow(self._memo(words)).take(codes.values)
-        return Ragged(ids.values, ids.offsets[codes.offsets])
+        return Ragged(ids.values.astype(np.uint32), ids.offsets[codes.offsets])
 
     def _each(self, texts: list[str]) -> Ragged:
         ids = [self._ids(text) for text in texts]
@@ -91,4 +92,4 @@ class TextEncoder:
                 values, stops = alone.values, alone.offsets[1:]
             ids.append(values)
             ends.append(ends[-1][-1] + stops)
-        return Ragged(np.concatenate(ids), np.concatenate(ends)).to_arrow()
+        return Ragged(np.concatenate(ids).astype(self._id_type), np.concatenate(ends)).to_arrow()

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millwatch.llm.arrays import Ragged
-from millwatch.llm.corpus import per_worker
+from millwatch.llm.corpus import for_python, per_worker
 from millwatch.llm.words import WordMemo, map_chunks, utf8_bytes
-from millwatch.operators.frames import on_all_cores
 
 
 def _require_byte_level_bpe(definition: dict) -> None:
@@ -109,7 +108,7 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     def tokens_in(texts: pa.Array) -> pa.Array:
         return map_chunks(counter().count, texts)
 
-    return on_all_cores(documents.select("doc_id", "text")).select(
+    return for_python(documents.select("doc_id", "text")).select(
         "doc_id",
         F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"),
         tokens_in(F.make_valid_utf8("text")).alias("n_tokens"),

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.llm.arrays import Ragged, offsets_of
-from millwatch.llm.corpus import parts_for, per_worker, text_bytes
+from millwatch.llm.corpus import parts_for, per_worker, text_bytes, use_small_batches
 from millwatch.llm.exchange import pack, records, unpack
 from millwatch.llm.stream_vbyte import control_size, decode, encode
 from millwatch.llm.text_encoder import TextEncoder
@@ -39,6 +39,7 @@ from millwatch.storage.filesystem import list_names, locate, make_folder
 from millwatch.storage.scratch import staging_area
 
 SHARD_BYTES = 32 << 20
+_FRAME_BYTES = 4 << 20
 
 _MAGIC = b"SVB1"
 _HEADER = "<4sI"
@@ -76,7 +77,7 @@ def _file_system(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _encode_slice(encoder: Callable[[], TextEncoder], end_id: int, batches):
-    for frame, chunk in enumerate(chunks(batches)):
+    for frame, chunk in enumerate(chunks(batches, _FRAME_BYTES)):
         texts = encoder().encode(chunk["text"])
         ids = np.insert(texts.values, texts.offsets[1:], end_id)
         entries = records(
@@ -145,7 +146,7 @@ def write_token_files(
     with one id are ordered by a hash of their texts, and those without an id come last.
     An empty table gives a folder without shards. Other columns are ignored.
     """
-    spark = documents.sparkSession
+    spark = use_small_batches(documents.sparkSession)
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     encoder = per_worker(spark, TextEncoder, Path(tokenizer).read_text(encoding="utf-8"))

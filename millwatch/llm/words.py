@@ -12,8 +12,11 @@ import pyarrow.compute as pc
 
 from millwatch.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, run_offsets
 
-# The amount of text that a task works on at a time. A longer text is a chunk of its own.
-CHUNK_BYTES = 4 << 20
+# The amount of text that a task works on at a time. Texts are never cut, so it can be more.
+CHUNK_BYTES = 2 << 20
+
+# What a row counts for besides its text, so that empty texts also fill a chunk.
+_BYTES_PER_ROW = 32
 
 # Entry n keeps the first n bytes of a little-endian 64-bit integer.
 FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
@@ -29,10 +32,20 @@ def text_sizes(texts: pa.Array) -> np.ndarray:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into pieces with about `limit` bytes in the column `text`."""
+    """Cut and join batches into pieces with about `limit` bytes in the column `text`."""
+    held, room = [], limit
     for batch in batches:
-        for start, stop in chunk_bounds(text_sizes(batch["text"]), limit):
-            yield batch[start:stop]
+        while len(batch):
+            ends = np.cumsum(text_sizes(batch["text"]) + _BYTES_PER_ROW)
+            taken = min(np.searchsorted(ends, room) + 1, len(batch))
+            held.append(batch[:taken])
+            batch, room = batch[taken:], room - ends[taken - 1]
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], limit
+                pa.default_memory_pool().release_unused()
+    if held:
+        yield pa.concat_batches(held)
 
 
 def map_chunks(compute: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
@@ -138,7 +151,7 @@ class WordMemo:
     When full it keeps the older half, since frequent words are met early.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 56 << 20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 40 << 20):
         self._compute, self._capacity = compute, capacity
         self._words, self._values = pa.array([], pa.string()), compute([])
 
@@ -151,9 +164,10 @@ class WordMemo:
         fresh = distinct.filter(unknown)
         places[unknown] = len(self._words) + np.arange(len(fresh))
 
-        words = pa.concat_arrays([self._words, fresh])
-        values = pa.concat_arrays([self._values, self._compute(fresh.to_pylist())])
-        is_full = words.nbytes + values.nbytes > self._capacity
-        kept = len(self._words) // 2 if is_full else len(words)
-        self._words, self._values = words[:kept], values[:kept]
-        return values.take(places)
+        half = len(self._words) // 2
+        self._values = pa.concat_arrays([self._values, self._compute(fresh.to_pylist())])
+        self._words = pa.concat_arrays([self._words, fresh])
+        found = self._values.take(places)
+        if self._words.nbytes + self._values.nbytes > self._capacity:
+            self._words, self._values = self._words[:half], self._values[:half]
+        return found
