@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from millwatch.operators.frames import aggregate, spread
-from millwatch.storage.scratch import checkpointed
+from millwatch.operators.frames import aggregate, broadcast_if_small, spread
+from millwatch.storage.scratch import Stage, staged, staging_area
 
 _BOTH_WAYS = [{"node": "high", "other": "low"}, {"node": "low", "other": "high"}]
 
@@ -16,9 +16,9 @@ def _is_settled(links: DataFrame) -> bool:
     return neighbours.where("lowest < node AND degree > 1").count() == 0
 
 
-def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:
+def _lowest_neighbours(links: DataFrame, key: str, stage: Stage) -> DataFrame:
     """Stored, since Spark splits no hot key of a join that comes straight from an aggregate."""
-    return checkpointed(aggregate(links, ["high"], root="min(low)").toDF(key, "root"))
+    return broadcast_if_small(stage(aggregate(links, ["high"], root="min(low)").toDF(key, "root")))
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -29,13 +29,14 @@ def component_roots(links: DataFrame) -> DataFrame:
     iterations. Each step is a partial aggregate and a join, so a node may have any degree.
     """
     ends = links.toDF("a", "b").where("a <> b")
-    links = checkpointed(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
-    while not _is_settled(links):
-        large = links.join(_lowest_neighbours(links, "low"), "low", "left").selectExpr(
-            "high", "coalesce(root, low) AS low"
-        )
-        small = large.join(_lowest_neighbours(large, "high"), "high").selectExpr(
-            "if(low = root, high, low) AS high", "root AS low"
-        )
-        links = checkpointed(small.distinct())
-    return links.toDF("node", "root")
+    with staging_area(links.sparkSession) as stage:
+        links = stage(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+        while not _is_settled(links):
+            large = links.join(_lowest_neighbours(links, "low", stage), "low", "left").selectExpr(
+                "high", "coalesce(root, low) AS low"
+            )
+            small = large.join(_lowest_neighbours(large, "high", stage), "high").selectExpr(
+                "if(low = root, high, low) AS high", "root AS low"
+            )
+            links = stage(small.distinct())
+        return staged(links.toDF("node", "root"))
