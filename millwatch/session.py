@@ -7,6 +7,9 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# With Spark's own 32, listing the 60 minute folders of each hour would take a job of 60 tasks.
+LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "64"}
+
 _UNIQUE_COLUMNS = ("seq", "topic_offset", "collected_at", "sensor_avg")
 
 

@@ -12,7 +12,7 @@ from millwatch.hours import Hour
 from millwatch.operators.classify import time_partitions
 from millwatch.operators.frames import aggregate, balanced, derive
 from millwatch.schemas import HOUR_PARTS, MINUTE_PARTS, READING, Columns
-from millwatch.session import default_settings, write_settings
+from millwatch.session import LISTING_SETTINGS, default_settings, write_settings
 from millwatch.sources.files import FILES_PER_BATCH, scan_or_empty, stream_parquet
 from millwatch.storage import filesystem
 from millwatch.storage.journal import Journal
@@ -99,7 +99,8 @@ class RawTable(GrowingTable):
 
     def read(self, folders: Iterable[str] = ("",)) -> DataFrame:
         columns = {**RAW_ROW, **self.partition_columns}
-        return scan_or_empty(self.spark, self.path, columns, folders, self._files)
+        with default_settings(self.spark, LISTING_SETTINGS):
+            return scan_or_empty(self.spark, self.path, columns, folders, self._files)
 
     def stream(self, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
         """The readings, but for imported ones, as a stream that may start before the first."""

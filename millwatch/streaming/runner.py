@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millwatch.session import default_settings, forced_settings, write_settings
+from millwatch.session import LISTING_SETTINGS, default_settings, forced_settings, write_settings
 from millwatch.storage import filesystem
 
 # In place of a trigger interval: work through what is there, and then stop.
@@ -24,6 +24,7 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Keep state off the heap, and commit only its changes."""
     settings = {
         **write_settings(spark),
+        **LISTING_SETTINGS,
         _PARTITIONS: str(STATE_PARTITIONS),
         "spark.sql.streaming.stateStore.providerClass": (
             f"{_STREAMING}.state.RocksDBStateStoreProvider"
