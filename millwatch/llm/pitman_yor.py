@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from millwatch.llm.arrays import Ragged, look_up, run_offsets
+from millwatch.llm.arrays import GOLDEN, Ragged, look_up, offsets_of, run_offsets
 from millwatch.llm.corpus import for_python, parts_for, text_bytes
 from millwatch.llm.exchange import PACKS, bucket_of, deal, pack, per_group, records, unpack
 from millwatch.llm.language_model import (
@@ -65,11 +65,14 @@ class _Parent(NamedTuple):
 
 
 def _sum_counts(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """One row for each key, in the order of the keys."""
-    order = np.argsort(keys)
-    offsets = run_offsets(keys[order])
-    summed = rows[order[offsets[:-1]]]
-    summed["count"] = Ragged(rows["count"][order], offsets).sums()
+    """Sort rows by `keys` and add up neighbours that are equal in all but their count.
+
+    If a shared key alone merged two pairs, a word could be seated more often than it occurs.
+    """
+    rows = rows.take(np.argsort(keys))
+    offsets = run_offsets(*(rows[name] for name in rows.dtype.names if name != "count"))
+    summed = rows.take(offsets[:-1])
+    summed["count"] = np.diff(offsets_of(rows["count"])[offsets])
     return summed
 
 
@@ -117,9 +120,9 @@ class _Sampler:
 
     def sum_pairs(self, sent: pa.Table) -> pa.Table:
         rows = unpack(sent["pack"], _PAIR).values
-        pairs = _sum_counts(rows, self.keys(rows))
+        pairs = _sum_counts(rows, rows["context"] * GOLDEN + rows["word"])
         once = pairs["count"] == 1
-        packs = {"pack": pack(pairs[~once]), "once": pack(self.keys(pairs[once]))}
+        packs = {"pack": pack(pairs[~once]), "once": pack(np.sort(self.keys(pairs)[once]))}
         return _row(bucket=_bucket(sent), **packs)
 
     def seat(self, sweep: int, mass: float, bucket: int, pairs: np.ndarray, replies: pa.Table):
