@@ -53,7 +53,7 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 def look_up(ordered: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The value that stands beside each wanted key, or zero where the key is missing."""
     padded = np.concatenate([values, np.zeros((1, *values.shape[1:]), values.dtype)])
-    return padded[find(ordered, wanted)]
+    return padded.take(find(ordered, wanted), axis=0)
 
 
 class Ragged(NamedTuple):

@@ -37,16 +37,21 @@ def records(dtype: np.dtype, size: int, **fields) -> np.ndarray:
 
 def pack(rows: np.ndarray) -> bytes:
     """Compress records, all first bytes first and so on, so that unused bytes take no room."""
-    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), rows.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return pack_each(Ragged(rows, np.array([0, len(rows)])))[0]
+
+
+def pack_each(lists: Ragged) -> list[bytes]:
+    """A pack for each list, all made by one compressor."""
+    rows, compress = np.ascontiguousarray(lists.values), zstandard.ZstdCompressor(level=1).compress
+    cells = rows.view(np.uint8).reshape(len(rows), rows.itemsize)
+    bounds = pairwise(lists.offsets.tolist())
+    return [compress(cells[start:stop].T.copy().reshape(-1)) for start, stop in bounds]
 
 
 def unpack(packs: Iterable[bytes | pa.Scalar], dtype: np.dtype) -> Ragged:
     """The records of each pack."""
-    width = np.dtype(dtype).itemsize
-    planes = [
-        np.frombuffer(zstandard.decompress(one), np.uint8).reshape(width, -1) for one in packs
-    ]
+    width, decompress = np.dtype(dtype).itemsize, zstandard.ZstdDecompressor().decompress
+    planes = [np.frombuffer(decompress(one), np.uint8).reshape(width, -1) for one in packs]
     offsets = np.cumsum([0, *(part.shape[1] for part in planes)])
     rows = np.empty((offsets[-1], width), np.uint8)
     for (start, stop), part in zip(pairwise(offsets), planes, strict=True):
@@ -68,7 +73,7 @@ def deal(rows: np.ndarray, targets: np.ndarray, **labels: int) -> pa.Table:
     """One pack for each bucket that gets records, with a constant column for each label."""
     order = bucket_order(targets)
     offsets = run_offsets(targets[order])
-    packs = [pack(rows.take(order[start:stop])) for start, stop in pairwise(offsets)]
+    packs = pack_each(Ragged(rows.take(order), offsets))
     return pa.table(
         {
             "bucket": pa.array(targets[order[offsets[:-1]]], pa.int64()),

@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.llm.arrays import GOLDEN, Ragged, look_up, mix, offsets_of
 from millwatch.llm.corpus import one_row_per_id, parts_for, text_bytes
-from millwatch.llm.exchange import PACKS, bucket_of, bucket_order, deal, pack, per_group, unpack
+from millwatch.llm.exchange import (
+    PACKS,
+    bucket_of,
+    bucket_order,
+    deal,
+    pack_each,
+    per_group,
+    unpack,
+)
 from millwatch.llm.words import word_hashes
 from millwatch.operators.frames import derive
 from millwatch.storage.filesystem import read_text, write_text
@@ -121,7 +129,7 @@ def _answer(totals: Totals, questions: pa.Table, stored: pa.Table) -> pa.Table:
     facts = unpack(stored["facts"], totals.facts(questions["kind"][0].as_py())).values
     asked = unpack(questions["pack"], np.uint64)
     found = Ragged(look_up(keys, facts, asked.values), asked.offsets)
-    packs = pa.array([pack(found.row(row)) for row in range(len(questions))], pa.binary())
+    packs = pa.array(pack_each(found), pa.binary())
     return questions.drop_columns("pack").append_column("pack", packs)
 
 

@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame
 
 from millwatch.llm.arrays import GOLDEN, Ragged, look_up, offsets_of, run_offsets
 from millwatch.llm.corpus import for_python, parts_for, text_bytes
-from millwatch.llm.exchange import PACKS, bucket_of, deal, pack, per_group, records, unpack
+from millwatch.llm.exchange import (
+    PACKS,
+    bucket_of,
+    deal,
+    pack,
+    pack_each,
+    per_group,
+    records,
+    unpack,
+)
 from millwatch.llm.language_model import (
     BLOCK_BYTES,
     PAIR_FACTS,
@@ -52,6 +61,10 @@ _LEAST_BUCKET_BYTES = 1 << 20
 _FEW_BUCKETS = 8
 
 _REPLY, _SEATING = range(2)
+_COUNTED = (
+    "bucket bigint, words binary, used binary, pairs binary, once binary, n_tokens bigint, "
+    "n_words bigint"
+)
 _SWEPT = f"{PACKS}, kind bigint, sweep bigint, customers bigint, tables bigint, mass double"
 _MODEL = "bucket bigint, kind bigint, keys binary, facts binary"
 
@@ -64,6 +77,20 @@ class _Parent(NamedTuple):
     mass: float
 
 
+class _Pairs(NamedTuple):
+    """The repeated pairs of a bucket. `contexts` and `dishes` are places in the sorted `words`."""
+
+    words: np.ndarray
+    contexts: np.ndarray
+    dishes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def read(cls, stored: pa.Table) -> "_Pairs":
+        words, places = unpack(stored["used"], np.uint64), unpack(stored["pairs"], np.int64)
+        return cls(words.values, *places.values.reshape(3, -1))
+
+
 def _sum_counts(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Sort rows by `keys` and add up neighbours that are equal in all but their count.
 
@@ -98,54 +125,61 @@ class _Sampler:
     def keys(self, pairs: np.ndarray) -> np.ndarray:
         return pair_keys(pairs["context"], pairs["word"], self.buckets)
 
-    def send_words(self, batches):
+    def send_counts(self, batches):
+        """Pairs travel in the order of their contexts, which makes their packs smaller."""
         for chunk in chunks(batches, BLOCK_BYTES):
-            words, counts = np.unique(tokens_of(chunk["text"]).values, return_counts=True)
+            tokens = tokens_of(chunk["text"]).values
+            words, counts = np.unique(tokens, return_counts=True)
             rows = records(_WORD, len(words), word=words, count=counts)
-            yield from deal(rows, bucket_of(words, self.buckets)).to_batches()
-
-    def sum_words(self, sent: pa.Table) -> pa.Table:
-        rows = unpack(sent["pack"], _WORD).values
+            yield from deal(rows, bucket_of(words, self.buckets), kind=WORDS).to_batches()
+            rows = records(_PAIR, len(tokens), context=np.roll(tokens, 1), word=tokens, count=1)
+            rows = _sum_counts(rows, rows["context"] ^ tokens >> np.uint64(16))
+            yield from deal(rows, bucket_of(self.keys(rows), self.buckets), kind=PAIRS).to_batches()
+
+    def sum_counts(self, sent: pa.Table) -> pa.Table:
+        """A bucket's words, its repeated pairs, and the keys of the pairs that occur `once`."""
+        is_word = pc.equal(sent["kind"], WORDS)
+        rows = unpack(sent["pack"].filter(is_word), _WORD).values
         words = _sum_counts(rows, rows["word"])
-        tokens = int(words["count"].sum())
-        return _row(bucket=_bucket(sent), pack=pack(words), tokens=tokens, words=len(words))
-
-    def send_pairs(self, batches):
-        """Pairs travel in the order of their contexts, which makes their packs smaller."""
-        for chunk in chunks(batches, BLOCK_BYTES):
-            words = tokens_of(chunk["text"]).values
-            rows = records(_PAIR, len(words), context=np.roll(words, 1), word=words, count=1)
-            pairs = _sum_counts(rows, rows["context"] ^ words >> np.uint64(16))
-            yield from deal(pairs, bucket_of(self.keys(pairs), self.buckets)).to_batches()
-
-    def sum_pairs(self, sent: pa.Table) -> pa.Table:
-        rows = unpack(sent["pack"], _PAIR).values
+        rows = unpack(sent["pack"].filter(pc.invert(is_word)), _PAIR).values
         pairs = _sum_counts(rows, rows["context"] * GOLDEN + rows["word"])
         once = pairs["count"] == 1
-        packs = {"pack": pack(pairs[~once]), "once": pack(np.sort(self.keys(pairs)[once]))}
-        return _row(bucket=_bucket(sent), **packs)
+        repeated = pairs.compress(~once)
+        used, at = np.unique(np.append(repeated["context"], repeated["word"]), return_inverse=True)
+        return _row(
+            bucket=_bucket(sent),
+            words=pack(words),
+            used=pack(used),
+            pairs=pack(np.append(at, repeated["count"])),
+            once=pack(np.sort(self.keys(pairs)[once])),
+            n_tokens=int(words["count"].sum()),
+            n_words=len(words),
+        )
+
+    def seat(
+        self, sweep: int, mass: float, bucket: int, pairs: _Pairs, replies: pa.Table
+    ) -> np.ndarray:
+        """Draw the tables of repeated pairs. Sweep 0 seats each pair at one table.
 
-    def seat(self, sweep: int, mass: float, bucket: int, pairs: np.ndarray, replies: pa.Table):
-        """Draw the tables of repeated pairs. Sweep 0 seats each pair at one table."""
+        The replies of a sweep hold each of the bucket's words exactly once.
+        """
         if sweep == 0:
-            return np.ones(len(pairs), np.int64)
-        latest = replies.filter(pc.equal(replies["sweep"], sweep - 1))
-        known = unpack(latest["pack"], _AUXILIARY).values
-        known = known[np.argsort(known["word"])]
-        words = np.ascontiguousarray(known["word"])
-        readiness = look_up(words, known["readiness"], pairs["context"]).astype(np.float64)
-        in_parent = look_up(words, known["mass"], pairs["word"]) / mass
+            return np.ones(len(pairs.counts), np.int64)
+        latest = replies["pack"].filter(pc.equal(replies["sweep"], sweep - 1))
+        known = unpack(latest, _AUXILIARY).values
+        known = known.take(np.argsort(known["word"]))
+        readiness = known["readiness"][pairs.contexts].astype(np.float64)
+        in_parent = known["mass"][pairs.dishes] / mass
         rates = self.prior.discount * readiness * in_parent
         random = self.random(sweep, bucket, PAIRS)
-        return draw_tables(pairs["count"], rates, self.prior.discount, random)
+        return draw_tables(pairs.counts, rates, self.prior.discount, random)
 
     def reseat_pairs(
         self, sweep: int, mass: float, stored: pa.Table, replies: pa.Table
     ) -> pa.Table:
-        pairs = unpack(stored["pack"], _PAIR).values
-        joined = pairs["count"] - self.seat(sweep, mass, _bucket(stored), pairs, replies)
-        words, at = np.unique(np.stack([pairs["context"], pairs["word"]]), return_inverse=True)
-        as_context, as_dish = (np.bincount(side, joined, len(words)) for side in at.reshape(2, -1))
+        words, *sides, counts = pairs = _Pairs.read(stored)
+        joined = counts - self.seat(sweep, mass, _bucket(stored), pairs, replies)
+        as_context, as_dish = (np.bincount(side, joined, len(words)) for side in sides)
         sums = records(_JOINED, len(words), word=words, as_context=as_context, as_dish=as_dish)
         return deal(sums, bucket_of(words, self.buckets), sender=_bucket(stored))
 
@@ -169,7 +203,7 @@ class _Sampler:
             readiness=random.gamma(prior.strength / prior.discount + own_tables),
             mass=random.gamma(customers - prior.parent_discount * tables) + opening,
         )
-        replies = Ragged(drawn[at], sums.offsets)
+        replies = pack_each(Ragged(drawn.take(at), sums.offsets))
         seating = {
             "bucket": _bucket(stored),
             "pack": pack(np.concatenate([own_tables, customers, tables])),
@@ -180,8 +214,8 @@ class _Sampler:
             "mass": float(drawn["mass"].sum(dtype=np.float64)),
         }
         answers = (
-            {"bucket": sender, "pack": pack(replies.row(row)), "kind": _REPLY, "sweep": sweep}
-            for row, sender in enumerate(sent["sender"].to_pylist())
+            {"bucket": sender, "pack": reply, "kind": _REPLY, "sweep": sweep}
+            for sender, reply in zip(sent["sender"].to_pylist(), replies, strict=True)
         )
         return pa.Table.from_pylist([seating, *answers])
 
@@ -189,13 +223,14 @@ class _Sampler:
         self, masses: dict[int, float], stored: pa.Table, replies: pa.Table
     ) -> pa.Table:
         """Repeating the draws of the sampled sweeps is cheaper than having stored them."""
-        pairs, once = unpack(stored["pack"], _PAIR).values, unpack(stored["once"], np.uint64).values
+        words, contexts, dishes, counts = pairs = _Pairs.read(stored)
+        once = unpack(stored["once"], np.uint64).values
         draws = (self.seat(*sample, _bucket(stored), pairs, replies) for sample in masses.items())
-        repeated = records(PAIR_FACTS, len(pairs), count=pairs["count"], tables=sum(draws))
+        repeated = records(PAIR_FACTS, len(counts), count=counts, tables=sum(draws))
         single = records(PAIR_FACTS, len(once), count=1, tables=len(masses))
-        keys = np.concatenate([self.keys(pairs), once])
+        keys = np.concatenate([pair_keys(words[contexts], words[dishes], self.buckets), once])
         order = np.argsort(keys, kind="stable")
-        facts = np.concatenate([repeated, single])[order]
+        facts = np.concatenate([repeated, single]).take(order)
         return _row(bucket=_bucket(stored), kind=PAIRS, keys=pack(keys[order]), facts=pack(facts))
 
     @staticmethod
@@ -224,11 +259,12 @@ def fit_language_model(
     sampler = _Sampler(prior, min(parts_for(spark, size, BLOCK_BYTES), most_buckets), seed)
     by_bucket = partial(per_group, ["bucket"])
     with staging_area(spark) as stage:
-        sent = texts.mapInArrow(sampler.send_pairs, PACKS)
-        pairs = stage(by_bucket(sampler.sum_pairs, f"{PACKS}, once binary", sent))
-        sent = texts.mapInArrow(sampler.send_words, PACKS)
-        words = stage(by_bucket(sampler.sum_words, f"{PACKS}, tokens bigint, words bigint", sent))
-        tokens, distinct = (n or 0 for n in words.selectExpr("sum(tokens)", "sum(words)").first())
+        sent = texts.mapInArrow(sampler.send_counts, f"{PACKS}, kind bigint")
+        counted = stage(by_bucket(sampler.sum_counts, _COUNTED, sent))
+        pairs = counted.select("bucket", "used", "pairs", "once")
+        words = counted.where("n_words > 0").selectExpr("bucket", "words AS pack")
+        sums = counted.selectExpr("sum(n_tokens)", "sum(n_words)")
+        tokens, distinct = (value or 0 for value in sums.first())
 
         sweeps, parents = [spark.createDataFrame([], _SWEPT).limit(0)], [_Parent(0, distinct, 1.0)]
         for sweep in range(1 + burn_in + samples):

@@ -15,6 +15,9 @@ from millwatch.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, run_of
 # The amount of text that a task works on at a time. Texts are never cut, so it can be more.
 CHUNK_BYTES = 2 << 20
 
+# Hashing makes many passes, so it takes as much text at a time as a processor's cache can serve.
+_CACHED_BYTES = 256 << 10
+
 # What a row counts for besides its text, so that empty texts also fill a chunk.
 _BYTES_PER_ROW = 32
 
@@ -74,15 +77,19 @@ def eight_byte_loads(data: np.ndarray) -> np.ndarray:
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of all bytes of each string, the same in every process."""
     data, offsets = utf8_bytes(strings)
-    loads, lengths = eight_byte_loads(data), np.diff(offsets)
-    heads = loads[offsets[:-1]] & FIRST_BYTES[np.minimum(lengths, 8)]
+    return _hash_spans(data, offsets[:-1], np.diff(offsets))
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    loads = eight_byte_loads(data)
+    heads = loads[starts] & FIRST_BYTES[np.minimum(lengths, 8)]
     hashes = mix(heads + lengths.view(np.uint64) * GOLDEN)
 
     longer = np.flatnonzero(lengths > 8)
     counts = (lengths[longer] - 1) // 8
     skipped = 8 * ranges(1, counts)
     left = np.minimum(np.repeat(lengths[longer], counts) - skipped, 8)
-    pieces = loads[np.repeat(offsets[longer], counts) + skipped] & FIRST_BYTES[left]
+    pieces = loads[np.repeat(starts[longer], counts) + skipped] & FIRST_BYTES[left]
     hashes[longer] += Ragged(mix(pieces + mix(skipped)), offsets_of(counts)).sums()
     return hashes
 
@@ -96,8 +103,19 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def word_hashes(texts: pa.Array) -> Ragged:
     """For each text, the hashes of its words."""
-    words, offsets = _split(texts)
-    return Ragged(hash_strings(words), offsets)
+    bounds = list(chunk_bounds(text_sizes(texts), _CACHED_BYTES)) or [(0, 0)]
+    parts = [_word_hashes(texts[start:stop]) for start, stop in bounds]
+    lengths = np.concatenate([part.lengths for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
+
+def _word_hashes(texts: pa.Array) -> Ragged:
+    data, offsets = utf8_bytes(texts)
+    data = np.insert(data, offsets, 0x20)
+    is_space = (data == 0x20) | (data - np.uint8(0x09) <= 4)
+    starts, stops = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T.copy()
+    of_text = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return Ragged(_hash_spans(data, starts, stops - starts), of_text)
 
 
 def word_codes(texts: pa.Array) -> tuple[pa.Array, Ragged]:
