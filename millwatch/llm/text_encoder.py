@@ -2,30 +2,36 @@
 
 import json
 import re
-from itertools import batched, chain
+from collections.abc import Sequence
+from itertools import batched, chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from millwatch.llm.arrays import Ragged, offsets_of
-from millwatch.llm.words import WordMemo, word_codes
+from millwatch.llm.words import WordMemo, utf8_bytes, word_codes
 
 # Steps of a tokenizer that never look across white space, and those that also drop it.
 _WITHIN_WORDS = [
     *({"type": name} for name in ("NFC", "NFD", "Lowercase", "StripAccents")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+_SPLITS_OFF_LETTERS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 _DROPS_WHITE_SPACE = [
     *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
+    _SPLITS_OFF_LETTERS,
 ]
 
+# The punctuation marks that often end a word.
+_MARKS = ".,;:!?"
+
 # Words are encoded in groups, each followed by this seldom used one.
 _SEPARATOR = "~"
 _WORDS_PER_CALL = 64
@@ -47,6 +53,43 @@ def encodes_words_alone(definition: dict) -> bool:
     )
 
 
+def encodes_stems_alone(definition: dict) -> bool:
+    """Whether it also ignores case, encodes a closing mark alone and flags the ends of words."""
+    return (
+        encodes_words_alone(definition)
+        and {"type": "Lowercase"} in _steps(definition["normalizer"], "normalizers")
+        and _steps(definition["pre_tokenizer"], "pretokenizers")[0] == _SPLITS_OFF_LETTERS
+        and bool(definition["model"].get("end_of_word_suffix"))
+        and all(re.fullmatch("<.*>", token["content"]) for token in definition["added_tokens"])
+    )
+
+
+def _stems(words: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The distinct parts of the words, and each word's parts: `Word,` is `word` and `,`.
+
+    Only ASCII letters are lowered or cut from a mark, as normalising may turn others into several.
+    """
+    data, offsets = utf8_bytes(words)
+    last = offsets[1:] - 1
+    after_letter = (np.diff(offsets) > 1) & ((data[last - 1] | 0x20) - np.uint8(ord("a")) < 26)
+    is_cut = after_letter & np.isin(data[last], list(_MARKS.encode()))
+    cuts = np.insert(offsets, np.flatnonzero(is_cut) + 1, last[is_cut])
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    encoded = pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts).dictionary_encode()
+    return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets_of(1 + is_cut))
+
+
+def _joined(of_part: Ragged, parts: Ragged) -> Ragged:
+    """For each list of parts, their ids end to end."""
+    ids = of_part.take(parts.values)
+    return Ragged(ids.values, ids.offsets[parts.offsets])
+
+
+def _stacked(lists: list[Ragged]) -> Ragged:
+    lengths = np.concatenate([ids.lengths for ids in lists])
+    return Ragged(np.concatenate([ids.values for ids in lists]), offsets_of(lengths))
+
+
 class TextEncoder:
     """Encodes without added special tokens, truncation or padding.
 
@@ -57,9 +100,15 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        parsed, vocabulary = json.loads(definition), self._tokenizer.get_vocab()
+        self._id_type = np.min_scalar_type(max(vocabulary.values()))
         self._separator = self._each([_SEPARATOR]).values
-        by_word = encodes_words_alone(json.loads(definition)) and len(self._separator) == 1
+        self._by_stem = encodes_stems_alone(parsed)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if self._by_stem:
+            suffix = parsed["model"]["end_of_word_suffix"]
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        by_word = encodes_words_alone(parsed) and len(self._separator) == 1
         self._memo = WordMemo(self._words) if by_word else None
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -67,10 +116,15 @@ class TextEncoder:
         if self._memo is None:
             return self._each(texts.fill_null("").to_pylist())
         words, codes = word_codes(texts)
-        ids = Ragged.from_arrow(self._memo(words)).take(codes.values)
-        return Ragged(ids.values.astype(np.uint32), ids.offsets[codes.offsets])
-
-    def _each(self, texts: list[str]) -> Ragged:
+        if self._by_stem:
+            stems, parts = _stems(words)
+            of_word = _joined(Ragged.from_arrow(self._memo(stems)), parts)
+        else:
+            of_word = Ragged.from_arrow(self._memo(words))
+        ids = _joined(of_word, codes)
+        return Ragged(ids.values.astype(np.uint32), ids.offsets)
+
+    def _each(self, texts: Sequence[str]) -> Ragged:
         ids = [self._ids(text) for text in texts]
         lengths = np.fromiter(map(len, ids), np.int64)
         return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(lengths))
@@ -80,16 +134,23 @@ class TextEncoder:
 
     def _words(self, words: list[str]) -> pa.Array:
         """A call for many words is much cheaper than a call for each."""
-        ids, ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
-        for group in batched(words, _WORDS_PER_CALL):
-            joined = np.array(self._ids(f" {_SEPARATOR} ".join([*group, ""])), np.uint32)
-            is_border = joined == self._separator
-            borders = np.flatnonzero(is_border)
-            if len(borders) == len(group):
-                values, stops = joined[~is_border], borders - np.arange(len(group))
-            else:
-                alone = self._each(list(group))
-                values, stops = alone.values, alone.offsets[1:]
-            ids.append(values)
-            ends.append(ends[-1][-1] + stops)
-        return Ragged(np.concatenate(ids).astype(self._id_type), np.concatenate(ends)).to_arrow()
+        is_plain = np.fromiter(map(str.isalpha, words), bool, len(words)) & self._by_stem
+        groups = [self._each([])]
+        for chosen, encode in ((~is_plain, self._separated), (is_plain, self._plain)):
+            groups += map(encode, batched(compress(words, chosen.tolist()), _WORDS_PER_CALL))
+        ids = _stacked(groups).take(np.argsort(np.argsort(is_plain, kind="stable")))
+        return Ragged(ids.values.astype(self._id_type), ids.offsets).to_arrow()
+
+    def _plain(self, words: Sequence[str]) -> Ragged:
+        """Words of letters need no separator, unless normalising splits one of them."""
+        ids = np.array(self._ids(" ".join(words)), np.uint32)
+        stops = np.flatnonzero(self._ends_word[ids]) + 1
+        return Ragged(ids, np.append(0, stops)) if len(stops) == len(words) else self._each(words)
+
+    def _separated(self, words: Sequence[str]) -> Ragged:
+        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.uint32)
+        is_border = ids == self._separator
+        borders = np.flatnonzero(is_border)
+        if len(borders) != len(words):
+            return self._each(words)
+        return Ragged(ids[~is_border], np.append(0, borders - np.arange(len(words))))

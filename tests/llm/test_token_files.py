@@ -52,6 +52,16 @@ def test_the_encoder_agrees_with_the_library(name):
     check()
 
 
+def test_case_and_closing_marks_change_no_id():
+    stems = ["word", "Word", "WORD", "it's", "IT'S", "Ärger", "İ", "İx", "J\u030c", "ΟΔΟΣ", "x1", ""]
+    stems += ["~", "a~", "<|endoftext|>", "<|ENDOFTEXT|>", "<|endoftext|>a", "a</w>", "@", "[", "z"]
+    texts = [stem + mark for stem in stems for mark in ["", ".", ",", "?!", ".\u0301", "'s."]]
+    texts.append(" ".join(texts))
+    encoder = TextEncoder(Path(WORD_BPE).read_text())
+    for _ in range(2):
+        assert encoder.encode(pa.array(texts)).to_arrow().to_pylist() == library_ids(texts)
+
+
 def test_files_hold_every_row_in_order_with_the_commonest_ids_first(spark, tmp_path):
     rows = [*enumerate(AWKWARD_TEXTS, -3), *[(20, "a repeated row")] * 30, (None, "no id")]
     folder = tmp_path / "token files"
