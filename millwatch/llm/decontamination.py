@@ -81,19 +81,51 @@ def _texts(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.selectExpr(f"bigint({id_column}) AS id", "make_valid_utf8(text) AS text")
 
 
+def _equal_windows(hits: DataFrame, items: DataFrame) -> DataFrame:
+    """The windows of the patterns, each beside the windows of the items that have its key.
+
+    A template of nothing but slots fits any table of numbers at every shift, and only counts along
+    with fixed words. So it is looked up at just those shifts where a template with some matches.
+    """
+    quoted = hits.selectExpr("pattern", "key", "place AS at", "words AS found").distinct()
+    asked = aggregate(items, items.columns[1:], item_id="min(id)")
+    asked = asked.withColumnRenamed("pattern", "item")
+    is_anchor = f"verbatim OR array_contains(kinds, {FIXED}Y)"
+    anchors = quoted.join(asked.where(is_anchor), "key")
+    shifts = anchors.where("NOT verbatim").selectExpr("pattern", "item", "at - place AS shift")
+    bare = shifts.distinct().join(asked.where(f"NOT ({is_anchor})"), "item")
+    expected = derive(bare, at="place + shift").drop("shift")
+    return anchors.unionByName(expected.join(quoted, ["pattern", "at", "key"]))
+
+
+def _combined(alignments: DataFrame, pair: list[str]) -> DataFrame:
+    """The `places` and the `bound` slots of each pair's alignments, taken longest first.
+
+    One that adds no place is passed over: an item that repeats a phrase also fits its own copy at
+    another shift, where its values only seem to have changed.
+    """
+    ranked = "struct(-size(places), NOT verbatim, struct(places, bound) AS part)"
+    both = "array_union(a.places, b.places) AS places, array_union(a.bound, b.bound) AS bound"
+    added = f"(a, b) -> if(size(array_except(b.places, a.places)) = 0, a, struct({both}))"
+    parts = aggregate(alignments, pair, parts=f"array_sort(collect_set({ranked})).part")
+    return derive(parts, whole=f"reduce(parts, parts[0], {added})").select(*pair, "whole.*")
+
+
 @dataclass(frozen=True)
 class Decontamination:
     """A document quotes an item if matches cover `min_words` of it, or all of a shorter one.
 
     Windows have `width` words. A shorter item is one window, unless it has fewer than
     `shortest_item` words: then it is no evidence and matches nothing, like a null or empty one.
-    An alignment counts if `min_consistency` of its bindings are free of conflict.
+    An alignment counts if `min_consistency` of its bindings are free of conflict. Unless it is word
+    for word, it also needs `min_fixed_words` that are no slots, as any run of numbers fits another.
     """
 
     width: int = 8
     min_words: int = 13
     shortest_item: int = 5
     min_consistency: float = 0.9
+    min_fixed_words: int = 3
 
     def matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """For each document that quotes an item, the item of which it has the greatest share.
@@ -166,19 +198,19 @@ class Decontamination:
 
     def _quotations(self, hits: DataFrame, items: DataFrame) -> DataFrame:
         """The patterns and the items that they quote. A group is bounded by the two texts."""
-        quoted = hits.selectExpr("pattern", "key", "place AS at", "words AS found").distinct()
-        asked = aggregate(items, items.columns[1:], item_id="min(id)")
         slots = (
             "transform(kinds, (kind, i) -> named_struct('kind', kind, 'was', words[i], "
             "'now', found[i]))"
         )
         windows = derive(
-            quoted.join(asked.withColumnRenamed("pattern", "item"), "key"),
+            _equal_windows(hits, items),
             places="sequence(place, place + size(words) - 1)",
             bound=f"filter({slots}, slot -> slot.kind <> {FIXED})",
+            fixed=f"array_compact(transform(kinds, (k, i) -> if(k = {FIXED}, place + i, NULL)))",
         )
         united = {
-            name: f"array_distinct(flatten(collect_set({name})))" for name in ("places", "bound")
+            name: f"array_distinct(flatten(collect_set({name})))"
+            for name in ("places", "bound", "fixed")
         }
         pair = ["pattern", "item", "item_id", "n_words"]
         alignments = derive(
@@ -192,8 +224,9 @@ class Decontamination:
         consistent = alignments.where(
             f"size(bound) - ({conflicts}) >= {float(self.min_consistency)} * size(bound)"
         )
+        worded = consistent.where(f"verbatim OR size(fixed) >= {int(self.min_fixed_words)}")
         quotations = derive(
-            aggregate(consistent, pair, **united),
+            _combined(worded, pair),
             matched_words="bigint(size(places))",
             coverage="size(places) / n_words",
             changed_slots="bigint(size(filter(bound, slot -> slot.was <> slot.now)))",

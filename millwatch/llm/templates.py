@@ -66,14 +66,13 @@ class Canonical:
         self._template = Ragged(typed[codes.values], codes.offsets)
 
     def windows(self, width: int) -> tuple[Windows, Windows]:
-        """All windows word for word, and as templates those with slots in at most half the places.
+        """All windows word for word, and as templates all that have a slot.
 
-        The first kind finds copies in another case and questions that are nearly all numbers.
+        The first kind finds copies in another case. A window without slots is its own template.
         """
         verbatim = window_hashes(self.words, width)
         starts = ranges(self.words.offsets[:-1], verbatim.lengths)
         slots_before = offsets_of(self.kinds != FIXED)
-        slots = slots_before[starts + width] - slots_before[starts]
-        usable = (slots > 0) & (2 * slots <= width)
+        slotted = slots_before[starts + width] > slots_before[starts]
         templates = window_hashes(self._template, width).values
-        return Windows(verbatim.values, starts), Windows(templates[usable], starts[usable])
+        return Windows(verbatim.values, starts), Windows(templates[slotted], starts[slotted])

@@ -63,6 +63,26 @@ def test_coverage_is_a_share_of_the_item_and_awkward_texts_are_clean(flagged):
     assert not any(row.contaminated for row in flagged.values() if row.doc_id >= len(CASES))
 
 
+def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
+    # These questions are made up for the test.
+    trip = "{} drives {} hours at {} mph and {} hours at {} mph. How many miles does {} drive?"
+    mean = "What is the mean of" + " {}" * 20
+    legs = "he goes " + " and ".join(f"{n} hours at {10 * n} mph" for n in range(2, 7))
+    items = [trip.format("John", 3, 60, 2, 45, "John"), mean.format(*range(20)), legs]
+    clean = (None, 0, 0)
+    expected = {
+        trip.format("Omar", 4, 50, 5, 35, "Omar"): (0, 19, 5),
+        trip.format("Omar", 4, 50, 5, 35, "Lena").replace("hours", "days", 1): clean,
+        mean.format(*range(100, 120)): (1, 25, 20),
+        " ".join(map(str, range(100, 400))): clean,
+        legs: (2, 31, 0),
+    }
+    documents = frame(spark, enumerate(map(quoted, expected)))
+    flagged = Decontamination().flag(documents, benchmark(spark, list(enumerate(items))))
+    found = by_id(flagged, "item_id", "matched_words", "changed_slots")
+    assert found == dict(enumerate(expected.values()))
+
+
 def test_the_filter_keeps_clean_rows_as_they_are(spark):
     leaked = [(doc_id, f"{doc_id} said: {ASKED}") for doc_id in [None, *range(10, 200)]]
     documents = frame(spark, [(1, "clean"), (1, "clean"), (2, None), (10, "a rival"), *leaked])
