@@ -8,12 +8,16 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 
 class Alignment(NamedTuple):
-    """`matched` items of the pattern were found in the text from `start` to just before `stop`."""
+    """`matched` items of the pattern were found in the text from `start` to just before `stop`.
+
+    `pairs` has the place of each in the pattern and in the text.
+    """
 
     score: int
     matched: int
     start: int
     stop: int
+    pairs: tuple[tuple[int, int], ...]
 
 
 def align(pattern: np.ndarray, text: np.ndarray, diagonal: int, reach: int) -> Alignment:
@@ -36,10 +40,10 @@ def align(pattern: np.ndarray, text: np.ndarray, diagonal: int, reach: int) -> A
         if score == scores[row - 1, column] + gains[row - 1, column]:
             row -= 1
             if equal[row, column]:
-                found.append(int(places[row, column]))
+                found.append((int(row), int(places[row, column])))
         elif score == scores[row - 1, column + 1] + GAP:
             row, column = row - 1, column + 1
         else:
             column -= 1
-    start, stop = (found[-1], found[0] + 1) if found else (0, 0)
-    return Alignment(int(scores.max()), len(found), start, stop)
+    start, stop = (found[-1][1], found[0][1] + 1) if found else (0, 0)
+    return Alignment(int(scores.max()), len(found), start, stop, tuple(reversed(found)))

@@ -30,8 +30,10 @@ from millwatch.llm.words import (
 
 MAX_TEMPLATE_CHARS = 16 << 20
 
-# One word can tell two short notices apart, so these must be there in full.
+# One word can tell two short notices apart, so only their common words may be missing.
 NOTICE_WORDS = 15
+_COMMON_WORDS = "licensed released distributed available under the a an license licence version v"
+_LICENSE_WORDS = "license licensed"
 
 _GRAM_WORDS = 2
 _WIDEST_SPAN = 8
@@ -61,13 +63,19 @@ class LicenseIndex:
         if min(self._sizes, default=0) < _GRAM_WORDS:
             raise ValueError(f"Templates are needed, each of at least {_GRAM_WORDS} words")
         self._span = int(min(self._sizes.min() - _GRAM_WORDS + 1, _WIDEST_SPAN))
-        self._needed = np.where(self._sizes <= NOTICE_WORDS, 1, min_coverage) * self._sizes
+        self._needed = min_coverage * self._sizes
+        listed, _ = _plain_words(pa.array([_COMMON_WORDS, _LICENSE_WORDS]))
+        self._common, self._licensing = (set(listed.row(row).tolist()) for row in range(2))
+        self._names = [
+            set(self._templates.row(row).tolist()) - self._common if size <= NOTICE_WORDS else set()
+            for row, size in enumerate(self._sizes)
+        ]
 
         keys, self._template_of, self._place_of = self._fingerprints(self._templates)
         order = np.argsort(keys)
         self._keys, self._postings = np.unique(keys), Ragged(order, run_offsets(keys[order]))
         prints = np.bincount(self._template_of)
-        self._votes = np.where(self._sizes <= NOTICE_WORDS, prints, prints * min_coverage / 4)
+        self._votes = prints * min_coverage / 4
 
     def _fingerprints(self, words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hash, the text and the place of each fingerprint."""
@@ -93,6 +101,21 @@ class LicenseIndex:
         strong = first[strong[np.argsort(-counts[strong], kind="stable")]]
         return list(zip(texts[hit[strong]], templates[strong], shifts[strong], strict=True))
 
+    def _is_named(self, template: int, text: np.ndarray, found: Alignment) -> bool:
+        """Whether a notice that is there in part has its name, variant and version, and no other.
+
+        A name of one word can mean anything, so it needs the notice's opening or "license" too.
+        """
+        wording, name = self._templates.row(template).tolist(), self._names[template]
+        if not name or found.matched == len(wording):
+            return True
+        place_of = dict(found.pairs)
+        places = [place_of.get(at) for at, word in enumerate(wording) if word in name]
+        if None in places or set(text[places[0] : places[-1]].tolist()) - name - self._common:
+            return False
+        says_license = any(wording[at] in self._licensing for at in place_of)
+        return len(name) > 1 or says_license or {0, 1} <= place_of.keys()
+
     def _alignments(self, words: Ragged) -> dict[int, list[tuple[int, Alignment]]]:
         """Per text, the templates that are there. Shifts within an earlier find are skipped."""
         found, explained = {}, set()
@@ -100,8 +123,12 @@ class LicenseIndex:
             if (text, template, shift) in explained:
                 continue
             reach = int(min(self._sizes[template] // 2, _REACH))
-            best = align(self._templates.row(template), words.row(text), shift, reach)
-            if best.matched >= self._needed[template]:
+            row = words.row(text)
+            nearby = row[max(shift - reach, 0) : shift + self._sizes[template] + reach]
+            if not self._names[template].issubset(nearby.tolist()):
+                continue
+            best = align(self._templates.row(template), row, shift, reach)
+            if best.matched >= self._needed[template] and self._is_named(template, row, best):
                 found.setdefault(text, []).append((template, best))
                 explained.update((text, template, shift + by) for by in range(-reach, reach + 1))
         return found

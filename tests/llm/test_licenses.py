@@ -53,6 +53,21 @@ def test_fragments_and_other_notices_are_no_matches():
         assert scan(text) == []
 
 
+def test_a_reworded_notice_is_found_by_its_name_and_version():
+    commons = "Licensed under the Creative Commons Attribution {} International License"
+    expected = {
+        "Licensed under the Apache License 2.0": [("Apache-2.0", 6 / 7)],
+        commons.format("4.0"): [("CC-BY-4.0", 6 / 7)],
+        "Released under MIT license": [("MIT", 4 / 5)],
+        commons.format("3.0"): [],
+        "Licensed under the Apache License, Version 1.1": [],
+        "under the GNU Library General Public License, version 2": [],
+        "Available at the MIT library": [],
+    }
+    for text, matches in expected.items():
+        assert [(match["license"], match["coverage"]) for match in scan(text)] == matches
+
+
 def test_every_occurrence_is_reported():
     found = scan("All rights reserved. " * 3 + "Licensed under CC BY 4.0")
     assert [(match["license"], match["start"]) for match in found] == [
