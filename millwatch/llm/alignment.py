@@ -1,5 +1,7 @@
 """Local alignment of two sequences (Smith-Waterman), within a band around one diagonal."""
 
+from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -47,3 +49,29 @@ def align(pattern: np.ndarray, text: np.ndarray, diagonal: int, reach: int) -> A
             column -= 1
     start, stop = (found[-1][1], found[0][1] + 1) if found else (0, 0)
     return Alignment(int(scores.max()), len(found), start, stop, tuple(reversed(found)))
+
+
+def series(pairs: tuple[tuple[int, int], ...]) -> Alignment:
+    """The pairs as an alignment in which inserted text costs one gap, however long it is."""
+    steps = ((i - a, j - b) for (a, b), (i, j) in pairwise(pairs))
+    gaps = sum(in_pattern - 1 + (in_text > in_pattern) for in_pattern, in_text in steps)
+    score = MATCH * len(pairs) + GAP * gaps
+    return Alignment(score, len(pairs), pairs[0][1], pairs[-1][1] + 1, pairs)
+
+
+def chain(parts: Iterable[Alignment]) -> list[Alignment]:
+    """For each `series` of one pattern in one text, the best chain of them that ends with it.
+
+    A chain moves forward in both, so items that two parts share count once. Ties go to the chain
+    that starts last.
+    """
+    chains = []
+    for part in sorted(parts, key=lambda part: (part.stop, part)):
+        longer = [_joined(head, part) for head in chains if head.pairs[-1][0] < part.pairs[-1][0]]
+        chains.append(max([part, *longer], key=lambda one: (one.score, one.start)))
+    return chains
+
+
+def _joined(head: Alignment, tail: Alignment) -> Alignment:
+    new = tuple(pair for pair in tail.pairs if pair[0] > head.pairs[-1][0] and pair[1] >= head.stop)
+    return series(head.pairs + new) if new else tail

@@ -2,11 +2,12 @@
 
 Winnowed fingerprints of the templates form an inverted index. Where enough of one template's
 fingerprints occur in a document at about the same shift, the two are aligned word by word around
-that shift. Case, punctuation, comment marks and line breaks play no part.
+that shift. Parts of a license text that follow each other in order are added up, whatever stands
+between them. Case, punctuation, comment marks and line breaks play no part.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from millwatch.llm.alignment import Alignment, align
-from millwatch.llm.arrays import Ragged, find, run_offsets
+from millwatch.llm.alignment import Alignment, align, chain, series
+from millwatch.llm.arrays import Ragged, find, ranges, run_offsets
 from millwatch.llm.corpus import for_python, per_worker
 from millwatch.llm.license_texts import STANDARD_TEMPLATES
 from millwatch.llm.words import (
@@ -38,6 +39,8 @@ _LICENSE_WORDS = "license licensed"
 _GRAM_WORDS = 2
 _WIDEST_SPAN = 8
 _REACH = 24
+_PART_VOTES = 3
+_PART_WORDS = 6
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _MATCH = pa.struct(
     {"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "stop": pa.int64()}
@@ -53,6 +56,18 @@ def _plain_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
     return Ragged(hash_strings(folded)[plain], offsets), Ragged(codes.places[kept], offsets)
 
 
+def _parts(
+    best: Alignment, wording: np.ndarray, text: np.ndarray, shift: int, reach: int
+) -> Iterator[Alignment]:
+    """The best alignment of a band, and those of the rest of the wording in the same band."""
+    rest = wording.copy()
+    while True:
+        yield series(best.pairs)
+        rest[best.pairs[0][0] : best.pairs[-1][0] + 1] = 0
+        if (best := align(rest, text, shift, reach)).matched < _PART_WORDS:
+            return
+
+
 class LicenseIndex:
     """Pairs of a license and one of its wordings, ready to be searched for."""
 
@@ -84,7 +99,10 @@ class LicenseIndex:
         return grams.values[marked], grams.owners[marked], grams.places[marked]
 
     def _candidates(self, words: Ragged) -> list[tuple[int, int, int]]:
-        """The texts, templates and shifts that enough fingerprints vote for."""
+        """The texts, templates and shifts that enough fingerprints vote for.
+
+        The shifts of a text that each have a few votes for one template pool them.
+        """
         keys, texts, places = self._fingerprints(words)
         lists = find(self._keys, keys)
         hit = np.flatnonzero(lists >= 0)
@@ -97,7 +115,10 @@ class LicenseIndex:
         cells, first, counts = np.unique(cells, return_index=True, return_counts=True)
         before = np.concatenate([[0], np.cumsum(counts)])
         low, high = (np.searchsorted(cells, cells + way * _REACH // 2) for way in (-1, 1))
-        strong = np.flatnonzero(before[high] - before[low] >= self._votes[templates[first]])
+        runs, is_part = run_offsets(texts[hit[first]], templates[first]), counts >= _PART_VOTES
+        pooled = is_part * np.repeat(Ragged(is_part * counts, runs).sums(), np.diff(runs))
+        votes = np.maximum(before[high] - before[low], pooled)
+        strong = np.flatnonzero(votes >= self._votes[templates[first]])
         strong = first[strong[np.argsort(-counts[strong], kind="stable")]]
         return list(zip(texts[hit[strong]], templates[strong], shifts[strong], strict=True))
 
@@ -118,28 +139,41 @@ class LicenseIndex:
 
     def _alignments(self, words: Ragged) -> dict[int, list[tuple[int, Alignment]]]:
         """Per text, the templates that are there. Shifts within an earlier find are skipped."""
-        found, explained = {}, set()
+        found, explained, parts = {}, set(), {}
         for text, template, shift in self._candidates(words):
             if (text, template, shift) in explained:
                 continue
             reach = int(min(self._sizes[template] // 2, _REACH))
-            row = words.row(text)
+            wording, row = self._templates.row(template), words.row(text)
             nearby = row[max(shift - reach, 0) : shift + self._sizes[template] + reach]
             if not self._names[template].issubset(nearby.tolist()):
                 continue
-            best = align(self._templates.row(template), row, shift, reach)
+            best = align(wording, row, shift, reach)
+            if not best.matched:
+                continue
+            best = series(best.pairs)
             if best.matched >= self._needed[template] and self._is_named(template, row, best):
                 found.setdefault(text, []).append((template, best))
                 explained.update((text, template, shift + by) for by in range(-reach, reach + 1))
+            if self._sizes[template] > max(NOTICE_WORDS, best.matched):
+                in_band = _parts(best, wording, row, shift, reach)
+                parts.setdefault((text, template), set()).update(in_band)
+        for (text, template), some in parts.items():
+            for whole in set(chain(some)) - some:
+                if whole.matched >= self._needed[template]:
+                    found.setdefault(text, []).append((template, whole))
         return found
 
     def _report(self, text: str, places: np.ndarray, found: list[tuple[int, Alignment]]) -> list:
-        """Of matches that overlap, the best one stays."""
+        """Of matches that overlap, the best one stays. A long break in a match is left free."""
         spans = [word.span() for word in _WORD.finditer(text)]
         taken, matches = np.zeros(len(places), bool), []
         for template, best in sorted(found, key=lambda one: (-one[1].score, one)):
-            if not taken[best.start : best.stop].any():
-                taken[best.start : best.stop] = True
+            at = np.array(best.pairs)[:, 1]
+            steps = np.diff(at, append=best.stop)
+            held = ranges(at, np.where(steps > _REACH, 1, steps))
+            if not taken[held].any():
+                taken[held] = True
                 start, stop = spans[places[best.start]][0], spans[places[best.stop - 1]][1]
                 coverage = best.matched / self._sizes[template]
                 matches.append((self._licenses[template], coverage, start, stop))

@@ -68,6 +68,35 @@ def test_a_reworded_notice_is_found_by_its_name_and_version():
         assert [(match["license"], match["coverage"]) for match in scan(text)] == matches
 
 
+@pytest.mark.parametrize(("cuts", "added"), [([86], 40), ([86], 900), (range(18, 162, 18), 40)])
+def test_the_parts_of_an_interrupted_license_add_up(cuts, added):
+    words = list(MIT)
+    for cut in reversed(cuts):
+        # The inserted clauses are made up for the test.
+        words[cut:cut] = ["clause"] * added
+    text = " ".join(words)
+    assert scan(text) == [{"license": "MIT", "coverage": 1, "start": 0, "stop": len(text)}]
+    assert [match["coverage"] for match in scan(f"{text} {text}")] == [1, 1]
+
+
+def test_parts_count_only_in_order_and_hide_nothing_between_them():
+    between = [*prose(0, 30), "All rights reserved.", *prose(1, 30)]
+    for first, second, licenses in (
+        (MIT[:86], MIT[86:], ["MIT", RESERVED]),
+        (MIT[86:], MIT[:86], [RESERVED]),
+        (MIT[:86], MIT[:86], [RESERVED]),
+    ):
+        assert [match["license"] for match in scan(" ".join(first + between + second))] == licenses
+
+
+@pytest.mark.parametrize(("template", "cut", "added"), [(2, 70, 5), (9, 22, 20), (10, 10, 20)])
+def test_an_insertion_does_not_turn_a_license_into_a_related_one(template, cut, added):
+    name, wording = STANDARD_TEMPLATES[template]
+    words = wording.split()
+    words[cut:cut] = prose(cut, added)
+    assert [match["license"] for match in scan(" ".join(words))] == [name]
+
+
 def test_every_occurrence_is_reported():
     found = scan("All rights reserved. " * 3 + "Licensed under CC BY 4.0")
     assert [(match["license"], match["start"]) for match in found] == [
